@@ -1,0 +1,77 @@
+"""A scaler and logistic model kept as a table of terms, and scored as one compiled expression."""
+
+from __future__ import annotations
+
+from collections import Counter
+from collections.abc import Sequence
+from dataclasses import dataclass
+from math import isfinite
+
+from pyspark.sql import DataFrame, SparkSession
+
+from fraudsieve.errors import InputError
+from fraudsieve.frames import small_table
+from fraudsieve.functions.metrics import prediction
+from fraudsieve.functions.values import all_finite, double, elements
+from fraudsieve.operators.models import FraudModel
+from fraudsieve.operators.scaling import Scaler
+from fraudsieve.schema import TABLE_SCHEMAS
+
+INTERCEPT = "intercept"
+
+
+@dataclass(frozen=True)
+class LinearScorer:
+    scaler: Scaler
+    weights: tuple[float, ...]
+    intercept: float
+
+    @property
+    def features(self) -> tuple[str, ...]:
+        return self.scaler.features
+
+    @classmethod
+    def from_terms(cls, terms: DataFrame, features: Sequence[str]) -> LinearScorer:
+        """Load rows of term, center, spread and weight: one for each of ``features`` and the intercept."""
+        expected = Counter([*features, INTERCEPT])
+        # Twice the expected rows is enough to see, and to explain, any mismatch.
+        rows = terms.select("term", "center", "spread", "weight").take(2 * len(expected))
+        found = Counter(row.term for row in rows)
+        if found != expected:
+            raise InputError(
+                "The saved terms don't match the features."
+                f" Absent: {list(expected - found)}. Unknown or repeated: {list(found - expected)}."
+            )
+        for term, *numbers in rows:
+            if not all(number is not None and isfinite(number) for number in numbers) or numbers[1] <= 0:
+                raise InputError(f"The saved term {term} needs finite numbers and a spread above 0.")
+        by_term = {row.term: row for row in rows}
+        _, centers, spreads, weights = zip(*(by_term[name] for name in features))
+        constant = by_term[INTERCEPT]
+        intercept = constant.weight * (1 - constant.center) / constant.spread
+        return cls(Scaler(tuple(features), centers, spreads), weights, intercept)
+
+    @classmethod
+    def from_model(cls, logistic: FraudModel) -> LinearScorer:
+        (fitted,) = logistic.parts
+        return cls(logistic.scaler, tuple(fitted.coefficients.toArray().tolist()), fitted.intercept)
+
+    def to_terms(self, spark: SparkSession) -> DataFrame:
+        rows = [*zip(self.features, self.scaler.means, self.scaler.scales, self.weights)]
+        rows.append((INTERCEPT, 0.0, 1.0, self.intercept))
+        return small_table(spark, rows, TABLE_SCHEMAS["scorer_terms"]).coalesce(1)
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add ``log_odds``, ``probability`` and ``prediction`` to a batch or stream with unscaled ``features``.
+
+        All are null where a feature isn't finite.
+        """
+        values = elements(len(self.features))
+        addends = [
+            f"{double(weight)} * ({value} - {double(center)}) / {double(spread)}"
+            for value, center, spread, weight in zip(values, self.scaler.means, self.scaler.scales, self.weights)
+        ]
+        log_odds = f"if({all_finite(values)}, {' + '.join([*addends, double(self.intercept)])}, NULL)"
+        return rows.selectExpr("*", f"{log_odds} AS log_odds").selectExpr(
+            "*", "1 / (1 + exp(-log_odds)) AS probability", f"{prediction('log_odds', 0)} AS prediction"
+        )

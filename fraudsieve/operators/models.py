@@ -1,0 +1,98 @@
+"""A fitted classifier together with the scaler and feature order that it was trained with."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+from pyspark.ml import Model
+from pyspark.ml.classification import (
+    DecisionTreeClassificationModel,
+    LogisticRegressionModel,
+    RandomForestClassificationModel,
+)
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fraudsieve.frames import small_table
+from fraudsieve.functions.metrics import prediction
+from fraudsieve.functions.values import all_finite, array_of, elements
+from fraudsieve.operators.learners import INPUT, VOTES
+from fraudsieve.operators.scaling import Scaler
+from fraudsieve.parallel import run_together
+from fraudsieve.storage.files import write_table
+
+TOP_FEATURES = 10
+
+_PART_CLASSES = {
+    kind.__name__: kind
+    for kind in (DecisionTreeClassificationModel, LogisticRegressionModel, RandomForestClassificationModel)
+}
+_MANIFEST_COLUMNS = "model string, part_classes array<string>"
+
+
+@dataclass(frozen=True)
+class FraudModel:
+    """``parts`` are MLlib models that vote together: a forest's groves, or a single classifier."""
+
+    name: str
+    scaler: Scaler
+    parts: tuple[Model, ...]
+
+    @property
+    def features(self) -> tuple[str, ...]:
+        return self.scaler.features
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add ``probability`` and ``prediction`` to a batch or stream with unscaled ``features``.
+
+        Both are null where a feature isn't finite. Such rows pass through the classifier with zeros, so
+        they neither stop a stream nor need a second scan.
+        """
+        scaled = array_of(f"coalesce({value}, 0D)" for value in self.scaler.scaled_values())
+        voting = rows.select("*", array_to_vector(F.expr(scaled)).alias(INPUT), F.lit(0.0).alias("for_fraud"))
+        for part in self.parts:
+            tally = F.col("for_fraud") + vector_to_array(VOTES)[1]
+            voting = part.transform(voting).withColumn("for_fraud", tally).drop(VOTES)
+        complete, voters = all_finite(elements(len(self.features))), sum(map(_voters, self.parts))
+        return voting.selectExpr(
+            f"* EXCEPT ({INPUT}, for_fraud)", f"if({complete}, for_fraud / {voters}, NULL) AS probability"
+        ).withColumn("prediction", F.expr(prediction("probability")))
+
+    def importances(self, spark: SparkSession) -> DataFrame:
+        """A tree model's features, ranked by their share of each tree's impurity decrease."""
+        shares = [part.featureImportances.toArray() for part in self.parts]
+        summed = np.dot([_voters(part) for part in self.parts], shares)
+        importance = summed / (summed.sum() or 1)
+        rows = [
+            (self.features[index], index + 1, float(importance[index]), rank, rank <= TOP_FEATURES)
+            for rank, index in enumerate(np.argsort(-importance, kind="stable").tolist(), 1)
+        ]
+        columns = "feature string, feature_no int, importance double, importance_rank int, in_top_ten boolean"
+        return small_table(spark, rows, columns)
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write to a new folder: a manifest, the scaler in feature order, and each part in MLlib's format."""
+        manifest = [(self.name, [type(part).__name__ for part in self.parts])]
+        writes = [
+            partial(write_table, small_table(spark, manifest, _MANIFEST_COLUMNS), f"{folder}/manifest"),
+            partial(write_table, self.scaler.to_table(spark), f"{folder}/scaler"),
+            *(partial(part.save, f"{folder}/part-{number}") for number, part in enumerate(self.parts)),
+        ]
+        run_together(spark, writes)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> FraudModel:
+        name, part_classes = spark.read.schema(_MANIFEST_COLUMNS).parquet(f"{folder}/manifest").first()
+        reads = [
+            lambda: Scaler.from_table(spark.read.parquet(f"{folder}/scaler")),
+            *(partial(_PART_CLASSES[kind].load, f"{folder}/part-{n}") for n, kind in enumerate(part_classes)),
+        ]
+        scaler, *parts = run_together(spark, reads)
+        return cls(name, scaler, tuple(parts))
+
+
+def _voters(part: Model) -> int:
+    return part.getNumTrees if isinstance(part, RandomForestClassificationModel) else 1
