@@ -1,6 +1,5 @@
 """General DataFrame helpers: small local tables, column checks and joins to lookup tables."""
 
-import re
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
@@ -11,6 +10,9 @@ from pyspark.sql.types import StructType
 
 from fraudsieve.errors import InputError
 
+# The most that a lookup table may take up in memory if it is to be broadcast.
+BROADCAST_BYTES = 128 * 2**20
+
 # A generous size for one row of a dozen numbers in a broadcast hash table.
 NARROW_ROW_BYTES = 200
 
@@ -23,29 +25,31 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
 
 
 def require_columns(table: DataFrame, names: Iterable[str], what: str) -> None:
-    """Raise an ``InputError`` that names every column that ``table`` lacks."""
-    present = set(table.columns)
-    absent = [name for name in names if name not in present]
+    """Raise an ``InputError`` that names every column that ``table`` lacks. As in Spark, case is ignored."""
+    present = {name.lower() for name in table.columns}
+    absent = [name for name in names if name.lower() not in present]
     if absent:
         raise InputError(f"{what} lacks the column(s) {', '.join(absent)}.")
 
 
 def broadcast_if_small(lookup: DataFrame, n_bytes: int) -> DataFrame:
-    """Mark a lookup table for broadcast if its counted size is within the session's broadcast limit.
+    """Mark a lookup table for broadcast if its counted size is within ``BROADCAST_BYTES``.
 
-    A larger one gets a sort-merge join, in which adaptive execution splits the partitions of hot keys.
+    A larger one gets a sort-merge join, in which adaptive execution splits the partitions of hot keys. So
+    does any in a session that has turned broadcast joins off.
     """
-    return F.broadcast(lookup) if n_bytes <= _broadcast_limit(lookup.sparkSession) else lookup.hint("merge")
+    turned_off = lookup.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return lookup.hint("merge") if turned_off or n_bytes > BROADCAST_BYTES else F.broadcast(lookup)
 
 
 def join_on_groups(rows: DataFrame, lookup: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """An inner join in which null matches null, as it does in ``groupBy``."""
-    theirs = {name: f"lookup_{name}" for name in groups}
-    same_group = " AND ".join(f"{name} <=> {other}" for name, other in theirs.items())
-    return rows.join(lookup.withColumnsRenamed(theirs), F.expr(same_group)).drop(*theirs.values())
-
+    """An inner join in which null matches null, as it does in ``groupBy``. Column types must be equal.
 
-def _broadcast_limit(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
-    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+    The join key is a hash of the columns, because Spark probes a broadcast table several times faster by one
+    long than by a composite key. ``least`` keeps the exact comparison out of the key, as a filter on matches.
+    """
+    theirs = {name: f"lookup_{name}" for name in groups}
+    same_hash = f"xxhash64({', '.join(theirs)}) = xxhash64({', '.join(theirs.values())})"
+    same_group = f"least(true, {', '.join(f'{name} <=> {other}' for name, other in theirs.items())})"
+    joined = rows.join(lookup.withColumnsRenamed(theirs), F.expr(f"{same_hash} AND {same_group}"))
+    return joined.drop(*theirs.values())

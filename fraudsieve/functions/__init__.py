@@ -3,4 +3,7 @@
 Each helper takes and returns Spark SQL text, for ``selectExpr``, ``where`` or ``F.expr``. Most are applied
 to every feature of a table, and one parsed string costs one call into the JVM where the same tree of
 ``Column`` objects costs dozens.
+
+Work on all features is written as a loop over an array wherever it takes more than an operation or two per
+feature. Spelled out, it generates Java methods above 8,000 bytes, which the JVM never compiles.
 """

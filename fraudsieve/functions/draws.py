@@ -4,7 +4,9 @@
 of (seed, purpose, key) does not. Draws with different ``purpose`` are independent.
 """
 
-from fraudsieve.functions.values import double, text
+from hashlib import blake2b
+
+from fraudsieve.functions.values import double
 
 # Few enough bits that stretching a draw over [low, high) never rounds up to high.
 _UNIFORM_BITS = 48
@@ -12,7 +14,8 @@ _UNIFORM_BITS = 48
 
 def random_bits(key: str, seed: int, purpose: str) -> str:
     """A uniform 64-bit integer. On bigint keys the hash is one-to-one, so distinct keys never tie."""
-    return f"xxhash64({int(seed)}L, {text(purpose)}, {key})"
+    salt = int.from_bytes(blake2b(f"{seed}:{purpose}".encode(), digest_size=7).digest(), "big")
+    return f"xxhash64({salt}L, {key})"
 
 
 def random_index(key: str, seed: int, purpose: str, size: int) -> str:
@@ -26,7 +29,11 @@ def uniform(key: str, seed: int, purpose: str) -> str:
     return f"({bits} * {double(2.0**-_UNIFORM_BITS)})"
 
 
-def normal(key: str, seed: int, purpose: str) -> str:
-    """A standard normal double, by the Box-Muller transform."""
-    radius = f"sqrt(-2 * ln(1 - {uniform(key, seed, f'{purpose} radius')}))"
-    return f"({radius} * cos(2 * pi() * {uniform(key, seed, f'{purpose} angle')}))"
+def normals(key: str, seed: int, purpose: str, count: int) -> list[str]:
+    """Independent standard normal doubles, two from each Box-Muller transform."""
+    draws = []
+    for pair in range(0, count, 2):
+        radius = f"sqrt(-2 * ln(1 - {uniform(key, seed, f'{purpose} radius {pair}')}))"
+        angle = f"2 * pi() * {uniform(key, seed, f'{purpose} angle {pair}')}"
+        draws += [f"({radius} * cos({angle}))", f"({radius} * sin({angle}))"]
+    return draws[:count]

@@ -1,6 +1,6 @@
 """Names, literals and tests for usable values."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from fraudsieve.schema import FRAUD, LABEL, LEGITIMATE, VECTOR
 
@@ -33,8 +33,23 @@ def is_finite(value: str) -> str:
 
 
 def all_finite(values: Iterable[str]) -> str:
-    """True if every value is an ordinary number, else false; never null."""
-    return f"coalesce({' AND '.join(map(is_finite, values))}, false)"
+    """True if every value is an ordinary number, else false; never null.
+
+    Zero times a finite number stays zero, while anything else turns the product into NaN or null. This
+    compiles to a fraction of the code of one test per value, and scans several times faster.
+    """
+    return f"coalesce({' * '.join(['0D', *values])} = 0, false)"
+
+
+def is_complete(array: str = VECTOR) -> str:
+    """``all_finite`` for the elements of an array. ``array_contains`` is null if an element is."""
+    return f"coalesce(array_max({array}) < double('inf') AND NOT array_contains({array}, double('-inf')), false)"
+
+
+def non_finite_columns(names: Sequence[str]) -> str:
+    """The array of those ``names`` whose column is null, NaN or infinite."""
+    values, labels = array_of(map(quoted, names)), array_of(map(text, names))
+    return f"array_compact(zip_with({values}, {labels}, (x, name) -> if({is_finite('x')}, NULL, name)))"
 
 
 def finite_or_null(value: str) -> str:
@@ -46,8 +61,5 @@ def array_of(values: Iterable[str]) -> str:
 
 
 def elements(size: int, array: str = VECTOR) -> list[str]:
-    """The elements of an array of known size, one by one.
-
-    Arithmetic on them is compiled, whereas ``transform`` and ``zip_with`` are interpreted.
-    """
-    return [f"{array}[{position}]" for position in range(size)]
+    """The elements of an array of known size, one by one."""
+    return [f"get({array}, {position})" for position in range(size)]

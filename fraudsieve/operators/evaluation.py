@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from fraudsieve.functions import metrics
 from fraudsieve.functions.metrics import DECISION_THRESHOLD
 from fraudsieve.functions.values import IS_FRAUD, IS_LEGITIMATE, double
-from fraudsieve.operators.ordering import SLICE, in_slices, over
+from fraudsieve.operators.ordering import SLICE, in_slices, one_slice_per_task, over
 from fraudsieve.operators.profiling import classified
 from fraudsieve.schema import KEY, LABEL, MODEL
+from fraudsieve.storage.scratch import stage
 
 IS_PROBABILITY = "score BETWEEN 0 AND 1"
 COUNTS = ("tp", "fp", "fn", "tn")
@@ -29,14 +30,25 @@ def to_cases(scores: DataFrame, labelled: DataFrame, *carry: str) -> DataFrame:
     return valid_scores(scores).join(classified(labelled).select(KEY, LABEL, *carry), KEY)
 
 
-def check_scores(scores: DataFrame, labelled: DataFrame) -> DataFrame:
-    """Each logged score once, with its class and the ``reason`` why it is no case, or null if it is one."""
+def sort_out_scores(scores: DataFrame, labelled: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``score_counts`` of each model's cases, and every other logged score once, with its ``reason``.
+
+    Both come from one pass, in which cases are counted and only the other rows keep their identity.
+    """
     reason = (
         f"CASE WHEN ({IS_PROBABILITY}) IS NOT TRUE THEN 'invalid_score'"
         f" WHEN {LABEL} IS NULL THEN 'unlabelled_payment' END"
     )
-    paired = scores.dropDuplicates([KEY, MODEL]).join(classified(labelled).select(KEY, LABEL), KEY, "left")
-    return paired.withColumn("reason", F.expr(reason))
+    identity = [name for name in scores.columns if name not in (MODEL, "score")]
+    checked = (
+        scores.dropDuplicates([KEY, MODEL])
+        .join(classified(labelled).select(KEY, LABEL), KEY, "left")
+        .withColumn("reason", F.expr(reason))
+        .withColumns({name: F.expr(f"if(reason IS NULL, NULL, {name})") for name in identity})
+    )
+    tallied = stage(score_counts(checked, [MODEL, "reason", *identity]))
+    counts = tallied.where("reason IS NULL").drop("reason", *identity)
+    return counts, tallied.where("reason IS NOT NULL").select(*scores.columns, "reason")
 
 
 def confusion_counts(
@@ -68,7 +80,7 @@ def ranking_counts(counts: DataFrame, groups: Sequence[str], threshold: float =
 
     in_slice = wins("n_legit", "n_fraud", "0.5D * n_legit * n_fraud", over([*groups, SLICE], "score"))
     slices = (
-        in_slices(counts, groups, "score")
+        one_slice_per_task(in_slices(counts, groups, "score"))
         .selectExpr("*", in_slice)
         .groupBy(*groups, SLICE)
         .agg(

@@ -8,7 +8,15 @@ from pyspark.sql.types import NumericType
 
 from fraudsieve.errors import InputError
 from fraudsieve.frames import require_columns
-from fraudsieve.functions.values import HAS_CLASS, all_finite, array_of, elements, is_finite, quoted, text
+from fraudsieve.functions.values import (
+    HAS_CLASS,
+    all_finite,
+    array_of,
+    elements,
+    non_finite_columns,
+    quoted,
+    text,
+)
 from fraudsieve.schema import BOOKKEEPING, CLASSES, KEY, LABEL, VECTOR
 
 
@@ -54,12 +62,11 @@ def to_examples(labelled: DataFrame, features: Sequence[str]) -> DataFrame:
 
 def unusable_rows(labelled: DataFrame, features: Sequence[str]) -> DataFrame:
     """The rows that ``to_examples`` leaves out, whole, with n_bad, bad_columns and reason."""
-    checks = {name: is_finite(quoted(name)) for name in features} | {LABEL: HAS_CLASS}
-    faults = [f"if({check}, NULL, {text(name)})" for name, check in checks.items()]
+    bad = f"concat({non_finite_columns(features)}, if({HAS_CLASS}, array(), array({text(LABEL)})))"
     return labelled.where(f"({_is_usable(features)}) IS NOT TRUE").selectExpr(
         "*",
-        f"{' + '.join(f'if({check}, 0, 1)' for check in checks.values())} AS n_bad",
-        f"concat_ws(',', {', '.join(faults)}) AS bad_columns",
+        f"size({bad}) AS n_bad",
+        f"array_join({bad}, ',') AS bad_columns",
         f"if({HAS_CLASS}, 'bad_feature', 'bad_label') AS reason",
     )
 

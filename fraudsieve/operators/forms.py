@@ -4,34 +4,38 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from fraudsieve.functions.values import array_of, double, finite_or_null, quoted, text
-from fraudsieve.schema import CARD_FEATURES, CARD_FIELDS
+from fraudsieve.functions.values import array_of, double, finite_or_null, text
+from fraudsieve.schema import CARD_FEATURES, CARD_FIELDS, VECTOR
 
 # What the form shows for a feature that nobody has entered.
 DEFAULT_VALUE = 0.0
 
-_FIELD_OF = dict(zip(CARD_FEATURES, CARD_FIELDS))
 
+def form_fields(features: Sequence[str]) -> list[str]:
+    """The form's name for each feature: V1..V28 and Amount for the card features, else the feature's own."""
+    spelling = dict(zip(CARD_FEATURES, CARD_FIELDS))
+    return [spelling.get(name, name) for name in features]
 
-def align_entries(requests: DataFrame, features: Sequence[str] = CARD_FEATURES) -> DataFrame:
-    """Add one column per feature from the ``entries`` list of a batch or stream, then two counts.
 
-    A feature takes the last entry with exactly its field's name: V1..V28 and Amount for the card features,
-    its own name for any other. It is null if that value isn't finite, and the default without an entry.
-    ``n_defaulted`` counts the features without an entry, ``n_ignored`` the entries that name no feature.
+def align_entries(requests: DataFrame, fields: Sequence[str] = CARD_FIELDS) -> DataFrame:
+    """Add ``features``, the values of ``fields`` in the ``entries`` list of a batch or stream, and two counts.
+
+    A field takes the last entry with exactly its name. It is null if that value isn't finite, and the
+    default without an entry. ``n_defaulted`` counts the fields without an entry, ``n_ignored`` the entries
+    that name no field.
     """
-    fields = [text(_FIELD_OF.get(name, name)) for name in features]
+    names = list(map(text, fields))
     newest_first = requests.selectExpr(
         "*",
         "reverse(coalesce(entries.field_name, array())) AS entered_names",
         # The default goes in front: array_position counts from 1 and gives 0 for an absent name.
         f"concat(array({double(DEFAULT_VALUE)}), reverse(coalesce(entries.field_value, array()))) AS offered",
     )
-    taken = array_of(f"offered[int(array_position(entered_names, {field}))]" for field in fields)
+    taken = array_of(f"offered[int(array_position(entered_names, {name}))]" for name in names)
     # Exploding a one-element array keeps Spark from repeating the search in every later filter.
-    return newest_first.selectExpr("*", f"explode(array({taken})) AS taken").selectExpr(
-        *map(quoted, requests.columns),
-        *(f"{finite_or_null(f'taken[{index}]')} AS {quoted(name)}" for index, name in enumerate(features)),
-        f"size(array_except({array_of(fields)}, entered_names)) AS n_defaulted",
-        f"size(filter(entered_names, name -> (name IN ({', '.join(fields)})) IS NOT TRUE)) AS n_ignored",
+    return newest_first.selectExpr(
+        *requests.columns,
+        f"explode(array(transform({taken}, x -> {finite_or_null('x')}))) AS {VECTOR}",
+        f"size(array_except({array_of(names)}, entered_names)) AS n_defaulted",
+        f"size(filter(entered_names, name -> (name IN ({', '.join(names)})) IS NOT TRUE)) AS n_ignored",
     )

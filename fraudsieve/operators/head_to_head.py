@@ -12,6 +12,16 @@ from fraudsieve.operators.evaluation import to_cases, valid_scores
 from fraudsieve.schema import AMOUNT, KEY, LABEL, MODEL
 
 
+def first_model(scores: DataFrame, labelled: DataFrame) -> int | None:
+    """The smallest model_id with a case. That is nearly always the smallest logged, which is tried first."""
+    logged_first = scores.where(F.col(MODEL) == F.lit(scores.agg(F.min(MODEL)).first()[0]))
+    for candidates in (logged_first, scores):
+        model_id = to_cases(candidates, labelled).agg(F.min(MODEL)).first()[0]
+        if model_id is not None:
+            return model_id
+    return None
+
+
 def gains_over(baseline_id: int | None, scores: DataFrame, labelled: DataFrame) -> DataFrame:
     """Per other model, on the cases that it shares with the baseline: frauds and false alarms won or lost."""
     own, others = _own_and_others(baseline_id, scores, labelled)

@@ -68,7 +68,7 @@ class LinearScorer:
         """
         values = elements(len(self.features))
         addends = [
-            f"{double(weight)} * ({value} - {double(center)}) / {double(spread)}"
+            f"{double(weight / spread)} * ({value} - {double(center)})"
             for value, center, spread, weight in zip(values, self.scaler.means, self.scaler.scales, self.weights)
         ]
         log_odds = f"if({all_finite(values)}, {' + '.join([*addends, double(self.intercept)])}, NULL)"

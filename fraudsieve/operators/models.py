@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from fraudsieve.frames import small_table
 from fraudsieve.functions.metrics import prediction
-from fraudsieve.functions.values import all_finite, array_of, elements
+from fraudsieve.functions.values import is_complete
 from fraudsieve.operators.learners import INPUT, VOTES
 from fraudsieve.operators.scaling import Scaler
 from fraudsieve.parallel import run_together
@@ -51,15 +51,14 @@ class FraudModel:
         Both are null where a feature isn't finite. Such rows pass through the classifier with zeros, so
         they neither stop a stream nor need a second scan.
         """
-        scaled = array_of(f"coalesce({value}, 0D)" for value in self.scaler.scaled_values())
-        voting = rows.select("*", array_to_vector(F.expr(scaled)).alias(INPUT), F.lit(0.0).alias("for_fraud"))
+        scaled = array_to_vector(F.expr(self.scaler.scaled(otherwise=0)))
+        voting = rows.withColumns({INPUT: scaled, "for_fraud": F.lit(0.0)})
         for part in self.parts:
             tally = F.col("for_fraud") + vector_to_array(VOTES)[1]
             voting = part.transform(voting).withColumn("for_fraud", tally).drop(VOTES)
-        complete, voters = all_finite(elements(len(self.features))), sum(map(_voters, self.parts))
-        return voting.selectExpr(
-            f"* EXCEPT ({INPUT}, for_fraud)", f"if({complete}, for_fraud / {voters}, NULL) AS probability"
-        ).withColumn("prediction", F.expr(prediction("probability")))
+        probability = f"if({is_complete()}, for_fraud / {sum(map(_voters, self.parts))}, NULL)"
+        scored = voting.selectExpr(f"* EXCEPT ({INPUT}, for_fraud)", f"{probability} AS probability")
+        return scored.withColumn("prediction", F.expr(prediction("probability")))
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """A tree model's features, ranked by their share of each tree's impurity decrease."""

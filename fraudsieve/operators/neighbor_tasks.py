@@ -13,32 +13,32 @@ from fraudsieve.schema import KEY, VECTOR
 # Send this module along with the tasks, so that executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Distances worked out at a time: few enough to stay in a core's cache.
-_PAIRS_AT_ONCE = 2**17
-# Far more than the relative rounding error of ``_rough_squares``. Every bound is widened by it.
+# Rows on either side of one matrix product: few enough for the result to stay in a core's cache.
+_ROWS_AT_ONCE = 512
+# Far more than the relative rounding error of distances from a matrix product. Bounds are widened by it.
 _SLACK = 1e-11
 
 
 def assign_cells(batches: Iterator[pa.RecordBatch], centers: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Add ``cell``, the number of each point's nearest centre."""
+    targets = _as_targets(centers)
     for batch in batches:
-        parts = _chunks(_vectors(batch), len(centers))
-        cells = np.concatenate([_rough_squares(part, centers).argmin(axis=1) for part in parts])
-        yield batch.append_column("cell", pa.array(cells, pa.int32()))
+        cells = [(_as_sources(points) @ targets).argmin(axis=1) for points in _pieces(_vectors(batch))]
+        yield batch.append_column("cell", pa.array(np.concatenate(cells), pa.int32()))
 
 
 def plan_visits(
     batches: Iterator[pa.RecordBatch], centers: np.ndarray, cells: np.ndarray, blocks: np.ndarray, probes: int
 ) -> Iterator[pa.RecordBatch]:
-    """One row per point and block that it must visit, with the ``cells`` to search there.
+    """One row per point and ``block`` that it must visit, with the ``cells`` to search there.
 
     These are the cells that come within the point's ``radius``, among those of its ``probes`` nearest
     centres. ``cells`` and ``blocks`` give each centre's cell and block number, both ascending.
     """
     for batch in batches:
-        points = _vectors(batch)
-        for rows in _chunks(np.arange(len(points)), len(centers) // 16):
-            row, center = np.nonzero(_cells_in_reach(points[rows], _column(batch, "radius")[rows], centers, probes))
+        points, radius = _vectors(batch), batch["radius"].to_numpy()
+        for rows in _pieces(np.arange(len(points))):
+            row, center = np.nonzero(_cells_in_reach(points[rows], radius[rows], centers, probes))
             starts = np.flatnonzero(np.diff(row, prepend=-1) | np.diff(blocks[center], prepend=-1))
             wanted = pa.ListArray.from_arrays(np.append(starts, len(row)), pa.array(cells[center], pa.int32()))
             visits = batch.take(rows[row[starts]])
@@ -48,72 +48,85 @@ def plan_visits(
 
 def search_tile(members: pa.Table, visitors: pa.Table, k: int) -> pa.Table:
     """Each visitor's k nearest other members within its cells and its radius, ties to the smaller id."""
-    best_ids = np.zeros((visitors.num_rows, k), np.int64)
-    best = np.full((visitors.num_rows, k), np.inf)
-    visitor_ids, member_ids = _column(visitors, KEY), _column(members, "member_id")
+    nearest = _Nearest(visitors, k)
     if members.num_rows and visitors.num_rows:
-        points, radius = _vectors(visitors), _column(visitors, "radius")
-        member_points = _vectors(members, "member")
-        residents = _rows_by_cell(_column(members, "cell"), np.arange(members.num_rows))
+        ids, points = members["member_id"].to_numpy(), _vectors(members, "member")
+        residents = _rows_by_cell(members["cell"].to_numpy(), np.arange(members.num_rows))
         wanted = visitors["cells"].combine_chunks()
         guests = _rows_by_cell(wanted.flatten().to_numpy(), pc.list_parent_indices(wanted).to_numpy())
         for cell in residents.keys() & guests.keys():
-            others, other_ids = member_points[residents[cell]], member_ids[residents[cell]]
-            for rows in _chunks(guests[cell], len(others)):
-                row, other = _shortlist(points[rows], others, np.minimum(radius[rows], best[rows, -1]), k)
-                not_itself = visitor_ids[rows[row]] != other_ids[other]
-                row, other = rows[row[not_itself]], other[not_itself]
-                distance = np.sqrt(_squared_lengths(points[row] - others[other]))
-                _keep_nearest(best, best_ids, row, distance, other_ids[other])
-    row, rank = np.nonzero(np.isfinite(best))
-    return pa.table({KEY: visitor_ids[row], "neighbor_id": best_ids[row, rank], "distance": best[row, rank]})
+            for piece in _pieces(residents[cell]):
+                nearest.consider(guests[cell], ids[piece], points[piece])
+    return nearest.to_table()
+
+
+class _Nearest:
+    """The k nearest members that each visitor of a tile has met so far."""
+
+    def __init__(self, visitors: pa.Table, k: int) -> None:
+        self.k = k
+        self.ids, self.points = visitors[KEY].to_numpy(), _vectors(visitors)
+        self.radius = visitors["radius"].to_numpy()
+        self.neighbors = np.zeros((len(self.ids), k), np.int64)
+        self.distances = np.full((len(self.ids), k), np.inf)
+
+    def consider(self, guests: np.ndarray, member_ids: np.ndarray, members: np.ndarray) -> None:
+        """Shortlist pairs with a matrix product, then measure those directly, so that equal points tie."""
+        origin = members.mean(axis=0)
+        targets = _as_targets(members - origin)
+        for rows in _pieces(guests):
+            row, member = np.divmod(np.flatnonzero(self._may_be_nearest(rows, origin, targets)), len(members))
+            not_itself = self.ids[rows[row]] != member_ids[member]
+            row, member = rows[row[not_itself]], member[not_itself]
+            self._keep(row, member_ids[member], np.sqrt(_squared_lengths(self.points[row] - members[member])))
+
+    def to_table(self) -> pa.Table:
+        found = np.isfinite(self.distances)
+        ids = self.ids.repeat(found.sum(axis=1))
+        return pa.table({KEY: ids, "neighbor_id": self.neighbors[found], "distance": self.distances[found]})
+
+    def _may_be_nearest(self, rows: np.ndarray, origin: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        sources = _as_sources(self.points[rows] - origin)
+        squares, slack = sources @ targets, _SLACK * sources[:, [-1]]
+        reach = np.minimum(self.radius[rows], self.distances[rows, -1])[:, None]
+        close = squares <= reach**2 * (1 + _SLACK) + slack
+        # Where many pass, k + 1 of them are enough: one may be the visitor itself.
+        if np.count_nonzero(close) > len(rows) * (self.k + 1):
+            close &= squares <= np.partition(squares, self.k, axis=1)[:, [self.k]] * (1 + _SLACK) + slack
+        return close
+
+    def _keep(self, row: np.ndarray, neighbor: np.ndarray, distance: np.ndarray) -> None:
+        touched = np.unique(row)
+        row = np.concatenate([row, touched.repeat(self.k)])
+        neighbor = np.concatenate([neighbor, self.neighbors[touched].ravel()])
+        distance = np.concatenate([distance, self.distances[touched].ravel()])
+        order = np.lexsort((neighbor, distance, row))
+        best = order[np.searchsorted(row[order], touched)[:, None] + np.arange(self.k)]
+        self.neighbors[touched], self.distances[touched] = neighbor[best], distance[best]
 
 
 def _cells_in_reach(points: np.ndarray, radius: np.ndarray, centers: np.ndarray, probes: int) -> np.ndarray:
     """A cell lies wholly behind the plane halfway between its centre and the point's nearest centre."""
-    squares = _rough_squares(points, centers)
+    targets = _as_targets(centers)
+    squares = _as_sources(points) @ targets
     wanted = np.ones(squares.shape, bool)
     if probes < len(centers):
         wanted = squares <= np.partition(squares, probes - 1, axis=1)[:, [probes - 1]]
     if np.isfinite(radius).any():
         slack = _SLACK * (1 + _squared_lengths(points) + _squared_lengths(centers).max() + radius**2)[:, None]
-        spacing = np.sqrt(_rough_squares(centers[squares.argmin(axis=1)], centers) + slack)
+        spacing = np.sqrt(_as_sources(centers[squares.argmin(axis=1)]) @ targets + slack)
         wanted &= squares - squares.min(axis=1, keepdims=True) <= 2 * radius[:, None] * spacing + slack
     return wanted
 
 
-def _shortlist(points: np.ndarray, others: np.ndarray, reach: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-    """The (point, other) pairs that may be within ``reach`` and among the point's k + 1 nearest."""
-    origin = others.mean(axis=0)
-    points = points - origin
-    squares, lengths = _rough_squares(points, others - origin), _squared_lengths(points)
-    close = squares <= (reach**2 + _SLACK * (reach**2 + lengths))[:, None]
-    crowded = np.flatnonzero(np.count_nonzero(close, axis=1) > k + 1)
-    if len(crowded):
-        bound = np.partition(squares[crowded], k, axis=1)[:, k]
-        close[crowded] &= squares[crowded] <= (bound + _SLACK * (np.abs(bound) + lengths[crowded]))[:, None]
-    return np.divmod(np.flatnonzero(close), len(others))
-
-
-def _keep_nearest(
-    best: np.ndarray, best_ids: np.ndarray, row: np.ndarray, distance: np.ndarray, found_id: np.ndarray
-) -> None:
-    """Merge newly measured pairs into the rows' running k nearest."""
-    k, touched = best.shape[1], np.unique(row)
-    row = np.concatenate([row, touched.repeat(k)])
-    distance = np.concatenate([distance, best[touched].ravel()])
-    found_id = np.concatenate([found_id, best_ids[touched].ravel()])
-    order = np.lexsort((found_id, distance, row))
-    nearest = order[np.searchsorted(row[order], touched)[:, None] + np.arange(k)]
-    best[touched], best_ids[touched] = distance[nearest], found_id[nearest]
-
-
-def _rough_squares(points: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """Squared distances from one matrix product: fast, but not exact enough to settle ties."""
-    squares = (-2 * points) @ others.T
-    squares += _squared_lengths(others)
-    squares += _squared_lengths(points)[:, None]
-    return squares
+def _as_sources(points: np.ndarray) -> np.ndarray:
+    """The left factor of a product whose entries are squared distances: rows of (x, 1, |x|²)."""
+    return np.column_stack([points, np.ones(len(points)), _squared_lengths(points)])
+
+
+def _as_targets(points: np.ndarray) -> np.ndarray:
+    """The right factor: columns of (-2y, |y|², 1)."""
+    return np.column_stack([-2 * points, _squared_lengths(points), np.ones(len(points))]).T
 
 
 def _squared_lengths(points: np.ndarray) -> np.ndarray:
@@ -126,14 +139,9 @@ def _rows_by_cell(cells: np.ndarray, rows: np.ndarray) -> dict[int, np.ndarray]:
     return dict(zip(present.tolist(), np.split(rows[order], starts[1:])))
 
 
-def _chunks(rows: np.ndarray, pairs_per_row: int) -> list[np.ndarray]:
-    size = max(_PAIRS_AT_ONCE // max(pairs_per_row, 1), 16)
-    return [rows[start : start + size] for start in range(0, len(rows), size)]
-
-
-def _column(rows: pa.Table | pa.RecordBatch, name: str) -> np.ndarray:
-    return rows[name].to_numpy()
+def _pieces(rows: np.ndarray) -> list[np.ndarray]:
+    return np.array_split(rows, max(round(len(rows) / _ROWS_AT_ONCE), 1))
 
 
 def _vectors(rows: pa.Table | pa.RecordBatch, name: str = VECTOR) -> np.ndarray:
-    return pc.list_flatten(rows[name]).to_numpy().reshape(rows.num_rows, -1)
+    return pc.list_flatten(rows[name]).to_numpy().reshape(rows.num_rows, -1 if rows.num_rows else 0)

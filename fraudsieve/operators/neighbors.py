@@ -230,10 +230,10 @@ def _search_tiles(
         lanes = max(ceil(n_visitors / tile_rows), lanes_for_idle_cores, 1)
         layout.append((block, n_tiles, shards, lanes))
         n_tiles += shards * lanes
-    grid = small_table(spark, layout, "block int, first_tile bigint, shards int, lanes int")
+    grid = small_table(spark, layout, "block int, first_tile int, shards int, lanes int")
     grid = broadcast_if_small(grid, len(layout) * NARROW_ROW_BYTES)
 
-    tile = "first_tile + shard * lanes + lane AS tile"
+    tile = "int(first_tile + shard * lanes + lane) AS tile"
     tiled_members = (
         members.join(grid, "block")
         .selectExpr("*", f"pmod(xxhash64({KEY}), shards) AS shard", "explode(sequence(0, lanes - 1)) AS lane")
@@ -246,9 +246,9 @@ def _search_tiles(
     )
     n_tasks = min(n_tiles, 16 * cores)
     candidates = (
-        tiled_members.repartition(n_tasks, "tile")
+        tiled_members.repartitionById(n_tasks, "tile")
         .groupBy("tile")
-        .cogroup(tiled_visitors.repartition(n_tasks, "tile").groupBy("tile"))
+        .cogroup(tiled_visitors.repartitionById(n_tasks, "tile").groupBy("tile"))
         .applyInArrow(
             partial(neighbor_tasks.search_tile, k=search.k), f"{KEY} bigint, neighbor_id bigint, distance double"
         )

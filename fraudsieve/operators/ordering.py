@@ -31,6 +31,11 @@ def in_slices(rows: DataFrame, groups: Sequence[str], order: str) -> DataFrame:
     return rows.repartitionByRange(*groups, F.expr(order)).withColumn(SLICE, F.spark_partition_id())
 
 
+def one_slice_per_task(sliced: DataFrame) -> DataFrame:
+    """Place the slices for a window. Hashing would give some tasks several and others none."""
+    return sliced.repartitionById(int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions")), SLICE)
+
+
 def running_totals(
     rows: DataFrame,
     groups: Sequence[str],
@@ -59,11 +64,17 @@ def running_totals(
         *(f"lead({name}) {across} AS {name}_after" for name in following),
     )
     within = over([*groups, SLICE], order)
-    return join_on_groups(sliced, surroundings, [*groups, SLICE]).selectExpr(
+    walked = one_slice_per_task(sliced).selectExpr(
+        "*",
+        *(f"sum({value}) {within} AS {name}" for name, value in totals.items()),
+        *(f"lead({value}) {within} AS {name}" for name, value in following.items()),
+    )
+    lookup = broadcast_if_small(surroundings, slices.count() * NARROW_ROW_BYTES)
+    return join_on_groups(walked, lookup, [*groups, SLICE]).selectExpr(
         *rows.columns,
-        *(f"{name}_before + sum({value}) {within} AS {name}" for name, value in totals.items()),
+        *(f"{name}_before + {name} AS {name}" for name in totals),
         *(f"{name}_total" for name in totals),
-        *(f"coalesce(lead({value}) {within}, {name}_after) AS {name}" for name, value in following.items()),
+        *(f"coalesce({name}, {name}_after) AS {name}" for name in following),
     )
 
 

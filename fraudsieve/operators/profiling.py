@@ -26,9 +26,14 @@ def classified(labelled: DataFrame) -> DataFrame:
 
 
 def first_rows(payments: DataFrame, columns: Sequence[str], n_rows: int) -> DataFrame:
-    """The rows with the smallest ids, numbered from 1, with NaN and infinities shown as null."""
+    """The rows with the smallest ids, numbered from 1, with NaN and infinities shown as null.
+
+    The ids are found first, from their column alone, so that the other columns are read only where Parquet
+    statistics admit those ids.
+    """
+    last_id = payments.select(KEY).orderBy(KEY).limit(n_rows).agg(F.max(KEY)).first()[0]
     shown = (f"{finite_or_null(name)} AS {name}" for name in map(quoted, columns))
-    first = payments.orderBy(KEY).limit(n_rows)
+    first = payments.where(F.col(KEY) <= F.lit(last_id)).orderBy(KEY).limit(n_rows)
     return first.selectExpr(f"row_number() OVER (ORDER BY {KEY}) AS row_no", KEY, *shown)
 
 

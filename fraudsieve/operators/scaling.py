@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudsieve.frames import NARROW_ROW_BYTES, broadcast_if_small, small_table
-from fraudsieve.functions.values import array_of, double, elements, finite_or_null, is_finite
+from fraudsieve.functions.values import array_of, double, finite_or_null, is_finite
 from fraudsieve.operators.examples import feature_name, feature_values
 from fraudsieve.schema import VECTOR
 
@@ -80,16 +80,15 @@ class Scaler:
         rows = zip(range(1, len(self.features) + 1), self.features, self.means, self.scales)
         return small_table(spark, rows, "feature_no int, feature string, mean double, scale double").coalesce(1)
 
-    def scaled_values(self) -> list[str]:
-        """One expression per feature for (x - mean) / scale, null unless x is finite."""
-        return [
-            f"({finite_or_null(value)} - {double(mean)}) / {double(scale)}"
-            for value, mean, scale in zip(elements(len(self.features)), self.means, self.scales)
-        ]
+    def scaled(self, otherwise: float | None = None) -> str:
+        """The expression for ``features`` as (x - mean) / scale, with ``otherwise`` where x isn't finite."""
+        means, scales = array_of(map(double, self.means)), array_of(map(double, self.scales))
+        value = f"if({is_finite('x')}, (x - {means}[i]) / {scales}[i], {double(otherwise)})"
+        return f"transform({VECTOR}, (x, i) -> {value})"
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Standardise the ``features`` array."""
-        return rows.withColumn(VECTOR, F.expr(array_of(self.scaled_values())))
+        """Standardise the ``features`` array. A value that isn't finite becomes null."""
+        return rows.withColumn(VECTOR, F.expr(self.scaled()))
 
 
 def feature_shift(training: DataFrame, new: DataFrame, features: Sequence[str]) -> DataFrame:

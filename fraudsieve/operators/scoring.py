@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudsieve.functions.metrics import verdict
-from fraudsieve.functions.values import all_finite, finite_or_null, is_finite, quoted, text
+from fraudsieve.functions.values import all_finite, finite_or_null, non_finite_columns, quoted
 from fraudsieve.operators.examples import with_vector
 from fraudsieve.schema import AMOUNT
 
@@ -38,6 +38,5 @@ def with_verdict(scored: DataFrame) -> DataFrame:
 
 def rejected_payments(payments: DataFrame, features: Sequence[str]) -> DataFrame:
     """The payments that can't be scored, whole, with the features at fault in ``bad_columns``."""
-    faults = (f"if({is_finite(quoted(name))}, NULL, {text(name)})" for name in features)
     incomplete = payments.where(f"NOT {all_finite(map(quoted, features))}")
-    return incomplete.withColumn("bad_columns", F.expr(f"concat_ws(',', {', '.join(faults)})"))
+    return incomplete.withColumn("bad_columns", F.expr(f"array_join({non_finite_columns(features)}, ',')"))

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from fraudsieve.errors import InputError
 from fraudsieve.frames import NARROW_ROW_BYTES, broadcast_if_small, small_table
 from fraudsieve.functions.draws import random_index, uniform
-from fraudsieve.functions.values import array_of, elements
 from fraudsieve.operators.neighbors import EXACT, NeighborSearch, nearest_neighbors
 from fraudsieve.operators.ordering import with_dense_numbers
 from fraudsieve.schema import DEFAULT_SEED, FRAUD, KEY, LABEL, LEGITIMATE, VECTOR
@@ -63,8 +62,7 @@ def synthesize(
         f"{random_index('id', seed, 'segment', n_segments)} AS segment_no",
         f"{uniform('id', seed, 'gap')} AS gap",
     )
-    ends = zip(elements(n_features, "base"), elements(n_features, "neighbor"))
-    between = array_of(f"{base} + gap * ({neighbor} - {base})" for base, neighbor in ends)
+    between = "zip_with(base, neighbor, (start, end) -> start + gap * (end - start))"
     lookup = broadcast_if_small(segments, n_segments * (NARROW_ROW_BYTES + 16 * n_features))
     return draws.join(lookup, "segment_no").selectExpr(
         "sample_no", f"{label} AS {LABEL}", "base_id", "neighbor_id", "gap", f"{between} AS {VECTOR}"

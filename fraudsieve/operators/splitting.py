@@ -12,7 +12,6 @@ from fraudsieve.errors import InputError
 from fraudsieve.functions.draws import random_bits, uniform
 from fraudsieve.functions.values import double
 from fraudsieve.schema import CLASSES, DEFAULT_SEED, KEY, LABEL
-from fraudsieve.storage.scratch import stage
 
 TEST_SHARE = 0.2
 IS_TRAIN = "split = 'train'"
@@ -20,8 +19,6 @@ IS_TEST = "split = 'test'"
 
 # Each pass of the cut-off search counts draws in 2**12 buckets per class.
 _BITS_PER_PASS = 12
-# With more undecided rows than this, further passes are likely, and they shouldn't scan the input again.
-_STAGE_ABOVE_ROWS = 1_000
 
 
 @dataclass(frozen=True)
@@ -54,14 +51,18 @@ def stratified_split(
     no shuffle, and the same result whenever a partition is computed again.
     """
     draw = random_bits(KEY, seed, "split")
-    draws = examples.selectExpr(LABEL, f"{draw} AS draw")
-    buckets = _count_buckets(draws, _BITS_PER_PASS)
-    class_sizes = {label: sum(bucket.size for bucket in buckets[label]) for label in CLASSES}
-    for label, size in class_sizes.items():
-        if size == 1:
-            raise InputError(f"Class {label} has only one usable row; a stratified split needs two.")
-    sizes = split_sizes(class_sizes, test_share)
-    cutoffs = _find_cutoffs(draws, buckets, sizes.train)
+    # Twelve bytes a row are cached, so that only the first pass reads the features.
+    draws = examples.selectExpr(LABEL, f"{draw} AS draw").persist()
+    try:
+        buckets = _count_buckets(draws, _BITS_PER_PASS)
+        class_sizes = {label: sum(bucket.size for bucket in buckets[label]) for label in CLASSES}
+        for label, size in class_sizes.items():
+            if size == 1:
+                raise InputError(f"Class {label} has only one usable row; a stratified split needs two.")
+        sizes = split_sizes(class_sizes, test_share)
+        cutoffs = _find_cutoffs(draws, buckets, sizes.train)
+    finally:
+        draws.unpersist()
     trains = " OR ".join(f"({LABEL} = {label} AND {draw} <= {cutoff}L)" for label, cutoff in cutoffs.items())
     return examples.withColumn("split", F.expr(f"if({trains or 'false'}, 'train', 'test')")), sizes
 
@@ -114,7 +115,5 @@ def _find_cutoffs(
         draws = draws.where(
             " OR ".join(f"({LABEL} = {b[LABEL]} AND draw BETWEEN {b.low}L AND {b.high}L)" for b in undecided)
         )
-        if sum(bucket.size for bucket in undecided) > _STAGE_ABOVE_ROWS:
-            draws = stage(draws)
         leading_bits += _BITS_PER_PASS
         buckets = _count_buckets(draws, leading_bits)

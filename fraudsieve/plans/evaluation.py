@@ -13,7 +13,6 @@ from fraudsieve.functions.values import IS_FRAUD, is_finite
 from fraudsieve.operators import curves, head_to_head
 from fraudsieve.operators.evaluation import (
     COUNTS,
-    check_scores,
     class_report,
     compare_models,
     confusion_cells,
@@ -21,6 +20,7 @@ from fraudsieve.operators.evaluation import (
     rank_by_recall,
     ranking_counts,
     score_counts,
+    sort_out_scores,
     to_cases,
     with_metrics,
 )
@@ -121,8 +121,7 @@ def threshold_for_recall_goal(
 def model_gain_over_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the frauds and false alarms that each model wins or loses against the first model."""
     scores, labelled = read_table(spark, data_dir, "model_scores"), read_labelled(spark, data_dir)
-    baseline_id = to_cases(scores, labelled).agg(F.min(MODEL)).first()[0]
-    return head_to_head.gains_over(baseline_id, scores, labelled)
+    return head_to_head.gains_over(head_to_head.first_model(scores, labelled), scores, labelled)
 
 
 def winner_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,9 +164,7 @@ def formatted_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluation_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the tables behind every model chart, quarantine unusable scores, and name the winner."""
-    checked = stage(check_scores(read_table(spark, data_dir, "model_scores"), read_labelled(spark, data_dir)))
-    unusable = checked.where("reason IS NOT NULL")
-    counts = score_counts(checked.where("reason IS NULL"), [MODEL])
+    counts, unusable = sort_out_scores(read_table(spark, data_dir, "model_scores"), read_labelled(spark, data_dir))
     comparison = (
         _with_names(compare_models(counts), data_dir)
         .join(unusable.groupBy(MODEL).agg(F.expr("count(*) AS n_unusable")), MODEL, "left")
@@ -200,3 +197,26 @@ def _ranked(cases: DataFrame) -> DataFrame:
 
 def _with_names(per_model: DataFrame, data_dir: str) -> DataFrame:
     return per_model.join(read_table(per_model.sparkSession, data_dir, "scoring_models"), MODEL, "left")
+
+
+JOBS = (
+    prediction_table,
+    confusion_matrix,
+    classification_report,
+    model_comparison,
+    best_model,
+    bank_model_comparison,
+    daily_model_metrics,
+    metric_series,
+    precision_recall_tradeoff,
+    roc_auc,
+    roc_curve,
+    roc_curve_approx,
+    threshold_tradeoff,
+    threshold_for_recall_goal,
+    model_gain_over_baseline,
+    winner_errors,
+    run_summary,
+    formatted_report,
+    evaluation_report,
+)

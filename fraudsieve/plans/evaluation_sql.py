@@ -143,8 +143,8 @@ GROUP BY ALL"""
 RUN_SUMMARY = f"""
 WITH {_RANKED}, totals AS (SELECT {BALANCE} FROM card_txns)
 SELECT model_id, model_name, recall, arg_min(model_id, model_rank) OVER () AS winner_id,
-    max(recall) OVER () AS winner_recall, unnest((SELECT totals FROM totals))
-FROM ranked"""
+    max(recall) OVER () AS winner_recall, unnest(table_totals)
+FROM (SELECT *, (SELECT totals FROM totals) AS table_totals FROM ranked)"""
 
 FORMATTED_REPORT = f"""
 WITH {CASES}

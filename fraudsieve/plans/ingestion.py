@@ -105,3 +105,15 @@ def _uploaded_amounts(uploads: Uploads) -> tuple[DataFrame, int]:
     kept = check_lines(uploads.lines, uploads.files, [AMOUNT_FIELD]).where(IS_KEPT)
     payments = stage(kept.selectExpr(*_FILE_AND_CLASS, f"{VECTOR}[0] AS {AMOUNT}"))
     return payments, uploads.files.count() * len(CLASSES)
+
+
+JOBS = (
+    csv_ingest,
+    csv_rejects,
+    upload_overview,
+    upload_column_profile,
+    upload_amount_box_stats,
+    upload_amount_histogram,
+    synthetic_transactions,
+    outcome_upsert,
+)

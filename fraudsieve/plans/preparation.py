@@ -173,9 +173,9 @@ def _training_and_new(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
     """The feature vectors of all labelled payments and of each incoming one, and the features' names."""
     labelled = read_labelled(spark, data_dir)
     features = feature_columns(labelled)
-    incoming = read_incoming(spark, data_dir).dropDuplicates([KEY])
+    incoming = read_incoming(spark, data_dir)
     training, new = (with_vector(payments, features).select(KEY, VECTOR) for payments in (labelled, incoming))
-    return training, new, features
+    return training, new.dropDuplicates([KEY]), features
 
 
 def _minority_neighbors(standardised: StandardisedSet, search: NeighborSearch) -> DataFrame:
@@ -187,3 +187,22 @@ def _synthetic_rows(standardised: StandardisedSet, seed: int, search: NeighborSe
     rows, class_sizes, scaler = standardised
     samples = smote.synthesize(rows, class_sizes, len(scaler.features), seed, search)
     return with_named_features(samples, scaler.features)
+
+
+JOBS = (
+    training_rejects,
+    feature_label_projection,
+    stratified_split,
+    stable_holdout_split,
+    split_summary,
+    scaler_fit,
+    scaler_transform,
+    incoming_feature_shift,
+    minority_knn,
+    minority_knn_approx,
+    smote_synthesize,
+    smote_synthesize_approx,
+    smote_resample,
+    smote_balance,
+    prepare_training_data,
+)

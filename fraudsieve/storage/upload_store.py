@@ -46,12 +46,13 @@ class UploadStore:
 
         Loading a file again, or repeating a load that was cut short, therefore adds no row twice.
         """
-        typed = dict(zip(CARD_FEATURES, elements(len(CARD_FEATURES)))) | {LABEL: LABEL, "extras": "extras"}
         rows = checked.selectExpr(
             "if(reason IS NULL, 'payments', 'quarantine') AS table",
             "line_id",
             "file_id",
-            *(f"if(reason IS NULL, {value}, NULL) AS {name}" for name, value in typed.items()),
+            *(f"{value} AS {name}" for name, value in zip(CARD_FEATURES, elements(len(CARD_FEATURES)))),
+            LABEL,
+            "extras",
             "if(reason IS NULL, NULL, line_text) AS line_text",
             "reason",
         )

@@ -42,3 +42,6 @@ def stream_csv_ingest(
         job.catch_up()
         table = job.upsert("file_figures", figures, ["file_id", LABEL])
     return table.read()
+
+
+JOBS = (stream_csv_ingest,)

@@ -96,3 +96,6 @@ def stream_scaler_fit(
 def _scored_payments(spark: SparkSession, data_dir: str, keep: list[str]) -> DataFrame:
     incoming = stream_table(spark, data_dir, "incoming_txns")
     return score_payments(incoming, read_saved_scorer(spark, data_dir, incoming), keep)
+
+
+JOBS = (stream_hourly_verdicts, stream_verdict_outcomes, stream_model_metrics, stream_scaler_fit)

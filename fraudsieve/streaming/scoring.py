@@ -1,15 +1,15 @@
 """Verdicts for payments as they arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from fraudsieve.operators.forms import align_entries
+from fraudsieve.functions.values import is_complete
+from fraudsieve.operators.forms import align_entries, form_fields
 from fraudsieve.operators.learners import SMOTE_FOREST
 from fraudsieve.operators.scoring import rejected_payments, score_payments, with_verdict
 from fraudsieve.operators.training import fit_candidates
 from fraudsieve.plans.scoring import MODEL_FOLDER, load_model, read_saved_scorer
 from fraudsieve.plans.training import prepare
-from fraudsieve.schema import AMOUNT, DEFAULT_SEED, KEY
+from fraudsieve.schema import AMOUNT, AMOUNT_FIELD, DEFAULT_SEED, KEY, VECTOR
 from fraudsieve.sources.tables import read_labelled, stream_table
 from fraudsieve.storage.releases import find_release, publish
 from fraudsieve.streaming.repeats import first_deliveries
@@ -46,13 +46,18 @@ def live_form_scoring(
     job = StreamJob(spark, output, interval)
     model = load_model(spark, model_dir or _train_forest_once(spark, data_dir, job.path("forest"), seed))
 
-    requests = stream_table(spark, data_dir, "form_requests")
-    aligned = align_entries(requests, model.features)
-    distinct = first_deliveries(aligned.drop("submitted_at", "entries"), ["request_id"])
-    verdicts = with_verdict(score_payments(distinct, model, ["request_id", "n_defaulted"])).select(
-        "request_id", AMOUNT, "n_defaulted", F.expr("probability IS NOT NULL AS scored"), "probability", "verdict"
+    requests, fields = stream_table(spark, data_dir, "form_requests"), form_fields(model.features)
+    aligned = align_entries(requests, fields)
+    scored = model.score(first_deliveries(aligned.select("request_id", VECTOR, "n_defaulted"), ["request_id"]))
+    verdicts = with_verdict(scored).selectExpr(
+        "request_id",
+        f"{VECTOR}[{fields.index(AMOUNT_FIELD)}] AS {AMOUNT}",
+        "n_defaulted",
+        "probability IS NOT NULL AS scored",
+        "probability",
+        "verdict",
     )
-    rejected = rejected_payments(aligned, model.features).select(*requests.columns, "bad_columns")
+    rejected = aligned.where(f"NOT {is_complete()}").select(*requests.columns)
     with job:
         job.append("verdicts", verdicts)
         job.append("rejected", first_deliveries(rejected, ["request_id"]))
@@ -65,3 +70,6 @@ def _train_forest_once(spark: SparkSession, data_dir: str, model_dir: str, seed:
         with publish(spark, model_dir) as release:
             forest.save(spark, release.path(MODEL_FOLDER))
     return model_dir
+
+
+JOBS = (score_stream, live_form_scoring)
