@@ -22,7 +22,6 @@ from math import ceil
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,6 +42,7 @@ CALIBRATION_POINTS = 1_000
 
 _POINT_COLUMNS = f"{KEY} bigint, {VECTOR} array<double>"
 _MIN_LANE_ROWS = 1_024
+_SAMPLE_ROWS_PER_TASK = 8_192
 
 
 @dataclass(frozen=True)
@@ -192,16 +192,26 @@ def _spread(points: DataFrame, n_points: int) -> DataFrame:
 
 
 def _fit_centers(points: DataFrame, n_points: int, n_cells: int, seed: int) -> np.ndarray:
-    """k-means on a sample whose rows and their order depend only on the ids and the seed."""
-    n_sample = n_cells * SAMPLE_ROWS_PER_CELL
+    """k-means on a sample whose rows and their order depend only on the points and the seed.
+
+    The sample holds no point twice, because MLlib's block solver fails if two first centres coincide.
+    """
+    n_wanted = n_cells * SAMPLE_ROWS_PER_CELL
     sample = (
-        points.where(f"{uniform(KEY, seed, 'centers')} < {double(n_sample / n_points)}")
-        .repartition(ceil(n_sample / 8_192), KEY)
-        .sortWithinPartitions(KEY)
-        .select(array_to_vector(VECTOR).alias(VECTOR))
+        points.where(f"{uniform(KEY, seed, 'centers')} < {double(n_wanted / n_points)}")
+        .repartition(ceil(n_wanted / _SAMPLE_ROWS_PER_TASK), VECTOR)
+        .select(VECTOR)
+        .distinct()
+        .sortWithinPartitions(VECTOR)
+        .persist()
     )
-    k_means = KMeans(featuresCol=VECTOR, k=n_cells, initMode="random", maxIter=10, solver="block", seed=seed)
-    return np.array(k_means.fit(sample).clusterCenters())
+    try:
+        if sample.count() <= n_cells:
+            return np.array([row[VECTOR] for row in sample.collect()])
+        k_means = KMeans(featuresCol=VECTOR, k=n_cells, initMode="random", maxIter=10, solver="block", seed=seed)
+        return np.array(k_means.fit(sample).clusterCenters())
+    finally:
+        sample.unpersist()
 
 
 def _in_spatial_order(centers: np.ndarray) -> np.ndarray:

@@ -33,14 +33,17 @@ def write_tables(folder, **tables):
 
 @contextmanager
 def settings(spark, overrides):
-    before = {key: spark.conf.get(key) for key in overrides}
+    before = {key: spark.conf.get(key, None) for key in overrides}
     for key, value in overrides.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def run_sql(sql, data_dir):
