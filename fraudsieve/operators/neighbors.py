@@ -22,6 +22,7 @@ from math import ceil
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -209,7 +210,7 @@ def _fit_centers(points: DataFrame, n_points: int, n_cells: int, seed: int) -> n
         if sample.count() <= n_cells:
             return np.array([row[VECTOR] for row in sample.collect()])
         k_means = KMeans(featuresCol=VECTOR, k=n_cells, initMode="random", maxIter=10, solver="block", seed=seed)
-        return np.array(k_means.fit(sample).clusterCenters())
+        return np.array(k_means.fit(sample.withColumn(VECTOR, array_to_vector(VECTOR))).clusterCenters())
     finally:
         sample.unpersist()
 
