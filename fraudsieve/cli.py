@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from fraudsieve.errors import FraudsieveError
-from fraudsieve.plans import evaluation, ingestion, preparation, profiling, scoring, training
+from fraudsieve.plans import evaluation, ingestion, preparation, profiling, scoring, selection, training
 from fraudsieve.session import build_session
 from fraudsieve.streaming import ingestion as live_ingestion
 from fraudsieve.streaming import monitoring
@@ -24,6 +24,7 @@ JOB_MODULES = (
     profiling,
     preparation,
     training,
+    selection,
     scoring,
     evaluation,
     live_ingestion,

@@ -21,7 +21,7 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
     """A few rows, such as one per feature, as a table. Going through Arrow spares a Python worker."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct).coalesce(1)
 
 
 def require_columns(table: DataFrame, names: Iterable[str], what: str) -> None:
@@ -32,6 +32,12 @@ def require_columns(table: DataFrame, names: Iterable[str], what: str) -> None:
         raise InputError(f"{what} lacks the column(s) {', '.join(absent)}.")
 
 
+def within_range_of(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Narrow a stored table to the range of ``key`` in ``batch``, so that Parquet statistics skip the rest."""
+    low, high = batch.selectExpr(f"min({key})", f"max({key})").first()
+    return table.where(F.col(key).between(F.lit(low), F.lit(high)))
+
+
 def broadcast_if_small(lookup: DataFrame, n_bytes: int) -> DataFrame:
     """Mark a lookup table for broadcast if its counted size is within ``BROADCAST_BYTES``.
 

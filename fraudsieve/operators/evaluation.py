@@ -121,8 +121,9 @@ def rank_by_recall(measured: DataFrame, within: Sequence[str] = ()) -> DataFrame
 
 
 def compare_models(counts: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """From ``score_counts`` by the ``within`` columns and model: every count, metric and the model's rank."""
-    return rank_by_recall(with_metrics(ranking_counts(counts, [*within, MODEL])), within)
+    """From ``score_counts`` by model and any other columns: every count and metric, and the rank ``within``."""
+    groups = [name for name in counts.columns if name not in ("score", "n_legit", "n_fraud")]
+    return rank_by_recall(with_metrics(ranking_counts(counts, groups)), within)
 
 
 def confusion_cells(counts: DataFrame, groups: Sequence[str]) -> DataFrame:

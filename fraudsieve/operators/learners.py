@@ -1,43 +1,53 @@
-"""The four candidate classifiers, as recipes for MLlib estimators."""
+"""The four candidate classifiers, fitted by MLlib.
 
+``fit`` takes a cached table of ``n_rows`` labelled vectors that ``scaler`` has scaled.
+"""
+
+import logging
 from dataclasses import dataclass
+from functools import partial
 from math import ceil, isqrt
 from random import Random
 
-from pyspark.ml import Estimator
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.sql import DataFrame
 
+from fraudsieve.operators.linear_model import LinearModel
+from fraudsieve.operators.scaling import Scaler
+from fraudsieve.operators.tree_model import INPUT, VOTES, TreeModel
+from fraudsieve.parallel import run_together
 from fraudsieve.schema import LABEL
 
-# Every estimator reads INPUT and writes only VOTES: per class, the probabilities summed over its trees.
-INPUT = "model_input"
-VOTES = "model_votes"
+logger = logging.getLogger(__name__)
 
 # MLlib's deepest tree. It stands in for "no limit".
 MAX_TREE_DEPTH = 30
 
 # MLlib grows a forest level by level and plans each level in one thread while the executors wait. Trees
 # are independent, so a forest is grown as several groves at once, and one's planning overlaps the others'
-# scans. It is the same model in well under half the time.
+# scans. That halves the time.
 GROVES = 4
 
-_COLUMNS = {"featuresCol": INPUT, "labelCol": LABEL, "predictionCol": ""}
-
 
 @dataclass(frozen=True, kw_only=True)
 class Tree:
     """One Gini tree on all features. Split points are chosen among ``max_bins`` quantiles per feature."""
 
+    name: str
+    balanced: bool
     max_depth: int = MAX_TREE_DEPTH
     min_split_rows: int = 2
     max_bins: int = 32
 
-    def estimators(self, n_rows: int, n_features: int, seed: int) -> list[Estimator]:
-        return [DecisionTreeClassifier(**self._settings(), probabilityCol=VOTES, rawPredictionCol="", seed=seed)]
+    def fit(self, table: DataFrame, n_rows: int, scaler: Scaler, seed: int) -> TreeModel:
+        tree = DecisionTreeClassifier(**self._settings(), probabilityCol=VOTES, rawPredictionCol="", seed=seed)
+        return TreeModel(self.name, scaler, (tree.fit(table),))
 
     def _settings(self) -> dict:
         return {
-            **_COLUMNS,
+            "featuresCol": INPUT,
+            "labelCol": LABEL,
+            "predictionCol": "",
             "impurity": "gini",
             "maxDepth": self.max_depth,
             "maxBins": self.max_bins,
@@ -50,63 +60,63 @@ class Tree:
 
 @dataclass(frozen=True, kw_only=True)
 class Forest(Tree):
-    """Gini trees on bootstrap samples, with floor(sqrt(n_features)) candidate features per split."""
+    """Gini trees on bootstrap samples, with floor(sqrt(number of features)) candidate features per split."""
 
     trees: int = 100
 
-    def estimators(self, n_rows: int, n_features: int, seed: int) -> list[Estimator]:
+    def fit(self, table: DataFrame, n_rows: int, scaler: Scaler, seed: int) -> TreeModel:
         # MLlib adds the partition number to the seed, so groves with nearby seeds would share samples.
         seeds = Random(seed)
-        return [
+        groves = [
             RandomForestClassifier(
                 **self._settings(),
                 rawPredictionCol=VOTES,
                 probabilityCol="",
                 numTrees=len(range(grove, self.trees, GROVES)),
-                featureSubsetStrategy=str(isqrt(n_features)),
+                featureSubsetStrategy=str(isqrt(len(scaler.features))),
                 seed=seeds.getrandbits(62),
             )
             for grove in range(min(GROVES, self.trees))
         ]
+        grown = run_together(table.sparkSession, [partial(grove.fit, table) for grove in groves])
+        return TreeModel(self.name, scaler, tuple(grown))
 
 
 @dataclass(frozen=True, kw_only=True)
 class Logistic:
     """Minimises the summed log loss plus penalty / 2 times the squared weights; the intercept is free."""
 
+    name: str
+    balanced: bool
     penalty: float = 1.0
     max_iterations: int = 1000
     tolerance: float = 1e-8
 
-    def estimators(self, n_rows: int, n_features: int, seed: int) -> list[Estimator]:
-        return [
-            LogisticRegression(
-                **_COLUMNS,
-                probabilityCol=VOTES,
-                rawPredictionCol="",
-                family="binomial",
-                # MLlib averages the loss, and by default penalises weights on a scale of its own.
-                regParam=self.penalty / n_rows,
-                standardization=False,
-                maxIter=self.max_iterations,
-                tol=self.tolerance,
-            )
-        ]
-
-
-@dataclass(frozen=True)
-class Candidate:
-    """A named learner, and whether it learns from the SMOTE-balanced or the plain training rows."""
-
-    name: str
-    learner: Tree | Logistic
-    balanced: bool
-
-
-BASELINE_FOREST = Candidate("baseline_rf", Forest(trees=100), balanced=False)
-SMOTE_FOREST = Candidate("smote_rf", Forest(trees=100, max_depth=20, min_split_rows=10), balanced=True)
-SMOTE_LOGISTIC = Candidate("smote_lr", Logistic(max_iterations=1000), balanced=True)
-SMOTE_TREE = Candidate("smote_dt", Tree(max_depth=15, min_split_rows=10), balanced=True)
+    def fit(self, table: DataFrame, n_rows: int, scaler: Scaler, seed: int) -> LinearModel:
+        fitted = LogisticRegression(
+            featuresCol=INPUT,
+            labelCol=LABEL,
+            family="binomial",
+            # MLlib averages the loss, and by default penalises weights on a scale of its own.
+            regParam=self.penalty / n_rows,
+            standardization=False,
+            maxIter=self.max_iterations,
+            tol=self.tolerance,
+        ).fit(table)
+        converged = fitted.summary.totalIterations < self.max_iterations
+        if not converged:
+            logger.warning("%s did not converge in %d iterations", self.name, self.max_iterations)
+        weights = tuple(fitted.coefficients.toArray().tolist())
+        return LinearModel(self.name, scaler, weights, fitted.intercept, converged)
+
+
+# ``balanced`` says whether a learner gets the SMOTE-balanced or the plain training rows.
+Learner = Tree | Logistic
+
+BASELINE_FOREST = Forest(name="baseline_rf", balanced=False, trees=100)
+SMOTE_FOREST = Forest(name="smote_rf", balanced=True, trees=100, max_depth=20, min_split_rows=10)
+SMOTE_LOGISTIC = Logistic(name="smote_lr", balanced=True, max_iterations=1000)
+SMOTE_TREE = Tree(name="smote_dt", balanced=True, max_depth=15, min_split_rows=10)
 
 # Equal recalls rank in this order.
 CANDIDATES = (BASELINE_FOREST, SMOTE_FOREST, SMOTE_LOGISTIC, SMOTE_TREE)

@@ -1,4 +1,4 @@
-"""A scaler and logistic model kept as a table of terms, and scored as one compiled expression."""
+"""A scaler and logistic model, kept as a table of terms and scored as one compiled expression."""
 
 from __future__ import annotations
 
@@ -13,7 +13,6 @@ from fraudsieve.errors import InputError
 from fraudsieve.frames import small_table
 from fraudsieve.functions.metrics import prediction
 from fraudsieve.functions.values import all_finite, double, elements
-from fraudsieve.operators.models import FraudModel
 from fraudsieve.operators.scaling import Scaler
 from fraudsieve.schema import TABLE_SCHEMAS
 
@@ -21,17 +20,21 @@ INTERCEPT = "intercept"
 
 
 @dataclass(frozen=True)
-class LinearScorer:
+class LinearModel:
+    """``converged`` says whether the solver reached its tolerance; it is unknown for loaded terms."""
+
+    name: str
     scaler: Scaler
     weights: tuple[float, ...]
     intercept: float
+    converged: bool | None = None
 
     @property
     def features(self) -> tuple[str, ...]:
         return self.scaler.features
 
     @classmethod
-    def from_terms(cls, terms: DataFrame, features: Sequence[str]) -> LinearScorer:
+    def from_terms(cls, name: str, terms: DataFrame, features: Sequence[str]) -> LinearModel:
         """Load rows of term, center, spread and weight: one for each of ``features`` and the intercept."""
         expected = Counter([*features, INTERCEPT])
         # Twice the expected rows is enough to see, and to explain, any mismatch.
@@ -42,24 +45,21 @@ class LinearScorer:
                 "The saved terms don't match the features."
                 f" Absent: {list(expected - found)}. Unknown or repeated: {list(found - expected)}."
             )
-        for term, *numbers in rows:
-            if not all(number is not None and isfinite(number) for number in numbers) or numbers[1] <= 0:
-                raise InputError(f"The saved term {term} needs finite numbers and a spread above 0.")
+        for row in rows:
+            if not all(number is not None and isfinite(number) for number in row[1:]) or row.spread <= 0:
+                raise InputError(f"The saved term {row.term} needs finite numbers and a spread above 0.")
         by_term = {row.term: row for row in rows}
-        _, centers, spreads, weights = zip(*(by_term[name] for name in features))
+        _, centers, spreads, weights = zip(*(by_term[feature] for feature in features))
         constant = by_term[INTERCEPT]
         intercept = constant.weight * (1 - constant.center) / constant.spread
-        return cls(Scaler(tuple(features), centers, spreads), weights, intercept)
-
-    @classmethod
-    def from_model(cls, logistic: FraudModel) -> LinearScorer:
-        (fitted,) = logistic.parts
-        return cls(logistic.scaler, tuple(fitted.coefficients.toArray().tolist()), fitted.intercept)
+        return cls(name, Scaler(tuple(features), centers, spreads), weights, intercept)
 
     def to_terms(self, spark: SparkSession) -> DataFrame:
+        if INTERCEPT in self.features:
+            raise InputError(f"A table of terms can't hold a feature named {INTERCEPT}; rename that column.")
         rows = [*zip(self.features, self.scaler.means, self.scaler.scales, self.weights)]
         rows.append((INTERCEPT, 0.0, 1.0, self.intercept))
-        return small_table(spark, rows, TABLE_SCHEMAS["scorer_terms"]).coalesce(1)
+        return small_table(spark, rows, TABLE_SCHEMAS["scorer_terms"])
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``log_odds``, ``probability`` and ``prediction`` to a batch or stream with unscaled ``features``.

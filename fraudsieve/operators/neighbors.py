@@ -5,19 +5,21 @@
 3. Each point visits the blocks of the cells that matter to it. For an exact search these are all cells
    that come within the distance of its k-th neighbour in its own cell. For an approximate one they are its
    nearest cells, as many as a sample with known true neighbours needs to reach the recall.
-4. Members and visitors meet in tiles of bounded size. A tile returns k rows per visitor at most, so pairs
-   of points never become rows.
+4. A block's members and visitors meet in tiles of bounded size. A tile returns at most k rows per visitor,
+   so pairs of points never become rows.
 
-A table no larger than one block skips the cells. The exact search prunes well where points cluster; where
-they fill many dimensions evenly, its arithmetic is quadratic, as that of any exact method is.
+A table no larger than one block skips the cells. The exact search prunes well where points cluster. Where
+they fill many dimensions evenly its arithmetic is quadratic, as that of any exact method is.
 """
 
 from __future__ import annotations
 
+import json
 import logging
-from collections import Counter
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 from math import ceil
 
 import numpy as np
@@ -27,8 +29,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudsieve.errors import InputError
-from fraudsieve.frames import NARROW_ROW_BYTES, broadcast_if_small, small_table
-from fraudsieve.functions.draws import random_bits, uniform
+from fraudsieve.frames import NARROW_ROW_BYTES, broadcast_if_small
+from fraudsieve.functions.draws import uniform
 from fraudsieve.functions.values import double
 from fraudsieve.operators import neighbor_tasks
 from fraudsieve.schema import DEFAULT_SEED, KEY, VECTOR
@@ -36,7 +38,7 @@ from fraudsieve.storage.scratch import stage
 
 logger = logging.getLogger(__name__)
 
-# This bounds the centres that every task receives, and the tables of cells and blocks.
+# This bounds the centres, and the lists of cells and blocks, that every task receives.
 MAX_CELLS = 16_384
 SAMPLE_ROWS_PER_CELL = 64
 CALIBRATION_POINTS = 1_000
@@ -44,6 +46,8 @@ CALIBRATION_POINTS = 1_000
 _POINT_COLUMNS = f"{KEY} bigint, {VECTOR} array<double>"
 _MIN_LANE_ROWS = 1_024
 _SAMPLE_ROWS_PER_TASK = 8_192
+_POINTS_PER_TASK = 100_000
+_MANY_POINTS = 10_000_000
 
 
 @dataclass(frozen=True)
@@ -56,8 +60,10 @@ class NeighborSearch:
     block_rows: int = 32_768
 
     def __post_init__(self) -> None:
-        if self.k < 1 or not (self.recall is None or 0 < self.recall <= 1):
-            raise InputError(f"A neighbour search needs k >= 1 and a recall in (0, 1], not {self}.")
+        if self.k < 1:
+            raise InputError(f"A search needs at least one neighbour, not {self.k}.")
+        if self.recall is not None and not 0 < self.recall <= 1:
+            raise InputError(f"The neighbour recall must lie in (0, 1], not {self.recall}.")
 
 
 EXACT = NeighborSearch()
@@ -71,22 +77,12 @@ def nearest_neighbors(points: DataFrame, search: NeighborSearch = EXACT, seed: i
     """
     searched = stage(_first_copies(points, search.k))
     n_points, n_crowds, n_features = searched.selectExpr(
-        "count(*)", "count(first_copies)", f"coalesce(max(size({VECTOR})), 0)"
+        "count(*)", "count(first_copies)", f"max(size({VECTOR}))"
     ).first()
-
-    members = searched.select(KEY, VECTOR)
-    if n_points <= search.block_rows:
-        found = _search_one_block(members, n_points, search)
-    else:
-        index = _CellIndex.build(members, n_points, search, seed)
-        if search.recall is None:
-            found = index.find(index.with_radius(members), probes=len(index.centers))
-        else:
-            found = index.find(_unbounded(members), probes=index.probes_for_recall(seed))
+    found = _search(searched.select(KEY, VECTOR), n_points, search, seed)
     if n_crowds == 0:
         return found
-    crowd_bytes = n_crowds * (NARROW_ROW_BYTES + 16 * n_features)
-    return found.unionByName(_later_copies(points, searched, crowd_bytes))
+    return found.unionByName(_later_copies(points, searched, n_crowds * (NARROW_ROW_BYTES + 16 * n_features)))
 
 
 def _first_copies(points: DataFrame, k: int) -> DataFrame:
@@ -114,14 +110,22 @@ def _later_copies(points: DataFrame, searched: DataFrame, crowd_bytes: int) -> D
     )
 
 
-def _unbounded(points: DataFrame) -> DataFrame:
-    return points.selectExpr(KEY, VECTOR, "double('inf') AS radius")
+def _search(points: DataFrame, n_points: int, search: NeighborSearch, seed: int) -> DataFrame:
+    if n_points <= search.block_rows:
+        members = points.selectExpr("*", "0 AS block", "0 AS cell")
+        visitors = _unbounded(points).selectExpr("*", "0 AS block", "array(0) AS cells")
+        return _search_tiles(members, [n_points], visitors, [n_points], search)
 
+    index = _CellIndex.build(points, n_points, search, seed)
+    if search.recall is not None:
+        return index.find(_unbounded(points), n_points, index.probes_for_recall(n_points, seed))
+    if n_points > _MANY_POINTS:
+        logger.warning("An exact search among %d points may be very slow; consider setting a recall", n_points)
+    return index.find(index.with_radius(points, n_points), n_points, probes=len(index.cells))
 
-def _search_one_block(points: DataFrame, n_points: int, search: NeighborSearch) -> DataFrame:
-    members = points.selectExpr("*", "0 AS block", "0 AS cell")
-    visitors = _unbounded(points).selectExpr("*", "0 AS block", "array(0) AS cells")
-    return _search_tiles(members, visitors, {0: (n_points, n_points)}, search)
+
+def _unbounded(points: DataFrame) -> DataFrame:
+    return points.selectExpr(KEY, VECTOR, "double('inf') AS radius")
 
 
 @dataclass(frozen=True)
@@ -129,10 +133,10 @@ class _CellIndex:
     """The points with their cell and block. The arrays describe the cells that aren't empty."""
 
     members: DataFrame
-    centers: np.ndarray
     cells: np.ndarray
+    centers: np.ndarray
+    sizes: np.ndarray
     blocks: np.ndarray
-    block_sizes: Counter
     search: NeighborSearch
 
     @classmethod
@@ -143,42 +147,46 @@ class _CellIndex:
         placed = stage(_spread(points, n_points).mapInArrow(assign, f"{_POINT_COLUMNS}, cell int"))
 
         cells, sizes = np.array(sorted(placed.groupBy("cell").count().collect())).T
-        blocks = (sizes.cumsum() - sizes) // search.block_rows
-        block_sizes = Counter()
-        for block, size in zip(blocks.tolist(), sizes.tolist()):
-            block_sizes[block] += size
-        layout = small_table(points.sparkSession, zip(cells.tolist(), blocks.tolist()), "cell int, block int")
-        members = placed.join(broadcast_if_small(layout, len(cells) * NARROW_ROW_BYTES), "cell")
-        return cls(members, centers[cells], cells, blocks, block_sizes, search)
-
-    def find(self, points: DataFrame, probes: int) -> DataFrame:
+        _, blocks = np.unique((sizes.cumsum() - sizes) // search.block_rows, return_inverse=True)
+        block_of_cell = np.zeros(len(centers), int)
+        block_of_cell[cells] = blocks
+        members = placed.selectExpr("*", f"{_pick(block_of_cell.tolist(), 'cell')} AS block")
+        return cls(members, cells, centers[cells], sizes, blocks, search)
+
+    def find(self, points: DataFrame, n_points: int, probes: int) -> DataFrame:
         """Each point's neighbours within its ``radius``, in the cells of its ``probes`` nearest centres."""
         plan = partial(
             neighbor_tasks.plan_visits, centers=self.centers, cells=self.cells, blocks=self.blocks, probes=probes
         )
-        visitors = _spread(points, self.block_sizes.total()).mapInArrow(
+        visitors = _spread(points, n_points).mapInArrow(
             plan, f"{_POINT_COLUMNS}, radius double, block int, cells array<int>"
         )
-        visits = visitors.groupBy("block").count().collect()
-        loads = {block: (self.block_sizes[block], n_visitors) for block, n_visitors in visits}
-        return _search_tiles(self.members, visitors, loads, self.search)
+        visits = dict(visitors.groupBy("block").count().collect())
+        n_members = np.bincount(self.blocks, self.sizes).astype(int).tolist()
+        n_visitors = [visits.get(block, 0) for block in range(len(n_members))]
+        return _search_tiles(self.members, n_members, visitors, n_visitors, self.search)
 
-    def with_radius(self, points: DataFrame) -> DataFrame:
+    def with_radius(self, points: DataFrame, n_points: int) -> DataFrame:
         """Add the distance to the k-th neighbour in the point's own cell. No true neighbour is farther."""
-        at_home = self.find(_unbounded(points), probes=1).where(F.col("neighbor_rank") == self.search.k)
+        at_home = self.find(_unbounded(points), n_points, probes=1).where(f"neighbor_rank = {self.search.k}")
         bounded = points.join(at_home, KEY, "left")
         return stage(bounded.selectExpr(KEY, VECTOR, "coalesce(distance, double('inf')) AS radius"))
 
-    def probes_for_recall(self, seed: int) -> int:
+    def probes_for_recall(self, n_points: int, seed: int) -> int:
         """How many nearest cells hold the wanted share of a sample's true neighbours.
 
         It is never fewer than k + 1 cells, which assures every point of k others.
         """
-        sample = stage(_unbounded(self.members.orderBy(F.expr(random_bits(KEY, seed, "calibration"))).limit(CALIBRATION_POINTS)))
-        truth = self.find(sample, probes=len(self.centers)).join(sample, KEY)
-        homes = self.members.selectExpr(f"{KEY} AS neighbor_id", "cell")
+        sample = stage(_unbounded(_sample(self.members, CALIBRATION_POINTS / n_points, seed, "calibration")))
+        truth = (
+            self.find(sample, CALIBRATION_POINTS, probes=len(self.cells))
+            .join(self.members.selectExpr(f"{KEY} AS neighbor_id", "cell"), "neighbor_id")
+            .groupBy(KEY)
+            .agg(F.collect_list("cell").alias("cells"))
+            .join(sample, KEY)
+        )
         needed = []
-        for point, cells in truth.join(homes, "neighbor_id").groupBy(VECTOR).agg(F.collect_list("cell")).collect():
+        for point, cells in truth.select(VECTOR, "cells").collect():
             distances = np.linalg.norm(self.centers - point, axis=1)
             needed += [np.sum(distances <= reach) for reach in distances[np.searchsorted(self.cells, cells)]]
         probes = max(int(np.quantile(needed, self.search.recall, method="higher")), self.search.k + 1)
@@ -186,10 +194,14 @@ class _CellIndex:
         return probes
 
 
+def _sample(points: DataFrame, share: float, seed: int, purpose: str) -> DataFrame:
+    return points.where(f"{uniform(KEY, seed, purpose)} < {double(share)}")
+
+
 def _spread(points: DataFrame, n_points: int) -> DataFrame:
     """Measuring against every centre is heavy for the bytes it reads, so give all cores a share."""
     cores = points.sparkSession.sparkContext.defaultParallelism
-    return points.repartition(max(cores, ceil(n_points / 100_000)), KEY)
+    return points.repartition(max(cores, ceil(n_points / _POINTS_PER_TASK)), KEY)
 
 
 def _fit_centers(points: DataFrame, n_points: int, n_cells: int, seed: int) -> np.ndarray:
@@ -199,18 +211,18 @@ def _fit_centers(points: DataFrame, n_points: int, n_cells: int, seed: int) -> n
     """
     n_wanted = n_cells * SAMPLE_ROWS_PER_CELL
     sample = (
-        points.where(f"{uniform(KEY, seed, 'centers')} < {double(n_wanted / n_points)}")
+        _sample(points, n_wanted / n_points, seed, "centers")
+        .dropDuplicates([VECTOR])
         .repartition(ceil(n_wanted / _SAMPLE_ROWS_PER_TASK), VECTOR)
-        .select(VECTOR)
-        .distinct()
         .sortWithinPartitions(VECTOR)
+        .select(array_to_vector(VECTOR).alias(VECTOR))
         .persist()
     )
     try:
         if sample.count() <= n_cells:
-            return np.array([row[VECTOR] for row in sample.collect()])
+            return np.array([row[VECTOR].toArray() for row in sample.collect()])
         k_means = KMeans(featuresCol=VECTOR, k=n_cells, initMode="random", maxIter=10, solver="block", seed=seed)
-        return np.array(k_means.fit(sample.withColumn(VECTOR, array_to_vector(VECTOR))).clusterCenters())
+        return np.array(k_means.fit(sample).clusterCenters())
     finally:
         sample.unpersist()
 
@@ -219,47 +231,41 @@ def _in_spatial_order(centers: np.ndarray) -> np.ndarray:
     """Order centres by halving them along their main axis, so that a block's cells lie close together."""
     if len(centers) <= 2:
         return centers
-    axis = np.linalg.svd(centers - centers.mean(axis=0), full_matrices=False)[2][0]
-    halves = np.array_split(centers[np.argsort(centers @ axis)], 2)
+    main_axis = np.linalg.svd(centers - centers.mean(axis=0), full_matrices=False).Vh[0]
+    halves = np.array_split(centers[np.argsort(centers @ main_axis)], 2)
     return np.concatenate([_in_spatial_order(half) for half in halves])
 
 
 def _search_tiles(
-    members: DataFrame, visitors: DataFrame, loads: dict[int, tuple[int, int]], search: NeighborSearch
+    members: DataFrame, n_members: Sequence[int], visitors: DataFrame, n_visitors: Sequence[int], search: NeighborSearch
 ) -> DataFrame:
     """Search each block for its visitors and keep every visitor's k nearest over all blocks.
 
-    ``loads`` counts each block's members and visitors. Members are dealt into shards and visitors into
-    lanes, and a tile is one shard with one lane, so no task grows with a crowded or popular block.
+    The counts are per block. Its members are dealt into shards and its visitors into lanes, and a tile is
+    one shard with one lane, so no task grows with a crowded or a popular block.
     """
-    spark = members.sparkSession
-    tile_rows, cores = 2 * search.block_rows, spark.sparkContext.defaultParallelism
-    layout, n_tiles = [], 0
-    for block, (n_members, n_visitors) in sorted(loads.items()):
-        shards = max(ceil(n_members / tile_rows), 1)
-        lanes_for_idle_cores = min(cores // len(loads), n_visitors // _MIN_LANE_ROWS)
-        lanes = max(ceil(n_visitors / tile_rows), lanes_for_idle_cores, 1)
-        layout.append((block, n_tiles, shards, lanes))
-        n_tiles += shards * lanes
-    grid = small_table(spark, layout, "block int, first_tile int, shards int, lanes int")
-    grid = broadcast_if_small(grid, len(layout) * NARROW_ROW_BYTES)
-
-    tile = "int(first_tile + shard * lanes + lane) AS tile"
-    tiled_members = (
-        members.join(grid, "block")
-        .selectExpr("*", f"pmod(xxhash64({KEY}), shards) AS shard", "explode(sequence(0, lanes - 1)) AS lane")
-        .selectExpr(tile, f"{KEY} AS member_id", f"{VECTOR} AS member", "cell")
-    )
-    tiled_visitors = (
-        visitors.join(grid, "block")
-        .selectExpr("*", "explode(sequence(0L, shards - 1)) AS shard", f"pmod(xxhash64({KEY}), lanes) AS lane")
-        .selectExpr(tile, KEY, VECTOR, "radius", "cells")
-    )
-    n_tasks = min(n_tiles, 16 * cores)
+    tile_rows, cores = 2 * search.block_rows, members.sparkSession.sparkContext.defaultParallelism
+    cores_per_block = cores // len(n_members)
+    shards = [max(ceil(n / tile_rows), 1) for n in n_members]
+    lanes = [max(ceil(n / tile_rows), min(n // _MIN_LANE_ROWS, cores_per_block), 1) for n in n_visitors]
+    *first_tiles, n_tiles = accumulate((a * b for a, b in zip(shards, lanes)), initial=0)
+
+    def in_tiles(rows: DataFrame, shard: str, lane: str, *columns: str) -> DataFrame:
+        tile = f"int({_pick(first_tiles, 'block')} + shard * {_pick(lanes, 'block')} + lane) AS tile"
+        tiled = rows.selectExpr("*", f"{shard} AS shard", f"{lane} AS lane").selectExpr(tile, *columns)
+        return tiled.repartitionById(min(n_tiles, 16 * cores), "tile")
+
+    def one_of(counts: Sequence[int]) -> str:
+        return f"pmod(xxhash64({KEY}), {_pick(counts, 'block')})"
+
+    def all_of(counts: Sequence[int]) -> str:
+        return f"explode(sequence(0, {_pick(counts, 'block')} - 1))"
+
+    residents = in_tiles(members, one_of(shards), all_of(lanes), f"{KEY} AS member_id", f"{VECTOR} AS member", "cell")
+    guests = in_tiles(visitors, all_of(shards), one_of(lanes), KEY, VECTOR, "radius", "cells")
     candidates = (
-        tiled_members.repartitionById(n_tasks, "tile")
-        .groupBy("tile")
-        .cogroup(tiled_visitors.repartitionById(n_tasks, "tile").groupBy("tile"))
+        residents.groupBy("tile")
+        .cogroup(guests.groupBy("tile"))
         .applyInArrow(
             partial(neighbor_tasks.search_tile, k=search.k), f"{KEY} bigint, neighbor_id bigint, distance double"
         )
@@ -267,3 +273,8 @@ def _search_tiles(
     rank = f"row_number() OVER (PARTITION BY {KEY} ORDER BY distance, neighbor_id)"
     ranked = candidates.selectExpr(KEY, f"{rank} AS neighbor_rank", "neighbor_id", "distance")
     return ranked.where(f"neighbor_rank <= {search.k}")
+
+
+def _pick(numbers: Sequence[int], index: str) -> str:
+    """The expression ``numbers[index]``. As JSON, even a long list is a single token for the SQL parser."""
+    return f"from_json('{json.dumps(list(numbers))}', 'array<int>')[{index}]"

@@ -14,7 +14,7 @@ from fraudsieve.frames import NARROW_ROW_BYTES, broadcast_if_small, join_on_grou
 from fraudsieve.storage.scratch import stage
 
 SLICE = "slice_no"
-SLICE_ROWS = 500_000
+SLICE_ROWS = 65_536
 
 
 def over(groups: Sequence[str], order: str | None = None) -> str:

@@ -77,6 +77,12 @@ def find_changes(maintained: DataFrame, incoming: DataFrame, reports: DataFrame)
     )
 
 
+def merge(labelled: DataFrame, incoming: DataFrame, reports: DataFrame) -> DataFrame:
+    """The labelled table with its labels corrected and the reported incoming payments added."""
+    changes = find_changes(with_history(labelled), incoming, reports)
+    return changes.untouched.unionByName(changes.rows).drop(*HISTORY_COLUMNS)
+
+
 def _decide(maintained: DataFrame, incoming: DataFrame, reports: DataFrame) -> DataFrame:
     """One row per reported id that calls for an ``action``: 'relabel', 'insert' or 'set_aside'."""
     outcomes = (

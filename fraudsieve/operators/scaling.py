@@ -67,7 +67,10 @@ class Scaler:
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str]) -> Scaler:
         """Fit on the ``features`` array of the training rows."""
-        return cls.from_table(for_every_feature(feature_statistics(rows, features), features))
+        statistics = feature_statistics(rows, features).select("feature", "mean", "scale").collect()
+        fitted = {feature: (mean, scale) for feature, mean, scale in statistics}
+        means, scales = zip(*(fitted.get(feature, (None, 1.0)) for feature in features))
+        return cls(tuple(features), means, scales)
 
     @classmethod
     def from_table(cls, statistics: DataFrame) -> Scaler:
@@ -78,7 +81,7 @@ class Scaler:
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         rows = zip(range(1, len(self.features) + 1), self.features, self.means, self.scales)
-        return small_table(spark, rows, "feature_no int, feature string, mean double, scale double").coalesce(1)
+        return small_table(spark, rows, "feature_no int, feature string, mean double, scale double")
 
     def scaled(self, otherwise: float | None = None) -> str:
         """The expression for ``features`` as (x - mean) / scale, with ``otherwise`` where x isn't finite."""

@@ -1,7 +1,6 @@
-"""Verdicts for new payments. The steps without a shuffle serve batches and streams alike."""
+"""Verdicts for new payments. None of these steps shuffles, and all serve batches and streams alike."""
 
 from collections.abc import Sequence
-from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,25 +8,21 @@ from pyspark.sql import functions as F
 from fraudsieve.functions.metrics import verdict
 from fraudsieve.functions.values import all_finite, finite_or_null, non_finite_columns, quoted
 from fraudsieve.operators.examples import with_vector
+from fraudsieve.operators.linear_model import LinearModel
+from fraudsieve.operators.tree_model import TreeModel
 from fraudsieve.schema import AMOUNT
 
+# Either kind has a ``name``, its ``features`` in training order, and ``score``.
+FraudModel = LinearModel | TreeModel
 
-class Scorer(Protocol):
-    """What ``FraudModel`` and ``LinearScorer`` have in common."""
 
-    @property
-    def features(self) -> Sequence[str]: ...
-
-    def score(self, rows: DataFrame) -> DataFrame: ...
-
-
-def score_payments(payments: DataFrame, scorer: Scorer, keep: Sequence[str]) -> DataFrame:
+def score_payments(payments: DataFrame, model: FraudModel, keep: Sequence[str]) -> DataFrame:
     """The ``keep`` columns, amount (null unless finite), probability and prediction of each payment.
 
     Features are matched by name, in any column order. An incomplete payment has no probability.
     """
     marked = payments.withColumn("shown_amount", F.expr(finite_or_null(f"double({AMOUNT})")))
-    scored = scorer.score(with_vector(marked, scorer.features))
+    scored = model.score(with_vector(marked, model.features))
     return scored.selectExpr(*keep, f"shown_amount AS {AMOUNT}", "probability", "prediction")
 
 

@@ -1,7 +1,8 @@
-"""Split, scale, balance and fit: from examples to models and their comparison on held-out rows."""
+"""Split, scale, balance and fit: from examples to models and their predictions for held-out rows."""
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -15,21 +16,24 @@ from fraudsieve.errors import InputError
 from fraudsieve.frames import small_table
 from fraudsieve.functions.values import text
 from fraudsieve.operators import smote
-from fraudsieve.operators.learners import INPUT, Candidate
-from fraudsieve.operators.models import FraudModel
-from fraudsieve.operators.neighbors import EXACT, NeighborSearch
+from fraudsieve.operators.examples import feature_columns, to_examples
+from fraudsieve.operators.learners import Learner
+from fraudsieve.operators.neighbors import NeighborSearch
 from fraudsieve.operators.scaling import Scaler
-from fraudsieve.operators.scoring import Scorer
-from fraudsieve.operators.splitting import IS_TEST, IS_TRAIN, TEST_SHARE, SplitSizes, stratified_split
+from fraudsieve.operators.scoring import FraudModel
+from fraudsieve.operators.splitting import IS_TEST, IS_TRAIN, SplitSizes, stratified_split
+from fraudsieve.operators.tree_model import INPUT, TreeModel
 from fraudsieve.parallel import run_together
 from fraudsieve.schema import CLASSES, DEFAULT_SEED, KEY, LABEL, MODEL, VECTOR
 
+logger = logging.getLogger(__name__)
+
 _MAX_PARTITION_ROWS = 500_000
 
 
 @dataclass(frozen=True)
 class TrainingData:
-    """Examples with their ``split``, and a scaler that has seen only the training side."""
+    """Unscaled examples with their ``split``, and a scaler that has seen only the training side."""
 
     rows: DataFrame
     sizes: SplitSizes
@@ -38,17 +42,26 @@ class TrainingData:
     search: NeighborSearch
 
     @classmethod
-    def prepare(
+    def from_examples(
         cls,
         examples: DataFrame,
         features: Sequence[str],
         seed: int = DEFAULT_SEED,
-        search: NeighborSearch = EXACT,
-        test_share: float = TEST_SHARE,
+        neighbor_recall: float | None = None,
     ) -> TrainingData:
-        rows, sizes = stratified_split(examples, seed, test_share)
+        search = NeighborSearch(recall=neighbor_recall)
+        rows, sizes = stratified_split(examples, seed)
+        logger.info("Rows per class: %s for training, %s for testing", sizes.train, sizes.test)
         return cls(rows, sizes, Scaler.fit(rows.where(IS_TRAIN), features), seed, search)
 
+    @classmethod
+    def from_payments(
+        cls, labelled: DataFrame, seed: int = DEFAULT_SEED, neighbor_recall: float | None = None
+    ) -> TrainingData:
+        """From the usable rows of a labelled table."""
+        features = feature_columns(labelled)
+        return cls.from_examples(to_examples(labelled, features), features, seed, neighbor_recall)
+
     def test_rows(self) -> DataFrame:
         """The held-out examples: unscaled, as models take them, and never resampled."""
         return self.rows.where(IS_TEST)
@@ -64,6 +77,20 @@ class TrainingData:
         counts = self.sizes.train.values()
         return len(counts) * max(counts) if balanced else sum(counts)
 
+    def score_all(self, model: FraudModel) -> DataFrame:
+        """Every real row, of either side, with the model's probability and prediction."""
+        return _score(model, self.rows, sum(self.sizes.train.values()) + sum(self.sizes.test.values()))
+
+    def test_predictions(self, models: Sequence[FraudModel]) -> DataFrame:
+        """Every model's score and prediction for every test row. ``model_id`` is the model's place, from 1."""
+        rows, n_rows = self.test_rows(), sum(self.sizes.test.values())
+        results = (KEY, LABEL, "probability AS score", "prediction")
+        scored = [
+            _score(model, rows, n_rows).selectExpr(f"{place}L AS {MODEL}", f"{text(model.name)} AS model", *results)
+            for place, model in enumerate(models, 1)
+        ]
+        return reduce(DataFrame.unionByName, scored)
+
 
 def balance_table(spark: SparkSession, sizes: SplitSizes) -> DataFrame:
     """Training rows per class before and after SMOTE: stage, class_label, n_rows and n_synthetic."""
@@ -73,72 +100,55 @@ def balance_table(spark: SparkSession, sizes: SplitSizes) -> DataFrame:
     return small_table(spark, rows, f"stage string, {LABEL} int, n_rows bigint, n_synthetic bigint")
 
 
-def require_both_classes(class_sizes: dict[int, int]) -> None:
+def require_both_classes(class_sizes: Mapping[int, int]) -> None:
     for label, size in class_sizes.items():
         if size == 0:
             raise InputError(f"Class {label} has no usable training rows; a classifier needs both classes.")
 
 
-def fit_candidates(data: TrainingData, candidates: Sequence[Candidate]) -> list[FraudModel]:
-    """Fit all candidates at once and return them in order. Those that share training rows share one cache."""
-    if any(candidate.balanced for candidate in candidates):
+def fit_models(data: TrainingData, learners: Sequence[Learner]) -> list[FraudModel]:
+    """Fit all learners at once and return their models in order. Those with the same rows share one cache."""
+    if any(learner.balanced for learner in learners):
         smote.require_enough_rows(data.sizes.train, data.search)
     require_both_classes(data.sizes.train)
 
     def fit_side(balanced: bool) -> list[FraudModel]:
-        chosen = [candidate for candidate in candidates if candidate.balanced == balanced]
+        chosen = [learner for learner in learners if learner.balanced == balanced]
         rows, n_rows = data.training_rows(balanced), data.n_training_rows(balanced)
         return fit_on_rows(rows, n_rows, data.scaler, chosen, data.seed)
 
-    sides = [partial(fit_side, balanced) for balanced in {candidate.balanced for candidate in candidates}]
+    sides = [partial(fit_side, balanced) for balanced in {learner.balanced for learner in learners}]
     fitted = {model.name: model for side in run_together(data.rows.sparkSession, sides) for model in side}
-    return [fitted[candidate.name] for candidate in candidates]
+    return [fitted[learner.name] for learner in learners]
 
 
 def fit_on_rows(
-    rows: DataFrame, n_rows: int, scaler: Scaler, candidates: Sequence[Candidate], seed: int = DEFAULT_SEED
+    rows: DataFrame, n_rows: int, scaler: Scaler, learners: Sequence[Learner], seed: int = DEFAULT_SEED
 ) -> list[FraudModel]:
     """Fit on ``n_rows`` rows that ``scaler`` has scaled, given in the layout of ``smote.resample``.
 
     MLlib draws its samples by position. The rows are therefore placed and ordered by key, which gives the
     same trees on any cluster and the same partition again after an executor is lost.
     """
-    spark, n_features = rows.sparkSession, len(scaler.features)
     # The metadata spares MLlib the scans that it would make to count features and classes.
-    vectors = array_to_vector(VECTOR).alias(INPUT, metadata={"ml_attr": {"num_attrs": n_features}})
+    vectors = array_to_vector(VECTOR).alias(INPUT, metadata={"ml_attr": {"num_attrs": len(scaler.features)}})
     labels = F.col(LABEL).alias(LABEL, metadata={"ml_attr": {"type": "nominal", "num_vals": len(CLASSES)}})
     placed = rows.repartition(_partitions_for(n_rows), "is_synthetic", "row_id")
     table = placed.sortWithinPartitions("row_id", "is_synthetic").select(vectors, labels).persist()
-
-    def fit(candidate: Candidate) -> FraudModel:
-        estimators = candidate.learner.estimators(n_rows, n_features, seed)
-        parts = run_together(spark, [partial(estimator.fit, table) for estimator in estimators])
-        return FraudModel(candidate.name, scaler, tuple(parts))
-
     try:
-        table.count()
-        return run_together(spark, [partial(fit, candidate) for candidate in candidates])
+        logger.info("Fitting %s on %d rows", ", ".join(learner.name for learner in learners), table.count())
+        fits = [partial(learner.fit, table, n_rows, scaler, seed) for learner in learners]
+        return run_together(rows.sparkSession, fits)
     finally:
         table.unpersist()
 
 
-def spread_for_scoring(rows: DataFrame, n_rows: int) -> DataFrame:
-    """Walking a forest costs far more than moving a row, so deal a small input out to all cores."""
+def _score(model: FraudModel, rows: DataFrame, n_rows: int) -> DataFrame:
+    """Walking trees costs far more than moving a row, so an input too small to fill the cores is dealt out."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if n_rows > cores * _MAX_PARTITION_ROWS:
-        return rows
-    return rows.repartition(min(_partitions_for(n_rows), cores), KEY)
-
-
-def predict_test_rows(data: TrainingData, models: Mapping[str, Scorer]) -> DataFrame:
-    """Every model's score and prediction for every test row. ``model_id`` is the model's place, from 1."""
-    rows = spread_for_scoring(data.test_rows(), sum(data.sizes.test.values()))
-    results = (KEY, LABEL, "probability AS score", "prediction")
-    scored = [
-        model.score(rows).selectExpr(f"{number}L AS {MODEL}", f"{text(name)} AS model", *results)
-        for number, (name, model) in enumerate(models.items(), 1)
-    ]
-    return reduce(DataFrame.unionByName, scored)
+    if isinstance(model, TreeModel) and n_rows < cores * _MAX_PARTITION_ROWS:
+        rows = rows.repartition(min(_partitions_for(n_rows), cores), KEY)
+    return model.score(rows)
 
 
 def _partitions_for(n_rows: int) -> int:

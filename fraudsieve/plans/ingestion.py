@@ -25,7 +25,7 @@ def csv_ingest(spark: SparkSession, data_dir: str, output: str | None = None) ->
     """Add uploaded payments to the typed table in ``output``, quarantine bad lines, and return the table."""
     files, lines = read_uploads(spark, data_dir)
     store = UploadStore(spark, output or scratch_folder(spark))
-    store.load(check_lines(lines, files))
+    store.load(lines, check_lines(lines, files))
     return store.payments().drop("extras")
 
 
@@ -81,7 +81,7 @@ def outcome_upsert(spark: SparkSession, data_dir: str, output: str | None = None
     output = output or scratch_folder(spark)
     labelled = outcomes.with_history(read_labelled(spark, data_dir))
     table = KeyedTable(spark, f"{output}/labelled", [KEY], labelled.schema)
-    table.upsert(labelled.join(table.read(), KEY, "left_anti") if table.exists() else labelled)
+    table.insert_missing(labelled)
 
     reports = read_table(spark, data_dir, "txn_outcomes")
     if waiting := find_release(spark, f"{output}/set_aside"):

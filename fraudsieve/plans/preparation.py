@@ -1,5 +1,6 @@
 """Making labelled payments fit to learn from: validating, splitting, scaling and balancing."""
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from fraudsieve.operators.neighbors import APPROXIMATE, EXACT, NeighborSearch, n
 from fraudsieve.operators.scaling import Scaler, feature_shift, feature_statistics, for_every_feature
 from fraudsieve.operators.splitting import TEST_SHARE
 from fraudsieve.operators.training import TrainingData, balance_table
+from fraudsieve.parallel import run_together
 from fraudsieve.schema import DEFAULT_SEED, FRAUD, KEY, LABEL, LEGITIMATE, VECTOR
 from fraudsieve.sources.tables import read_incoming, read_labelled
 from fraudsieve.storage.releases import publish
@@ -43,8 +45,16 @@ def read_examples(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[s
 
 def read_standardised(spark: SparkSession, data_dir: str) -> StandardisedSet:
     examples, features = read_examples(spark, data_dir)
-    scaler = Scaler.fit(examples, features)
-    return StandardisedSet(scaler.transform(examples), count_classes(examples), scaler)
+    scaler, class_sizes = run_together(
+        spark, [partial(Scaler.fit, examples, features), partial(count_classes, examples)]
+    )
+    return StandardisedSet(scaler.transform(examples), class_sizes, scaler)
+
+
+def read_training_data(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, neighbor_recall: float | None = None
+) -> TrainingData:
+    return TrainingData.from_payments(read_labelled(spark, data_dir), seed, neighbor_recall)
 
 
 def training_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -151,9 +161,8 @@ def prepare_training_data(
 ) -> DataFrame:
     """Store a scaled, balanced training set and a scaled, untouched test set, and return both."""
     labelled = read_labelled(spark, data_dir)
-    features = feature_columns(labelled)
-    search = NeighborSearch(recall=neighbor_recall)
-    data = TrainingData.prepare(to_examples(labelled, features), features, seed, search)
+    data = TrainingData.from_payments(labelled, seed, neighbor_recall)
+    features = data.scaler.features
 
     def laid_out(rows: DataFrame, split: str) -> DataFrame:
         marked = rows.selectExpr("is_synthetic", "row_id", f"'{split}' AS split", "* EXCEPT (is_synthetic, row_id)")

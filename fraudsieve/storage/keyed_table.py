@@ -7,9 +7,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from fraudsieve.frames import small_table
+from fraudsieve.frames import NARROW_ROW_BYTES, broadcast_if_small, small_table
 from fraudsieve.storage import files
 from fraudsieve.storage.releases import Release, find_release, publish
+from fraudsieve.storage.scratch import stage
+
+# The changes are folded into a new snapshot after this many upserts.
+COMPACT_EVERY = 200
 
 _CHANGE_NO = "change_no"
 
@@ -53,6 +57,18 @@ class KeyedTable:
             change_no = self._last_change_no(release) + 1
         numbered = rows.withColumn(_CHANGE_NO, F.lit(change_no).cast("bigint"))
         numbered.write.mode("append").parquet(release.path("changes"))
+        if (change_no + 1) % COMPACT_EVERY == 0:
+            self.compact()
+
+    def insert_missing(self, rows: DataFrame) -> None:
+        """Add the rows whose keys the table lacks. Those are found first, so that whole rows needn't be shuffled."""
+        if not self.exists():
+            self._replace(rows)
+            return
+        keys = list(self.keys)
+        missing = stage(rows.select(*keys).join(self.read(), keys, "left_anti"))
+        if n_missing := missing.count():
+            self.upsert(rows.join(broadcast_if_small(missing, n_missing * NARROW_ROW_BYTES), keys, "left_semi"))
 
     def compact(self) -> None:
         """Fold the changes into a new snapshot, so that reading is a plain scan again."""

@@ -3,8 +3,8 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from fraudsieve.frames import within_range_of
 from fraudsieve.functions.values import elements
 from fraudsieve.schema import CARD_FEATURES, LABEL
 from fraudsieve.storage import files
@@ -41,8 +41,8 @@ class UploadStore:
         """Other lines, with their raw text and the reason."""
         return self.spark.read.schema(QUARANTINE_COLUMNS).parquet(self.path("quarantine"))
 
-    def load(self, checked: DataFrame) -> None:
-        """Append the lines from ``check_lines`` that the store doesn't hold yet.
+    def load(self, lines: DataFrame, checked: DataFrame) -> None:
+        """Append the ``lines`` that the store doesn't hold yet, as ``checked`` by ``check_lines``.
 
         Loading a file again, or repeating a load that was cut short, therefore adds no row twice.
         """
@@ -57,11 +57,6 @@ class UploadStore:
             "reason",
         )
         if any(files.list_names(self.spark, self.path(table)) for table in ("payments", "quarantine")):
-            rows = rows.join(self._stored_ids(checked), ["table", "line_id", "file_id"], "left_anti")
+            stored = self.spark.read.schema("line_id bigint, file_id bigint, table string").parquet(self.folder)
+            rows = rows.join(within_range_of(stored, lines, "line_id"), stored.columns, "left_anti")
         rows.write.partitionBy("table").mode("append").parquet(self.folder)
-
-    def _stored_ids(self, arriving: DataFrame) -> DataFrame:
-        """The stored ids in the range of the arriving ones. Parquet statistics skip the other files."""
-        low, high = arriving.selectExpr("min(line_id)", "max(line_id)").first()
-        stored = self.spark.read.schema("line_id bigint, file_id bigint, table string").parquet(self.folder)
-        return stored.where(F.col("line_id").between(F.lit(low), F.lit(high)))

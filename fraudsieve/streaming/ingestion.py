@@ -23,7 +23,7 @@ def stream_csv_ingest(
 
     def load(lines: DataFrame, _batch_id: int) -> None:
         # Headers are read anew for each batch, because new files keep coming.
-        store.load(check_lines(lines, read_table(spark, data_dir, "csv_files")))
+        store.load(lines, check_lines(lines, read_table(spark, data_dir, "csv_files")))
 
     figures = (
         spark.readStream.schema(PAYMENT_COLUMNS)

@@ -1,8 +1,13 @@
-"""Figures that stay current while payments, scores and outcomes arrive."""
+"""Figures that stay current while payments, scores and outcomes arrive.
+
+Verdicts come from ``scorer_terms``, or from the model that a training job saved in ``model_dir``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from fraudsieve.frames import within_range_of
 from fraudsieve.functions.metrics import verdict
 from fraudsieve.operators import outcomes
 from fraudsieve.operators.evaluation import COUNTS, IS_PROBABILITY, confusion_counts, with_metrics
@@ -10,21 +15,32 @@ from fraudsieve.operators.examples import with_vector
 from fraudsieve.operators.profiling import classified
 from fraudsieve.operators.scaling import feature_statistics, for_every_feature
 from fraudsieve.operators.scoring import score_payments
-from fraudsieve.plans.scoring import read_saved_scorer
+from fraudsieve.plans.saved_models import model_in_use
 from fraudsieve.schema import AMOUNT, CARD_FEATURES, KEY, LABEL, MODEL
 from fraudsieve.sources.tables import read_labelled, stream_table
+from fraudsieve.storage.keyed_table import KeyedTable
 from fraudsieve.streaming.repeats import first_deliveries
 from fraudsieve.streaming.runner import StreamJob
 
 # Built from its fields, because date_trunc goes through the session's time zone and its skipped hours.
 _HOUR_START = "make_timestamp_ntz(year(paid_at), month(paid_at), day(paid_at), hour(paid_at), 0, 0)"
 
+_METRICS_COLUMNS = (
+    f"{MODEL} bigint, n bigint, tp bigint, fp bigint, fn bigint, tn bigint,"
+    " accuracy double, precision double, recall double, f1 double, last_batch bigint"
+)
+
 
 def stream_hourly_verdicts(
-    spark: SparkSession, data_dir: str, output: str | None = None, *, interval: float | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    *,
+    model_dir: str | None = None,
+    interval: float | None = None,
 ) -> DataFrame:
     """Keep payments, alerts and flagged money per hour of payment current, late arrivals included."""
-    scored = _scored_payments(spark, data_dir, [KEY, "txn_time", "received_at"])
+    scored = _scored_payments(spark, data_dir, model_dir, [KEY, "txn_time", "received_at"])
     hours = (
         first_deliveries(scored.drop("probability"), [KEY])
         .withColumn("paid_at", F.coalesce("txn_time", "received_at"))
@@ -43,14 +59,19 @@ def stream_hourly_verdicts(
 
 
 def stream_verdict_outcomes(
-    spark: SparkSession, data_dir: str, output: str | None = None, *, interval: float | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    *,
+    model_dir: str | None = None,
+    interval: float | None = None,
 ) -> DataFrame:
     """Match live verdicts with the true classes reported later, to learn which alerts were right.
 
     Both streams feed one aggregate per payment. Unlike a stream join, that keeps one small row of state for
     each, lets either side come first and lets a correction revise a row that was already written.
     """
-    payments = _scored_payments(spark, data_dir, [KEY]).selectExpr(KEY, "true AS arrived", "prediction")
+    payments = _scored_payments(spark, data_dir, model_dir, [KEY]).selectExpr(KEY, "true AS arrived", "prediction")
     matched = (
         payments.unionByName(stream_table(spark, data_dir, "txn_outcomes"), allowMissingColumns=True)
         .groupBy(KEY)
@@ -71,15 +92,27 @@ def stream_verdict_outcomes(
 def stream_model_metrics(
     spark: SparkSession, data_dir: str, output: str | None = None, *, interval: float | None = None
 ) -> DataFrame:
-    """Keep each model's confusion counts and metrics current as its scores are logged."""
-    scores = stream_table(spark, data_dir, "model_scores").where(IS_PROBABILITY).select(KEY, MODEL, "score")
+    """Keep each model's confusion counts and metrics current as its scores are logged.
+
+    A stream-to-table join would shuffle every label in every micro-batch. Here each batch of new scores
+    reads only the labels in its range of ids, and its counts are added to the stored ones.
+    """
+    job = StreamJob(spark, output, interval)
+    table = KeyedTable(spark, job.path("model_metrics"), [MODEL], StructType.fromDDL(_METRICS_COLUMNS))
     labels = classified(read_labelled(spark, data_dir)).select(KEY, LABEL)
-    cases = first_deliveries(scores, [KEY, MODEL]).join(labels, KEY)
-    measured = with_metrics(confusion_counts(cases, [MODEL]))
-    figures = measured.select(MODEL, "n", *COUNTS, "accuracy", "precision", "recall", "f1")
-    with StreamJob(spark, output, interval) as job:
-        table = job.upsert("model_metrics", figures, [MODEL])
-    return table.read()
+
+    def count(new_scores: DataFrame, batch_id: int) -> None:
+        try:
+            cases = new_scores.persist().join(within_range_of(labels, new_scores, KEY), KEY)
+            totals = _add_batch_once(table.read(), confusion_counts(cases, [MODEL]), batch_id)
+            table.upsert(with_metrics(totals).select(*table.schema.names), change_no=batch_id)
+        finally:
+            new_scores.unpersist()
+
+    scores = stream_table(spark, data_dir, "model_scores").where(IS_PROBABILITY).select(KEY, MODEL, "score")
+    with job:
+        job.start("model_metrics", first_deliveries(scores, [KEY, MODEL]).writeStream.foreachBatch(count))
+    return table.read().drop("last_batch")
 
 
 def stream_scaler_fit(
@@ -93,9 +126,19 @@ def stream_scaler_fit(
     return statistics.select("feature", "n", "n_skipped", "mean", "std", "scale")
 
 
-def _scored_payments(spark: SparkSession, data_dir: str, keep: list[str]) -> DataFrame:
+def _scored_payments(spark: SparkSession, data_dir: str, model_dir: str | None, keep: list[str]) -> DataFrame:
     incoming = stream_table(spark, data_dir, "incoming_txns")
-    return score_payments(incoming, read_saved_scorer(spark, data_dir, incoming), keep)
+    return score_payments(incoming, model_in_use(spark, data_dir, model_dir, incoming), keep)
+
+
+def _add_batch_once(stored: DataFrame, counts: DataFrame, batch_id: int) -> DataFrame:
+    """Each model's totals with the batch's counts. A row that a failed attempt already updated stays as it is."""
+    uncounted = counts.join(stored.where(f"last_batch = {batch_id}"), MODEL, "left_anti")
+    return (
+        uncounted.unionByName(stored.select(MODEL, *COUNTS))
+        .groupBy(MODEL)
+        .agg(*(F.expr(f"sum({name}) AS {name}") for name in COUNTS), F.expr(f"{batch_id}L AS last_batch"))
+    )
 
 
 JOBS = (stream_hourly_verdicts, stream_verdict_outcomes, stream_model_metrics, stream_scaler_fit)

@@ -21,9 +21,6 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# A keyed table folds its changes into a new snapshot after this many micro-batches.
-COMPACT_EVERY = 200
-
 _POLL_SECONDS = 1
 
 
@@ -64,13 +61,7 @@ class StreamJob:
     def upsert(self, name: str, rows: DataFrame, keys: list[str]) -> KeyedTable:
         """Keep the keyed table ``name`` current with a streaming aggregate. Only changed rows are written."""
         table = KeyedTable(self.spark, self.path(name), keys, rows.schema)
-
-        def write(changed: DataFrame, batch_id: int) -> None:
-            table.upsert(changed, change_no=batch_id)
-            if (batch_id + 1) % COMPACT_EVERY == 0:
-                table.compact()
-
-        self.start(name, rows.writeStream.outputMode("update").foreachBatch(write))
+        self.start(name, rows.writeStream.outputMode("update").foreachBatch(table.upsert))
         return table
 
     def catch_up(self) -> None:

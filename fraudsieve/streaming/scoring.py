@@ -6,26 +6,34 @@ from fraudsieve.functions.values import is_complete
 from fraudsieve.operators.forms import align_entries, form_fields
 from fraudsieve.operators.learners import SMOTE_FOREST
 from fraudsieve.operators.scoring import rejected_payments, score_payments, with_verdict
-from fraudsieve.operators.training import fit_candidates
-from fraudsieve.plans.scoring import MODEL_FOLDER, load_model, read_saved_scorer
-from fraudsieve.plans.training import prepare
+from fraudsieve.operators.training import fit_models
+from fraudsieve.plans.preparation import read_training_data
+from fraudsieve.plans.saved_models import load_model, model_in_use, save_model
 from fraudsieve.schema import AMOUNT, AMOUNT_FIELD, DEFAULT_SEED, KEY, VECTOR
-from fraudsieve.sources.tables import read_labelled, stream_table
+from fraudsieve.sources.tables import stream_table
 from fraudsieve.storage.releases import find_release, publish
 from fraudsieve.streaming.repeats import first_deliveries
 from fraudsieve.streaming.runner import StreamJob
 
 
 def score_stream(
-    spark: SparkSession, data_dir: str, output: str | None = None, *, interval: float | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    *,
+    model_dir: str | None = None,
+    interval: float | None = None,
 ) -> DataFrame:
-    """Score each incoming payment once with the saved terms, appending to ``verdicts`` and ``rejected``."""
+    """Score each incoming payment once with a saved model, appending to ``verdicts`` and ``rejected``.
+
+    The model is ``scorer_terms``, or the one that a training job saved in ``model_dir``.
+    """
     incoming = stream_table(spark, data_dir, "incoming_txns")
-    scorer = read_saved_scorer(spark, data_dir, incoming)
-    verdicts = with_verdict(first_deliveries(score_payments(incoming, scorer, [KEY, "received_at"]), [KEY]))
+    model = model_in_use(spark, data_dir, model_dir, incoming)
+    verdicts = with_verdict(first_deliveries(score_payments(incoming, model, [KEY, "received_at"]), [KEY]))
     with StreamJob(spark, output, interval) as job:
         job.append("verdicts", verdicts)
-        job.append("rejected", first_deliveries(rejected_payments(incoming, scorer.features), [KEY]))
+        job.append("rejected", first_deliveries(rejected_payments(incoming, model.features), [KEY]))
     return spark.read.schema(verdicts.schema).parquet(job.path("verdicts"))
 
 
@@ -66,9 +74,9 @@ def live_form_scoring(
 
 def _train_forest_once(spark: SparkSession, data_dir: str, model_dir: str, seed: int) -> str:
     if find_release(spark, model_dir) is None:
-        (forest,) = fit_candidates(prepare(read_labelled(spark, data_dir), seed), [SMOTE_FOREST])
+        (forest,) = fit_models(read_training_data(spark, data_dir, seed), [SMOTE_FOREST])
         with publish(spark, model_dir) as release:
-            forest.save(spark, release.path(MODEL_FOLDER))
+            save_model(release, forest)
     return model_dir
 
 

@@ -2,7 +2,7 @@ import pytest
 
 from fraudsieve.errors import InputError
 from fraudsieve.frames import small_table
-from fraudsieve.operators.linear_scorer import LinearScorer
+from fraudsieve.operators.linear_model import LinearModel
 from fraudsieve.operators.scoring import score_payments, with_verdict
 from fraudsieve.plans import scoring, scoring_sql
 from fraudsieve.schema import TABLE_SCHEMAS
@@ -13,7 +13,7 @@ TERMS = [("amount", 10.0, 2.0, 1.0), ("intercept", 0.0, 1.0, -1.0), ("v1", 0.0,
 
 
 def scorer_of(spark, terms):
-    return LinearScorer.from_terms(small_table(spark, terms, TABLE_SCHEMAS["scorer_terms"]), ["v1", "amount"])
+    return LinearModel.from_terms("saved", small_table(spark, terms, TABLE_SCHEMAS["scorer_terms"]), ["v1", "amount"])
 
 
 def test_verdicts_at_the_threshold_at_the_extremes_and_for_incomplete_rows(spark):
@@ -54,7 +54,7 @@ def test_a_rerun_leaves_one_verdict_per_payment_and_the_rejected_rows_whole(spar
     for _ in range(2):
         scoring.score_transactions(spark, odd_dir, str(tmp_path))
     release = current_release(spark, str(tmp_path))
-    assert_matches_sql(release.read("verdicts"), scoring_sql.SCORE_TRANSACTIONS, odd_dir)
+    assert_matches_sql(release.read("verdicts").drop("scored", "model"), scoring_sql.SCORE_TRANSACTIONS, odd_dir)
     rejected = release.read("rejected").collect()
     assert sorted(row.bad_columns for row in rejected) == ["amount", "amount", "v3", "v7"]
     assert all(row.received_at and row.v28 for row in rejected)

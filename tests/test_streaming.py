@@ -7,8 +7,9 @@ from pyspark.errors import StreamingQueryException
 
 from fraudsieve.operators.forms import align_entries
 from fraudsieve.plans import ingestion_sql
-from fraudsieve.plans.scoring import load_model
+from fraudsieve.plans.saved_models import load_model
 from fraudsieve.sources.tables import read_table
+from fraudsieve.storage import keyed_table
 from fraudsieve.storage.keyed_table import KeyedTable
 from fraudsieve.storage.upload_store import UploadStore
 from fraudsieve.streaming import ingestion, monitoring, results_sql, runner, scoring
@@ -50,13 +51,15 @@ def test_empty_tables(spark, empty_dir, job, sql, arriving):
 
 @every_stream
 def test_tables_are_current_after_every_restart(spark, tmp_path, monkeypatch, job, sql, arriving):
-    monkeypatch.setattr(runner, "COMPACT_EVERY", 2)
+    monkeypatch.setattr(keyed_table, "COMPACT_EVERY", 2)
     for folder in deliveries(tmp_path / "in", arriving, 3):
         assert_matches_sql(job(spark, folder, f"{tmp_path}/out"), sql, folder)
 
 
 @pytest.mark.parametrize(
-    ("stream", "store", "method"), [(STREAMS[1], KeyedTable, "upsert"), (STREAMS[5], UploadStore, "load")]
+    ("stream", "store", "method"),
+    [(STREAMS[1], KeyedTable, "upsert"), (STREAMS[3], KeyedTable, "upsert"), (STREAMS[5], UploadStore, "load")],
+    ids=["hours", "model_metrics", "uploads"],
 )
 def test_a_batch_that_was_written_but_not_committed_counts_once(spark, tmp_path, monkeypatch, stream, store, method):
     job, sql, arriving = stream

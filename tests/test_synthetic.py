@@ -8,7 +8,9 @@ from tests.odd_tables import odd_tables
 from tests.support import FEATURES, rows_of, settings
 
 
-@pytest.mark.parametrize(("n_rows", "fraud_pct", "n_fraud"), [(0, 1, 0), (199, 1, 1), (5_000, 0.5, 25), (1_000, 2.9, 29)])
+@pytest.mark.parametrize(
+    ("n_rows", "fraud_pct", "n_fraud"), [(0, 1, 0), (199, 1, 1), (5_000, 0.5, 25), (1_000, 2.9, 29)]
+)
 def test_the_last_rows_are_the_frauds(spark, n_rows, fraud_pct, n_fraud):
     rows = sorted(generate_payments(spark, n_rows, fraud_pct).select("txn_id", "class_label").collect())
     assert rows == [(txn_id, int(txn_id >= n_rows - n_fraud)) for txn_id in range(n_rows)]

@@ -3,16 +3,16 @@ import pandas as pd
 import pytest
 
 from fraudsieve.errors import InputError, StorageError
-from fraudsieve.operators.learners import CANDIDATES, Candidate, Forest
-from fraudsieve.operators.linear_scorer import LinearScorer
-from fraudsieve.operators.training import fit_candidates
-from fraudsieve.plans import training
-from fraudsieve.plans.preparation import feature_label_projection
-from fraudsieve.plans.scoring import load_model, score_with_saved_model
+from fraudsieve.operators.learners import CANDIDATES, Forest, Logistic
+from fraudsieve.operators.training import TrainingData, fit_models
+from fraudsieve.plans import selection, training
+from fraudsieve.plans.preparation import feature_label_projection, read_training_data
+from fraudsieve.plans.saved_models import load_model
+from fraudsieve.plans.scoring import score_with_saved_model
 from fraudsieve.sources.tables import read_labelled, read_table
 from fraudsieve.storage.releases import current_release
 from tests.odd_tables import odd_tables
-from tests.support import FEATURES, pairwise_auc, rows_of, standardised, usable_payments, write_tables
+from tests.support import FEATURES, assert_same_table, pairwise_auc, rows_of, standardised, usable_payments, write_tables
 
 NAMES = [candidate.name for candidate in CANDIDATES]
 AUC_FLOORS = {"baseline_rf": 0.8, "smote_rf": 0.8, "smote_lr": 0.8, "smote_dt": 0.6}
@@ -32,7 +32,8 @@ def newton_logistic(points, labels):
 def assert_comparison_follows_from(comparison, predictions, names):
     for row in comparison.itertuples():
         own = predictions[predictions.model == row.model]
-        cells = [((own.class_label == label) & ((own.score > 0.5) == flag)).sum() for flag in (1, 0) for label in (1, 0)]
+        flagged = own.score > 0.5
+        cells = [((own.class_label == label) & (flagged == flag)).sum() for flag in (1, 0) for label in (1, 0)]
         assert [row.tp, row.fp, row.fn, row.tn] == cells
         assert (row.n_test, row.test_frauds) == (len(own), own.class_label.sum())
         assert row.recall == row.tp / row.test_frauds
@@ -44,7 +45,7 @@ def assert_comparison_follows_from(comparison, predictions, names):
 @pytest.fixture(scope="module")
 def batch_run(spark, data_dir, tmp_path_factory):
     output = str(tmp_path_factory.mktemp("batch_run"))
-    return training.batch_training_run(spark, data_dir, output).toPandas().sort_values("model_rank"), output
+    return selection.batch_training_run(spark, data_dir, output).toPandas().sort_values("model_rank"), output
 
 
 @pytest.mark.parametrize(
@@ -79,11 +80,11 @@ def test_each_model_learns_and_scores_the_same_once_saved(spark, data_dir, tmp_p
 
 
 def test_a_forest_depends_on_the_seed_but_not_on_partitioning(spark, odd_dir):
-    labelled, small = read_labelled(spark, odd_dir), Candidate("small", Forest(trees=6), balanced=True)
+    labelled, small = read_labelled(spark, odd_dir), Forest(name="small", balanced=True, trees=6)
 
     def scores(rows, seed):
-        data = training.prepare(rows, seed)
-        (model,) = fit_candidates(data, [small])
+        data = TrainingData.from_payments(rows, seed)
+        (model,) = fit_models(data, [small])
         return rows_of(model.score(data.rows).select("txn_id", "probability"))
 
     assert scores(labelled, 42) == scores(labelled.repartition(5), 42) != scores(labelled, 43)
@@ -104,13 +105,20 @@ def test_logistic_weights_reach_the_true_minimum(spark, request, tmp_path, folde
     folder = request.getfixturevalue(folder)
     usable = usable_payments(folder)
     terms = training.logistic_coefficients(spark, folder, str(tmp_path))
-    scorer = LinearScorer.from_terms(terms, FEATURES)
+    scorer = load_model(spark, str(tmp_path))
+    assert rows_of(terms) == rows_of(scorer.to_terms(spark))
     expected = newton_logistic(standardised(usable).to_numpy(), usable.class_label.to_numpy())
     np.testing.assert_allclose([*scorer.weights, scorer.intercept], expected, rtol=0, atol=2e-5)
     np.testing.assert_allclose(scorer.scaler.means, usable[FEATURES].mean())
     assert current_release(spark, str(tmp_path)).read("fit").first().converged
 
 
+def test_a_fit_that_runs_out_of_iterations_says_so(spark, odd_dir, caplog):
+    hurried = Logistic(name="hurried", balanced=False, max_iterations=2)
+    (model,) = fit_models(read_training_data(spark, odd_dir), [hurried])
+    assert model.converged is False and "hurried did not converge" in caplog.text
+
+
 def test_the_batch_run_ranks_four_models_on_the_same_test_rows(spark, batch_run):
     comparison, output = batch_run
     assert_comparison_follows_from(comparison, current_release(spark, output).read("predictions").toPandas(), NAMES)
@@ -124,7 +132,8 @@ def test_the_batch_run_stores_its_report(spark, data_dir, batch_run):
     sizes = {"summary": 22, "confusion_matrices": 16, "class_reports": 20, "top_features": 10, "class_balance": 4}
     sizes["quarantine"] = read_labelled(spark, data_dir).count() - len(usable_payments(data_dir))
     assert {name: release.read(name).count() for name in sizes} == sizes
-    assert sorted(row.model for row in release.read("roc_points").where("fpr = 1 AND tpr = 1").collect()) == sorted(NAMES)
+    curve_ends = release.read("roc_points").where("fpr = 1 AND tpr = 1").collect()
+    assert sorted(row.model for row in curve_ends) == sorted(NAMES)
 
 
 def test_the_saved_winner_gives_the_same_verdicts_in_any_job(spark, data_dir, batch_run):
@@ -132,7 +141,7 @@ def test_the_saved_winner_gives_the_same_verdicts_in_any_job(spark, data_dir, ba
     verdicts = current_release(spark, output).read("verdicts")
     assert {row.model for row in verdicts.collect()} == {comparison.model.iloc[0]}
     assert rows_of(score_with_saved_model(spark, data_dir, output)) == rows_of(verdicts)
-    assert rows_of(training.score_with_winner(spark, data_dir).drop("probability")) == rows_of(verdicts.drop("probability"))
+    assert_same_table(selection.score_with_winner(spark, data_dir).toArrow(), verdicts.toArrow())
 
 
 def test_the_winner_catches_frauds_that_are_reported_later(spark, data_dir, batch_run):
@@ -157,13 +166,13 @@ def test_the_baseline_is_saved_when_it_ties_for_the_best_recall(spark, tmp_path)
         for n in range(60)
     ]
     folder = write_tables(tmp_path / "in", card_txns=rows, incoming_txns=tables["incoming_txns"])
-    verdicts = training.score_with_winner(spark, folder, f"{tmp_path}/out")
+    verdicts = selection.score_with_winner(spark, folder, f"{tmp_path}/out")
     assert {row.model for row in verdicts.collect()} == {"baseline_rf"}
     assert load_model(spark, f"{tmp_path}/out/winner").name == "baseline_rf"
 
 
 def test_a_run_on_generated_payments_needs_no_input(spark):
-    comparison = training.synthetic_training_run(spark, n_rows=1_000, fraud_pct=5).toPandas()
+    comparison = selection.synthetic_training_run(spark, n_rows=1_000, fraud_pct=5).toPandas()
     assert set(zip(comparison.n_test, comparison.test_frauds)) == {(200, 10)}
     assert (comparison.roc_auc >= comparison.model.map(AUC_FLOORS)).all()
 
@@ -172,7 +181,10 @@ def test_uploads_train_on_whatever_columns_they_share(spark, tmp_path):
     random, folder = np.random.default_rng(6), tmp_path / "uploads"
     folder.mkdir()
     # Made-up files whose column names are awkward on purpose.
-    layouts = {"a.csv": ["split", "a.b `c`", "Amount", "amount", "Class"], "b.csv": ["Class", "Only here", "amount", "Amount", "a.b `c`", "split"]}
+    layouts = {
+        "a.csv": ["split", "a.b `c`", "Amount", "amount", "Class"],
+        "b.csv": ["Class", "Only here", "amount", "Amount", "a.b `c`", "split"],
+    }
     for name, columns in layouts.items():
         labels = (np.arange(150) < 30).astype(int)
         table = pd.DataFrame({column: random.normal(2 * labels) for column in columns}).assign(Class=labels)
@@ -180,7 +192,7 @@ def test_uploads_train_on_whatever_columns_they_share(spark, tmp_path):
         (folder / name).write_text(table.to_csv(index=False) + "not a payment\n")
     (folder / "unlabelled.csv").write_text("Amount\n5\n")
 
-    comparison = training.upload_training_run(spark, str(folder), f"{tmp_path}/out").toPandas()
+    comparison = selection.upload_training_run(spark, str(folder), f"{tmp_path}/out").toPandas()
     release = current_release(spark, f"{tmp_path}/out")
     assert_comparison_follows_from(comparison, release.read("predictions").toPandas(), NAMES)
     assert (comparison.roc_auc >= comparison.model.map(AUC_FLOORS)).all() and set(comparison.n_features) == {4}
@@ -193,7 +205,7 @@ def test_uploads_train_on_whatever_columns_they_share(spark, tmp_path):
 
 
 def test_retraining_compares_both_models_on_the_merged_table(spark, data_dir, tmp_path):
-    comparison = training.retrain_and_promote(spark, data_dir, str(tmp_path)).toPandas()
+    comparison = selection.retrain_and_promote(spark, data_dir, str(tmp_path)).toPandas()
     predictions = current_release(spark, str(tmp_path)).read("predictions").toPandas()
     assert_comparison_follows_from(comparison, predictions, ["saved", "retrained"])
     assert not set(predictions.txn_id) <= set(usable_payments(data_dir).index)
@@ -206,16 +218,20 @@ def test_only_a_higher_recall_replaces_the_saved_model(spark, tmp_path, intercep
     tables = odd_tables()
     tables["scorer_terms"][0]["weight"] = intercept
     folder = write_tables(tmp_path / "in", **tables)
-    comparison = training.retrain_and_promote(spark, folder, f"{tmp_path}/out")
+    comparison = selection.retrain_and_promote(spark, folder, f"{tmp_path}/out")
     assert [row.model for row in comparison.collect() if row.chosen] == [chosen]
-    stored = current_release(spark, f"{tmp_path}/out").read("scorer_terms")
-    assert (rows_of(stored) == rows_of(read_table(spark, folder, "scorer_terms"))) == (chosen == "saved")
+    stored = rows_of(load_model(spark, f"{tmp_path}/out").to_terms(spark))
+    assert (stored == rows_of(read_table(spark, folder, "scorer_terms"))) == (chosen == "saved")
+
+    again = selection.retrain_and_promote(spark, folder, f"{tmp_path}/out")
+    assert [row.model for row in again.collect() if row.chosen] == ["saved"]
+    assert rows_of(load_model(spark, f"{tmp_path}/out").to_terms(spark)) == stored
 
 
 @pytest.mark.parametrize(
     ("job", "n_fraud", "message"),
     [
-        (training.batch_training_run, 6, "Class 1 has 5 training rows"),
+        (selection.batch_training_run, 6, "Class 1 has 5 training rows"),
         (training.train_logistic, 6, "Class 1 has 5 training rows"),
         (training.train_baseline_forest, 0, "needs both classes"),
         (training.logistic_coefficients, 0, "needs both classes"),
