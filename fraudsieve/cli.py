@@ -55,11 +55,11 @@ _PARAMETER_HELP = {
 def main(argv: Sequence[str] | None = None) -> int:
     arguments = vars(build_parser().parse_args(argv))
     job = JOBS[arguments.pop("job")]
-    master, n_shown, save_to = (arguments.pop(name) for name in ("master", "show", "save"))
+    master, settings, n_shown, save_to = (arguments.pop(name) for name in ("master", "conf", "show", "save"))
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("fraudsieve").setLevel(logging.INFO)
-    spark = build_session(master)
+    spark = build_session(master, dict(settings))
     try:
         result = job(spark, **arguments)
     except FraudsieveError as error:
@@ -82,12 +82,22 @@ def build_parser() -> argparse.ArgumentParser:
         _, *parameters = inspect.signature(job).parameters.values()
         for parameter in parameters:
             _add_parameter(command, parameter)
-        command.add_argument("--master", help="Spark master, such as local[8]; leave it out under spark-submit")
-        command.add_argument("--show", type=int, default=30, metavar="N", help="result rows to print")
-        command.add_argument("--save", metavar="PATH", help="write the result to this new Parquet folder instead")
+        _add_common_options(command)
     return parser
 
 
+def _add_common_options(command: argparse.ArgumentParser) -> None:
+    def setting(text: str) -> tuple[str, str]:
+        key, value = text.split("=", 1)
+        return key, value
+
+    common = command.add_argument_group("options of every job")
+    common.add_argument("--master", help="Spark master, such as local[8]; leave it out under spark-submit")
+    common.add_argument("--conf", type=setting, action="append", default=[], metavar="KEY=VALUE", help="Spark setting")
+    common.add_argument("--show", type=int, default=30, metavar="N", help="result rows to print")
+    common.add_argument("--save", metavar="PATH", help="write the result to this new Parquet folder instead")
+
+
 def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     value_type, *_ = typing.get_args(parameter.annotation) or [parameter.annotation]
     explanation = _PARAMETER_HELP[parameter.name]

@@ -48,14 +48,15 @@ def broadcast_if_small(lookup: DataFrame, n_bytes: int) -> DataFrame:
     return lookup.hint("merge") if turned_off or n_bytes > BROADCAST_BYTES else F.broadcast(lookup)
 
 
-def join_on_groups(rows: DataFrame, lookup: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """An inner join in which null matches null, as it does in ``groupBy``. Column types must be equal.
+def join_on_groups(rows: DataFrame, lookup: DataFrame, groups: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows to the lookup of their group. Null matches null, as in ``groupBy``; types must be equal.
 
-    The join key is a hash of the columns, because Spark probes a broadcast table several times faster by one
-    long than by a composite key. ``least`` keeps the exact comparison out of the key, as a filter on matches.
+    The join key is a hash of the columns, for two reasons. Spark probes a broadcast table several times
+    faster by one long than by a composite key. And it declines to split a hot key if a later step could reuse
+    the join's partitioning, which no step can here. ``least`` keeps the exact comparison out of the key.
     """
     theirs = {name: f"lookup_{name}" for name in groups}
     same_hash = f"xxhash64({', '.join(theirs)}) = xxhash64({', '.join(theirs.values())})"
     same_group = f"least(true, {', '.join(f'{name} <=> {other}' for name, other in theirs.items())})"
-    joined = rows.join(lookup.withColumnsRenamed(theirs), F.expr(f"{same_hash} AND {same_group}"))
+    joined = rows.join(lookup.withColumnsRenamed(theirs), F.expr(f"{same_hash} AND {same_group}"), how)
     return joined.drop(*theirs.values())

@@ -1,12 +1,13 @@
 """The four candidate classifiers, fitted by MLlib.
 
-``fit`` takes a cached table of ``n_rows`` labelled vectors that ``scaler`` has scaled.
+Each learner has a ``name`` and says whether it wants the SMOTE-``balanced`` or the plain training rows.
 """
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
-from math import ceil, isqrt
+from math import ceil, isqrt, log2
 from random import Random
 
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, RandomForestClassifier
@@ -28,29 +29,50 @@ MAX_TREE_DEPTH = 30
 # scans. That halves the time.
 GROVES = 4
 
+# Every node keeps counts for every bin, so finer bins than this cost more than they gain.
+MAX_BINS = 512
+
+
+@dataclass(frozen=True)
+class FittingSet:
+    """A cached table of labelled vectors, the number of each class, and the scaler that scaled them."""
+
+    table: DataFrame
+    class_sizes: Mapping[int, int]
+    scaler: Scaler
+
+    @property
+    def n_rows(self) -> int:
+        return sum(self.class_sizes.values())
+
 
 @dataclass(frozen=True, kw_only=True)
 class Tree:
-    """One Gini tree on all features. Split points are chosen among ``max_bins`` quantiles per feature."""
+    """One Gini tree on all features.
+
+    MLlib splits only between quantile bins. There are at least ``min_bins`` per feature, and enough for the
+    rarer class to fill one by itself: with coarser bins, no tree could cut off a tail that holds only fraud.
+    """
 
     name: str
     balanced: bool
     max_depth: int = MAX_TREE_DEPTH
     min_split_rows: int = 2
-    max_bins: int = 32
+    min_bins: int = 32
 
-    def fit(self, table: DataFrame, n_rows: int, scaler: Scaler, seed: int) -> TreeModel:
-        tree = DecisionTreeClassifier(**self._settings(), probabilityCol=VOTES, rawPredictionCol="", seed=seed)
-        return TreeModel(self.name, scaler, (tree.fit(table),))
+    def fit(self, rows: FittingSet, seed: int) -> TreeModel:
+        tree = DecisionTreeClassifier(**self._settings(rows), probabilityCol=VOTES, rawPredictionCol="", seed=seed)
+        return TreeModel(self.name, rows.scaler, (tree.fit(rows.table),))
 
-    def _settings(self) -> dict:
+    def _settings(self, rows: FittingSet) -> dict:
+        bins_for_rarer_class = 2 ** ceil(log2(rows.n_rows / min(rows.class_sizes.values())))
         return {
             "featuresCol": INPUT,
             "labelCol": LABEL,
             "predictionCol": "",
             "impurity": "gini",
             "maxDepth": self.max_depth,
-            "maxBins": self.max_bins,
+            "maxBins": max(self.min_bins, min(bins_for_rarer_class, MAX_BINS)),
             # MLlib limits the children, not the parent. Two such children imply a large enough parent.
             "minInstancesPerNode": ceil(self.min_split_rows / 2),
             # Otherwise every task of every level receives, and walks, all the trees grown so far.
@@ -64,22 +86,22 @@ class Forest(Tree):
 
     trees: int = 100
 
-    def fit(self, table: DataFrame, n_rows: int, scaler: Scaler, seed: int) -> TreeModel:
+    def fit(self, rows: FittingSet, seed: int) -> TreeModel:
         # MLlib adds the partition number to the seed, so groves with nearby seeds would share samples.
         seeds = Random(seed)
         groves = [
             RandomForestClassifier(
-                **self._settings(),
+                **self._settings(rows),
                 rawPredictionCol=VOTES,
                 probabilityCol="",
                 numTrees=len(range(grove, self.trees, GROVES)),
-                featureSubsetStrategy=str(isqrt(len(scaler.features))),
+                featureSubsetStrategy=str(isqrt(len(rows.scaler.features))),
                 seed=seeds.getrandbits(62),
             )
             for grove in range(min(GROVES, self.trees))
         ]
-        grown = run_together(table.sparkSession, [partial(grove.fit, table) for grove in groves])
-        return TreeModel(self.name, scaler, tuple(grown))
+        grown = run_together(rows.table.sparkSession, [partial(grove.fit, rows.table) for grove in groves])
+        return TreeModel(self.name, rows.scaler, tuple(grown))
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -92,31 +114,30 @@ class Logistic:
     max_iterations: int = 1000
     tolerance: float = 1e-8
 
-    def fit(self, table: DataFrame, n_rows: int, scaler: Scaler, seed: int) -> LinearModel:
+    def fit(self, rows: FittingSet, seed: int) -> LinearModel:
         fitted = LogisticRegression(
             featuresCol=INPUT,
             labelCol=LABEL,
             family="binomial",
             # MLlib averages the loss, and by default penalises weights on a scale of its own.
-            regParam=self.penalty / n_rows,
+            regParam=self.penalty / rows.n_rows,
             standardization=False,
             maxIter=self.max_iterations,
             tol=self.tolerance,
-        ).fit(table)
+        ).fit(rows.table)
         converged = fitted.summary.totalIterations < self.max_iterations
         if not converged:
             logger.warning("%s did not converge in %d iterations", self.name, self.max_iterations)
         weights = tuple(fitted.coefficients.toArray().tolist())
-        return LinearModel(self.name, scaler, weights, fitted.intercept, converged)
+        return LinearModel(self.name, rows.scaler, weights, fitted.intercept, converged)
 
 
-# ``balanced`` says whether a learner gets the SMOTE-balanced or the plain training rows.
 Learner = Tree | Logistic
 
 BASELINE_FOREST = Forest(name="baseline_rf", balanced=False, trees=100)
 SMOTE_FOREST = Forest(name="smote_rf", balanced=True, trees=100, max_depth=20, min_split_rows=10)
 SMOTE_LOGISTIC = Logistic(name="smote_lr", balanced=True, max_iterations=1000)
-SMOTE_TREE = Tree(name="smote_dt", balanced=True, max_depth=15, min_split_rows=10)
+SMOTE_TREE = Tree(name="smote_dt", balanced=True, max_depth=15, min_split_rows=10, min_bins=128)
 
 # Equal recalls rank in this order.
 CANDIDATES = (BASELINE_FOREST, SMOTE_FOREST, SMOTE_LOGISTIC, SMOTE_TREE)

@@ -37,20 +37,20 @@ def one_slice_per_task(sliced: DataFrame) -> DataFrame:
 
 
 def running_totals(
-    rows: DataFrame,
+    sliced: DataFrame,
     groups: Sequence[str],
     order: str,
     totals: Mapping[str, str],
     following: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Walk each group in ascending ``order``, an expression that is distinct within the group.
+    """Walk each group of ``in_slices`` in ascending ``order``, an expression that is distinct within it.
 
     For each ``name: value`` in ``totals`` this adds ``name``, the sum of the values up to and including
     the row, and ``name_total``, their sum over the group. For each in ``following`` it adds ``name``, the
     value in the group's next row.
     """
     following = following or {}
-    sliced = stage(in_slices(rows, groups, order))
+    sliced = stage(sliced)
     slices = sliced.groupBy(*groups, SLICE).agg(
         *(F.expr(f"sum({value}) AS {name}") for name, value in totals.items()),
         *(F.expr(f"min_by({value}, {order}) AS {name}") for name, value in following.items()),
@@ -71,7 +71,7 @@ def running_totals(
     )
     lookup = broadcast_if_small(surroundings, slices.count() * NARROW_ROW_BYTES)
     return join_on_groups(walked, lookup, [*groups, SLICE]).selectExpr(
-        *rows.columns,
+        *sliced.columns,
         *(f"{name}_before + {name} AS {name}" for name in totals),
         *(f"{name}_total" for name in totals),
         *(f"coalesce({name}, {name}_after) AS {name}" for name in following),

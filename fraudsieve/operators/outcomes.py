@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fraudsieve.frames import NARROW_ROW_BYTES, broadcast_if_small, require_columns
+from fraudsieve.frames import NARROW_ROW_BYTES, broadcast_if_small, join_on_groups, require_columns
 from fraudsieve.functions.values import IS_FRAUD, IS_LEGITIMATE
 from fraudsieve.schema import FRAUD, KEY, LABEL, LEGITIMATE
 from fraudsieve.storage.scratch import stage
@@ -73,7 +73,7 @@ def find_changes(maintained: DataFrame, incoming: DataFrame, reports: DataFrame)
     return OutcomeChanges(
         rows=relabelled.unionByName(inserted).select(*maintained.columns),
         untouched=maintained.join(chosen("relabel"), KEY, "left_anti").select(*maintained.columns),
-        unknown_reports=reports.join(chosen("set_aside"), KEY, "left_semi").distinct(),
+        unknown_reports=join_on_groups(reports, chosen("set_aside"), [KEY], "left_semi").distinct(),
     )
 
 

@@ -17,7 +17,7 @@ from fraudsieve.frames import small_table
 from fraudsieve.functions.values import text
 from fraudsieve.operators import smote
 from fraudsieve.operators.examples import feature_columns, to_examples
-from fraudsieve.operators.learners import Learner
+from fraudsieve.operators.learners import FittingSet, Learner
 from fraudsieve.operators.neighbors import NeighborSearch
 from fraudsieve.operators.scaling import Scaler
 from fraudsieve.operators.scoring import FraudModel
@@ -25,6 +25,7 @@ from fraudsieve.operators.splitting import IS_TEST, IS_TRAIN, SplitSizes, strati
 from fraudsieve.operators.tree_model import INPUT, TreeModel
 from fraudsieve.parallel import run_together
 from fraudsieve.schema import CLASSES, DEFAULT_SEED, KEY, LABEL, MODEL, VECTOR
+from fraudsieve.storage.scratch import stage
 
 logger = logging.getLogger(__name__)
 
@@ -73,9 +74,9 @@ class TrainingData:
             return smote.as_real_rows(scaled)
         return smote.resample(scaled, self.sizes.train, len(self.scaler.features), self.seed, self.search)
 
-    def n_training_rows(self, balanced: bool) -> int:
-        counts = self.sizes.train.values()
-        return len(counts) * max(counts) if balanced else sum(counts)
+    def training_sizes(self, balanced: bool) -> dict[int, int]:
+        """The number of ``training_rows`` of each class."""
+        return dict.fromkeys(CLASSES, max(self.sizes.train.values())) if balanced else self.sizes.train
 
     def score_all(self, model: FraudModel) -> DataFrame:
         """Every real row, of either side, with the model's probability and prediction."""
@@ -89,7 +90,8 @@ class TrainingData:
             _score(model, rows, n_rows).selectExpr(f"{place}L AS {MODEL}", f"{text(model.name)} AS model", *results)
             for place, model in enumerate(models, 1)
         ]
-        return reduce(DataFrame.unionByName, scored)
+        # Staged one by one, because every task of a union would have to unpack all the forests.
+        return reduce(DataFrame.unionByName, run_together(rows.sparkSession, [partial(stage, each) for each in scored]))
 
 
 def balance_table(spark: SparkSession, sizes: SplitSizes) -> DataFrame:
@@ -100,22 +102,14 @@ def balance_table(spark: SparkSession, sizes: SplitSizes) -> DataFrame:
     return small_table(spark, rows, f"stage string, {LABEL} int, n_rows bigint, n_synthetic bigint")
 
 
-def require_both_classes(class_sizes: Mapping[int, int]) -> None:
-    for label, size in class_sizes.items():
-        if size == 0:
-            raise InputError(f"Class {label} has no usable training rows; a classifier needs both classes.")
-
-
 def fit_models(data: TrainingData, learners: Sequence[Learner]) -> list[FraudModel]:
     """Fit all learners at once and return their models in order. Those with the same rows share one cache."""
     if any(learner.balanced for learner in learners):
         smote.require_enough_rows(data.sizes.train, data.search)
-    require_both_classes(data.sizes.train)
 
     def fit_side(balanced: bool) -> list[FraudModel]:
         chosen = [learner for learner in learners if learner.balanced == balanced]
-        rows, n_rows = data.training_rows(balanced), data.n_training_rows(balanced)
-        return fit_on_rows(rows, n_rows, data.scaler, chosen, data.seed)
+        return fit_on_rows(data.training_rows(balanced), data.training_sizes(balanced), data.scaler, chosen, data.seed)
 
     sides = [partial(fit_side, balanced) for balanced in {learner.balanced for learner in learners}]
     fitted = {model.name: model for side in run_together(data.rows.sparkSession, sides) for model in side}
@@ -123,21 +117,28 @@ def fit_models(data: TrainingData, learners: Sequence[Learner]) -> list[FraudMod
 
 
 def fit_on_rows(
-    rows: DataFrame, n_rows: int, scaler: Scaler, learners: Sequence[Learner], seed: int = DEFAULT_SEED
+    rows: DataFrame,
+    class_sizes: Mapping[int, int],
+    scaler: Scaler,
+    learners: Sequence[Learner],
+    seed: int = DEFAULT_SEED,
 ) -> list[FraudModel]:
-    """Fit on ``n_rows`` rows that ``scaler`` has scaled, given in the layout of ``smote.resample``.
+    """Fit on rows that ``scaler`` has scaled, given in the layout of ``smote.resample``.
 
     MLlib draws its samples by position. The rows are therefore placed and ordered by key, which gives the
     same trees on any cluster and the same partition again after an executor is lost.
     """
+    for label, size in class_sizes.items():
+        if size == 0:
+            raise InputError(f"Class {label} has no usable training rows; a classifier needs both classes.")
     # The metadata spares MLlib the scans that it would make to count features and classes.
     vectors = array_to_vector(VECTOR).alias(INPUT, metadata={"ml_attr": {"num_attrs": len(scaler.features)}})
     labels = F.col(LABEL).alias(LABEL, metadata={"ml_attr": {"type": "nominal", "num_vals": len(CLASSES)}})
-    placed = rows.repartition(_partitions_for(n_rows), "is_synthetic", "row_id")
+    placed = rows.repartition(_partitions_for(sum(class_sizes.values())), "is_synthetic", "row_id")
     table = placed.sortWithinPartitions("row_id", "is_synthetic").select(vectors, labels).persist()
     try:
         logger.info("Fitting %s on %d rows", ", ".join(learner.name for learner in learners), table.count())
-        fits = [partial(learner.fit, table, n_rows, scaler, seed) for learner in learners]
+        fits = [partial(learner.fit, FittingSet(table, class_sizes, scaler), seed) for learner in learners]
         return run_together(rows.sparkSession, fits)
     finally:
         table.unpersist()

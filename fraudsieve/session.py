@@ -16,10 +16,18 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# On one machine a single JVM holds every cache and model, and Spark's default gigabyte is too little.
+LOCAL_SETTINGS = {"spark.driver.memory": "4g"}
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or join the running one. Without ``master``, spark-submit's choice stands."""
-    builder = SparkSession.builder.appName("fraudsieve").config(map={**SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("fraudsieve").config(map=SETTINGS)
     if master:
-        builder = builder.master(master)
-    return builder.getOrCreate()
+        builder = builder.master(master).config(map=LOCAL_SETTINGS if master.startswith("local") else {})
+    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    if spark.sparkContext.master.startswith("local") and spark.conf.get(_PARTITIONS, None) is None:
+        spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark

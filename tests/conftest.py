@@ -14,7 +14,6 @@ def spark():
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "3g",
             # A zone with daylight saving time, so that any job that depended on the zone would fail.
             "spark.sql.session.timeZone": "America/New_York",
         },
@@ -38,6 +37,12 @@ def odd_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
 
 
+@pytest.fixture(params=["data_dir", "odd_dir"])
+def any_dir(request):
+    """The sample tables and the hand-made odd ones, in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory):
     tables = {name: [] for name in TABLE_SCHEMAS} | {"scorer_terms": odd_tables()["scorer_terms"]}

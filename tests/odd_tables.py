@@ -112,7 +112,7 @@ def _uploads(random):
     uploads = [
         (",".join([*CARD_FIELDS, "Class"]), [full_line(int(n % 4 == 0)) for n in range(40)] + ["1,2", "", "  \r"]),
         (
-            '﻿"Class", Amount ,"V1","Fee, in €","say ""hi"""\r',
+            '\ufeff"Class", Amount ,"V1","Fee, in €","say ""hi"""\r',
             [
                 '"1", 5.5 ,NA,,"2"\r',
                 "1.0e+00,.5,5.,+1E-3,null",

@@ -70,11 +70,9 @@ def assert_close_to_exact_roc(sketched, cases):
         assert curve.roc_auc.nunique() == 1 and abs(curve.roc_auc.iloc[0] - area) <= 0.0011
 
 
-@pytest.mark.parametrize("folder", ["data_dir", "odd_dir"])
-def test_the_sketched_roc_of_logged_scores_keeps_its_bounds(spark, request, folder):
-    folder = request.getfixturevalue(folder)
-    cases = run_sql(evaluation_sql.PREDICTION_TABLE, folder).to_pandas()
-    assert_close_to_exact_roc(jobs.roc_curve_approx(spark, folder).toPandas(), cases)
+def test_the_sketched_roc_of_logged_scores_keeps_its_bounds(spark, any_dir):
+    cases = run_sql(evaluation_sql.PREDICTION_TABLE, any_dir).to_pandas()
+    assert_close_to_exact_roc(jobs.roc_curve_approx(spark, any_dir).toPandas(), cases)
 
 
 def test_the_sketched_roc_keeps_its_bounds_on_many_scores_in_a_tiny_range(spark, as_if_large):

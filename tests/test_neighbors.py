@@ -69,12 +69,10 @@ def test_approximate_search_reaches_its_recall_without_searching_everywhere(spar
     assert rows_of(nearest_neighbors(table.repartition(3), search)) == rows_of(result)
 
 
-@pytest.mark.parametrize("folder", ["data_dir", "odd_dir"])
-def test_approximate_minority_neighbours(spark, request, folder):
-    folder = request.getfixturevalue(folder)
-    usable = usable_payments(folder)
+def test_approximate_minority_neighbours(spark, any_dir):
+    usable = usable_payments(any_dir)
     minority = standardised(usable)[usable.class_label == 1]
-    found = found_by(minority_knn_approx(spark, folder))
+    found = found_by(minority_knn_approx(spark, any_dir))
     assert set(found) == set(minority.index) and {len(near) for near in found.values()} == {5}
     assert recall_of(found, true_neighbors(minority.index, minority)) >= 0.9
 

@@ -17,7 +17,8 @@ def test_running_totals_and_next_values_cross_slice_borders(spark, as_if_large):
     table = pd.DataFrame({"bank": [None] * 300 + ["a"] * 150 + ["b"], "at": random.permutation(451)})
     table["n"] = random.integers(0, 9, len(table))
     rows = small_table(spark, table.itertuples(index=False), "bank string, at bigint, n bigint")
-    walked = running_totals(rows, ["bank"], "-at", {"so_far": "n"}, {"next_n": "n"}).toPandas()
+    sliced = in_slices(rows, ["bank"], "-at")
+    walked = running_totals(sliced, ["bank"], "-at", {"so_far": "n"}, {"next_n": "n"}).toPandas()
 
     table = table.sort_values("at", ascending=False)
     by_bank = table.groupby("bank", dropna=False).n

@@ -62,12 +62,10 @@ def test_segments_are_drawn_uniformly_whatever_the_partitioning(spark, as_if_lar
     assert rows_of(smote.synthesize(rows, sizes, n_features=2, seed=1)) != rows_of(samples)
 
 
-@pytest.mark.parametrize("folder", ["data_dir", "odd_dir"])
 @pytest.mark.parametrize("job", [preparation.smote_synthesize, preparation.smote_synthesize_approx])
-def test_synthetic_payments_are_traceable(spark, request, folder, job):
-    folder = request.getfixturevalue(folder)
-    usable = usable_payments(folder)
-    samples = job(spark, folder).toPandas()
+def test_synthetic_payments_are_traceable(spark, any_dir, job):
+    usable = usable_payments(any_dir)
+    samples = job(spark, any_dir).toPandas()
     assert sorted(samples.sample_no) == list(range(1, int(len(usable) - 2 * usable.class_label.sum()) + 1))
     assert_between_true_neighbors(samples, standardised(usable)[usable.class_label == 1])
 

@@ -64,12 +64,10 @@ def test_no_row_leaves_its_side_of_the_stable_split(spark):
     assert before.items() <= after.items()
 
 
-@pytest.mark.parametrize("folder", ["data_dir", "odd_dir"])
 @pytest.mark.parametrize("job", [preparation.stratified_split, preparation.stable_holdout_split])
-def test_split_jobs_hold_out_a_fifth_of_each_class_and_day(spark, request, folder, job):
-    folder = request.getfixturevalue(folder)
-    usable = usable_payments(folder)
-    split = job(spark, folder).toPandas().set_index("txn_id").sort_index()
+def test_split_jobs_hold_out_a_fifth_of_each_class_and_day(spark, any_dir, job):
+    usable = usable_payments(any_dir)
+    split = job(spark, any_dir).toPandas().set_index("txn_id").sort_index()
     assert split.index.equals(usable.index) and (split.class_label == usable.class_label).all()
     for grouping in (usable.class_label, usable.txn_time.dt.date):
         tests = (split.split == "test").groupby(grouping).agg(["sum", "size"])

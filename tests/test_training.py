@@ -3,7 +3,7 @@ import pandas as pd
 import pytest
 
 from fraudsieve.errors import InputError, StorageError
-from fraudsieve.operators.learners import CANDIDATES, Forest, Logistic
+from fraudsieve.operators.learners import BASELINE_FOREST, CANDIDATES, Forest, Logistic
 from fraudsieve.operators.training import TrainingData, fit_models
 from fraudsieve.plans import selection, training
 from fraudsieve.plans.preparation import feature_label_projection, read_training_data
@@ -12,7 +12,15 @@ from fraudsieve.plans.scoring import score_with_saved_model
 from fraudsieve.sources.tables import read_labelled, read_table
 from fraudsieve.storage.releases import current_release
 from tests.odd_tables import odd_tables
-from tests.support import FEATURES, assert_same_table, pairwise_auc, rows_of, standardised, usable_payments, write_tables
+from tests.support import (
+    FEATURES,
+    assert_same_table,
+    pairwise_auc,
+    rows_of,
+    standardised,
+    usable_payments,
+    write_tables,
+)
 
 NAMES = [candidate.name for candidate in CANDIDATES]
 AUC_FLOORS = {"baseline_rf": 0.8, "smote_rf": 0.8, "smote_lr": 0.8, "smote_dt": 0.6}
@@ -57,9 +65,9 @@ def batch_run(spark, data_dir, tmp_path_factory):
         (training.train_logistic, "smote_lr", None, None),
     ],
 )
-def test_each_model_learns_and_scores_the_same_once_saved(spark, data_dir, tmp_path, job, name, n_trees, max_depth):
-    usable = usable_payments(data_dir)
-    scored = job(spark, data_dir, str(tmp_path)).toPandas().set_index("txn_id").sort_index()
+def test_each_model_learns_and_scores_the_same_once_saved(spark, any_dir, tmp_path, job, name, n_trees, max_depth):
+    usable = usable_payments(any_dir)
+    scored = job(spark, any_dir, str(tmp_path)).toPandas().set_index("txn_id").sort_index()
     held_out = scored[scored.split == "test"]
 
     assert scored.index.equals(usable.index) and len(held_out) == len(usable) - 4 * len(usable) // 5
@@ -69,7 +77,7 @@ def test_each_model_learns_and_scores_the_same_once_saved(spark, data_dir, tmp_p
     assert (held_out.prediction == held_out.class_label).mean() >= 0.85
 
     model = load_model(spark, str(tmp_path))
-    again = model.score(feature_label_projection(spark, data_dir)).select("txn_id", "probability")
+    again = model.score(feature_label_projection(spark, any_dir)).select("txn_id", "probability")
     assert (model.name, list(model.features)) == (name, FEATURES)
     assert dict(again.collect()) == scored.probability.to_dict()
     if max_depth:
@@ -90,6 +98,13 @@ def test_a_forest_depends_on_the_seed_but_not_on_partitioning(spark, odd_dir):
     assert scores(labelled, 42) == scores(labelled.repartition(5), 42) != scores(labelled, 43)
 
 
+def test_the_baseline_can_cut_off_a_rare_tail_of_fraud(spark):
+    rows = spark.range(6_000).selectExpr("id AS txn_id", "double(id) AS amount", "int(id >= 5940) AS class_label")
+    data = TrainingData.from_payments(rows)
+    predictions = data.test_predictions(fit_models(data, [BASELINE_FOREST])).toPandas()
+    assert predictions.prediction[predictions.class_label == 1].mean() >= 0.5
+
+
 def test_importances_favour_the_telling_feature_and_ignore_a_constant_one(spark, tmp_path):
     rows = [row | {"v20": 50.0 * (row["class_label"] == 1)} for row in odd_tables()["card_txns"]]
     ranked = training.feature_importance(spark, write_tables(tmp_path, card_txns=rows)).toPandas()
@@ -127,6 +142,16 @@ def test_the_batch_run_ranks_four_models_on_the_same_test_rows(spark, batch_run)
     assert (comparison.roc_auc >= comparison.model.map(AUC_FLOORS)).all()
 
 
+def test_the_batch_run_copes_with_odd_rows_and_a_rerun_replaces_its_output(spark, odd_dir, tmp_path):
+    tested = []
+    for seed in (1, 2):
+        comparison = selection.batch_training_run(spark, odd_dir, str(tmp_path), seed=seed).toPandas()
+        predictions = current_release(spark, str(tmp_path)).read("predictions").toPandas()
+        assert_comparison_follows_from(comparison, predictions, NAMES)
+        tested.append(set(predictions.txn_id))
+    assert tested[0] != tested[1] and tested[0] | tested[1] <= set(usable_payments(odd_dir).index)
+
+
 def test_the_batch_run_stores_its_report(spark, data_dir, batch_run):
     release = current_release(spark, batch_run[1])
     sizes = {"summary": 22, "confusion_matrices": 16, "class_reports": 20, "top_features": 10, "class_balance": 4}
