@@ -52,3 +52,13 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write rows to a new Parquet folder and return them as read from there."""
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def append_rows(rows: DataFrame, path: str, *partition_by: str) -> None:
+    """Append rows to a Parquet folder.
+
+    All writes to a folder share one staging area by default, and a commit publishes whatever lies there,
+    including what a killed application left behind. An attempt number of its own keeps this write apart.
+    """
+    writer = rows.write.option("mapreduce.job.application.attempt.id", uuid4().int % 2**31)
+    writer.partitionBy(*partition_by).mode("append").parquet(path)

@@ -55,8 +55,7 @@ class KeyedTable:
             return
         if change_no is None:
             change_no = self._last_change_no(release) + 1
-        numbered = rows.withColumn(_CHANGE_NO, F.lit(change_no).cast("bigint"))
-        numbered.write.mode("append").parquet(release.path("changes"))
+        files.append_rows(rows.withColumn(_CHANGE_NO, F.lit(change_no).cast("bigint")), release.path("changes"))
         if (change_no + 1) % COMPACT_EVERY == 0:
             self.compact()
 

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fraudsieve.frames import within_range_of
+from fraudsieve.frames import NARROW_ROW_BYTES, broadcast_if_small, within_range_of
 from fraudsieve.functions.values import elements
 from fraudsieve.schema import CARD_FEATURES, LABEL
 from fraudsieve.storage import files
@@ -58,5 +58,6 @@ class UploadStore:
         )
         if any(files.list_names(self.spark, self.path(table)) for table in ("payments", "quarantine")):
             stored = self.spark.read.schema("line_id bigint, file_id bigint, table string").parquet(self.folder)
-            rows = rows.join(within_range_of(stored, lines, "line_id"), stored.columns, "left_anti")
-        rows.write.partitionBy("table").mode("append").parquet(self.folder)
+            nearby = within_range_of(stored, lines, "line_id")
+            rows = rows.join(broadcast_if_small(nearby, nearby.count() * NARROW_ROW_BYTES), stored.columns, "left_anti")
+        files.append_rows(rows, self.folder, "table")
