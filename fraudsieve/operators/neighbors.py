@@ -8,7 +8,7 @@
 4. A block's members and visitors meet in tiles of bounded size. A tile returns at most k rows per visitor,
    so pairs of points never become rows.
 
-A table no larger than one block skips the cells. The exact search prunes well where points cluster. Where
+A table no larger than one tile skips the cells. The exact search prunes well where points cluster. Where
 they fill many dimensions evenly its arithmetic is quadratic, as that of any exact method is.
 """
 
@@ -65,6 +65,11 @@ class NeighborSearch:
         if self.recall is not None and not 0 < self.recall <= 1:
             raise InputError(f"The neighbour recall must lie in (0, 1], not {self.recall}.")
 
+    @property
+    def tile_rows(self) -> int:
+        """The members, and the visitors, that one task holds. A block may overshoot its size by a cell."""
+        return 2 * self.block_rows
+
 
 EXACT = NeighborSearch()
 APPROXIMATE = NeighborSearch(recall=0.95)
@@ -111,7 +116,7 @@ def _later_copies(points: DataFrame, searched: DataFrame, crowd_bytes: int) -> D
 
 
 def _search(points: DataFrame, n_points: int, search: NeighborSearch, seed: int) -> DataFrame:
-    if n_points <= search.block_rows:
+    if n_points <= search.tile_rows:
         members = points.selectExpr("*", "0 AS block", "0 AS cell")
         visitors = _unbounded(points).selectExpr("*", "0 AS block", "array(0) AS cells")
         return _search_tiles(members, [n_points], visitors, [n_points], search)
@@ -221,7 +226,10 @@ def _fit_centers(points: DataFrame, n_points: int, n_cells: int, seed: int) -> n
     try:
         if sample.count() <= n_cells:
             return np.array([row[VECTOR].toArray() for row in sample.collect()])
-        k_means = KMeans(featuresCol=VECTOR, k=n_cells, initMode="random", maxIter=10, solver="block", seed=seed)
+        # Small blocks, because a task holds the distances from a whole block to every centre.
+        k_means = KMeans(
+            featuresCol=VECTOR, k=n_cells, initMode="random", maxIter=8, seed=seed, solver="block", maxBlockSizeInMB=0.1
+        )
         return np.array(k_means.fit(sample).clusterCenters())
     finally:
         sample.unpersist()
@@ -244,7 +252,7 @@ def _search_tiles(
     The counts are per block. Its members are dealt into shards and its visitors into lanes, and a tile is
     one shard with one lane, so no task grows with a crowded or a popular block.
     """
-    tile_rows, cores = 2 * search.block_rows, members.sparkSession.sparkContext.defaultParallelism
+    tile_rows, cores = search.tile_rows, members.sparkSession.sparkContext.defaultParallelism
     cores_per_block = cores // len(n_members)
     shards = [max(ceil(n / tile_rows), 1) for n in n_members]
     lanes = [max(ceil(n / tile_rows), min(n // _MIN_LANE_ROWS, cores_per_block), 1) for n in n_visitors]

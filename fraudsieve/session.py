@@ -19,8 +19,6 @@ SETTINGS = {
 # On one machine a single JVM holds every cache and model, and Spark's default gigabyte is too little.
 LOCAL_SETTINGS = {"spark.driver.memory": "4g"}
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
-
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or join the running one. Without ``master``, spark-submit's choice stands."""
@@ -28,6 +26,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if master:
         builder = builder.master(master).config(map=LOCAL_SETTINGS if master.startswith("local") else {})
     spark = builder.config(map=dict(settings or {})).getOrCreate()
-    if spark.sparkContext.master.startswith("local") and spark.conf.get(_PARTITIONS, None) is None:
-        spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
+    for key, value in local_partitioning(spark).items():
+        spark.conf.set(key, value)
     return spark
+
+
+def local_partitioning(spark: SparkSession) -> dict[str, str]:
+    """One shuffle partition per core instead of 200, if the session is local and has no number of its own."""
+    key, context = "spark.sql.shuffle.partitions", spark.sparkContext
+    if context.master.startswith("local") and spark.conf.get(key, None) is None:
+        return {key: str(context.defaultParallelism)}
+    return {}

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from fraudsieve.session import local_partitioning
 from fraudsieve.storage.keyed_table import KeyedTable
 from fraudsieve.storage.scratch import scratch_folder
 
@@ -51,7 +52,7 @@ class StreamJob:
         """Start a query with its own checkpoint and the job's trigger."""
         trigger = {"processingTime": f"{self.interval} seconds"} if self.interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", self.path(f"checkpoints/{name}")).trigger(**trigger)
-        with _default_settings(self.spark, STATE_SETTINGS):
+        with _default_settings(self.spark, STATE_SETTINGS | local_partitioning(self.spark)):
             self._queries.append(writer.start())
 
     def append(self, name: str, rows: DataFrame) -> None:
