@@ -51,6 +51,32 @@ def running_totals(
     """
     following = following or {}
     sliced = stage(sliced)
+    if len(sliced.inputFiles()) <= 1:
+        # One task wrote all the rows, so there are no borders to bridge.
+        whole = (f"sum({value}) {over(groups)} AS {name}_total" for name, value in totals.items())
+        return sliced.selectExpr("*", *_walk(over(groups, order), totals, following), *whole)
+
+    walked = one_slice_per_task(sliced).selectExpr("*", *_walk(over([*groups, SLICE], order), totals, following))
+    surroundings = _surroundings(sliced, groups, order, totals, following)
+    return join_on_groups(walked, surroundings, [*groups, SLICE]).selectExpr(
+        *sliced.columns,
+        *(f"{name}_before + {name} AS {name}" for name in totals),
+        *(f"coalesce({name}, {name}_after) AS {name}" for name in following),
+        *(f"{name}_total" for name in totals),
+    )
+
+
+def _walk(window: str, totals: Mapping[str, str], following: Mapping[str, str]) -> list[str]:
+    return [
+        *(f"sum({value}) {window} AS {name}" for name, value in totals.items()),
+        *(f"lead({value}) {window} AS {name}" for name, value in following.items()),
+    ]
+
+
+def _surroundings(
+    sliced: DataFrame, groups: Sequence[str], order: str, totals: Mapping[str, str], following: Mapping[str, str]
+) -> DataFrame:
+    """Per group and slice: the sums before the slice and over the group, and the values that come after it."""
     slices = sliced.groupBy(*groups, SLICE).agg(
         *(F.expr(f"sum({value}) AS {name}") for name, value in totals.items()),
         *(F.expr(f"min_by({value}, {order}) AS {name}") for name, value in following.items()),
@@ -63,19 +89,7 @@ def running_totals(
         *(f"sum({name}) {over(groups)} AS {name}_total" for name in totals),
         *(f"lead({name}) {across} AS {name}_after" for name in following),
     )
-    within = over([*groups, SLICE], order)
-    walked = one_slice_per_task(sliced).selectExpr(
-        "*",
-        *(f"sum({value}) {within} AS {name}" for name, value in totals.items()),
-        *(f"lead({value}) {within} AS {name}" for name, value in following.items()),
-    )
-    lookup = broadcast_if_small(surroundings, slices.count() * NARROW_ROW_BYTES)
-    return join_on_groups(walked, lookup, [*groups, SLICE]).selectExpr(
-        *sliced.columns,
-        *(f"{name}_before + {name} AS {name}" for name in totals),
-        *(f"{name}_total" for name in totals),
-        *(f"coalesce({name}, {name}_after) AS {name}" for name in following),
-    )
+    return broadcast_if_small(surroundings, slices.count() * NARROW_ROW_BYTES)
 
 
 def with_dense_numbers(

@@ -1,4 +1,4 @@
-"""Dropping repeated deliveries from a stream."""
+"""Dropping repeated deliveries from a stream. Rows with equal keys must be copies."""
 
 from collections.abc import Iterator
 
@@ -8,16 +8,22 @@ from pyspark.sql import DataFrame
 
 
 def first_deliveries(stream: DataFrame, keys: list[str]) -> DataFrame:
-    """Each key's first row, however late its repeats come. Rows with equal keys must be copies.
+    """Each key's first row, however late its repeats come.
 
     Unlike its batch form, streaming ``dropDuplicates`` merges nothing before its shuffle, so a storm of
-    redeliveries of one row would all land on one task. Each Arrow batch is thinned out first.
+    redeliveries of one row would all land on one task if it weren't thinned out first.
     """
+    return thin_out_repeats(stream, keys).dropDuplicates(keys)
 
+
+def thin_out_repeats(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Keep one row per key in each Arrow batch. This needs no shuffle and no state."""
+
+    # A nested function travels with its tasks, so executors don't need the package installed.
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             numbered = pa.table(batch.select(keys)).append_column("row", pa.array(np.arange(len(batch))))
             firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])["row_min"]
             yield batch.take(firsts.combine_chunks())
 
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(keys)
+    return rows.mapInArrow(thin_out, rows.schema)
