@@ -116,7 +116,10 @@ def with_metrics(counts: DataFrame) -> DataFrame:
 
 
 def rank_by_recall(measured: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Add ``model_rank`` to one row per model: 1 for the highest recall, ties to the smaller model_id."""
+    """Add ``model_rank`` to one row per model: 1 for the highest recall, ties to the smaller model_id.
+
+    The window holds as many rows as there are models, however many cases they had.
+    """
     return measured.withColumn("model_rank", F.expr(f"row_number() {over(within, f'recall DESC, {MODEL}')}"))
 
 

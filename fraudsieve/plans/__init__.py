@@ -3,5 +3,6 @@
 Jobs that store something also take ``output``, the folder in which each run publishes a release (see
 ``storage.releases``). Without it they write to a scratch folder that lasts as long as the application.
 
-Beside a module of jobs, ``<module>_sql`` states their results in plain DuckDB SQL for the tests.
+A module lists its jobs in ``JOBS``, which makes them commands. Beside it, ``<module>_sql`` states their
+results in plain DuckDB SQL for the tests.
 """

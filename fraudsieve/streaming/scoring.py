@@ -56,8 +56,7 @@ def live_form_scoring(
 
     requests, fields = stream_table(spark, data_dir, "form_requests"), form_fields(model.features)
     aligned = align_entries(requests, fields)
-    scored = model.score(first_deliveries(aligned.select("request_id", VECTOR, "n_defaulted"), ["request_id"]))
-    verdicts = with_verdict(scored).selectExpr(
+    scored = with_verdict(model.score(aligned)).selectExpr(
         "request_id",
         f"{VECTOR}[{fields.index(AMOUNT_FIELD)}] AS {AMOUNT}",
         "n_defaulted",
@@ -65,6 +64,7 @@ def live_form_scoring(
         "probability",
         "verdict",
     )
+    verdicts = first_deliveries(scored, ["request_id"])
     rejected = aligned.where(f"NOT {is_complete()}").select(*requests.columns)
     with job:
         job.append("verdicts", verdicts)

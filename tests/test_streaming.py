@@ -6,15 +6,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from fraudsieve.operators.forms import align_entries
-from fraudsieve.plans import ingestion_sql
+from fraudsieve.plans import ingestion_sql, training
 from fraudsieve.plans.saved_models import load_model
+from fraudsieve.plans.scoring import score_with_saved_model
 from fraudsieve.sources.tables import read_table
 from fraudsieve.storage import keyed_table
 from fraudsieve.storage.keyed_table import KeyedTable
 from fraudsieve.storage.upload_store import UploadStore
 from fraudsieve.streaming import ingestion, monitoring, results_sql, runner, scoring
 from tests.odd_tables import odd_tables
-from tests.support import assert_matches_sql, write_tables
+from tests.support import assert_matches_sql, rows_of, write_tables
 
 STREAMS = [
     (scoring.score_stream, results_sql.SCORE_STREAM, ["incoming_txns"]),
@@ -124,3 +125,11 @@ def test_live_requests_score_as_in_a_batch_and_a_restart_reuses_the_forest(spark
     ]
     assert [row.verdict for row in verdicts[2:8]] == ["LEGITIMATE"] * 3 + ["REJECTED"] * 3
     assert sorted(row.request_id for row in spark.read.parquet(f"{tmp_path}/out/rejected").collect()) == [5, 6, 7]
+
+
+@pytest.mark.parametrize("train", [training.train_decision_tree, training.logistic_coefficients])
+def test_a_stream_gives_the_verdicts_of_a_batch_with_any_saved_model(spark, odd_dir, tmp_path, train):
+    train(spark, odd_dir, str(tmp_path))
+    streamed = scoring.score_stream(spark, odd_dir, model_dir=str(tmp_path)).drop("received_at")
+    in_batch = score_with_saved_model(spark, odd_dir, str(tmp_path)).drop("scored", "model")
+    assert rows_of(streamed) == rows_of(in_batch)
