@@ -8,7 +8,7 @@ from hashlib import blake2b
 
 from fraudsieve.functions.values import double
 
-# Few enough bits that stretching a draw over [low, high) never rounds up to high.
+# Few enough bits that stretching a draw over [low, high) never reaches high.
 _UNIFORM_BITS = 48
 
 

@@ -17,7 +17,7 @@ from fraudsieve.frames import small_table
 from fraudsieve.functions.values import text
 from fraudsieve.operators import smote
 from fraudsieve.operators.examples import feature_columns, to_examples
-from fraudsieve.operators.learners import FittingSet, Learner
+from fraudsieve.operators.learners import FittingSet, Learner, Tree
 from fraudsieve.operators.neighbors import NeighborSearch
 from fraudsieve.operators.scaling import Scaler
 from fraudsieve.operators.scoring import FraudModel
@@ -123,19 +123,14 @@ def fit_on_rows(
     learners: Sequence[Learner],
     seed: int = DEFAULT_SEED,
 ) -> list[FraudModel]:
-    """Fit on rows that ``scaler`` has scaled, given in the layout of ``smote.resample``.
-
-    MLlib draws its samples by position. The rows are therefore placed and ordered by key, which gives the
-    same trees on any cluster and the same partition again after an executor is lost.
-    """
+    """Fit on rows that ``scaler`` has scaled, given in the layout of ``smote.resample``."""
     for label, size in class_sizes.items():
         if size == 0:
             raise InputError(f"Class {label} has no usable training rows; a classifier needs both classes.")
     # The metadata spares MLlib the scans that it would make to count features and classes.
     vectors = array_to_vector(VECTOR).alias(INPUT, metadata={"ml_attr": {"num_attrs": len(scaler.features)}})
     labels = F.col(LABEL).alias(LABEL, metadata={"ml_attr": {"type": "nominal", "num_vals": len(CLASSES)}})
-    placed = rows.repartition(_partitions_for(sum(class_sizes.values())), "is_synthetic", "row_id")
-    table = placed.sortWithinPartitions("row_id", "is_synthetic").select(vectors, labels).persist()
+    table = _place(rows, sum(class_sizes.values()), learners).select(vectors, labels).persist()
     try:
         logger.info("Fitting %s on %d rows", ", ".join(learner.name for learner in learners), table.count())
         fits = [partial(learner.fit, FittingSet(table, class_sizes, scaler), seed) for learner in learners]
@@ -144,6 +139,18 @@ def fit_on_rows(
         table.unpersist()
 
 
+def _place(rows: DataFrame, n_rows: int, learners: Sequence[Learner]) -> DataFrame:
+    """Partition the rows for fitting. Only trees need a shuffle.
+
+    MLlib draws their samples by position. Placing and ordering the rows by key gives the same trees on any
+    cluster, and the same partition again after an executor is lost.
+    """
+    if not any(isinstance(learner, Tree) for learner in learners):
+        return rows.coalesce(_partitions_for(n_rows))
+    placed = rows.repartition(_partitions_for(n_rows), "is_synthetic", "row_id")
+    return placed.sortWithinPartitions("row_id", "is_synthetic")
+
+
 def _score(model: FraudModel, rows: DataFrame, n_rows: int) -> DataFrame:
     """Walking trees costs far more than moving a row, so an input too small to fill the cores is dealt out."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
