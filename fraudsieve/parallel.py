@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,12 +14,12 @@ Result = TypeVar("Result")
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run each action in its own thread and return the results in order.
 
-    The threads inherit the caller's job group and tags, so cancelling the job cancels them too. If an
-    action fails, its error is raised once all have ended.
+    The threads inherit the caller's context, job group and tags, so cancelling the job cancels them too. If
+    an action fails, its error is raised once all have ended.
     """
     actions = list(actions)
     if len(actions) <= 1:
         return [action() for action in actions]
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]

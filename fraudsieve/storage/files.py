@@ -5,6 +5,8 @@ from uuid import uuid4
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+from fraudsieve.errors import StorageError
+
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -39,13 +41,24 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Make a uniquely named folder in ``parent`` that is removed when the application ends."""
-    path = f"{parent}/fraudsieve-{uuid4().hex}"
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
     system, location = _resolve(spark, path)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return path
+    if not system.rename(location, _resolve(spark, new_path)[1]):
+        raise StorageError(f"{path} could not be renamed to {new_path}.")
+
+
+class TemporaryFolder:
+    """A new, uniquely named folder in ``parent``. It is removed when the application ends, if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/fraudsieve-{uuid4().hex}"
+        self._system, self._location = _resolve(spark, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

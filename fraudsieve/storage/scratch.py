@@ -1,6 +1,10 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +13,9 @@ from fraudsieve.storage import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The folders of the tables staged in the innermost ``temporary_tables`` block.
+_staged: ContextVar[list[files.TemporaryFolder]] = ContextVar("staged")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
@@ -24,7 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder that lasts as long as the Spark application."""
-    return files.make_temporary_folder(spark, shared_folder(spark))
+    return files.TemporaryFolder(spark, shared_folder(spark)).path
 
 
 def stage(rows: DataFrame) -> DataFrame:
@@ -33,4 +40,35 @@ def stage(rows: DataFrame) -> DataFrame:
     A Parquet table is used rather than ``checkpoint()`` because later steps can then prune its columns,
     count it from its footers and plan joins from its true size.
     """
-    return files.write_table(rows, f"{scratch_folder(rows.sparkSession)}/rows")
+    return _stage(rows, _staged.get([]))
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Remove the tables that ``stage`` makes in this block when it ends."""
+    folders: list[files.TemporaryFolder] = []
+    token = _staged.set(folders)
+    try:
+        yield
+    finally:
+        _staged.reset(token)
+        for folder in folders:
+            folder.remove()
+
+
+def staged_result[**Arguments](step: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """Make a step stage the rows that it returns, and then remove the tables that it staged on the way."""
+
+    @wraps(step)
+    def run(*args: Arguments.args, **kwargs: Arguments.kwargs) -> DataFrame:
+        callers_folders = _staged.get([])
+        with temporary_tables():
+            return _stage(step(*args, **kwargs), callers_folders)
+
+    return run
+
+
+def _stage(rows: DataFrame, folders: list[files.TemporaryFolder]) -> DataFrame:
+    folder = files.TemporaryFolder(rows.sparkSession, shared_folder(rows.sparkSession))
+    folders.append(folder)
+    return files.write_table(rows, f"{folder.path}/rows")
