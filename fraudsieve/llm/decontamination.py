@@ -127,7 +127,7 @@ def _occurrences(probed: DataFrame, index: DataFrame) -> DataFrame:
     probes = probed.selectExpr("row_no", "n_words", "inline(probes)")
     pairs = join_on_groups(probes, as_lookup(index, "length(phrase)"), ["token"])
     fitting = pairs.withColumn("start", F.expr("position - place")).where("start >= 0 AND start + width <= n_words")
-    passage = "slice(split(context, ' '), int(start - context_start) + 1, width)"
+    passage = "slice(split(context, ' +'), int(start - context_start) + 1, width)"
     compared = fitting.withColumn("same", F.expr(f"zip_with({passage}, split(phrase, ' '), (a, b) -> a = b)"))
     contained = "size(filter(sequence(1, size(same) - size + 1), first -> array_min(slice(same, first, size))))"
     return compared.where(f"{contained} >= needed").selectExpr("row_no", "phrase", "start", "start + width AS end")
