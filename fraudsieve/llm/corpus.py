@@ -38,10 +38,17 @@ class Corpus:
         return F.col(f"own_{_position(self._docs, name)}")
 
     def restore(self, rows: DataFrame, text: Column | None = None) -> DataFrame:
-        """Give rows that derive from ``rows`` the documents' own columns back. A non-null ``text`` replaces theirs."""
+        """Give rows that derive from ``rows`` the documents' own columns back.
+
+        A non-null ``text`` replaces theirs, and its length their ``n_chars`` if they have such a count.
+        """
         columns = [F.col(f"own_{position}") for position in range(len(self._docs.columns))]
         if text is not None:
-            columns[_position(self._docs, "text")] = F.coalesce(text, self.column("text"))
+            rows = rows.withColumn("new_text", text)
+            columns[_position(self._docs, "text")] = F.coalesce("new_text", self.column("text"))
+            for position, (name, kind) in enumerate(self._docs.dtypes):
+                if name == "n_chars" and kind in ("int", "bigint"):
+                    columns[position] = F.coalesce(F.length("new_text"), columns[position])
         return rows.select(*columns).toDF(*self._docs.columns)
 
     def without(self, unwanted: DataFrame) -> DataFrame:
