@@ -1,8 +1,8 @@
 """Jobs that apply one operator to the stored tables and report on every row.
 
-``data_dir`` holds ``documents`` (doc_id, text, lang), ``benchmark`` (item_id, text) and ``pages`` (page_id, url,
-html), each as ``<name>.parquet``. Reports give digests in place of texts and lists, so that two runs can be
-compared cheaply. Call the operators for the texts, spans and token ids themselves.
+``data_dir`` holds ``documents`` (doc_id, text, lang), ``benchmark`` (item_id, text), ``pages`` (page_id, url, html)
+and perhaps ``labels`` (doc_id, toxic), each as ``<name>.parquet``. Reports give digests in place of texts and lists,
+so that two runs can be compared cheaply. Call the operators for the texts, spans and token ids themselves.
 """
 
 import os
@@ -10,24 +10,80 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from fraudsieve.errors import InputError
-from fraudsieve.llm import decontamination, exact_dedup, licenses, line_dedup, packing, warc
+from fraudsieve.llm import (
+    decontamination,
+    exact_dedup,
+    language_id,
+    licenses,
+    line_dedup,
+    near_dedup,
+    packing,
+    pii,
+    quality,
+    warc,
+)
+from fraudsieve.llm.corpus import pick
 from fraudsieve.llm.license_templates import BASE_PHRASES
 from fraudsieve.sources.tables import table_path
+from fraudsieve.storage import files
 from fraudsieve.storage.releases import publish
 
 TOKENIZER_NAME = "byte_bpe_50k.json"
 
+_BASE_KINDS = ("email", "ip", "card", "phone")
+_HELD_OUT = "crc32(string(doc_id)) % 4 <=> 2"
+
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_flags(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    return read(spark, data_dir, "labels") if files.exists(spark, table_path(data_dir, "labels")) else None
+
+
 def default_tokenizer_file() -> str:
     if "TOKENIZER_DIR" not in os.environ:
         raise InputError(f"Name a tokenizer file, or set TOKENIZER_DIR to the folder that holds {TOKENIZER_NAME}.")
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the personal data, secrets and revealing terms of each document, as kind:start:end.
+
+    The counts and ``base_sha256`` cover e-mail and IP addresses and card and phone numbers.
+    """
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+
+    return pii.find_personal_data(read(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(spans, s -> s.kind = '{kind}'))) AS n_{kind}" for kind in _BASE_KINDS),
+        f"sha2({listed(f'filter(spans, s -> s.kind IN {_BASE_KINDS})')}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the quality classifier on the documents and score them all. ``score`` is for their form as prose."""
+    docs = read(spark, data_dir, "documents")
+    model = quality.fit_quality_model(docs, read_flags(spark, data_dir))
+    return quality.score_quality(docs, model).withColumnRenamed("form", "score")
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language with a network that never saw the ``held_out`` quarter of them."""
+    docs = pick(read(spark, data_dir, "documents"), "doc_id", "text", "lang")
+    predicted = language_id.identify_languages(docs, language_id.fit_language_model(docs.where(f"NOT {_HELD_OUT}")))
+    return predicted.selectExpr("doc_id", f"{_HELD_OUT} AS held_out", "lang_pred", "score")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put every document in a class with its exact and near copies. The smallest id names the class and stays."""
+    return near_dedup.find_near_duplicates(read(spark, data_dir, "documents")).drop("doc")
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's words that lie in 13-word passages of benchmark items; 5% make it contaminated."""
     overlaps = decontamination.find_overlaps(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
