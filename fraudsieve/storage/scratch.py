@@ -34,18 +34,23 @@ def scratch_folder(spark: SparkSession) -> str:
     return files.TemporaryFolder(spark, shared_folder(spark)).path
 
 
+def temporary_folder(spark: SparkSession) -> str:
+    """A new, empty folder that lasts as long as the enclosing ``temporary_tables`` block, or else the application."""
+    return _new_folder(spark, _staged.get([]))
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage.
 
     A Parquet table is used rather than ``checkpoint()`` because later steps can then prune its columns,
     count it from its footers and plan joins from its true size.
     """
-    return _stage(rows, _staged.get([]))
+    return files.write_table(rows, f"{temporary_folder(rows.sparkSession)}/rows")
 
 
 @contextmanager
 def temporary_tables() -> Iterator[None]:
-    """Remove the tables that ``stage`` makes in this block when it ends."""
+    """Remove what ``stage`` and ``temporary_folder`` make in this block when it ends. Also a decorator."""
     folders: list[files.TemporaryFolder] = []
     token = _staged.set(folders)
     try:
@@ -63,12 +68,13 @@ def staged_result[**Arguments](step: Callable[Arguments, DataFrame]) -> Callable
     def run(*args: Arguments.args, **kwargs: Arguments.kwargs) -> DataFrame:
         callers_folders = _staged.get([])
         with temporary_tables():
-            return _stage(step(*args, **kwargs), callers_folders)
+            rows = step(*args, **kwargs)
+            return files.write_table(rows, f"{_new_folder(rows.sparkSession, callers_folders)}/rows")
 
     return run
 
 
-def _stage(rows: DataFrame, folders: list[files.TemporaryFolder]) -> DataFrame:
-    folder = files.TemporaryFolder(rows.sparkSession, shared_folder(rows.sparkSession))
+def _new_folder(spark: SparkSession, folders: list[files.TemporaryFolder]) -> str:
+    folder = files.TemporaryFolder(spark, shared_folder(spark))
     folders.append(folder)
-    return files.write_table(rows, f"{folder.path}/rows")
+    return folder.path
