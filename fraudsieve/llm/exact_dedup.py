@@ -23,11 +23,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudsieve.errors import InputError
+from fraudsieve.errors import InputError, StorageError
 from fraudsieve.frames import join_on_groups, small_table
 from fraudsieve.llm.corpus import Corpus, as_lookup, lower_ascii, pick, shuffle_partitions, stage_numbered
 from fraudsieve.llm.kernels.fuse_filter import FuseFilter
-from fraudsieve.storage.scratch import scratch_folder, stage, staged_result
+from fraudsieve.storage import files
+from fraudsieve.storage.scratch import stage, staged_result, temporary_folder
 
 # Digests that one task puts into a filter, or screens with one, on average.
 SHARD_KEYS = 500_000
@@ -48,6 +49,8 @@ class Snapshot:
     def seal(cls, docs: DataFrame, folder: str, shard_keys: int = SHARD_KEYS) -> Self:
         """Store documents in a new folder, with a bucket per shuffle partition. The layout is written last."""
         spark, n_buckets = docs.sparkSession, shuffle_partitions(docs)
+        if files.list_names(spark, folder):
+            raise StorageError(f"{folder} is not empty, and a snapshot is never changed. Use a new folder.")
         distinct = _normalised(Corpus(docs).texts).groupBy("digest")
         entries = distinct.agg(F.max("doc.doc_id").alias("keep_id"), F.any_value("text").alias("text"))
         with _passing_table_name(spark) as name:
@@ -114,7 +117,7 @@ def deduplicate(docs: DataFrame, n_batches: int = 2) -> DataFrame:
     if n_batches < 1:
         raise InputError("There must be at least one batch.")
     batches = _batches_by_falling_id(pick(docs, "doc_id", "text"), n_batches)
-    snapshots = [Snapshot.seal(batch, scratch_folder(docs.sparkSession)) for batch in batches[:-1]]
+    snapshots = [Snapshot.seal(batch, temporary_folder(docs.sparkSession)) for batch in batches[:-1]]
     found = reduce(DataFrame.union, (find_copies(batch, snapshots[:number]) for number, batch in enumerate(batches)))
     dropped = stage(found.where("NOT kept").groupBy("digest", "keep_id").agg(F.expr("count(*) AS n_dropped")))
     sized = join_on_groups(found, as_lookup(dropped), ["digest", "keep_id"], "left")
