@@ -8,7 +8,8 @@ import pyarrow as pa
 from fraudsieve.llm.kernels.arrays import bounds_of, count_in_runs, distinct_in_runs, mix, text_bytes
 from fraudsieve.llm.kernels.words import Words
 
-FEATURE_BITS = 22
+# So many that a harmless word hardly ever shares a feature with one that has a weight.
+FEATURE_BITS = 31
 
 # Characters that running prose seldom needs.
 SYMBOLS = "!#$%&*+<=>@\\^_`{|}~"

@@ -67,6 +67,7 @@ class LinearScorer:
         Few features get a weight, so a long text doesn't drift to a verdict through thousands of harmless words.
         """
         sizes = np.diff(bounds)
+        hashes, features = np.unique(features, return_inverse=True)
         bias = float(np.log((targets.sum() + 1) / (len(targets) - targets.sum() + 0.5)))
         margins, weights, holders = np.full(len(targets), bias), {}, {}
         for _ in range(_ADMISSIONS):
@@ -83,19 +84,22 @@ class LinearScorer:
                     weights[feature] = _descend(margins, rows, targets, weights[feature], penalty)
                 bias = _descend(margins, slice(None), targets, bias, 0)
         used = {feature: weight for feature, weight in sorted(weights.items()) if weight}
-        return cls(bias, np.array(list(used), np.int32), np.array(list(used.values())))
+        return cls(bias, hashes[np.array(list(used), int)], np.array(list(used.values())))
 
     def predict(self, features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        places = np.flatnonzero(np.isin(features, self.features, kind="table"))
-        weights = self.weights[np.searchsorted(self.features, features[places])]
-        return sigmoid(self.bias + np.bincount(np.searchsorted(bounds, places, "right") - 1, weights, len(bounds) - 1))
+        slots = np.searchsorted(self.features, features)
+        places = np.flatnonzero(np.append(self.features, -1)[slots] == features)
+        rows = np.searchsorted(bounds, places, "right") - 1
+        return sigmoid(self.bias + np.bincount(rows, self.weights[slots[places]], len(bounds) - 1))
 
 
 def _accuracy(votes: np.ndarray, right: int, weights: np.ndarray) -> np.ndarray:
     return (weights @ (votes == right) + _PRIOR_VOTES[0]) / (weights @ (votes != ABSTAIN) + sum(_PRIOR_VOTES))
 
 
-def _descend(margins: np.ndarray, rows: np.ndarray | slice, targets: np.ndarray, weight: float, penalty: float) -> float:
+def _descend(
+    margins: np.ndarray, rows: np.ndarray | slice, targets: np.ndarray, weight: float, penalty: float
+) -> float:
     """One damped Newton step for the weight that ``rows`` share. Updates their margins and returns the weight."""
     predicted = sigmoid(margins[rows])
     curvature = predicted @ (1 - predicted) + 1.0
