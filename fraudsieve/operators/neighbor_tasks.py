@@ -1,7 +1,8 @@
-"""The matrix arithmetic that ``neighbors`` runs inside tasks, on batches and tiles of bounded size."""
+"""The matrix arithmetic that the neighbour searches run inside tasks, on batches and tiles of bounded size."""
 
 import sys
 from collections.abc import Iterator
+from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pyarrow as pa
@@ -19,81 +20,117 @@ _ROWS_AT_ONCE = 512
 _SLACK = 1e-11
 
 
-def assign_cells(batches: Iterator[pa.RecordBatch], centers: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Add ``cell``, the number of each point's nearest centre."""
-    targets = _as_targets(centers)
-    for batch in batches:
-        cells = [(_as_sources(points) @ targets).argmin(axis=1) for points in _pieces(_vectors(batch))]
-        yield batch.append_column("cell", pa.array(np.concatenate(cells), pa.int32()))
+def search_tile(tile: pa.Table, k: int) -> pa.Table:
+    """For each ``wanted`` point of blocks ``low`` and ``high``, its k nearest in the other, or in its own if one."""
+    nearest = _Nearest(tile, k, tile["wanted"].to_numpy())
+    low, high = (np.flatnonzero(pc.equal(tile["block"], tile[side])) for side in ("low", "high"))
+    if tile["low"][0] == tile["high"][0]:
+        nearest.compare_all(low)
+    elif len(low) and len(high):
+        for rows, others in product(_pieces(low), _pieces(high)):
+            nearest.compare(rows, others)
+    found = np.isfinite(nearest.distances)
+    ids = nearest.ids.repeat(found.sum(axis=1))
+    return pa.table({KEY: ids, "neighbor_id": nearest.neighbors[found], "distance": nearest.distances[found]})
+
 
+def search_leaf(leaf: pa.Table, k: int) -> pa.Table:
+    """Each point's k nearest others in the leaf, as an offer."""
+    nearest = _Nearest(leaf, k, np.ones(len(leaf), bool))
+    nearest.compare_all(np.arange(len(leaf)))
+    found = np.isfinite(nearest.distances)
+    counts, n_compared = found.sum(axis=1), np.full(len(leaf), len(leaf) - 1)
+    return pa.table(_offers(nearest.ids, counts, nearest.neighbors[found], nearest.distances[found], n_compared))
 
-def plan_visits(
-    batches: Iterator[pa.RecordBatch], centers: np.ndarray, cells: np.ndarray, blocks: np.ndarray, probes: int
-) -> Iterator[pa.RecordBatch]:
-    """One row per point and ``block`` that it must visit, with the ``cells`` to search there.
 
-    These are the cells that come within the point's ``radius``, among those of its ``probes`` nearest
-    centres. ``cells`` and ``blocks`` give each centre's cell and block number, both ascending.
-    """
+def search_circles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Offer each member of a circle the other members that lie within its ``radius``."""
+    for batch in batches:
+        members = batch["members"].flatten()
+        ids, radius = members.field(KEY).to_numpy(), members.field("radius").to_numpy()
+        points, sizes = _matrix(members.field(VECTOR)), pc.list_value_length(batch["members"]).to_numpy()
+        for size in np.unique(sizes):
+            for starts in _pieces((sizes.cumsum() - sizes)[sizes == size]):
+                rows = starts[:, None] + np.arange(size)
+                centred = points[rows] - points[starts, None]
+                lengths = np.square(centred).sum(axis=2)
+                squares = lengths[:, :, None] + lengths[:, None] - 2 * centred @ centred.transpose(0, 2, 1)
+                close = (squares <= np.square(radius[rows])[:, :, None]) & ~np.eye(size, dtype=bool)
+                circle, own, other = np.nonzero(close)
+                own, other = rows[circle, own], rows[circle, other]
+                distances = np.sqrt(_squared_lengths(points[own] - points[other]))
+                counts, n_compared = close.sum(axis=2).ravel(), np.full(rows.size, size - 1, np.int64)
+                yield _offers(ids[rows.ravel()], counts, ids[other], distances, n_compared)
+
+
+def keep_nearest(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """Reduce each point's pooled offers to its k nearest distinct ones in order, ties to the smaller id."""
     for batch in batches:
-        points, radius = _vectors(batch), batch["radius"].to_numpy()
-        for rows in _pieces(np.arange(len(points))):
-            row, center = np.nonzero(_cells_in_reach(points[rows], radius[rows], centers, probes))
-            starts = np.flatnonzero(np.diff(row, prepend=-1) | np.diff(blocks[center], prepend=-1))
-            wanted = pa.ListArray.from_arrays(np.append(starts, len(row)), pa.array(cells[center], pa.int32()))
-            visits = batch.take(rows[row[starts]])
-            visits = visits.append_column("block", pa.array(blocks[center[starts]], pa.int32()))
-            yield visits.append_column("cells", wanted)
-
-
-def search_tile(members: pa.Table, visitors: pa.Table, k: int) -> pa.Table:
-    """Each visitor's k nearest other members within its cells and its radius, ties to the smaller id."""
-    nearest = _Nearest(visitors, k)
-    if members.num_rows and visitors.num_rows:
-        ids, points = members["member_id"].to_numpy(), _vectors(members, "member")
-        residents = _rows_by_cell(members["cell"].to_numpy(), np.arange(members.num_rows))
-        wanted = visitors["cells"].combine_chunks()
-        guests = _rows_by_cell(wanted.flatten().to_numpy(), pc.list_parent_indices(wanted).to_numpy())
-        for cell in residents.keys() & guests.keys():
-            for piece in _pieces(residents[cell]):
-                nearest.consider(guests[cell], ids[piece], points[piece])
-    return nearest.to_table()
+        row = pc.list_parent_indices(batch["neighbor_ids"]).to_numpy()
+        ids, distances = batch["neighbor_ids"].flatten().to_numpy(), batch["distances"].flatten().to_numpy()
+        order = np.lexsort((ids, distances, row))
+        order = order[(np.diff(row[order], prepend=-1) != 0) | (ids[order] != np.roll(ids[order], 1))]
+        best = order[np.arange(len(order)) - np.searchsorted(row[order], row[order]) < k]
+        counts = np.bincount(row[best], minlength=len(batch))
+        yield _offers(batch[KEY], counts, ids[best], distances[best], batch["n_compared"])
+
+
+def project(trees: pa.Array, points: pa.Array, directions: np.ndarray) -> pa.Array:
+    """Each point's heights along the ``directions`` of its tree, one per level."""
+    tree_numbers, points = trees.to_numpy(), _matrix(points)
+    heights = np.empty((len(points), directions.shape[1]))
+    for tree in np.unique(tree_numbers):
+        # Unlike a matrix product, this rounds the same however the rows are batched.
+        heights[tree_numbers == tree] = np.einsum("pf,lf->pl", points[tree_numbers == tree], directions[tree])
+    return pa.FixedSizeListArray.from_arrays(heights.ravel(), heights.shape[1]).cast(pa.list_(pa.float64()))
+
+
+def median_cuts(sample: pa.Table) -> pa.Table:
+    """The cuts that halve a cell's sample ``depth`` times. The halves of cut i have cuts 2i + 1 and 2i + 2."""
+    parts, cuts = [_matrix(sample["heights"])], []
+    for level in range(sample["depth"][0].as_py()):
+        medians = [float(np.median(part[:, level])) if len(part) else 0.0 for part in parts]
+        above = [part[:, level] > median for part, median in zip(parts, medians)]
+        parts = [half for part, side in zip(parts, above) for half in (part[~side], part[side])]
+        cuts += medians
+    return pa.table({"cell": sample["cell"][:1], "cuts": [cuts]})
 
 
 class _Nearest:
-    """The k nearest members that each visitor of a tile has met so far."""
+    """The k nearest points that each wanted point of a table has met so far."""
 
-    def __init__(self, visitors: pa.Table, k: int) -> None:
-        self.k = k
-        self.ids, self.points = visitors[KEY].to_numpy(), _vectors(visitors)
-        self.radius = visitors["radius"].to_numpy()
+    def __init__(self, table: pa.Table, k: int, wanted: np.ndarray) -> None:
+        self.k, self.wanted = k, wanted
+        self.ids, self.points = table[KEY].to_numpy(), _matrix(table[VECTOR])
         self.neighbors = np.zeros((len(self.ids), k), np.int64)
         self.distances = np.full((len(self.ids), k), np.inf)
 
-    def consider(self, guests: np.ndarray, member_ids: np.ndarray, members: np.ndarray) -> None:
-        """Shortlist pairs with a matrix product, then measure those directly, so that equal points tie."""
-        origin = members.mean(axis=0)
-        targets = _as_targets(members - origin)
-        for rows in _pieces(guests):
-            row, member = np.divmod(np.flatnonzero(self._may_be_nearest(rows, origin, targets)), len(members))
-            not_itself = self.ids[rows[row]] != member_ids[member]
-            row, member = rows[row[not_itself]], member[not_itself]
-            self._keep(row, member_ids[member], np.sqrt(_squared_lengths(self.points[row] - members[member])))
-
-    def to_table(self) -> pa.Table:
-        found = np.isfinite(self.distances)
-        ids = self.ids.repeat(found.sum(axis=1))
-        return pa.table({KEY: ids, "neighbor_id": self.neighbors[found], "distance": self.distances[found]})
-
-    def _may_be_nearest(self, rows: np.ndarray, origin: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        sources = _as_sources(self.points[rows] - origin)
-        squares, slack = sources @ targets, _SLACK * sources[:, [-1]]
-        reach = np.minimum(self.radius[rows], self.distances[rows, -1])[:, None]
-        close = squares <= reach**2 * (1 + _SLACK) + slack
-        # Where many pass, k + 1 of them are enough: one may be the visitor itself.
+    def compare_all(self, rows: np.ndarray) -> None:
+        for piece, others in combinations_with_replacement(_pieces(rows), 2):
+            self.compare(piece, others)
+
+    def compare(self, rows: np.ndarray, others: np.ndarray) -> None:
+        """One matrix product shortlists pairs for both sides."""
+        origin = self.points[others].mean(axis=0)
+        sources, targets = _as_sources(self.points[rows] - origin), _as_targets(self.points[others] - origin)
+        squares = sources @ targets
+        if self.wanted[rows].any():
+            self._measure(rows, others, squares, sources[:, -1])
+        if others is not rows and self.wanted[others].any():
+            self._measure(others, rows, squares.T, targets[-2])
+
+    def _measure(self, rows: np.ndarray, others: np.ndarray, squares: np.ndarray, own_squares: np.ndarray) -> None:
+        """Measure the shortlisted pairs directly, so that equal points tie."""
+        slack = _SLACK * own_squares[:, None]
+        close = squares <= self.distances[rows, -1:] ** 2 * (1 + _SLACK) + slack
+        # Where many pass, k + 1 of them are enough: one may be the point itself.
         if np.count_nonzero(close) > len(rows) * (self.k + 1):
             close &= squares <= np.partition(squares, self.k, axis=1)[:, [self.k]] * (1 + _SLACK) + slack
-        return close
+        layout = "C" if close.flags.c_contiguous else "F"
+        row, other = np.unravel_index(np.flatnonzero(close.ravel(layout)), close.shape, layout)
+        not_itself = rows[row] != others[other]
+        row, other = rows[row[not_itself]], others[other[not_itself]]
+        self._keep(row, self.ids[other], np.sqrt(_squared_lengths(self.points[row] - self.points[other])))
 
     def _keep(self, row: np.ndarray, neighbor: np.ndarray, distance: np.ndarray) -> None:
         touched = np.unique(row)
@@ -105,18 +142,13 @@ class _Nearest:
         self.neighbors[touched], self.distances[touched] = neighbor[best], distance[best]
 
 
-def _cells_in_reach(points: np.ndarray, radius: np.ndarray, centers: np.ndarray, probes: int) -> np.ndarray:
-    """A cell lies wholly behind the plane halfway between its centre and the point's nearest centre."""
-    targets = _as_targets(centers)
-    squares = _as_sources(points) @ targets
-    wanted = np.ones(squares.shape, bool)
-    if probes < len(centers):
-        wanted = squares <= np.partition(squares, probes - 1, axis=1)[:, [probes - 1]]
-    if np.isfinite(radius).any():
-        slack = _SLACK * (1 + _squared_lengths(points) + _squared_lengths(centers).max() + radius**2)[:, None]
-        spacing = np.sqrt(_as_sources(centers[squares.argmin(axis=1)]) @ targets + slack)
-        wanted &= squares - squares.min(axis=1, keepdims=True) <= 2 * radius[:, None] * spacing + slack
-    return wanted
+def _offers(
+    ids: np.ndarray, counts: np.ndarray, neighbors: np.ndarray, distances: np.ndarray, n_compared: np.ndarray
+) -> pa.RecordBatch:
+    """Per point: its ``counts`` neighbours and their distances as lists, and the points it was compared with."""
+    bounds = np.append(0, counts.cumsum()).astype(np.int32)
+    lists = [pa.ListArray.from_arrays(bounds, values) for values in (neighbors, distances)]
+    return pa.record_batch([ids, *lists, n_compared], [KEY, "neighbor_ids", "distances", "n_compared"])
 
 
 def _as_sources(points: np.ndarray) -> np.ndarray:
@@ -133,15 +165,9 @@ def _squared_lengths(points: np.ndarray) -> np.ndarray:
     return np.square(points).sum(axis=1)
 
 
-def _rows_by_cell(cells: np.ndarray, rows: np.ndarray) -> dict[int, np.ndarray]:
-    order = np.argsort(cells, kind="stable")
-    present, starts = np.unique(cells[order], return_index=True)
-    return dict(zip(present.tolist(), np.split(rows[order], starts[1:])))
-
-
 def _pieces(rows: np.ndarray) -> list[np.ndarray]:
     return np.array_split(rows, max(round(len(rows) / _ROWS_AT_ONCE), 1))
 
 
-def _vectors(rows: pa.Table | pa.RecordBatch, name: str = VECTOR) -> np.ndarray:
-    return pc.list_flatten(rows[name]).to_numpy().reshape(rows.num_rows, -1 if rows.num_rows else 0)
+def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1 if len(lists) else 0)

@@ -1,62 +1,37 @@
-"""The k nearest neighbours of every point in a table, exact or to a stated recall.
+"""The k nearest neighbours of points in a table, exact or to a stated recall.
 
-1. Of identical points only the first k + 1 can be anyone's neighbour, so only they are searched.
-2. k-means on a sample divides space into cells, and neighbouring cells are packed into blocks.
-3. Each point visits the blocks of the cells that matter to it. For an exact search these are all cells
-   that come within the distance of its k-th neighbour in its own cell. For an approximate one they are its
-   nearest cells, as many as a sample with known true neighbours needs to reach the recall.
-4. A block's members and visitors meet in tiles of bounded size. A tile returns at most k rows per visitor,
-   so pairs of points never become rows.
-
-A table no larger than one tile skips the cells. The exact search prunes well where points cluster. Where
-they fill many dimensions evenly its arithmetic is quadratic, as that of any exact method is.
+The method follows from whether a recall is given, never from the size of the table. Of identical points only the
+first k + 1 can be anyone's neighbour, so only they are searched.
 """
 
-from __future__ import annotations
-
-import json
 import logging
-from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
-from itertools import accumulate
-from math import ceil
 
-import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudsieve.errors import InputError
-from fraudsieve.frames import NARROW_ROW_BYTES, broadcast_if_small
-from fraudsieve.functions.draws import uniform
-from fraudsieve.functions.values import double
-from fraudsieve.operators import neighbor_tasks
+from fraudsieve.frames import NARROW_ROW_BYTES, broadcast_if_small, join_on_groups
+from fraudsieve.operators.approximate_neighbors import neighbor_graph
+from fraudsieve.operators.exact_neighbors import exact_neighbors
 from fraudsieve.schema import DEFAULT_SEED, KEY, VECTOR
 from fraudsieve.storage.scratch import stage
 
 logger = logging.getLogger(__name__)
 
-# This bounds the centres, and the lists of cells and blocks, that every task receives.
-MAX_CELLS = 16_384
-SAMPLE_ROWS_PER_CELL = 64
-CALIBRATION_POINTS = 1_000
-
-_POINT_COLUMNS = f"{KEY} bigint, {VECTOR} array<double>"
-_MIN_LANE_ROWS = 1_024
-_SAMPLE_ROWS_PER_TASK = 8_192
-_POINTS_PER_TASK = 100_000
-_MANY_POINTS = 10_000_000
+_MANY_PAIRS = 10**14
 
 
 @dataclass(frozen=True)
 class NeighborSearch:
-    """How many neighbours to find, and what share of them must be true ones (``None``: all)."""
+    """How many neighbours to find, and what share of them must be true ones (``None``: all).
+
+    A task holds two blocks of about ``block_rows`` points, or a leaf of at most ``leaf_rows``.
+    """
 
     k: int = 5
     recall: float | None = None
-    cell_rows: int = 512
+    leaf_rows: int = 8_192
     block_rows: int = 32_768
 
     def __post_init__(self) -> None:
@@ -65,29 +40,29 @@ class NeighborSearch:
         if self.recall is not None and not 0 < self.recall <= 1:
             raise InputError(f"The neighbour recall must lie in (0, 1], not {self.recall}.")
 
-    @property
-    def tile_rows(self) -> int:
-        """The members, and the visitors, that one task holds. A block may overshoot its size by a cell."""
-        return 2 * self.block_rows
-
 
 EXACT = NeighborSearch()
 APPROXIMATE = NeighborSearch(recall=0.95)
 
 
-def nearest_neighbors(points: DataFrame, search: NeighborSearch = EXACT, seed: int = DEFAULT_SEED) -> DataFrame:
+def nearest_neighbors(
+    points: DataFrame, search: NeighborSearch = EXACT, seed: int = DEFAULT_SEED, wanted: str = "true"
+) -> DataFrame:
     """Rows of txn_id, neighbor_rank, neighbor_id and Euclidean distance; ties go to the smaller id.
 
-    ``points`` has a distinct ``txn_id`` and finite ``features``. Each gets k others, or all if fewer.
+    ``points`` has a distinct ``txn_id`` and finite ``features``. Each that meets the condition ``wanted`` gets k
+    others, or all if fewer.
     """
+    points = points.selectExpr(f"bigint({KEY}) AS {KEY}", VECTOR, f"{wanted} AS wanted")
     searched = stage(_first_copies(points, search.k))
-    n_points, n_crowds, n_features = searched.selectExpr(
-        "count(*)", "count(first_copies)", f"max(size({VECTOR}))"
+    n_wanted, n_others, n_crowds, n_features = searched.selectExpr(
+        "count_if(wanted)", "count_if(NOT wanted)", "count(first_copies)", f"max(size({VECTOR}))"
     ).first()
-    found = _search(searched.select(KEY, VECTOR), n_points, search, seed)
+    found = _search(searched.drop("first_copies"), n_wanted, n_others, search, seed)
     if n_crowds == 0:
         return found
-    return found.unionByName(_later_copies(points, searched, n_crowds * (NARROW_ROW_BYTES + 16 * n_features)))
+    crowd_bytes = n_crowds * (NARROW_ROW_BYTES + 16 * n_features)
+    return found.unionByName(_later_copies(points.where("wanted"), searched, crowd_bytes))
 
 
 def _first_copies(points: DataFrame, k: int) -> DataFrame:
@@ -98,9 +73,9 @@ def _first_copies(points: DataFrame, k: int) -> DataFrame:
     copies = Window.partitionBy(F.xxhash64(VECTOR), VECTOR).orderBy(KEY)
     earlier = F.collect_list(KEY).over(copies.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        points.select(F.col(KEY).cast("bigint"), VECTOR, F.row_number().over(copies).alias("copy_no"))
+        points.select("*", F.row_number().over(copies).alias("copy_no"))
         .where(F.col("copy_no") <= k + 1)
-        .select(KEY, VECTOR, F.when(F.col("copy_no") == k + 1, earlier).alias("first_copies"))
+        .select(*points.columns, F.when(F.col("copy_no") == k + 1, earlier).alias("first_copies"))
     )
 
 
@@ -108,181 +83,21 @@ def _later_copies(points: DataFrame, searched: DataFrame, crowd_bytes: int) -> D
     """The neighbours of the copies that weren't searched: the first k copies, at distance 0."""
     crowds = searched.where("first_copies IS NOT NULL").withColumnRenamed(KEY, "last_searched")
     return (
-        points.join(broadcast_if_small(crowds, crowd_bytes), VECTOR)
+        join_on_groups(points, broadcast_if_small(crowds, crowd_bytes), [VECTOR])
         .where(f"{KEY} > last_searched")
         .selectExpr(KEY, "posexplode(first_copies) AS (position, neighbor_id)")
         .selectExpr(KEY, "position + 1 AS neighbor_rank", "neighbor_id", "0D AS distance")
     )
 
 
-def _search(points: DataFrame, n_points: int, search: NeighborSearch, seed: int) -> DataFrame:
-    if n_points <= search.tile_rows:
-        members = points.selectExpr("*", "0 AS block", "0 AS cell")
-        visitors = _unbounded(points).selectExpr("*", "0 AS block", "array(0) AS cells")
-        return _search_tiles(members, [n_points], visitors, [n_points], search)
-
-    index = _CellIndex.build(points, n_points, search, seed)
-    if search.recall is not None:
-        return index.find(_unbounded(points), n_points, index.probes_for_recall(n_points, seed))
-    if n_points > _MANY_POINTS:
-        logger.warning("An exact search among %d points may be very slow; consider setting a recall", n_points)
-    return index.find(index.with_radius(points, n_points), n_points, probes=len(index.cells))
-
-
-def _unbounded(points: DataFrame) -> DataFrame:
-    return points.selectExpr(KEY, VECTOR, "double('inf') AS radius")
-
-
-@dataclass(frozen=True)
-class _CellIndex:
-    """The points with their cell and block. The arrays describe the cells that aren't empty."""
-
-    members: DataFrame
-    cells: np.ndarray
-    centers: np.ndarray
-    sizes: np.ndarray
-    blocks: np.ndarray
-    search: NeighborSearch
-
-    @classmethod
-    def build(cls, points: DataFrame, n_points: int, search: NeighborSearch, seed: int) -> _CellIndex:
-        n_cells = min(max(ceil(n_points / search.cell_rows), 2), MAX_CELLS)
-        centers = _in_spatial_order(_fit_centers(points, n_points, n_cells, seed))
-        assign = partial(neighbor_tasks.assign_cells, centers=centers)
-        placed = stage(_spread(points, n_points).mapInArrow(assign, f"{_POINT_COLUMNS}, cell int"))
-
-        cells, sizes = np.array(sorted(placed.groupBy("cell").count().collect())).T
-        _, blocks = np.unique((sizes.cumsum() - sizes) // search.block_rows, return_inverse=True)
-        block_of_cell = np.zeros(len(centers), int)
-        block_of_cell[cells] = blocks
-        members = placed.selectExpr("*", f"{_pick(block_of_cell.tolist(), 'cell')} AS block")
-        return cls(members, cells, centers[cells], sizes, blocks, search)
-
-    def find(self, points: DataFrame, n_points: int, probes: int) -> DataFrame:
-        """Each point's neighbours within its ``radius``, in the cells of its ``probes`` nearest centres."""
-        plan = partial(
-            neighbor_tasks.plan_visits, centers=self.centers, cells=self.cells, blocks=self.blocks, probes=probes
-        )
-        visitors = _spread(points, n_points).mapInArrow(
-            plan, f"{_POINT_COLUMNS}, radius double, block int, cells array<int>"
-        )
-        visits = dict(visitors.groupBy("block").count().collect())
-        n_members = np.bincount(self.blocks, self.sizes).astype(int).tolist()
-        n_visitors = [visits.get(block, 0) for block in range(len(n_members))]
-        return _search_tiles(self.members, n_members, visitors, n_visitors, self.search)
-
-    def with_radius(self, points: DataFrame, n_points: int) -> DataFrame:
-        """Add the distance to the k-th neighbour in the point's own cell. No true neighbour is farther."""
-        at_home = self.find(_unbounded(points), n_points, probes=1).where(f"neighbor_rank = {self.search.k}")
-        bounded = points.join(at_home, KEY, "left")
-        return stage(bounded.selectExpr(KEY, VECTOR, "coalesce(distance, double('inf')) AS radius"))
-
-    def probes_for_recall(self, n_points: int, seed: int) -> int:
-        """How many nearest cells hold the wanted share of a sample's true neighbours.
-
-        It is never fewer than k + 1 cells, which assures every point of k others.
-        """
-        sample = stage(_unbounded(_sample(self.members, CALIBRATION_POINTS / n_points, seed, "calibration")))
-        truth = (
-            self.find(sample, CALIBRATION_POINTS, probes=len(self.cells))
-            .join(self.members.selectExpr(f"{KEY} AS neighbor_id", "cell"), "neighbor_id")
-            .groupBy(KEY)
-            .agg(F.collect_list("cell").alias("cells"))
-            .join(sample, KEY)
-        )
-        needed = []
-        for point, cells in truth.select(VECTOR, "cells").collect():
-            distances = np.linalg.norm(self.centers - point, axis=1)
-            needed += [np.sum(distances <= reach) for reach in distances[np.searchsorted(self.cells, cells)]]
-        probes = max(int(np.quantile(needed, self.search.recall, method="higher")), self.search.k + 1)
-        logger.info("Searching %d of %d cells for a recall of %s", probes, len(self.cells), self.search.recall)
-        return probes
-
-
-def _sample(points: DataFrame, share: float, seed: int, purpose: str) -> DataFrame:
-    return points.where(f"{uniform(KEY, seed, purpose)} < {double(share)}")
-
-
-def _spread(points: DataFrame, n_points: int) -> DataFrame:
-    """Measuring against every centre is heavy for the bytes it reads, so give all cores a share."""
-    cores = points.sparkSession.sparkContext.defaultParallelism
-    return points.repartition(max(cores, ceil(n_points / _POINTS_PER_TASK)), KEY)
-
-
-def _fit_centers(points: DataFrame, n_points: int, n_cells: int, seed: int) -> np.ndarray:
-    """k-means on a sample whose rows and their order depend only on the points and the seed.
-
-    The sample holds no point twice, because MLlib's block solver fails if two first centres coincide.
-    """
-    n_wanted = n_cells * SAMPLE_ROWS_PER_CELL
-    sample = (
-        _sample(points, n_wanted / n_points, seed, "centers")
-        .dropDuplicates([VECTOR])
-        .repartition(ceil(n_wanted / _SAMPLE_ROWS_PER_TASK), VECTOR)
-        .sortWithinPartitions(VECTOR)
-        .select(array_to_vector(VECTOR).alias(VECTOR))
-        .persist()
-    )
-    try:
-        if sample.count() <= n_cells:
-            return np.array([row[VECTOR].toArray() for row in sample.collect()])
-        # Small blocks, because a task holds the distances from a whole block to every centre.
-        k_means = KMeans(
-            featuresCol=VECTOR, k=n_cells, initMode="random", maxIter=8, seed=seed, solver="block", maxBlockSizeInMB=0.1
-        )
-        return np.array(k_means.fit(sample).clusterCenters())
-    finally:
-        sample.unpersist()
-
-
-def _in_spatial_order(centers: np.ndarray) -> np.ndarray:
-    """Order centres by halving them along their main axis, so that a block's cells lie close together."""
-    if len(centers) <= 2:
-        return centers
-    main_axis = np.linalg.svd(centers - centers.mean(axis=0), full_matrices=False).Vh[0]
-    halves = np.array_split(centers[np.argsort(centers @ main_axis)], 2)
-    return np.concatenate([_in_spatial_order(half) for half in halves])
-
-
-def _search_tiles(
-    members: DataFrame, n_members: Sequence[int], visitors: DataFrame, n_visitors: Sequence[int], search: NeighborSearch
-) -> DataFrame:
-    """Search each block for its visitors and keep every visitor's k nearest over all blocks.
-
-    The counts are per block. Its members are dealt into shards and its visitors into lanes, and a tile is
-    one shard with one lane, so no task grows with a crowded or a popular block.
-    """
-    tile_rows, cores = search.tile_rows, members.sparkSession.sparkContext.defaultParallelism
-    cores_per_block = cores // len(n_members)
-    shards = [max(ceil(n / tile_rows), 1) for n in n_members]
-    lanes = [max(ceil(n / tile_rows), min(n // _MIN_LANE_ROWS, cores_per_block), 1) for n in n_visitors]
-    *first_tiles, n_tiles = accumulate((a * b for a, b in zip(shards, lanes)), initial=0)
-
-    def in_tiles(rows: DataFrame, shard: str, lane: str, *columns: str) -> DataFrame:
-        tile = f"int({_pick(first_tiles, 'block')} + shard * {_pick(lanes, 'block')} + lane) AS tile"
-        tiled = rows.selectExpr("*", f"{shard} AS shard", f"{lane} AS lane").selectExpr(tile, *columns)
-        return tiled.repartitionById(min(n_tiles, 16 * cores), "tile")
-
-    def one_of(counts: Sequence[int]) -> str:
-        return f"pmod(xxhash64({KEY}), {_pick(counts, 'block')})"
-
-    def all_of(counts: Sequence[int]) -> str:
-        return f"explode(sequence(0, {_pick(counts, 'block')} - 1))"
-
-    residents = in_tiles(members, one_of(shards), all_of(lanes), f"{KEY} AS member_id", f"{VECTOR} AS member", "cell")
-    guests = in_tiles(visitors, all_of(shards), one_of(lanes), KEY, VECTOR, "radius", "cells")
-    candidates = (
-        residents.groupBy("tile")
-        .cogroup(guests.groupBy("tile"))
-        .applyInArrow(
-            partial(neighbor_tasks.search_tile, k=search.k), f"{KEY} bigint, neighbor_id bigint, distance double"
-        )
-    )
-    rank = f"row_number() OVER (PARTITION BY {KEY} ORDER BY distance, neighbor_id)"
-    ranked = candidates.selectExpr(KEY, f"{rank} AS neighbor_rank", "neighbor_id", "distance")
-    return ranked.where(f"neighbor_rank <= {search.k}")
-
+def _search(points: DataFrame, n_wanted: int, n_others: int, search: NeighborSearch, seed: int) -> DataFrame:
+    if search.recall is None:
+        if n_wanted * (n_wanted + n_others) > _MANY_PAIRS:
+            logger.warning("An exact search for %d points may be very slow; consider setting a recall", n_wanted)
+        return exact_neighbors(points, n_wanted, n_others, search.k, search.block_rows)
 
-def _pick(numbers: Sequence[int], index: str) -> str:
-    """The expression ``numbers[index]``. As JSON, even a long list is a single token for the SQL parser."""
-    return f"from_json('{json.dumps(list(numbers))}', 'array<int>')[{index}]"
+    graph = neighbor_graph(points.drop("wanted"), search.k, search.recall, search.leaf_rows, search.block_rows, seed)
+    if n_others:
+        graph = graph.join(points.where("wanted"), KEY, "semi")
+    ranked = graph.selectExpr("*", f"posexplode(slice(neighbor_ids, 1, {search.k})) AS (position, neighbor_id)")
+    return ranked.selectExpr(KEY, "position + 1 AS neighbor_rank", "neighbor_id", "distances[position] AS distance")

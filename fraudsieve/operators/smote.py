@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudsieve.errors import InputError
-from fraudsieve.frames import NARROW_ROW_BYTES, broadcast_if_small, small_table
+from fraudsieve.frames import NARROW_ROW_BYTES, broadcast_if_small, join_on_groups, small_table
 from fraudsieve.functions.draws import random_index, uniform
 from fraudsieve.operators.neighbors import EXACT, NeighborSearch, nearest_neighbors
 from fraudsieve.operators.ordering import with_dense_numbers
@@ -41,27 +41,39 @@ def synthesize(
     n_features: int,
     seed: int = DEFAULT_SEED,
     search: NeighborSearch = EXACT,
+    n_samples: int | None = None,
 ) -> DataFrame:
     """The rows that make the classes equal: sample_no, class_label, base_id, neighbor_id, gap, features.
 
     ``class_sizes`` are the counts of ``examples``. Each sample draws one of the segments from a minority
     row to one of its k nearest, and one gap in [0, 1) for all features. Draws depend only on the sample's
-    number, so the work is spread evenly however few the minority rows are.
+    number, so the work is spread evenly however few the minority rows are. ``n_samples`` asks for only the
+    first so many samples.
     """
     require_enough_rows(class_sizes, search)
     spark, label = examples.sparkSession, minority_class(class_sizes)
-    n_samples, n_segments = max(class_sizes.values()) - class_sizes[label], class_sizes[label] * search.k
+    n_bases, n_segments = class_sizes[label], class_sizes[label] * search.k
+    if n_samples is None:
+        n_samples = max(class_sizes.values()) - n_bases
     if n_samples == 0:
         return small_table(spark, [], _SAMPLE_COLUMNS)
 
-    minority = stage(examples.where(f"{LABEL} = {label}").select(KEY, VECTOR))
-    segments = _segments(minority, class_sizes[label], search, seed)
     n_tasks = max(ceil(n_samples / _SAMPLES_PER_TASK), spark.sparkContext.defaultParallelism)
     draws = spark.range(1, n_samples + 1, numPartitions=n_tasks).selectExpr(
         "id AS sample_no",
         f"{random_index('id', seed, 'segment', n_segments)} AS segment_no",
         f"{uniform('id', seed, 'gap')} AS gap",
     )
+    minority = stage(examples.where(f"{LABEL} = {label}").select(KEY, VECTOR))
+    bases = with_dense_numbers(minority, KEY, n_bases, "base_no")
+    if n_samples < n_bases:
+        # Many rows are never drawn, and need no neighbours.
+        drawn = draws.selectExpr(f"segment_no DIV {search.k} AS base_no", "true AS drawn").distinct()
+        neighbors = nearest_neighbors(bases.join(drawn, "base_no", "left"), search, seed, "drawn IS NOT NULL")
+    else:
+        neighbors = nearest_neighbors(minority, search, seed)
+    segments = _segments(bases, neighbors, minority, search.k)
+
     between = "zip_with(base, neighbor, (start, end) -> start + gap * (end - start))"
     lookup = broadcast_if_small(segments, n_segments * (NARROW_ROW_BYTES + 16 * n_features))
     return draws.join(lookup, "segment_no").selectExpr(
@@ -77,9 +89,13 @@ def resample(
     search: NeighborSearch = EXACT,
 ) -> DataFrame:
     """The balanced set: every example, and the rows of ``synthesize``. Its key is (is_synthetic, row_id)."""
-    synthetic = synthesize(examples, class_sizes, n_features, seed, search)
-    marked = synthetic.withColumnRenamed("sample_no", "row_id").withColumn("is_synthetic", F.lit(True))
-    return as_real_rows(examples).unionByName(marked)
+    samples = synthesize(examples, class_sizes, n_features, seed, search)
+    return as_real_rows(examples).unionByName(as_synthetic_rows(samples))
+
+
+def as_synthetic_rows(samples: DataFrame) -> DataFrame:
+    """The rows of ``synthesize`` in the layout of ``resample``."""
+    return samples.withColumnRenamed("sample_no", "row_id").withColumn("is_synthetic", F.lit(True))
 
 
 def as_real_rows(examples: DataFrame) -> DataFrame:
@@ -95,19 +111,10 @@ def as_real_rows(examples: DataFrame) -> DataFrame:
     )
 
 
-def _segments(minority: DataFrame, n_rows: int, search: NeighborSearch, seed: int) -> DataFrame:
-    """Both ends of every segment, numbered 0..n_rows * k - 1."""
-    bases = with_dense_numbers(minority, KEY, n_rows, "base_no").withColumnRenamed(VECTOR, "base")
-    far_ends = minority.selectExpr(f"{KEY} AS neighbor_id", f"{VECTOR} AS neighbor")
-    return (
-        nearest_neighbors(minority, search, seed)
-        .join(bases, KEY)
-        .join(far_ends, "neighbor_id")
-        .selectExpr(
-            f"base_no * {search.k} + neighbor_rank - 1 AS segment_no",
-            f"{KEY} AS base_id",
-            "neighbor_id",
-            "base",
-            "neighbor",
-        )
+def _segments(bases: DataFrame, neighbors: DataFrame, minority: DataFrame, k: int) -> DataFrame:
+    """Both ends of each segment, numbered by its base and the neighbour's rank."""
+    near_ends = neighbors.join(bases.withColumnRenamed(VECTOR, "base"), KEY)
+    far_ends = minority.selectExpr(f"bigint({KEY}) AS neighbor_id", f"{VECTOR} AS neighbor")
+    return join_on_groups(near_ends, far_ends, ["neighbor_id"]).selectExpr(
+        f"base_no * {k} + neighbor_rank - 1 AS segment_no", f"{KEY} AS base_id", "neighbor_id", "base", "neighbor"
     )

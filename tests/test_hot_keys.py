@@ -1,7 +1,9 @@
-"""A single key that holds most of the rows must be reduced before any shuffle."""
+"""A single key that holds most of the rows must be reduced before any shuffle, or be split after it."""
 
+from fraudsieve.frames import join_on_groups
 from fraudsieve.operators.neighbors import nearest_neighbors
 from fraudsieve.streaming.repeats import thin_out_repeats
+from tests.support import settings
 
 
 def test_a_storm_of_redeliveries_is_thinned_out_where_it_is_read(spark):
@@ -17,3 +19,14 @@ def test_a_crowd_of_identical_points_costs_no_search(spark):
     assert sorted(copies.groupBy("neighbor_rank", "neighbor_id", "distance").count().collect()) == [
         (rank, 49 + rank, 0.0, 300_000 - 55) for rank in range(1, 6)
     ]
+
+
+def test_a_hot_key_is_split_when_its_lookup_is_too_large_to_broadcast(spark, as_if_large, capsys):
+    rows = spark.range(200_000, numPartitions=4).selectExpr("array(if(id % 2 = 0, 0D, id)) AS features", "id")
+    lookup = spark.range(100).selectExpr("array(double(id)) AS features").groupBy("features").count()
+    sizes = ("advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes")
+    with settings(spark, {f"spark.sql.adaptive.{name}": "50k" for name in sizes}):
+        joined = join_on_groups(rows, lookup, ["features"]).groupBy("features").max("id")
+        assert len(joined.collect()) == 51
+    joined.explain()
+    assert "skew=true" in capsys.readouterr().out

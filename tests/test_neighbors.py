@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 
 from fraudsieve.errors import InputError
-from fraudsieve.operators import neighbors
+from fraudsieve.operators import neighbor_tasks
+from fraudsieve.operators.approximate_neighbors import neighbor_graph
 from fraudsieve.operators.neighbors import NeighborSearch, nearest_neighbors
 from fraudsieve.plans.preparation import minority_knn_approx
 from tests.support import examples_table, rows_of, standardised, true_neighbors, usable_payments
@@ -17,7 +18,7 @@ POINT_SETS = {
     "a grid full of ties": RANDOM.integers(0, 9, (1_000, 3)),
     "nearly identical": np.r_[5 + 1e-9 * RANDOM.normal(size=(500, 4)), RANDOM.normal(size=(500, 4))],
 }
-MANY_BLOCKS = NeighborSearch(cell_rows=30, block_rows=100)
+MANY_BLOCKS = NeighborSearch(block_rows=100)
 
 
 def found_by(result):
@@ -41,22 +42,30 @@ def test_exact_search_equals_brute_force(spark, name, search):
     assert found == true_neighbors(ids, points)
 
 
-def test_cells_larger_than_a_tile_are_sharded(spark, as_if_large, monkeypatch):
-    monkeypatch.setattr(neighbors, "MAX_CELLS", 2)
+def test_only_wanted_points_are_searched_for_among_all(spark, as_if_large):
     points = POINT_SETS["a third are copies"]
-    found = found_by(nearest_neighbors(examples_table(spark, points), MANY_BLOCKS))
-    assert found == true_neighbors(range(len(points)), points)
+    found = found_by(nearest_neighbors(examples_table(spark, points), MANY_BLOCKS, wanted="txn_id % 7 = 0"))
+    assert found == {own: near for own, near in true_neighbors(range(len(points)), points).items() if own % 7 == 0}
 
 
+def test_each_pair_of_blocks_is_measured_once(spark, monkeypatch):
+    search_tile, n_tiles = neighbor_tasks.search_tile, spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(neighbor_tasks, "search_tile", lambda tile, k: n_tiles.add(1) or search_tile(tile, k))
+    assert len(nearest_neighbors(examples_table(spark, CLUSTERS), MANY_BLOCKS).collect()) == 5 * 1_200
+    assert n_tiles.value == 12 * 13 // 2
+
+
+@pytest.mark.parametrize("recall", [None, 0.9])
 @pytest.mark.parametrize("n_points", [0, 1, 2, 6])
-def test_with_few_points_all_others_are_neighbours(spark, n_points):
+def test_with_few_points_all_others_are_neighbours(spark, n_points, recall):
     points = np.arange(2.0 * n_points).reshape(n_points, 2)
-    assert nearest_neighbors(examples_table(spark, points)).count() == n_points * max(n_points - 1, 0)
+    found = nearest_neighbors(examples_table(spark, points), NeighborSearch(recall=recall))
+    assert found.count() == n_points * max(n_points - 1, 0)
 
 
 def test_approximate_search_reaches_its_recall_without_searching_everywhere(spark):
     points = np.random.default_rng(5).normal(size=(4_000, 29))
-    table, search = examples_table(spark, points), NeighborSearch(recall=0.95, cell_rows=40, block_rows=500)
+    table, search = examples_table(spark, points), NeighborSearch(recall=0.95, leaf_rows=400, block_rows=500)
     result = nearest_neighbors(table, search)
     found = found_by(result)
 
@@ -69,6 +78,22 @@ def test_approximate_search_reaches_its_recall_without_searching_everywhere(spar
     assert rows_of(nearest_neighbors(table.repartition(3), search)) == rows_of(result)
 
 
+def test_the_work_per_point_stays_level_when_the_points_grow_fourfold(spark):
+    def compared_per_point(n_points):
+        points = examples_table(spark, np.random.default_rng(6).normal(size=(n_points, 6))).drop("class_label")
+        graph = neighbor_graph(points, k=5, recall=0.9, leaf_rows=200, block_rows=5_000, seed=1)
+        return graph.selectExpr("avg(n_compared)").first()[0]
+
+    assert compared_per_point(16_000) <= 1.2 * compared_per_point(4_000) < 2_400
+
+
+def test_approximate_search_copes_with_copies(spark):
+    points = POINT_SETS["a third are copies"]
+    found = found_by(nearest_neighbors(examples_table(spark, points), NeighborSearch(recall=0.9)))
+    assert [len(near) for near in found.values()] == [5] * len(points)
+    assert recall_of(found, true_neighbors(range(len(points)), points)) >= 0.9
+
+
 def test_approximate_minority_neighbours(spark, any_dir):
     usable = usable_payments(any_dir)
     minority = standardised(usable)[usable.class_label == 1]

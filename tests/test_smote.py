@@ -24,10 +24,11 @@ def on_a_line(spark, n_minority, n_majority, minority_label=1):
     return examples_table(spark, points, labels), {minority_label: n_minority, 1 - minority_label: n_majority}
 
 
-def assert_between_true_neighbors(samples, minority):
+def assert_between_true_neighbors(samples, minority, true_share=1):
     truth = true_neighbors(minority.index, minority)
     allowed = {(base, other) for base, near in truth.items() for _, other in near}
-    assert set(zip(samples.base_id, samples.neighbor_id)) <= allowed
+    assert np.mean([pair in allowed for pair in zip(samples.base_id, samples.neighbor_id)]) >= true_share
+    assert samples.groupby("base_id").neighbor_id.nunique().max() <= 5
     assert samples.gap.between(0, 1, inclusive="left").all()
     assert samples.gap.mean() == pytest.approx(0.5, abs=1.5 / np.sqrt(len(samples)))
     base, neighbor = minority.loc[samples.base_id].to_numpy(), minority.loc[samples.neighbor_id].to_numpy()
@@ -62,12 +63,20 @@ def test_segments_are_drawn_uniformly_whatever_the_partitioning(spark, as_if_lar
     assert rows_of(smote.synthesize(rows, sizes, n_features=2, seed=1)) != rows_of(samples)
 
 
-@pytest.mark.parametrize("job", [preparation.smote_synthesize, preparation.smote_synthesize_approx])
-def test_synthetic_payments_are_traceable(spark, any_dir, job):
+@pytest.mark.parametrize(
+    ("job", "true_share"), [(preparation.smote_synthesize, 1), (preparation.smote_synthesize_approx, 0.9)]
+)
+def test_synthetic_payments_are_traceable(spark, any_dir, job, true_share):
     usable = usable_payments(any_dir)
     samples = job(spark, any_dir).toPandas()
     assert sorted(samples.sample_no) == list(range(1, int(len(usable) - 2 * usable.class_label.sum()) + 1))
-    assert_between_true_neighbors(samples, standardised(usable)[usable.class_label == 1])
+    assert_between_true_neighbors(samples, standardised(usable)[usable.class_label == 1], true_share)
+
+
+def test_a_few_samples_are_the_first_of_all_samples(spark):
+    rows, sizes = on_a_line(spark, 40, 200)
+    first = smote.synthesize(rows, sizes, n_features=2).where("sample_no <= 9")
+    assert rows_of(smote.synthesize(rows, sizes, n_features=2, n_samples=9)) == rows_of(first)
 
 
 def test_resampling_keeps_every_payment_and_equals_the_classes(spark, odd_dir):
