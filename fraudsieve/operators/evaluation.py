@@ -20,9 +20,18 @@ IS_PROBABILITY = "score BETWEEN 0 AND 1"
 COUNTS = ("tp", "fp", "fn", "tn")
 
 
+def logged_once(scores: DataFrame) -> DataFrame:
+    """Each logged score once, partitioned by payment, so that a join on ``txn_id`` needs no further shuffle.
+
+    Repeats are copies, so a payment's set has one entry per model. They are merged before the shuffle.
+    """
+    entry = F.struct(*(name for name in scores.columns if name != KEY))
+    return scores.groupBy(KEY).agg(F.collect_set(entry).alias("logged")).selectExpr(KEY, "inline(logged)")
+
+
 def valid_scores(scores: DataFrame) -> DataFrame:
-    """Each logged probability once. Repeats are merged before the shuffle, however many there are."""
-    return scores.where(IS_PROBABILITY).dropDuplicates([KEY, MODEL])
+    """Each logged probability once."""
+    return logged_once(scores.where(IS_PROBABILITY))
 
 
 def to_cases(scores: DataFrame, labelled: DataFrame, *carry: str) -> DataFrame:
@@ -41,7 +50,7 @@ def sort_out_scores(scores: DataFrame, labelled: DataFrame) -> tuple[DataFrame,
     )
     identity = [name for name in scores.columns if name not in (MODEL, "score")]
     checked = (
-        scores.dropDuplicates([KEY, MODEL])
+        logged_once(scores)
         .join(classified(labelled).select(KEY, LABEL), KEY, "left")
         .withColumn("reason", F.expr(reason))
         .withColumns({name: F.expr(f"if(reason IS NULL, NULL, {name})") for name in identity})
@@ -80,7 +89,7 @@ def ranking_counts(counts: DataFrame, groups: Sequence[str], threshold: float =
 
     in_slice = wins("n_legit", "n_fraud", "0.5D * n_legit * n_fraud", over([*groups, SLICE], "score"))
     slices = (
-        one_slice_per_task(in_slices(counts, groups, "score"))
+        one_slice_per_task(in_slices(counts, "score"))
         .selectExpr("*", in_slice)
         .groupBy(*groups, SLICE)
         .agg(

@@ -7,6 +7,7 @@ order into slices, run the window inside each slice and add what the slices befo
 import math
 from collections.abc import Callable, Mapping, Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,17 +24,33 @@ def over(groups: Sequence[str], order: str | None = None) -> str:
     return f"OVER ({partitioning} ORDER BY {order})" if order else f"OVER ({partitioning})"
 
 
-def in_slices(rows: DataFrame, groups: Sequence[str], order: str) -> DataFrame:
-    """Add ``slice_no``, which cuts the rows into evenly sized runs and never falls along a group's order.
+def in_slices(rows: DataFrame, order: str) -> DataFrame:
+    """Stage rows and add ``slice_no``, which rises with the number ``order`` and cuts them into even runs.
 
-    The cuts come from a sample, so use the result in a single chain of steps, or stage it first.
+    The cuts are quantiles, found once and then applied by an expression, so no row moves yet. Rows that one task
+    wrote form a single slice.
     """
-    return rows.repartitionByRange(*groups, F.expr(order)).withColumn(SLICE, F.spark_partition_id())
+    rows, n_slices = stage(rows), _n_partitions(rows)
+    if len(rows.inputFiles()) <= 1 or n_slices == 1:
+        return rows.withColumn(SLICE, F.lit(0))
+    shares = F.lit(np.arange(1, n_slices) / n_slices)
+    (cuts,) = rows.select(F.percentile_approx(F.expr(f"double({order})"), shares, 20 * n_slices)).first()
+    listed = rows.withColumn("cuts", F.lit(np.array(cuts, float)))
+    return with_steps_passed(listed, SLICE, n_slices - 1, lambda step: f"{order} > cuts[{step} - 1]").drop("cuts")
+
+
+def in_range_slices(rows: DataFrame, order: str) -> DataFrame:
+    """``in_slices`` for an order of any type, at the price of a shuffle."""
+    return stage(rows.repartitionByRange(F.expr(order)).withColumn(SLICE, F.spark_partition_id()))
 
 
 def one_slice_per_task(sliced: DataFrame) -> DataFrame:
     """Place the slices for a window. Hashing would give some tasks several and others none."""
-    return sliced.repartitionById(int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions")), SLICE)
+    return sliced.repartitionById(_n_partitions(sliced), SLICE)
+
+
+def _n_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def running_totals(
@@ -47,10 +64,9 @@ def running_totals(
 
     For each ``name: value`` in ``totals`` this adds ``name``, the sum of the values up to and including
     the row, and ``name_total``, their sum over the group. For each in ``following`` it adds ``name``, the
-    value in the group's next row.
+    value in the group's next row. The rows are read several times, so they should be staged.
     """
     following = following or {}
-    sliced = stage(sliced)
     if len(sliced.inputFiles()) <= 1:
         # One task wrote all the rows, so there are no borders to bridge.
         whole = (f"sum({value}) {over(groups)} AS {name}_total" for name, value in totals.items())

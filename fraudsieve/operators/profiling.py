@@ -16,7 +16,7 @@ from fraudsieve.functions.values import (
     quoted,
     text,
 )
-from fraudsieve.operators.ordering import in_slices, running_totals
+from fraudsieve.operators.ordering import in_range_slices, running_totals
 from fraudsieve.schema import KEY, LABEL
 
 
@@ -60,7 +60,7 @@ def label_counts(labelled: DataFrame) -> DataFrame:
         F.expr("count(*) AS n")
     )
     most_frequent_first = f"struct({LABEL} IS NULL, -n, {LABEL})"
-    sliced = in_slices(counts, [], most_frequent_first)
+    sliced = in_range_slices(counts, most_frequent_first)
     ranked = running_totals(sliced, [], most_frequent_first, {"place": "1", "n_rows": "n"})
     return ranked.where(f"{LABEL} IS NOT NULL").selectExpr(
         LABEL,

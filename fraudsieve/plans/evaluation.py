@@ -28,7 +28,7 @@ from fraudsieve.operators.profiling import class_balance
 from fraudsieve.schema import AMOUNT, KEY, LABEL, MODEL
 from fraudsieve.sources.tables import read_labelled, read_table
 from fraudsieve.storage.releases import publish
-from fraudsieve.storage.scratch import stage
+from fraudsieve.storage.scratch import stage, temporary_tables
 
 _RATES = ("precision", "recall", "f1")
 
@@ -65,7 +65,8 @@ def best_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bank_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the models within every bank, to see where another one would win."""
-    compared = compare_models(score_counts(_cases(spark, data_dir), ["bank_id", MODEL]), ["bank_id"])
+    cases = to_cases(_scores(spark, data_dir, "bank_id"), read_labelled(spark, data_dir))
+    compared = compare_models(score_counts(cases, ["bank_id", MODEL]), ["bank_id"])
     return compared.select("bank_id", MODEL, *COUNTS, *_RATES, "roc_auc", "model_rank")
 
 
@@ -120,13 +121,13 @@ def threshold_for_recall_goal(
 
 def model_gain_over_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the frauds and false alarms that each model wins or loses against the first model."""
-    scores, labelled = read_table(spark, data_dir, "model_scores"), read_labelled(spark, data_dir)
+    scores, labelled = _scores(spark, data_dir), read_labelled(spark, data_dir)
     return head_to_head.gains_over(head_to_head.first_model(scores, labelled), scores, labelled)
 
 
 def winner_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the best model's missed frauds and false alarms, and whether other models did better."""
-    scores, labelled = read_table(spark, data_dir, "model_scores"), read_labelled(spark, data_dir)
+    scores, labelled = _scores(spark, data_dir), read_labelled(spark, data_dir)
     winner = _ranked(to_cases(scores, labelled)).where("model_rank = 1").select(MODEL).first()
     return head_to_head.errors_of(winner[MODEL] if winner else None, scores, labelled)
 
@@ -162,6 +163,7 @@ def formatted_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@temporary_tables()
 def evaluation_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the tables behind every model chart, quarantine unusable scores, and name the winner."""
     counts, unusable = sort_out_scores(read_table(spark, data_dir, "model_scores"), read_labelled(spark, data_dir))
@@ -183,8 +185,12 @@ def evaluation_report(spark: SparkSession, data_dir: str, output: str | None = N
     )
 
 
+def _scores(spark: SparkSession, data_dir: str, *further: str) -> DataFrame:
+    return read_table(spark, data_dir, "model_scores").select(KEY, MODEL, "score", *further)
+
+
 def _cases(spark: SparkSession, data_dir: str, *carry: str) -> DataFrame:
-    return to_cases(read_table(spark, data_dir, "model_scores"), read_labelled(spark, data_dir), *carry)
+    return to_cases(_scores(spark, data_dir), read_labelled(spark, data_dir), *carry)
 
 
 def _score_counts(spark: SparkSession, data_dir: str) -> DataFrame:

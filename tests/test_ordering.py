@@ -8,7 +8,7 @@ from tests.support import rows_of
 
 def test_one_huge_group_is_spread_over_all_slices(spark, as_if_large):
     rows = spark.range(40_000).selectExpr("if(id < 39000, 0, id) AS bank", "0.5 + hash(id) * 1e-18 AS score")
-    sizes = [size for _, size in in_slices(rows, ["bank"], "score").groupBy(SLICE).count().collect()]
+    sizes = [size for _, size in in_slices(rows.repartition(3), "score").groupBy(SLICE).count().collect()]
     assert len(sizes) == 8 and max(sizes) < 10_000
 
 
@@ -17,7 +17,7 @@ def test_running_totals_and_next_values_cross_slice_borders(spark, as_if_large):
     table = pd.DataFrame({"bank": [None] * 300 + ["a"] * 150 + ["b"], "at": random.permutation(451)})
     table["n"] = random.integers(0, 9, len(table))
     rows = small_table(spark, table.itertuples(index=False), "bank string, at bigint, n bigint")
-    sliced = in_slices(rows, ["bank"], "-at")
+    sliced = in_slices(rows.repartition(3), "-at")
     walked = running_totals(sliced, ["bank"], "-at", {"so_far": "n"}, {"next_n": "n"}).toPandas()
 
     table = table.sort_values("at", ascending=False)
