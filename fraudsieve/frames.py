@@ -1,6 +1,8 @@
 """General DataFrame helpers: small local tables, column checks and joins to lookup tables."""
 
 from collections.abc import Iterable, Sequence
+from heapq import nlargest
+from itertools import batched, chain, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +18,9 @@ BROADCAST_BYTES = 128 * 2**20
 # A generous size for one row of a dozen numbers in a broadcast hash table.
 NARROW_ROW_BYTES = 200
 
+# The most ranges that one pushed-down filter lists.
+MAX_RANGES = 64
+
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A few rows, such as one per feature, as a table. Going through Arrow spares a Python worker."""
@@ -32,10 +37,22 @@ def require_columns(table: DataFrame, names: Iterable[str], what: str) -> None:
         raise InputError(f"{what} lacks the column(s) {', '.join(absent)}.")
 
 
-def within_range_of(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """Narrow a stored table to the range of ``key`` in ``batch``, so that Parquet statistics skip the rest."""
-    low, high = batch.selectExpr(f"min({key})", f"max({key})").first()
-    return table.where(F.col(key).between(F.lit(low), F.lit(high)))
+def within_ranges_of(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Narrow a stored table to a few ranges that hold every ``key`` of ``batch``, so that Parquet skips the rest.
+
+    Keys are bucketed by the logarithm of their distance from the median, and the buckets joined up except across
+    the widest gaps. A stray key thus gets a range of its own, however far off it lies.
+    """
+    (median,) = batch.selectExpr(f"percentile_approx({key}, 0.5, 100)").first()
+    if median is None:
+        return table.where("false")
+    distance = f"(double({key}) - {median}D)"
+    buckets = batch.groupBy(F.expr(f"signum({distance}) * ceil(32 * log1p(abs({distance}))) AS bucket"))
+    spans = sorted(buckets.agg(F.min(key), F.max(key)).dropna().drop("bucket").collect())
+    gaps = [(end, next_start) for (_, end), (next_start, _) in pairwise(spans)]
+    widest = sorted(nlargest(MAX_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    limits = [spans[0][0], *chain.from_iterable(gap for gap in widest if gap[1] - gap[0] > 1), spans[-1][1]]
+    return table.where(" OR ".join(f"{key} BETWEEN {low}L AND {high}L" for low, high in batched(limits, 2)))
 
 
 def broadcast_if_small(lookup: DataFrame, n_bytes: int) -> DataFrame:

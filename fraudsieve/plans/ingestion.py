@@ -8,27 +8,36 @@ from pyspark.sql import DataFrame, SparkSession
 from fraudsieve.functions.values import HAS_CLASS, finite_or_null
 from fraudsieve.operators import amounts, outcomes
 from fraudsieve.operators.quantiles import describe
-from fraudsieve.operators.uploads import IS_KEPT, check_lines, column_profile, file_overview
+from fraudsieve.operators.uploads import IS_KEPT, check_lines, column_profile, file_overview, first_rows
 from fraudsieve.schema import AMOUNT, AMOUNT_FIELD, CLASSES, DEFAULT_SEED, KEY, LABEL, VECTOR
 from fraudsieve.sources.synthetic import generate_payments
 from fraudsieve.sources.tables import read_incoming, read_labelled, read_table
-from fraudsieve.sources.uploads import Uploads, read_uploads
+from fraudsieve.sources.uploads import Uploads, holds_upload_tables, list_csv_files, read_csv_files, read_uploads
 from fraudsieve.storage.keyed_table import KeyedTable
 from fraudsieve.storage.releases import find_release, publish
-from fraudsieve.storage.scratch import scratch_folder, stage
+from fraudsieve.storage.scratch import scratch_folder, stage, temporary_tables
 from fraudsieve.storage.upload_store import UploadStore
 
 _FILE_AND_CLASS = ["file_id", LABEL]
 
 
+@temporary_tables()
 def csv_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Add uploaded payments to the typed table in ``output``, quarantine bad lines, and return the table."""
-    files, lines = read_uploads(spark, data_dir)
     store = UploadStore(spark, output or scratch_folder(spark))
-    store.load(lines, check_lines(lines, files))
+
+    def load(uploads: Uploads) -> None:
+        store.load(uploads.lines, check_lines(uploads.lines, uploads.files))
+
+    if holds_upload_tables(spark, data_dir):
+        load(read_uploads(spark, data_dir))
+    elif changed := store.new_or_changed(list_csv_files(spark, data_dir)):
+        load(read_csv_files(spark, changed))
+        store.note_loaded(changed)
     return store.payments().drop("extras")
 
 
+@temporary_tables()
 def csv_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store and list the uploaded lines that can't be loaded, with the reason, for the sender to mend."""
     files, lines = read_uploads(spark, data_dir)
@@ -37,6 +46,7 @@ def csv_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -
         return release.write("quarantine", rejected.select("line_id", "file_id", "line_text", "reason"))
 
 
+@temporary_tables()
 def upload_overview(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store and return each uploaded file's standing: whether it loads, its shape and its fraud rate."""
     files, lines = read_uploads(spark, data_dir)
@@ -50,6 +60,19 @@ def upload_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return column_profile(files, check_lines(lines, files))
 
 
+def upload_preview(spark: SparkSession, data_dir: str, *, n_rows: int = 20) -> DataFrame:
+    """Show the first loaded rows of each uploaded file under its own columns, one result row per cell."""
+    files, lines = read_uploads(spark, data_dir)
+    return first_rows(files, check_lines(lines, files), n_rows)
+
+
+def upload_amount_describe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the classes' amounts in each uploaded file: count, mean, spread, exact quartiles and extremes."""
+    payments, _ = _uploaded_amounts(read_uploads(spark, data_dir))
+    described = describe(payments, _FILE_AND_CLASS, AMOUNT)
+    return described.withColumnsRenamed({"min_value": "min_amount", "max_value": "max_amount"})
+
+
 def upload_amount_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the figures of the amount box plot for each uploaded file and class."""
     payments, max_groups = _uploaded_amounts(read_uploads(spark, data_dir))
@@ -71,6 +94,7 @@ def synthetic_transactions(
     return generate_payments(spark, read_labelled(spark, data_dir).count(), fraud_pct, seed)
 
 
+@temporary_tables()
 def outcome_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep a stored copy of the labelled table current with reported outcomes, and show what changed.
 
@@ -112,6 +136,8 @@ JOBS = (
     csv_rejects,
     upload_overview,
     upload_column_profile,
+    upload_preview,
+    upload_amount_describe,
     upload_amount_box_stats,
     upload_amount_histogram,
     synthetic_transactions,

@@ -30,6 +30,22 @@ FROM (
 ) USING (file_id, column_no)
 GROUP BY file_id, column_no, column_name"""
 
+UPLOAD_PREVIEW = f"""
+WITH {UPLOADS}, shown AS (
+    SELECT *, row_number() OVER (PARTITION BY file_id ORDER BY line_id)::INT AS row_no
+    FROM lines WHERE reason IS NULL QUALIFY row_no <= 20
+)
+SELECT file_id, row_no, line_id, generate_subscripts(names, 1)::INT AS column_no, unnest(names) AS column_name,
+    unnest(numbers) AS value
+FROM shown"""
+
+UPLOAD_AMOUNT_DESCRIBE = f"""
+WITH {UPLOADS}, {_AMOUNTS}
+SELECT file_id, class_label, count(*) AS n, avg(amount) AS mean, stddev_samp(amount) AS std,
+    min(amount) AS min_amount, quantile_cont(amount, 0.25) AS q1, quantile_cont(amount, 0.5) AS median,
+    quantile_cont(amount, 0.75) AS q3, max(amount) AS max_amount
+FROM amounts GROUP BY file_id, class_label"""
+
 UPLOAD_AMOUNT_BOX_STATS = f"WITH {UPLOADS}, {_AMOUNTS}, {box_stats('file_id, class_label')}"
 
 UPLOAD_AMOUNT_HISTOGRAM = f"WITH {UPLOADS}, {_AMOUNTS}, {histogram('file_id, class_label')}"

@@ -1,5 +1,6 @@
 """The few file operations that DataFrame readers and writers lack, on Spark's own file systems."""
 
+from typing import NamedTuple
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -8,6 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from fraudsieve.errors import StorageError
 
 
+class ListedFile(NamedTuple):
+    """A file's full ``location``, its ``path`` on that file system, and its ``name`` within the listed folder."""
+
+    location: str
+    path: str
+    name: str
+    size: int
+    modified: int
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -31,6 +42,23 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in system.listStatus(location)]
 
 
+def list_files(spark: SparkSession, folder: str) -> list[ListedFile]:
+    """The files in a folder and in all folders below it, hidden ones included; none if it doesn't exist."""
+    system, root = _resolve(spark, folder)
+    found, unlisted = [], [(root, "")] if system.exists(root) else []
+    while unlisted:
+        parent, prefix = unlisted.pop()
+        for entry in system.listStatus(parent):
+            location = entry.getPath()
+            name = prefix + location.getName()
+            if entry.isDirectory():
+                unlisted.append((location, f"{name}/"))
+            else:
+                path = location.toUri().getPath()
+                found.append(ListedFile(location.toString(), path, name, entry.getLen(), entry.getModificationTime()))
+    return found
+
+
 def make_empty_file(spark: SparkSession, path: str) -> None:
     system, location = _resolve(spark, path)
     system.create(location, False).close()

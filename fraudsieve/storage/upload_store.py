@@ -1,10 +1,11 @@
 """The growing store of uploaded payments, and the quarantine for lines that could not be loaded."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fraudsieve.frames import NARROW_ROW_BYTES, broadcast_if_small, within_range_of
+from fraudsieve.frames import NARROW_ROW_BYTES, broadcast_if_small, small_table, within_ranges_of
 from fraudsieve.functions.values import elements
 from fraudsieve.schema import CARD_FEATURES, LABEL
 from fraudsieve.storage import files
@@ -15,20 +16,24 @@ PAYMENT_COLUMNS = (
 )
 QUARANTINE_COLUMNS = "line_id bigint, file_id bigint, line_text string, reason string"
 
+_TABLES = ("payments", "quarantine", "waiting")
+_LOADED_COLUMNS = "name string, size bigint, modified bigint"
+
 
 @dataclass(frozen=True)
 class UploadStore:
-    """Two tables in one folder, ``table=payments`` and ``table=quarantine``.
+    """Three tables in one folder: ``table=payments``, ``table=quarantine`` and ``table=waiting``.
 
-    They are partitions of a single write, so each line is parsed once and nothing needs caching.
+    They are partitions of a single write, so each line is parsed once and nothing needs caching. A line without
+    a usable header waits, because the header may still come.
     """
 
     spark: SparkSession
     folder: str
 
     def __post_init__(self) -> None:
-        for table in ("payments", "quarantine"):
-            files.make_folder(self.spark, self.path(table))
+        for path in (*map(self.path, _TABLES), self._loaded_path):
+            files.make_folder(self.spark, path)
 
     def path(self, table: str) -> str:
         return f"{self.folder}/table={table}"
@@ -38,8 +43,13 @@ class UploadStore:
         return self.spark.read.schema(PAYMENT_COLUMNS).parquet(self.path("payments"))
 
     def quarantine(self) -> DataFrame:
-        """Other lines, with their raw text and the reason."""
-        return self.spark.read.schema(QUARANTINE_COLUMNS).parquet(self.path("quarantine"))
+        """All other lines, with their raw text and the reason. No line is both here and among the payments."""
+        return self.spark.read.schema(QUARANTINE_COLUMNS).parquet(self.path("quarantine")).union(self.waiting())
+
+    def waiting(self) -> DataFrame:
+        """The lines that have had no usable header so far."""
+        once_waiting = self.spark.read.schema(QUARANTINE_COLUMNS).parquet(self.path("waiting"))
+        return _without(once_waiting, self._stored_near(once_waiting).where("table != 'waiting'").drop("table"))
 
     def load(self, lines: DataFrame, checked: DataFrame) -> None:
         """Append the ``lines`` that the store doesn't hold yet, as ``checked`` by ``check_lines``.
@@ -47,7 +57,8 @@ class UploadStore:
         Loading a file again, or repeating a load that was cut short, therefore adds no row twice.
         """
         rows = checked.selectExpr(
-            "if(reason IS NULL, 'payments', 'quarantine') AS table",
+            "CASE WHEN reason IS NULL THEN 'payments' WHEN reason = 'bad_header' THEN 'waiting'"
+            " ELSE 'quarantine' END AS table",
             "line_id",
             "file_id",
             *(f"{value} AS {name}" for name, value in zip(CARD_FEATURES, elements(len(CARD_FEATURES)))),
@@ -56,8 +67,30 @@ class UploadStore:
             "if(reason IS NULL, NULL, line_text) AS line_text",
             "reason",
         )
-        if any(files.list_names(self.spark, self.path(table)) for table in ("payments", "quarantine")):
-            stored = self.spark.read.schema("line_id bigint, file_id bigint, table string").parquet(self.folder)
-            nearby = within_range_of(stored, lines, "line_id")
-            rows = rows.join(broadcast_if_small(nearby, nearby.count() * NARROW_ROW_BYTES), stored.columns, "left_anti")
+        if any(files.list_names(self.spark, self.path(table)) for table in _TABLES):
+            rows = _without(rows, self._stored_near(lines))
         files.append_rows(rows, self.folder, "table")
+
+    def new_or_changed(self, listed: Sequence[files.ListedFile]) -> list[files.ListedFile]:
+        """The files that ``note_loaded`` hasn't seen with this size and time. The others needn't be opened again."""
+        loaded = self.spark.read.schema(_LOADED_COLUMNS).parquet(self._loaded_path)
+        changed = {row.name for row in self._states(listed).join(loaded, loaded.columns, "left_anti").collect()}
+        return [file for file in listed if file.name in changed]
+
+    def note_loaded(self, listed: Sequence[files.ListedFile]) -> None:
+        files.append_rows(self._states(listed), self._loaded_path)
+
+    @property
+    def _loaded_path(self) -> str:
+        return f"{self.folder}/_loaded/files"
+
+    def _states(self, listed: Sequence[files.ListedFile]) -> DataFrame:
+        return small_table(self.spark, [(file.name, file.size, file.modified) for file in listed], _LOADED_COLUMNS)
+
+    def _stored_near(self, lines: DataFrame) -> DataFrame:
+        stored = self.spark.read.schema("line_id bigint, file_id bigint, table string").parquet(self.folder)
+        return within_ranges_of(stored, lines, "line_id")
+
+
+def _without(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    return rows.join(broadcast_if_small(keys, keys.count() * NARROW_ROW_BYTES), keys.columns, "left_anti")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fraudsieve.operators.uploads import check_lines
 from fraudsieve.schema import AMOUNT, LABEL
 from fraudsieve.sources.tables import read_table, stream_table
+from fraudsieve.storage.scratch import stage, temporary_tables
 from fraudsieve.storage.upload_store import PAYMENT_COLUMNS, UploadStore
 from fraudsieve.streaming.runner import StreamJob
 
@@ -16,14 +17,25 @@ def stream_csv_ingest(
     """Load arriving CSV lines into ``<output>/uploads`` and keep each file's class and amount figures current.
 
     One query parses the lines into the store. A second follows the store's typed table, so the figures
-    never parse anything and always agree with the stored rows.
+    never parse anything and always agree with the stored rows. Lines that arrive before their header wait in the
+    store, and are loaded when it comes.
     """
     job = StreamJob(spark, output, interval)
     store = UploadStore(spark, job.path("uploads"))
 
-    def load(lines: DataFrame, _batch_id: int) -> None:
-        # Headers are read anew for each batch, because new files keep coming.
-        store.load(lines, check_lines(lines, read_table(spark, data_dir, "csv_files")))
+    # A new header arrives as a row without a line.
+    headers = stream_table(spark, data_dir, "csv_files").select("file_id")
+    arrivals = stream_table(spark, data_dir, "csv_lines").unionByName(headers, allowMissingColumns=True)
+
+    @temporary_tables()
+    def load(batch: DataFrame, _batch_id: int) -> None:
+        try:
+            lines, new_files = batch.persist().where("line_id IS NOT NULL"), batch.where("line_id IS NULL")
+            if not new_files.isEmpty():
+                lines = lines.union(stage(store.waiting().join(new_files, "file_id", "semi").select(*lines.columns)))
+            store.load(lines, check_lines(lines, read_table(spark, data_dir, "csv_files")))
+        finally:
+            batch.unpersist()
 
     figures = (
         spark.readStream.schema(PAYMENT_COLUMNS)
@@ -38,7 +50,7 @@ def stream_csv_ingest(
         )
     )
     with job:
-        job.start("uploads", stream_table(spark, data_dir, "csv_lines").writeStream.foreachBatch(load))
+        job.start("uploads", arrivals.writeStream.foreachBatch(load))
         job.catch_up()
         table = job.upsert("file_figures", figures, ["file_id", LABEL])
     return table.read()

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fraudsieve.frames import within_range_of
+from fraudsieve.frames import within_ranges_of
 from fraudsieve.functions.metrics import verdict
 from fraudsieve.operators import outcomes
 from fraudsieve.operators.evaluation import COUNTS, IS_PROBABILITY, confusion_counts, with_metrics
@@ -95,7 +95,7 @@ def stream_model_metrics(
     """Keep each model's confusion counts and metrics current as its scores are logged.
 
     A stream-to-table join would shuffle every label in every micro-batch. Here each batch of new scores
-    reads only the labels in its range of ids, and its counts are added to the stored ones.
+    reads only the labels in its ranges of ids, and its counts are added to the stored ones.
     """
     job = StreamJob(spark, output, interval)
     table = KeyedTable(spark, job.path("model_metrics"), [MODEL], StructType.fromDDL(_METRICS_COLUMNS))
@@ -103,7 +103,7 @@ def stream_model_metrics(
 
     def count(new_scores: DataFrame, batch_id: int) -> None:
         try:
-            cases = new_scores.persist().join(within_range_of(labels, new_scores, KEY), KEY)
+            cases = new_scores.persist().join(within_ranges_of(labels, new_scores, KEY), KEY)
             totals = _add_batch_once(table.read(), confusion_counts(cases, [MODEL]), batch_id)
             table.upsert(with_metrics(totals).select(*table.schema.names), change_no=batch_id)
         finally:

@@ -12,6 +12,7 @@ from fraudsieve.plans import evaluation, ingestion, preparation, profiling, scor
 from fraudsieve.plans.saved_models import model_in_use
 from fraudsieve.sources.tables import read_incoming, read_labelled
 from fraudsieve.sources.uploads import read_uploads
+from fraudsieve.storage import files as storage_files
 from tests.support import FEATURES, settings
 
 # The JVM interprets, and never compiles, methods of more bytes than this.
@@ -47,6 +48,26 @@ def test_splitting_and_generating_shuffle_nothing(spark, odd_dir, plan_of, job):
     assert "Exchange" not in plan_of(job(spark, odd_dir))
 
 
+@pytest.mark.parametrize(("job", "n_shuffles"), [(evaluation.confusion_matrix, 1), (evaluation.model_comparison, 3)])
+def test_scores_are_shuffled_no_more_than_needed(spark, odd_dir, as_if_large, plan_of, monkeypatch, job, n_shuffles):
+    write, plans = storage_files.write_table, []
+    monkeypatch.setattr(storage_files, "write_table", lambda rows, path: plans.append(rows) or write(rows, path))
+    plans.append(job(spark, odd_dir))
+    text = "".join(plan_of(rows, "simple") for rows in plans)
+    # One more shuffle by payment is that of the labels. The others move a few rows per model.
+    assert len(re.findall(r"Exchange .*(?:txn_id|score|slice_no)", text)) == n_shuffles + 1
+    assert "partial_collect_set" in text
+
+
+def test_stray_ids_do_not_widen_the_scan_for_a_batch(spark, tmp_path, plan_of):
+    stored = storage_files.write_table(spark.range(100_000), f"{tmp_path}/stored")
+    batch = spark.range(40_000, 45_000).union(frames.small_table(spark, [(3,), (99_000,), (2**62,)], "id long"))
+    narrowed = frames.within_ranges_of(stored, batch, "id")
+    assert narrowed.count() == 5_002 and "GreaterThanOrEqual(id,40000)" in plan_of(narrowed)
+    scattered = spark.range(0, 100_000, 97)
+    assert frames.within_ranges_of(stored, scattered, "id").join(scattered, "id").count() == scattered.count()
+
+
 def test_filtering_checked_lines_does_not_parse_them_again(spark, odd_dir, plan_of):
     files, lines = read_uploads(spark, odd_dir)
     kept = check_lines(lines, files).where("reason IS NULL AND class_label = 1")
