@@ -8,7 +8,7 @@ import inspect
 import logging
 import sys
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -32,7 +32,9 @@ JOB_MODULES = (
     monitoring,
 )
 
-JOBS: dict[str, Callable[..., DataFrame]] = {job.__name__: job for module in JOB_MODULES for job in module.JOBS}
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
+JOBS: Jobs = {job.__name__: job for module in JOB_MODULES for job in module.JOBS}
 
 _PARAMETER_HELP = {
     "data_dir": "folder with the input tables",
@@ -41,6 +43,7 @@ _PARAMETER_HELP = {
     "seed": "seed of all random draws",
     "interval": "keep running, and look for new files every so many seconds",
     "neighbor_recall": "use approximate SMOTE neighbours, this share of which are true ones",
+    "max_fit_rows": "most training rows that trees are fitted to",
     "recall": "share of the neighbours that should be true ones",
     "k": "neighbours per payment",
     "test_share": "share of the rows to hold out",
@@ -52,9 +55,9 @@ _PARAMETER_HELP = {
 }
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    arguments = vars(build_parser().parse_args(argv))
-    job = JOBS[arguments.pop("job")]
+def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS) -> int:
+    arguments = vars(build_parser(jobs).parse_args(argv))
+    job = jobs[arguments.pop("job")]
     master, settings, n_shown, save_to = (arguments.pop(name) for name in ("master", "conf", "show", "save"))
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
@@ -72,10 +75,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="fraudsieve", description="Fraud detection jobs on Spark.")
+def build_parser(jobs: Jobs) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="fraudsieve", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job).replace("``", "")
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -100,7 +103,7 @@ def _add_common_options(command: argparse.ArgumentParser) -> None:
 
 def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     value_type, *_ = typing.get_args(parameter.annotation) or [parameter.annotation]
-    explanation = _PARAMETER_HELP[parameter.name]
+    explanation = _PARAMETER_HELP.get(parameter.name, parameter.name.replace("_", " "))
     if parameter.default is parameter.empty:
         command.add_argument(parameter.name, type=value_type, help=explanation)
         return

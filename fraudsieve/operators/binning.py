@@ -1,0 +1,60 @@
+"""The split points that trees may choose from, placed by each class's own distribution.
+
+Quantiles of all rows can't resolve a class that is rarer than one bin. Here each class sets the same number of
+marks on every feature, however few its rows are, and the edges lie halfway between neighbouring marks.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from fraudsieve.functions.draws import uniform
+from fraudsieve.operators import tree_tasks
+from fraudsieve.schema import LABEL, VECTOR
+
+# Evenly spaced quantiles, from the minimum to the maximum. A feature has at most twice as many bins.
+MARKS_PER_CLASS = 20
+# The quantiles come from about this many rows of a class, drawn by key, or from all if it has fewer.
+SAMPLE_ROWS_PER_CLASS = 8_000
+
+
+@dataclass(frozen=True)
+class Bins:
+    """The ascending ``edges`` of each feature. A value on an edge belongs to the bin below it."""
+
+    edges: tuple[np.ndarray, ...]
+
+    @classmethod
+    def fit(cls, rows: DataFrame, class_sizes: Mapping[int, int], seed: int) -> Bins:
+        """From rows in the layout of ``smote.resample``, which must hold both classes."""
+        size = " ".join(f"WHEN {label} THEN {size}L" for label, size in class_sizes.items())
+        draw = uniform("row_id, is_synthetic", seed, "bins")
+        is_sampled = f"{draw} * CASE {LABEL} {size} END < {SAMPLE_ROWS_PER_CLASS}"
+        sample = rows.where(is_sampled).select(VECTOR, LABEL).toArrow()
+        values, labels = pc.list_flatten(sample[VECTOR]).to_numpy().reshape(len(sample), -1), sample[LABEL].to_numpy()
+        shares = np.linspace(0, 1, MARKS_PER_CLASS)
+        quantiles = [np.quantile(values[labels == label], shares, axis=0, method="nearest") for label in class_sizes]
+        marks = map(np.unique, np.concatenate(quantiles).T)
+        return cls(tuple(own[:-1] / 2 + own[1:] / 2 for own in marks))
+
+    def numbers(self) -> Column:
+        """The bin of each element of ``features``."""
+        edges = self.edges
+
+        @F.arrow_udf("array<double>")
+        def bin_numbers(vectors: pa.Array) -> pa.Array:
+            return tree_tasks.bin_numbers(vectors, edges)
+
+        return bin_numbers(VECTOR)
+
+    def upper_edges(self, feature_nos: np.ndarray, bin_numbers: np.ndarray) -> np.ndarray:
+        """The edge above each bin. Features count from 1."""
+        starts = np.cumsum([0, *map(len, self.edges)])
+        return np.concatenate(self.edges)[starts[feature_nos - 1] + bin_numbers]

@@ -6,21 +6,27 @@ Each learner has a ``name`` and says whether it wants the SMOTE-``balanced`` or
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial
-from math import ceil, isqrt, log2
+from functools import partial, reduce
+from math import ceil, isqrt
 from random import Random
 
+from pyspark.ml import Estimator
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.sql import DataFrame
 
+from fraudsieve.operators.binning import MARKS_PER_CLASS, Bins
 from fraudsieve.operators.linear_model import LinearModel
 from fraudsieve.operators.scaling import Scaler
-from fraudsieve.operators.tree_model import INPUT, VOTES, TreeModel
+from fraudsieve.operators.tree_model import TreeModel
 from fraudsieve.parallel import run_together
 from fraudsieve.schema import LABEL
+from fraudsieve.storage.scratch import temporary_folder, temporary_tables
 
 logger = logging.getLogger(__name__)
 
+# The column of vectors that MLlib learns from.
+INPUT = "model_input"
+
 # MLlib's deepest tree. It stands in for "no limit".
 MAX_TREE_DEPTH = 30
 
@@ -29,17 +35,18 @@ MAX_TREE_DEPTH = 30
 # scans. That halves the time.
 GROVES = 4
 
-# Every node keeps counts for every bin, so finer bins than this cost more than they gain.
-MAX_BINS = 512
-
 
 @dataclass(frozen=True)
 class FittingSet:
-    """A cached table of labelled vectors, the number of each class, and the scaler that scaled them."""
+    """A cached table of labelled vectors, the number of each class, and the scaler that scaled them.
+
+    For trees, the vectors hold the numbers of the features' ``bins``.
+    """
 
     table: DataFrame
     class_sizes: Mapping[int, int]
     scaler: Scaler
+    bins: Bins | None = None
 
     @property
     def n_rows(self) -> int:
@@ -48,31 +55,37 @@ class FittingSet:
 
 @dataclass(frozen=True, kw_only=True)
 class Tree:
-    """One Gini tree on all features.
-
-    MLlib splits only between quantile bins. There are at least ``min_bins`` per feature, and enough for the
-    rarer class to fill one by itself: with coarser bins, no tree could cut off a tail that holds only fraud.
-    """
+    """One Gini tree on all features. It may split at any edge between their bins."""
 
     name: str
     balanced: bool
     max_depth: int = MAX_TREE_DEPTH
     min_split_rows: int = 2
-    min_bins: int = 32
 
     def fit(self, rows: FittingSet, seed: int) -> TreeModel:
-        tree = DecisionTreeClassifier(**self._settings(rows), probabilityCol=VOTES, rawPredictionCol="", seed=seed)
-        return TreeModel(self.name, rows.scaler, (tree.fit(rows.table),))
-
-    def _settings(self, rows: FittingSet) -> dict:
-        bins_for_rarer_class = 2 ** ceil(log2(rows.n_rows / min(rows.class_sizes.values())))
+        estimators = self.estimators(rows.n_rows, len(rows.scaler.features), seed)
+        with temporary_tables():
+            fits = [partial(_grow, each, rows.table, number, len(estimators)) for number, each in enumerate(estimators)]
+            nodes = reduce(DataFrame.union, run_together(rows.table.sparkSession, fits))
+            model = TreeModel.from_nodes(self.name, rows.scaler, nodes)
+        # MLlib splits halfway between two bin numbers. The model gets the edge itself and needs no bins to score.
+        splits = model.nodes[model.nodes.left_no >= 0]
+        edges = rows.bins.upper_edges(splits.feature_no.to_numpy(), splits.threshold.to_numpy().astype(int))
+        model.nodes.loc[splits.index, "threshold"] = edges
+        return model
+
+    def estimators(self, n_rows: int, n_features: int, seed: int) -> list[Estimator]:
+        return [DecisionTreeClassifier(**self._settings(n_rows), seed=seed)]
+
+    def _settings(self, n_rows: int) -> dict:
         return {
             "featuresCol": INPUT,
             "labelCol": LABEL,
-            "predictionCol": "",
             "impurity": "gini",
             "maxDepth": self.max_depth,
-            "maxBins": max(self.min_bins, min(bins_for_rarer_class, MAX_BINS)),
+            # MLlib looks for split points in a sample of maxBins squared rows. This makes that all rows, so that
+            # it overlooks no bin that holds only a few frauds. It keeps counts only for the bins that exist.
+            "maxBins": isqrt(n_rows) + 2 * MARKS_PER_CLASS,
             # MLlib limits the children, not the parent. Two such children imply a large enough parent.
             "minInstancesPerNode": ceil(self.min_split_rows / 2),
             # Otherwise every task of every level receives, and walks, all the trees grown so far.
@@ -86,22 +99,38 @@ class Forest(Tree):
 
     trees: int = 100
 
-    def fit(self, rows: FittingSet, seed: int) -> TreeModel:
+    def estimators(self, n_rows: int, n_features: int, seed: int) -> list[Estimator]:
         # MLlib adds the partition number to the seed, so groves with nearby seeds would share samples.
         seeds = Random(seed)
-        groves = [
+        return [
             RandomForestClassifier(
-                **self._settings(rows),
-                rawPredictionCol=VOTES,
-                probabilityCol="",
+                **self._settings(n_rows),
                 numTrees=len(range(grove, self.trees, GROVES)),
-                featureSubsetStrategy=str(isqrt(len(rows.scaler.features))),
+                featureSubsetStrategy=str(isqrt(n_features)),
                 seed=seeds.getrandbits(62),
             )
             for grove in range(min(GROVES, self.trees))
         ]
-        grown = run_together(rows.table.sparkSession, [partial(grove.fit, rows.table) for grove in groves])
-        return TreeModel(self.name, rows.scaler, tuple(grown))
+
+
+def _grow(estimator: Estimator, table: DataFrame, grove: int, n_groves: int) -> DataFrame:
+    """Fit, and return the nodes in the layout of ``TreeModel``. MLlib shows them only in the table that it saves."""
+    folder = f"{temporary_folder(table.sparkSession)}/model"
+    estimator.fit(table).save(folder)
+    saved = table.sparkSession.read.parquet(f"{folder}/data")
+    nodes = saved.select("treeID", "nodeData.*") if "treeID" in saved.columns else saved.selectExpr("0 AS treeID", "*")
+    weight = "(impurityStats[0] + impurityStats[1])"
+    return nodes.selectExpr(
+        f"treeID * {n_groves} + {grove + 1} AS tree_no",
+        "id AS node_no",
+        "if(leftChild < 0, -1, split.featureIndex + 1) AS feature_no",
+        "if(leftChild < 0, 0D, split.leftCategoriesOrThreshold[0]) AS threshold",
+        "leftChild AS left_no",
+        "rightChild AS right_no",
+        f"coalesce(try_divide(impurityStats[1], {weight}), 0) AS fraud_share",
+        "rawCount AS n_rows",
+        f"if(leftChild < 0, 0D, gain * {weight}) AS impurity_decrease",
+    )
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -137,7 +166,7 @@ Learner = Tree | Logistic
 BASELINE_FOREST = Forest(name="baseline_rf", balanced=False, trees=100)
 SMOTE_FOREST = Forest(name="smote_rf", balanced=True, trees=100, max_depth=20, min_split_rows=10)
 SMOTE_LOGISTIC = Logistic(name="smote_lr", balanced=True, max_iterations=1000)
-SMOTE_TREE = Tree(name="smote_dt", balanced=True, max_depth=15, min_split_rows=10, min_bins=128)
+SMOTE_TREE = Tree(name="smote_dt", balanced=True, max_depth=15, min_split_rows=10)
 
 # Equal recalls rank in this order.
 CANDIDATES = (BASELINE_FOREST, SMOTE_FOREST, SMOTE_LOGISTIC, SMOTE_TREE)

@@ -63,8 +63,17 @@ def stratified_split(
         cutoffs = _find_cutoffs(draws, buckets, sizes.train)
     finally:
         draws.unpersist()
-    trains = " OR ".join(f"({LABEL} = {label} AND {draw} <= {cutoff}L)" for label, cutoff in cutoffs.items())
-    return examples.withColumn("split", F.expr(f"if({trains or 'false'}, 'train', 'test')")), sizes
+    return examples.withColumn("split", F.expr(f"if({_is_within(draw, cutoffs)}, 'train', 'test')")), sizes
+
+
+def stratified_sample(examples: DataFrame, quotas: Mapping[int, int], seed: int = DEFAULT_SEED) -> DataFrame:
+    """Exactly ``quotas`` rows of each class, or all that it has, drawn by their ids like the sides of a split."""
+    draw = random_bits(KEY, seed, "sample")
+    draws = examples.selectExpr(LABEL, f"{draw} AS draw").persist()
+    try:
+        return examples.where(_is_within(draw, _find_cutoffs(draws, _count_buckets(draws, _BITS_PER_PASS), quotas)))
+    finally:
+        draws.unpersist()
 
 
 def stable_split(examples: DataFrame, seed: int = DEFAULT_SEED, test_share: float = TEST_SHARE) -> DataFrame:
@@ -79,6 +88,10 @@ def _checked_share(test_share: float) -> Fraction:
     return Fraction(str(test_share))
 
 
+def _is_within(draw: str, cutoffs: Mapping[int, int]) -> str:
+    return " OR ".join(f"({LABEL} = {label} AND {draw} <= {cutoff}L)" for label, cutoff in cutoffs.items()) or "false"
+
+
 def _count_buckets(draws: DataFrame, leading_bits: int) -> dict[int, list[Row]]:
     """Per class, in ascending order: size, low and high of the draws that share their leading bits."""
     buckets = (

@@ -3,44 +3,55 @@
 from __future__ import annotations
 
 import logging
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial, reduce
 from math import ceil, sqrt
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudsieve.errors import InputError
 from fraudsieve.frames import small_table
 from fraudsieve.functions.values import text
 from fraudsieve.operators import smote
+from fraudsieve.operators.binning import Bins
 from fraudsieve.operators.examples import feature_columns, to_examples
-from fraudsieve.operators.learners import FittingSet, Learner, Tree
+from fraudsieve.operators.learners import INPUT, FittingSet, Learner, Tree
 from fraudsieve.operators.neighbors import NeighborSearch
 from fraudsieve.operators.scaling import Scaler
 from fraudsieve.operators.scoring import FraudModel
-from fraudsieve.operators.splitting import IS_TEST, IS_TRAIN, SplitSizes, stratified_split
-from fraudsieve.operators.tree_model import INPUT, TreeModel
+from fraudsieve.operators.splitting import IS_TEST, IS_TRAIN, SplitSizes, stratified_sample, stratified_split
 from fraudsieve.parallel import run_together
 from fraudsieve.schema import CLASSES, DEFAULT_SEED, KEY, LABEL, MODEL, VECTOR
-from fraudsieve.storage.scratch import stage
+from fraudsieve.storage.scratch import stage, temporary_tables
 
 logger = logging.getLogger(__name__)
 
+# Trees grow with the rows that they are fitted to, and must fit in memory. By default they see at most this many.
+MAX_FIT_ROWS = 500_000
+
 _MAX_PARTITION_ROWS = 500_000
+_MIN_PARTITION_ROWS = 20_000
 
 
 @dataclass(frozen=True)
 class TrainingData:
-    """Unscaled examples with their ``split``, and a scaler that has seen only the training side."""
+    """Unscaled examples with their ``split``, and a scaler that has seen only the training side.
+
+    Trees are fitted to at most ``max_fit_rows`` training rows: a sample with the same class shares, drawn by key.
+    The scaler, the logistic model, scoring and evaluation always use all rows.
+    """
 
     rows: DataFrame
     sizes: SplitSizes
     scaler: Scaler
     seed: int
     search: NeighborSearch
+    max_fit_rows: int
 
     @classmethod
     def from_examples(
@@ -49,49 +60,71 @@ class TrainingData:
         features: Sequence[str],
         seed: int = DEFAULT_SEED,
         neighbor_recall: float | None = None,
+        max_fit_rows: int = MAX_FIT_ROWS,
     ) -> TrainingData:
+        if max_fit_rows < len(CLASSES):
+            raise InputError(f"A fit needs a row of each class, so max_fit_rows can't be {max_fit_rows}.")
         search = NeighborSearch(recall=neighbor_recall)
         rows, sizes = stratified_split(examples, seed)
         logger.info("Rows per class: %s for training, %s for testing", sizes.train, sizes.test)
-        return cls(rows, sizes, Scaler.fit(rows.where(IS_TRAIN), features), seed, search)
+        return cls(rows, sizes, Scaler.fit(rows.where(IS_TRAIN), features), seed, search, max_fit_rows)
 
     @classmethod
     def from_payments(
-        cls, labelled: DataFrame, seed: int = DEFAULT_SEED, neighbor_recall: float | None = None
+        cls,
+        labelled: DataFrame,
+        seed: int = DEFAULT_SEED,
+        neighbor_recall: float | None = None,
+        max_fit_rows: int = MAX_FIT_ROWS,
     ) -> TrainingData:
         """From the usable rows of a labelled table."""
         features = feature_columns(labelled)
-        return cls.from_examples(to_examples(labelled, features), features, seed, neighbor_recall)
+        return cls.from_examples(to_examples(labelled, features), features, seed, neighbor_recall, max_fit_rows)
 
     def test_rows(self) -> DataFrame:
         """The held-out examples: unscaled, as models take them, and never resampled."""
         return self.rows.where(IS_TEST)
 
-    def training_rows(self, balanced: bool) -> DataFrame:
-        """The scaled training rows, with SMOTE rows if ``balanced``, in the layout of ``smote.resample``."""
-        scaled = self.scaler.transform(self.rows.where(IS_TRAIN))
+    def training_rows(self, balanced: bool, sizes: Mapping[int, int] | None = None) -> DataFrame:
+        """The scaled training rows, with SMOTE rows if ``balanced``, in the layout of ``smote.resample``.
+
+        ``sizes`` asks for a sample with so many rows per class. Only the SMOTE rows in it are generated.
+        """
+        all_sizes = self.training_sizes(balanced)
+        sizes = sizes or all_sizes
+        real = training = self.rows.where(IS_TRAIN)
+        n_real = {label: n * sizes[label] // (all_sizes[label] or 1) for label, n in self.sizes.train.items()}
+        if sizes != all_sizes:
+            real = stratified_sample(training, n_real, self.seed)
+        rows = smote.as_real_rows(self.scaler.transform(real))
         if not balanced:
-            return smote.as_real_rows(scaled)
-        return smote.resample(scaled, self.sizes.train, len(self.scaler.features), self.seed, self.search)
+            return rows
+        n_features, n_samples = len(self.scaler.features), sum(sizes.values()) - sum(n_real.values())
+        scaled = self.scaler.transform(training)
+        samples = smote.synthesize(scaled, self.sizes.train, n_features, self.seed, self.search, n_samples)
+        return rows.unionByName(smote.as_synthetic_rows(samples))
 
     def training_sizes(self, balanced: bool) -> dict[int, int]:
         """The number of ``training_rows`` of each class."""
         return dict.fromkeys(CLASSES, max(self.sizes.train.values())) if balanced else self.sizes.train
 
-    def score_all(self, model: FraudModel) -> DataFrame:
-        """Every real row, of either side, with the model's probability and prediction."""
-        return _score(model, self.rows, sum(self.sizes.train.values()) + sum(self.sizes.test.values()))
+    def fitted_sizes(self, learner: Learner) -> dict[int, int]:
+        """The rows of each class that ``learner`` is really fitted to."""
+        sizes = self.training_sizes(learner.balanced)
+        if not isinstance(learner, Tree) or sum(sizes.values()) <= self.max_fit_rows:
+            return sizes
+        minority = smote.minority_class(sizes)
+        n_minority = ceil(self.max_fit_rows * sizes[minority] / sum(sizes.values()))
+        return {label: n_minority if label == minority else self.max_fit_rows - n_minority for label in CLASSES}
 
     def test_predictions(self, models: Sequence[FraudModel]) -> DataFrame:
         """Every model's score and prediction for every test row. ``model_id`` is the model's place, from 1."""
-        rows, n_rows = self.test_rows(), sum(self.sizes.test.values())
-        results = (KEY, LABEL, "probability AS score", "prediction")
-        scored = [
-            _score(model, rows, n_rows).selectExpr(f"{place}L AS {MODEL}", f"{text(model.name)} AS model", *results)
+        rows, results = stage(self.test_rows()), (KEY, LABEL, "probability AS score", "prediction")
+        scored = (
+            model.score(rows).selectExpr(f"{place}L AS {MODEL}", f"{text(model.name)} AS model", *results)
             for place, model in enumerate(models, 1)
-        ]
-        # Staged one by one, because every task of a union would have to unpack all the forests.
-        return reduce(DataFrame.unionByName, run_together(rows.sparkSession, [partial(stage, each) for each in scored]))
+        )
+        return reduce(DataFrame.unionByName, scored)
 
 
 def balance_table(spark: SparkSession, sizes: SplitSizes) -> DataFrame:
@@ -107,12 +140,17 @@ def fit_models(data: TrainingData, learners: Sequence[Learner]) -> list[FraudMod
     if any(learner.balanced for learner in learners):
         smote.require_enough_rows(data.sizes.train, data.search)
 
-    def fit_side(balanced: bool) -> list[FraudModel]:
-        chosen = [learner for learner in learners if learner.balanced == balanced]
-        return fit_on_rows(data.training_rows(balanced), data.training_sizes(balanced), data.scaler, chosen, data.seed)
+    sharing = defaultdict(list)
+    for learner in learners:
+        sharing[learner.balanced, *data.fitted_sizes(learner).values()].append(learner)
 
-    sides = [partial(fit_side, balanced) for balanced in {learner.balanced for learner in learners}]
-    fitted = {model.name: model for side in run_together(data.rows.sparkSession, sides) for model in side}
+    def fit_group(group: Sequence[Learner]) -> list[FraudModel]:
+        sizes = data.fitted_sizes(group[0])
+        return fit_on_rows(data.training_rows(group[0].balanced, sizes), sizes, data.scaler, group, data.seed)
+
+    with temporary_tables():
+        groups = run_together(data.rows.sparkSession, [partial(fit_group, group) for group in sharing.values()])
+    fitted = {model.name: model for group in groups for model in group}
     return [fitted[learner.name] for learner in learners]
 
 
@@ -127,38 +165,45 @@ def fit_on_rows(
     for label, size in class_sizes.items():
         if size == 0:
             raise InputError(f"Class {label} has no usable training rows; a classifier needs both classes.")
-    # The metadata spares MLlib the scans that it would make to count features and classes.
-    vectors = array_to_vector(VECTOR).alias(INPUT, metadata={"ml_attr": {"num_attrs": len(scaler.features)}})
-    labels = F.col(LABEL).alias(LABEL, metadata={"ml_attr": {"type": "nominal", "num_vals": len(CLASSES)}})
-    table = _place(rows, sum(class_sizes.values()), learners).select(vectors, labels).persist()
-    try:
-        logger.info("Fitting %s on %d rows", ", ".join(learner.name for learner in learners), table.count())
-        fits = [partial(learner.fit, FittingSet(table, class_sizes, scaler), seed) for learner in learners]
+    n_rows, has_trees = sum(class_sizes.values()), any(isinstance(learner, Tree) for learner in learners)
+    logger.info("Fitting %s on %d rows", ", ".join(learner.name for learner in learners), n_rows)
+
+    with ExitStack() as caches:
+
+        def cached(table: DataFrame) -> DataFrame:
+            caches.callback(table.persist().unpersist)
+            table.count()
+            return table
+
+        rows = rows.select("is_synthetic", "row_id", VECTOR, LABEL)
+        rows = cached(_in_fixed_order(rows, n_rows) if has_trees else rows)
+        table = _for_mllib(rows.coalesce(_solver_partitions(rows, n_rows)), F.col(VECTOR), scaler)
+        plain = binned = FittingSet(table, class_sizes, scaler)
+        if has_trees:
+            bins = Bins.fit(rows, class_sizes, seed)
+            binned = FittingSet(cached(_for_mllib(rows, bins.numbers(), scaler)), class_sizes, scaler, bins)
+        fits = [partial(learner.fit, binned if isinstance(learner, Tree) else plain, seed) for learner in learners]
         return run_together(rows.sparkSession, fits)
-    finally:
-        table.unpersist()
 
 
-def _place(rows: DataFrame, n_rows: int, learners: Sequence[Learner]) -> DataFrame:
-    """Partition the rows for fitting. Only trees need a shuffle.
+def _for_mllib(rows: DataFrame, values: Column, scaler: Scaler) -> DataFrame:
+    """The metadata spares MLlib the scans that it would make to count features and classes."""
+    return rows.select(
+        array_to_vector(values).alias(INPUT, metadata={"ml_attr": {"num_attrs": len(scaler.features)}}),
+        F.col(LABEL).alias(LABEL, metadata={"ml_attr": {"type": "nominal", "num_vals": len(CLASSES)}}),
+    )
 
-    MLlib draws their samples by position. Placing and ordering the rows by key gives the same trees on any
-    cluster, and the same partition again after an executor is lost.
-    """
-    if not any(isinstance(learner, Tree) for learner in learners):
-        return rows.coalesce(_partitions_for(n_rows))
-    placed = rows.repartition(_partitions_for(n_rows), "is_synthetic", "row_id")
-    return placed.sortWithinPartitions("row_id", "is_synthetic")
 
+def _in_fixed_order(rows: DataFrame, n_rows: int) -> DataFrame:
+    """MLlib draws the trees' samples by position, so placing and ordering rows by key gives the same trees anywhere.
 
-def _score(model: FraudModel, rows: DataFrame, n_rows: int) -> DataFrame:
-    """Walking trees costs far more than moving a row, so an input too small to fill the cores is dealt out."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if isinstance(model, TreeModel) and n_rows < cores * _MAX_PARTITION_ROWS:
-        rows = rows.repartition(min(_partitions_for(n_rows), cores), KEY)
-    return model.score(rows)
+    Each partition pays for all nodes of a forest, so their number grows with the root of the rows.
+    """
+    n_partitions = max(ceil(sqrt(n_rows / 10_000)), ceil(n_rows / _MAX_PARTITION_ROWS))
+    return rows.repartition(n_partitions, "is_synthetic", "row_id").sortWithinPartitions("row_id", "is_synthetic")
 
 
-def _partitions_for(n_rows: int) -> int:
-    """Each partition pays for all nodes of a forest, so their number grows with the root of the rows."""
-    return max(ceil(sqrt(n_rows / 10_000)), ceil(n_rows / _MAX_PARTITION_ROWS), 1)
+def _solver_partitions(rows: DataFrame, n_rows: int) -> int:
+    """Every iteration starts a task per partition: use all cores, unless that makes the tasks tiny."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(min(cores, ceil(n_rows / _MIN_PARTITION_ROWS)), ceil(n_rows / _MAX_PARTITION_ROWS))

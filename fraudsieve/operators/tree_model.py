@@ -1,59 +1,78 @@
-"""A fitted tree or forest together with the scaler that it was trained with."""
+"""A fitted tree or forest as a table of nodes, together with the scaler that it was trained with."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.classification import DecisionTreeClassificationModel, RandomForestClassificationModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudsieve.frames import small_table
+from fraudsieve.errors import InputError
+from fraudsieve.frames import BROADCAST_BYTES, small_table
 from fraudsieve.functions.metrics import prediction
-from fraudsieve.functions.values import is_complete
+from fraudsieve.operators import tree_tasks
 from fraudsieve.operators.scaling import Scaler
-
-# Every part reads INPUT and writes only VOTES: per class, the probabilities summed over its trees.
-INPUT = "model_input"
-VOTES = "model_votes"
+from fraudsieve.schema import VECTOR
 
 TOP_FEATURES = 10
 
-Part = DecisionTreeClassificationModel | RandomForestClassificationModel
+# A model is broadcast to the tasks that score with it, at this many bytes per node.
+_NODE_BYTES = 28
+MAX_NODES = BROADCAST_BYTES // _NODE_BYTES
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class TreeModel:
-    """``parts`` are MLlib models whose trees vote together: a forest's groves, or a single tree."""
+    """Trees whose leaves' ``fraud_share`` is averaged.
+
+    ``nodes`` is ordered by ``tree_no`` and ``node_no``; node 0 is a tree's root. A row goes to ``left_no`` if its
+    scaled feature ``feature_no`` (from 1) is at most ``threshold``, else to ``right_no``. All three numbers are -1 on
+    a leaf. Models fitted here also have each node's training rows, ``n_rows``, and its ``impurity_decrease``.
+    """
 
     name: str
     scaler: Scaler
-    parts: tuple[Part, ...]
+    nodes: pd.DataFrame
 
     @property
     def features(self) -> tuple[str, ...]:
         return self.scaler.features
 
+    @classmethod
+    def from_nodes(cls, name: str, scaler: Scaler, nodes: DataFrame) -> TreeModel:
+        n_nodes = nodes.count()
+        if not 0 < n_nodes <= MAX_NODES:
+            raise InputError(
+                f"Model {name} has {n_nodes:,} nodes, and scoring takes 1 to {MAX_NODES:,}."
+                " A lower max_fit_rows gives smaller trees."
+            )
+        return cls(name, scaler, nodes.toArrow().to_pandas().sort_values(["tree_no", "node_no"], ignore_index=True))
+
+    def to_nodes(self, spark: SparkSession) -> DataFrame:
+        return spark.createDataFrame(pa.Table.from_pandas(self.nodes, preserve_index=False))
+
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``probability`` and ``prediction`` to a batch or stream with unscaled ``features``.
 
-        Both are null where a feature isn't finite. Such rows pass through the trees with zeros, so they
-        neither stop a stream nor need a second scan.
+        Both are null where a feature isn't finite, so such rows neither stop a stream nor need a second scan.
         """
-        scaled = array_to_vector(F.expr(self.scaler.scaled(otherwise=0)))
-        voting = rows.withColumns({INPUT: scaled, "for_fraud": F.lit(0.0)})
-        for part in self.parts:
-            tally = F.col("for_fraud") + vector_to_array(VOTES)[1]
-            voting = part.transform(voting).withColumn("for_fraud", tally).drop(VOTES)
-        probability = f"if({is_complete()}, for_fraud / {sum(map(_count_trees, self.parts))}, NULL)"
-        scored = voting.selectExpr(f"* EXCEPT ({INPUT}, for_fraud)", f"{probability} AS probability")
+        forest = rows.sparkSession.sparkContext.broadcast(self._arrays())
+
+        @F.arrow_udf("double")
+        def probability(vectors: pa.Array) -> pa.Array:
+            return tree_tasks.mean_leaf_share(vectors, forest.value)
+
+        scored = rows.withColumn("probability", probability(VECTOR))
         return scored.withColumn("prediction", F.expr(prediction("probability")))
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """The features, ranked by their share of each tree's impurity decrease, averaged over the trees."""
-        summed = sum(_count_trees(part) * part.featureImportances.toArray() for part in self.parts)
+        splits = self.nodes[self.nodes.impurity_decrease > 0]
+        shares = splits.impurity_decrease / splits.groupby("tree_no").impurity_decrease.transform("sum")
+        summed = np.bincount(splits.feature_no - 1, shares, len(self.features))
         importance = summed / (summed.sum() or 1)
         rows = [
             (self.features[index], index + 1, float(importance[index]), rank, rank <= TOP_FEATURES)
@@ -62,6 +81,18 @@ class TreeModel:
         columns = "feature string, feature_no int, importance double, importance_rank int, in_top_ten boolean"
         return small_table(spark, rows, columns)
 
-
-def _count_trees(part: Part) -> int:
-    return part.getNumTrees if isinstance(part, RandomForestClassificationModel) else 1
+    def _arrays(self) -> dict[str, np.ndarray]:
+        """The model as ``tree_tasks`` walks it: nodes by position, with the children of node i at 2i and 2i + 1."""
+        nodes = self.nodes
+        positions = pd.MultiIndex.from_frame(nodes[["tree_no", "node_no"]])
+        sides = (pd.MultiIndex.from_frame(nodes[["tree_no", side]]) for side in ("left_no", "right_no"))
+        children = [positions.get_indexer(side) for side in sides]
+        return {
+            "means": np.array(self.scaler.means, float),
+            "scales": np.array(self.scaler.scales),
+            "roots": np.flatnonzero(nodes.node_no == 0),
+            "features": np.where(nodes.left_no < 0, -1, nodes.feature_no - 1).astype(np.int32),
+            "thresholds": nodes.threshold.to_numpy(),
+            "children": np.column_stack(children).astype(np.int32).ravel(),
+            "shares": nodes.fraud_share.to_numpy(),
+        }

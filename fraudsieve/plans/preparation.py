@@ -20,12 +20,14 @@ from fraudsieve.operators.examples import (
 from fraudsieve.operators.neighbors import APPROXIMATE, EXACT, NeighborSearch, nearest_neighbors
 from fraudsieve.operators.scaling import Scaler, feature_shift, feature_statistics, for_every_feature
 from fraudsieve.operators.splitting import TEST_SHARE
-from fraudsieve.operators.training import TrainingData, balance_table
+from fraudsieve.operators.training import MAX_FIT_ROWS, TrainingData, balance_table
+from fraudsieve.operators.uploads import common_features, examples_from_lines, refused_files
 from fraudsieve.parallel import run_together
 from fraudsieve.schema import DEFAULT_SEED, FRAUD, KEY, LABEL, LEGITIMATE, VECTOR
 from fraudsieve.sources.tables import read_incoming, read_labelled
-from fraudsieve.storage.releases import publish
-from fraudsieve.storage.scratch import stage
+from fraudsieve.sources.uploads import read_uploads
+from fraudsieve.storage.releases import Release, publish
+from fraudsieve.storage.scratch import stage, temporary_tables
 
 
 class StandardisedSet(NamedTuple):
@@ -52,9 +54,24 @@ def read_standardised(spark: SparkSession, data_dir: str) -> StandardisedSet:
 
 
 def read_training_data(
-    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, neighbor_recall: float | None = None
+    spark: SparkSession,
+    data_dir: str,
+    seed: int = DEFAULT_SEED,
+    neighbor_recall: float | None = None,
+    max_fit_rows: int = MAX_FIT_ROWS,
+) -> TrainingData:
+    return TrainingData.from_payments(read_labelled(spark, data_dir), seed, neighbor_recall, max_fit_rows)
+
+
+def read_uploaded_training_data(
+    release: Release, data_dir: str, seed: int, neighbor_recall: float | None, max_fit_rows: int
 ) -> TrainingData:
-    return TrainingData.from_payments(read_labelled(spark, data_dir), seed, neighbor_recall)
+    """From the columns that all accepted uploads share. Refused files and unusable lines go to ``release``."""
+    files, lines = read_uploads(release.spark, data_dir)
+    features = common_features(files)
+    examples, unusable = examples_from_lines(lines, files, features)
+    release.write_all(refused_files=refused_files(files), quarantine=unusable)
+    return TrainingData.from_examples(examples, features, seed, neighbor_recall, max_fit_rows)
 
 
 def training_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -151,6 +168,7 @@ def smote_balance(spark: SparkSession, data_dir: str, *, test_share: float = TES
     return balance_table(spark, splitting.split_sizes(class_sizes, test_share))
 
 
+@temporary_tables()
 def prepare_training_data(
     spark: SparkSession,
     data_dir: str,

@@ -1,14 +1,11 @@
 """Handing models from the jobs that train them to the jobs that score with them.
 
-A release keeps its model in ``model/``. The ``manifest`` there names the model, its features in order and
-its parts. A logistic model is then one table, ``scorer_terms``; a tree or forest is a ``scaler`` table and
-one folder per part in MLlib's own format.
+A release keeps its model in ``model/``. The ``manifest`` there names the model, its kind and its features in order.
+A logistic model is then one table, ``scorer_terms``; a tree or forest is a ``scaler`` table and one of ``nodes``.
 """
 
-from functools import partial
-
-from pyspark.ml.classification import DecisionTreeClassificationModel, RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fraudsieve.frames import small_table
 from fraudsieve.operators.examples import feature_columns
@@ -16,39 +13,43 @@ from fraudsieve.operators.linear_model import LinearModel
 from fraudsieve.operators.scaling import Scaler
 from fraudsieve.operators.scoring import FraudModel
 from fraudsieve.operators.tree_model import TreeModel
-from fraudsieve.parallel import run_together
 from fraudsieve.sources.tables import read_table
 from fraudsieve.storage.releases import Release, current_release
 
-_MANIFEST, _TERMS, _SCALER, _PART = "model/manifest", "model/scorer_terms", "model/scaler", "model/part-{}"
-_MANIFEST_COLUMNS = "model string, features array<string>, part_classes array<string>"
-_PART_CLASSES = {kind.__name__: kind for kind in (DecisionTreeClassificationModel, RandomForestClassificationModel)}
+_MANIFEST, _TERMS, _SCALER, _NODES = "model/manifest", "model/scorer_terms", "model/scaler", "model/nodes"
+_MANIFEST_COLUMNS = "model string, features array<string>, is_linear boolean"
 
 
 def save_model(release: Release, model: FraudModel) -> None:
     """Store a model with its scaler and feature order."""
-    spark = release.spark
-    if isinstance(model, LinearModel):
-        parts, tables = (), {_TERMS: model.to_terms(spark)}
+    spark, is_linear = release.spark, isinstance(model, LinearModel)
+    if is_linear:
+        tables = {_TERMS: model.to_terms(spark)}
     else:
-        parts, tables = model.parts, {_SCALER: model.scaler.to_table(spark)}
-    manifest = (model.name, model.features, [type(part).__name__ for part in parts])
-    tables[_MANIFEST] = small_table(spark, [manifest], _MANIFEST_COLUMNS)
-    saves = [partial(part.save, release.path(_PART.format(number))) for number, part in enumerate(parts)]
-    run_together(spark, [partial(release.write_all, **tables), *saves])
+        tables = {_SCALER: model.scaler.to_table(spark), _NODES: model.to_nodes(spark)}
+    tables[_MANIFEST] = small_table(spark, [(model.name, model.features, is_linear)], _MANIFEST_COLUMNS)
+    release.write_all(**tables)
 
 
 def load_model(spark: SparkSession, model_dir: str) -> FraudModel:
     """The model that the latest finished training run saved in its output folder, ``model_dir``."""
     release = current_release(spark, model_dir)
-    name, features, part_classes = release.read(_MANIFEST).first()
-    if not part_classes:
+    name, features, is_linear = release.read(_MANIFEST).first()
+    if is_linear:
         return LinearModel.from_terms(name, release.read(_TERMS), features)
-    loads = [
-        partial(_PART_CLASSES[kind].load, release.path(_PART.format(number)))
-        for number, kind in enumerate(part_classes)
-    ]
-    return TreeModel(name, Scaler.from_table(release.read(_SCALER)), tuple(run_together(spark, loads)))
+    return TreeModel.from_nodes(name, Scaler.from_table(release.read(_SCALER)), release.read(_NODES))
+
+
+def read_saved_trees(spark: SparkSession, data_dir: str) -> dict[int, TreeModel]:
+    """The forests and trees of the tables ``saved_scalers`` and ``saved_tree_nodes``, by ``saved_model_id``."""
+    scalers = read_table(spark, data_dir, "saved_scalers").withColumnsRenamed({"center": "mean", "spread": "scale"})
+    nodes = read_table(spark, data_dir, "saved_tree_nodes").drop("node_id")
+
+    def load(model_id: int) -> TreeModel:
+        is_own = F.col("saved_model_id") == model_id
+        return TreeModel.from_nodes(str(model_id), Scaler.from_table(scalers.where(is_own)), nodes.where(is_own))
+
+    return {model_id: load(model_id) for (model_id,) in scalers.select("saved_model_id").distinct().collect()}
 
 
 def model_in_use(spark: SparkSession, data_dir: str, model_dir: str | None, payments: DataFrame) -> FraudModel:

@@ -1,6 +1,15 @@
 """The results of the batch scoring jobs in DuckDB SQL."""
 
-from fraudsieve.plans.shared_sql import FEATURES, USABLE, VERDICTS, measured, with_log_odds
+from fraudsieve.plans.shared_sql import (
+    FEATURES,
+    FINITE_AMOUNT,
+    INCOMING,
+    USABLE,
+    VERDICTS,
+    long_features,
+    measured,
+    with_log_odds,
+)
 
 _FIELDS = [name.capitalize() for name in FEATURES]
 
@@ -12,6 +21,35 @@ def _last_entry(name: str) -> str:
 
 SCORE_TRANSACTIONS = f"WITH {VERDICTS} SELECT txn_id, amount, probability, verdict FROM verdicts"
 
+FORMATTED_VERDICTS = f"""
+WITH {VERDICTS}
+SELECT txn_id, printf('$%.2f', amount) AS amount_text,
+    CASE verdict WHEN 'FRAUD' THEN '🚨 FRAUD' WHEN 'LEGITIMATE' THEN '✅ LEGITIMATE' ELSE verdict END AS verdict_text,
+    printf('%.2f%%', probability * 100) AS probability_text
+FROM verdicts"""
+
+SCORE_WITH_SAVED_MODEL = f"""
+WITH RECURSIVE {INCOMING}, scaled AS (
+    SELECT saved_model_id, txn_id, feature_no, CASE WHEN isfinite(x) THEN (x - center) / spread END AS z
+    FROM {long_features("incoming", "txn_id")} JOIN saved_scalers USING (feature)
+), payments AS (
+    SELECT saved_model_id, txn_id, count(z) = count(*) AS complete FROM scaled GROUP BY saved_model_id, txn_id
+), visits AS (
+    SELECT saved_model_id, txn_id, tree_no, node_no
+    FROM payments JOIN saved_tree_nodes USING (saved_model_id) WHERE complete AND node_no = 0
+    UNION ALL
+    SELECT saved_model_id, txn_id, tree_no, CASE WHEN z <= threshold THEN left_no ELSE right_no END
+    FROM visits JOIN saved_tree_nodes USING (saved_model_id, tree_no, node_no)
+        JOIN scaled USING (saved_model_id, txn_id, feature_no)
+), votes AS (
+    SELECT saved_model_id, txn_id, avg(fraud_share) AS probability
+    FROM visits JOIN saved_tree_nodes USING (saved_model_id, tree_no, node_no)
+    WHERE left_no = -1 GROUP BY saved_model_id, txn_id
+)
+SELECT saved_model_id, txn_id, {FINITE_AMOUNT} AS amount, probability,
+    CASE WHEN NOT complete THEN 'REJECTED' WHEN probability > 0.5 THEN 'FRAUD' ELSE 'LEGITIMATE' END AS verdict
+FROM payments LEFT JOIN votes USING (saved_model_id, txn_id) JOIN incoming USING (txn_id)"""
+
 SAVED_SCORER_EVALUATION = f"""
 WITH {USABLE}, cases AS (
     SELECT class_label, z AS score, (z > 0)::INT AS prediction FROM {with_log_odds("usable")}

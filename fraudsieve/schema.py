@@ -46,4 +46,11 @@ TABLE_SCHEMAS = {
     "model_scores": "txn_id bigint, model_id bigint, bank_id bigint, score double",
     "scoring_models": "model_id bigint, model_name string",
     "scorer_terms": "term string, center double, spread double, weight double",
+    "saved_scalers": (
+        "scaler_row_id bigint, saved_model_id bigint, feature_no int, feature string, center double, spread double"
+    ),
+    "saved_tree_nodes": (
+        "node_id bigint, saved_model_id bigint, tree_no int, node_no int, feature_no int, threshold double,"
+        " left_no int, right_no int, fraud_share double"
+    ),
 }

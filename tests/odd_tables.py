@@ -27,6 +27,7 @@ def odd_tables():
         "model_scores": _model_scores(random, labelled),
         "scoring_models": [{"model_id": number, "model_name": f"Modèle, n° {number}"} for number in (1, 2, 4, 9)],
         "scorer_terms": _scorer_terms(random),
+        **_saved_trees(random),
     }
 
 
@@ -178,3 +179,30 @@ def _scorer_terms(random):
         for name in reversed(FEATURES)
     ]
     return [{"term": "intercept", "center": 0.0, "spread": 1.0, "weight": -2.0}, *terms]
+
+
+def _saved_trees(random):
+    """Four random trees on all features, one of them a lone leaf, and one tree on three features in another order."""
+    models = {5: (FEATURES, [0, 3, 5, 5]), 2: (["v9", "amount", "v1"], [4])}
+
+    def grow(node_no, depth, n_features):
+        node = {"node_no": node_no, "fraud_share": random.integers(5) / 4}
+        if depth == 0:
+            return [node | {"feature_no": -1, "threshold": 0.0, "left_no": -1, "right_no": -1}]
+        left, right = 3 * node_no + 2, 3 * node_no + 1
+        test = {"feature_no": random.integers(n_features) + 1, "threshold": [0.0, 0.3][depth % 2]}
+        below = grow(right, depth - 1, n_features) + grow(left, random.integers(depth), n_features)
+        return [*below, node | test | {"left_no": left, "right_no": right}]
+
+    scalers = [
+        {"saved_model_id": model, "feature_no": no, "feature": name, "center": 9.99 * (name == "amount"), "spread": 3}
+        for model, (features, _) in models.items()
+        for no, name in enumerate(features, 1)
+    ]
+    nodes = [
+        node | {"saved_model_id": model, "tree_no": tree_no}
+        for model, (features, depths) in models.items()
+        for tree_no, depth in enumerate(depths, 1)
+        for node in grow(0, depth, len(features))
+    ]
+    return {"saved_scalers": scalers[::-1], "saved_tree_nodes": nodes}

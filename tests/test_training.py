@@ -3,7 +3,7 @@ import pandas as pd
 import pytest
 
 from fraudsieve.errors import InputError, StorageError
-from fraudsieve.operators.learners import BASELINE_FOREST, CANDIDATES, Forest, Logistic
+from fraudsieve.operators.learners import BASELINE_FOREST, CANDIDATES, SMOTE_LOGISTIC, Forest, Logistic
 from fraudsieve.operators.training import TrainingData, fit_models
 from fraudsieve.plans import selection, training
 from fraudsieve.plans.preparation import feature_label_projection, read_training_data
@@ -81,10 +81,12 @@ def test_each_model_learns_and_scores_the_same_once_saved(spark, any_dir, tmp_pa
     assert (model.name, list(model.features)) == (name, FEATURES)
     assert dict(again.collect()) == scored.probability.to_dict()
     if max_depth:
-        assert {part.getMaxDepth() for part in model.parts} == {max_depth}
+        estimators = CANDIDATES[NAMES.index(name)].estimators(len(usable), len(FEATURES), seed=42)
+        assert {each.getMaxDepth() for each in estimators} == {max_depth}
+        assert model.nodes.n_rows[model.nodes.left_no >= 0].min() >= (10 if "smote" in name else 2)
     if n_trees:
-        assert sum(part.getNumTrees for part in model.parts) == n_trees
-        assert {part.getFeatureSubsetStrategy() for part in model.parts} == {"5"}
+        assert set(model.nodes.tree_no) == set(range(1, n_trees + 1))
+        assert {each.getFeatureSubsetStrategy() for each in estimators} == {"5"}
 
 
 def test_a_forest_depends_on_the_seed_but_not_on_partitioning(spark, odd_dir):
@@ -98,11 +100,29 @@ def test_a_forest_depends_on_the_seed_but_not_on_partitioning(spark, odd_dir):
     assert scores(labelled, 42) == scores(labelled.repartition(5), 42) != scores(labelled, 43)
 
 
-def test_the_baseline_can_cut_off_a_rare_tail_of_fraud(spark):
-    rows = spark.range(6_000).selectExpr("id AS txn_id", "double(id) AS amount", "int(id >= 5940) AS class_label")
-    data = TrainingData.from_payments(rows)
+@pytest.mark.parametrize(("n_rows", "n_fraud"), [(6_000, 60), (100_000, 50), (200_000, 20)])
+def test_the_baseline_can_cut_off_a_rare_tail_of_fraud(spark, n_rows, n_fraud):
+    label = f"int(id >= {n_rows - n_fraud}) AS class_label"
+    data = TrainingData.from_payments(spark.range(n_rows).selectExpr("id AS txn_id", "double(id) AS amount", label))
     predictions = data.test_predictions(fit_models(data, [BASELINE_FOREST])).toPandas()
-    assert predictions.prediction[predictions.class_label == 1].mean() >= 0.5
+    assert predictions.prediction[predictions.class_label == 1].mean() >= 0.75
+    assert predictions.prediction[predictions.class_label == 0].sum() <= 2
+
+
+def test_trees_are_fitted_to_a_bounded_sample_and_still_score_every_row(spark, data_dir, tmp_path):
+    scored = training.train_decision_tree(spark, data_dir, str(tmp_path), neighbor_recall=0.9, max_fit_rows=601)
+    scored, root = scored.toPandas(), load_model(spark, str(tmp_path)).nodes.iloc[0]
+    assert (root.n_rows, root.fraud_share) == (601, 301 / 601)
+    assert sorted(scored.txn_id) == usable_payments(data_dir).index.tolist()
+    assert pairwise_auc(scored.class_label, scored.probability) >= AUC_FLOORS["smote_dt"]
+
+
+def test_the_sample_keeps_the_class_shares_and_the_logistic_model_gets_all_rows(spark):
+    rows = spark.range(5_000).selectExpr("id AS txn_id", "double(id) AS amount", "int(id % 50 = 0) AS class_label")
+    data = TrainingData.from_payments(rows, max_fit_rows=500)
+    sizes = data.fitted_sizes(BASELINE_FOREST)
+    assert dict(data.training_rows(False, sizes).groupBy("class_label").count().collect()) == sizes == {0: 490, 1: 10}
+    assert data.fitted_sizes(SMOTE_LOGISTIC) == {0: 3_920, 1: 3_920}
 
 
 def test_importances_favour_the_telling_feature_and_ignore_a_constant_one(spark, tmp_path):
@@ -115,6 +135,12 @@ def test_importances_favour_the_telling_feature_and_ignore_a_constant_one(spark,
     assert ranked.in_top_ten.tolist() == [True] * 10 + [False] * 19
 
 
+def test_the_feature_that_parts_the_classes_most_is_in_the_top_ten(spark, data_dir):
+    usable = usable_payments(data_dir)
+    telling = standardised(usable).groupby(usable.class_label).mean().diff().iloc[1].abs().idxmax()
+    assert telling in {row.feature for row in training.feature_importance(spark, data_dir).collect() if row.in_top_ten}
+
+
 @pytest.mark.parametrize("folder", ["data_dir", "tiny_dir", "odd_dir"])
 def test_logistic_weights_reach_the_true_minimum(spark, request, tmp_path, folder):
     folder = request.getfixturevalue(folder)
@@ -148,6 +174,8 @@ def test_the_batch_run_copes_with_odd_rows_and_a_rerun_replaces_its_output(spark
         comparison = selection.batch_training_run(spark, odd_dir, str(tmp_path), seed=seed).toPandas()
         predictions = current_release(spark, str(tmp_path)).read("predictions").toPandas()
         assert_comparison_follows_from(comparison, predictions, NAMES)
+        verdicts = current_release(spark, str(tmp_path)).read("verdicts").toPandas()
+        assert (verdicts.scored == (verdicts.verdict != "REJECTED")).all() and not verdicts.scored.all()
         tested.append(set(predictions.txn_id))
     assert tested[0] != tested[1] and tested[0] | tested[1] <= set(usable_payments(odd_dir).index)
 
@@ -165,7 +193,8 @@ def test_the_saved_winner_gives_the_same_verdicts_in_any_job(spark, data_dir, ba
     comparison, output = batch_run
     verdicts = current_release(spark, output).read("verdicts")
     assert {row.model for row in verdicts.collect()} == {comparison.model.iloc[0]}
-    assert rows_of(score_with_saved_model(spark, data_dir, output)) == rows_of(verdicts)
+    again = score_with_saved_model(spark, data_dir, model_dir=output).drop("saved_model_id")
+    assert rows_of(again) == rows_of(verdicts.drop("scored", "model"))
     assert_same_table(selection.score_with_winner(spark, data_dir).toArrow(), verdicts.toArrow())
 
 
@@ -177,10 +206,10 @@ def test_the_winner_catches_frauds_that_are_reported_later(spark, data_dir, batc
 
 
 def test_incomplete_and_repeated_payments_get_one_verdict_from_a_saved_model(spark, odd_dir, batch_run):
-    verdicts = score_with_saved_model(spark, odd_dir, batch_run[1]).toPandas()
+    verdicts = score_with_saved_model(spark, odd_dir, model_dir=batch_run[1]).toPandas()
     assert sorted(verdicts.txn_id) == sorted({row["txn_id"] for row in odd_tables()["incoming_txns"]})
     rejected = verdicts[verdicts.verdict == "REJECTED"]
-    assert len(rejected) == 4 and not rejected.scored.any() and rejected.probability.isna().all()
+    assert len(rejected) == 4 and rejected.probability.isna().all()
 
 
 def test_the_baseline_is_saved_when_it_ties_for_the_best_recall(spark, tmp_path):
@@ -202,6 +231,21 @@ def test_a_run_on_generated_payments_needs_no_input(spark):
     assert (comparison.roc_auc >= comparison.model.map(AUC_FLOORS)).all()
 
 
+def test_the_default_generated_run_catches_fraud_with_every_model(spark, tiny_dir):
+    comparison = selection.synthetic_training_run(spark, tiny_dir).toPandas()
+    assert dict(zip(comparison.model, comparison.n_fit)) == dict.fromkeys(NAMES, 15_840) | {"baseline_rf": 8_000}
+    assert set(zip(comparison.n_rows, comparison.n_test, comparison.test_frauds)) == {(10_000, 2_000, 20)}
+    assert comparison.recall.min() >= 0.4 and comparison.accuracy.min() >= 0.9
+    assert (comparison.roc_auc >= comparison.model.map(AUC_FLOORS)).all()
+
+
+def test_the_sample_uploads_train_useful_models(spark, data_dir, tmp_path):
+    comparison = selection.upload_training_run(spark, data_dir, str(tmp_path)).toPandas()
+    predictions = current_release(spark, str(tmp_path)).read("predictions").toPandas()
+    assert_comparison_follows_from(comparison, predictions, NAMES)
+    assert comparison.roc_auc.max() >= 0.8
+
+
 def test_uploads_train_on_whatever_columns_they_share(spark, tmp_path):
     random, folder = np.random.default_rng(6), tmp_path / "uploads"
     folder.mkdir()
