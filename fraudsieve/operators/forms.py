@@ -5,15 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from fraudsieve.functions.values import array_of, double, finite_or_null, text
-from fraudsieve.schema import CARD_FEATURES, CARD_FIELDS, VECTOR
+from fraudsieve.schema import AMOUNT_FIELD, CARD_FEATURES, CARD_FIELDS, VECTOR
 
 # What the form shows for a feature that nobody has entered.
 DEFAULT_VALUE = 0.0
 
 
 def form_fields(features: Sequence[str]) -> list[str]:
-    """The form's name for each feature: V1..V28 and Amount for the card features, else the feature's own."""
-    spelling = dict(zip(CARD_FEATURES, CARD_FIELDS))
+    """The form's name for each feature: V1..V28 and Amount for the card features, else the feature's own.
+
+    A model that was trained on uploaded files has the form's spelling already.
+    """
+    spelling = {} if AMOUNT_FIELD in features else dict(zip(CARD_FEATURES, CARD_FIELDS))
     return [spelling.get(name, name) for name in features]
 
 

@@ -33,5 +33,10 @@ def with_verdict(scored: DataFrame) -> DataFrame:
 
 def rejected_payments(payments: DataFrame, features: Sequence[str]) -> DataFrame:
     """The payments that can't be scored, whole, with the features at fault in ``bad_columns``."""
-    incomplete = payments.where(f"NOT {all_finite(map(quoted, features))}")
-    return incomplete.withColumn("bad_columns", F.expr(f"array_join({non_finite_columns(features)}, ',')"))
+    is_faulty, bad_columns = faults(features)
+    return payments.where(is_faulty).withColumn("bad_columns", F.expr(bad_columns))
+
+
+def faults(features: Sequence[str]) -> tuple[str, str]:
+    """Expressions for whether a payment can't be scored, and for the list of the features at fault."""
+    return f"NOT {all_finite(map(quoted, features))}", f"array_join({non_finite_columns(features)}, ',')"

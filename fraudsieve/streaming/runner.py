@@ -55,9 +55,9 @@ class StreamJob:
         with _default_settings(self.spark, STATE_SETTINGS | local_partitioning(self.spark)):
             self._queries.append(writer.start())
 
-    def append(self, name: str, rows: DataFrame) -> None:
+    def append(self, name: str, rows: DataFrame, partition_by: str) -> None:
         """Append a stream to the Parquet table ``name``. The sink's own log makes this exactly-once."""
-        self.start(name, rows.writeStream.format("parquet").option("path", self.path(name)))
+        self.start(name, rows.writeStream.format("parquet").partitionBy(partition_by).option("path", self.path(name)))
 
     def upsert(self, name: str, rows: DataFrame, keys: list[str]) -> KeyedTable:
         """Keep the keyed table ``name`` current with a streaming aggregate. Only changed rows are written."""

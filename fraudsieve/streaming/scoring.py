@@ -1,20 +1,29 @@
-"""Verdicts for payments as they arrive."""
+"""Verdicts for payments as they arrive.
+
+Each job reads its source once, with one state store, and appends to ``<output>/scored``. That folder holds two
+tables, ``table=verdicts`` and ``table=rejected``, which are committed together. ``read_verdicts`` and
+``read_rejected`` read what has been committed.
+"""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fraudsieve.functions.values import is_complete
 from fraudsieve.operators.forms import align_entries, form_fields
 from fraudsieve.operators.learners import SMOTE_FOREST
-from fraudsieve.operators.scoring import rejected_payments, score_payments, with_verdict
-from fraudsieve.operators.training import fit_models
-from fraudsieve.plans.preparation import read_training_data
+from fraudsieve.operators.scoring import FraudModel, faults, score_payments, with_verdict
+from fraudsieve.operators.training import MAX_FIT_ROWS, TrainingData, fit_models
+from fraudsieve.plans.preparation import read_training_data, read_uploaded_training_data
 from fraudsieve.plans.saved_models import load_model, model_in_use, save_model
 from fraudsieve.schema import AMOUNT, AMOUNT_FIELD, DEFAULT_SEED, KEY, VECTOR
 from fraudsieve.sources.tables import stream_table
-from fraudsieve.storage.releases import find_release, publish
+from fraudsieve.storage.releases import Release, find_release, publish
+from fraudsieve.storage.scratch import temporary_tables
 from fraudsieve.streaming.repeats import first_deliveries
 from fraudsieve.streaming.runner import StreamJob
 
+_SCORED = "scored"
+
 
 def score_stream(
     spark: SparkSession,
@@ -24,17 +33,16 @@ def score_stream(
     model_dir: str | None = None,
     interval: float | None = None,
 ) -> DataFrame:
-    """Score each incoming payment once with a saved model, appending to ``verdicts`` and ``rejected``.
+    """Score each incoming payment once with a saved model, appending verdicts and rejected payments.
 
     The model is ``scorer_terms``, or the one that a training job saved in ``model_dir``.
     """
     incoming = stream_table(spark, data_dir, "incoming_txns")
     model = model_in_use(spark, data_dir, model_dir, incoming)
-    verdicts = with_verdict(first_deliveries(score_payments(incoming, model, [KEY, "received_at"]), [KEY]))
-    with StreamJob(spark, output, interval) as job:
-        job.append("verdicts", verdicts)
-        job.append("rejected", first_deliveries(rejected_payments(incoming, model.features), [KEY]))
-    return spark.read.schema(verdicts.schema).parquet(job.path("verdicts"))
+    is_faulty, bad_columns = faults(model.features)
+    marked = incoming.selectExpr("*", f"if({is_faulty}, struct(*, {bad_columns} AS bad_columns), NULL) AS rejected")
+    scored = with_verdict(score_payments(marked, model, ["rejected", KEY, "received_at"]))
+    return _append_once(StreamJob(spark, output, interval), scored, KEY)
 
 
 def live_form_scoring(
@@ -44,40 +52,92 @@ def live_form_scoring(
     *,
     model_dir: str | None = None,
     seed: int = DEFAULT_SEED,
+    neighbor_recall: float | None = None,
+    max_fit_rows: int = MAX_FIT_ROWS,
     interval: float | None = None,
 ) -> DataFrame:
-    """Score each form request once with the balanced forest, appending to ``verdicts`` and ``rejected``.
+    """Score each form request once with the balanced forest, appending verdicts and rejected requests.
 
     The model is the one that a training job saved in ``model_dir``. Without that, the first run trains the
     forest and saves it in ``<output>/forest``, and restarts reuse it.
     """
     job = StreamJob(spark, output, interval)
-    model = load_model(spark, model_dir or _train_forest_once(spark, data_dir, job.path("forest"), seed))
+    if model_dir:
+        model = load_model(spark, model_dir)
+    else:
+        model = _forest_of(job, lambda _: read_training_data(spark, data_dir, seed, neighbor_recall, max_fit_rows))
+    return _score_requests(job, data_dir, model, form_fields(model.features)).drop("n_features")
+
+
+def upload_form_scoring(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    *,
+    seed: int = DEFAULT_SEED,
+    neighbor_recall: float | None = None,
+    max_fit_rows: int = MAX_FIT_ROWS,
+    interval: float | None = None,
+) -> DataFrame:
+    """Train the balanced forest on the uploaded files, then score each form request once with it.
+
+    The form's fields are the columns that all accepted files share. The first run saves the forest, the refused
+    files and the unusable lines in ``<output>/forest``, and restarts reuse it.
+    """
+
+    def read_data(release: Release) -> TrainingData:
+        return read_uploaded_training_data(release, data_dir, seed, neighbor_recall, max_fit_rows)
+
+    job = StreamJob(spark, output, interval)
+    forest = _forest_of(job, read_data)
+    return _score_requests(job, data_dir, forest, forest.features)
+
+
+def read_verdicts(spark: SparkSession, output: str) -> DataFrame:
+    """One verdict per payment or request that a scoring stream has seen, rejected ones included."""
+    return _verdicts(spark.read.parquet(f"{output}/{_SCORED}"))
+
+
+def read_rejected(spark: SparkSession, output: str) -> DataFrame:
+    """The payments or requests that a scoring stream could not score, whole and once each."""
+    return spark.read.parquet(f"{output}/{_SCORED}").where("table = 'rejected'").select("rejected.*")
 
-    requests, fields = stream_table(spark, data_dir, "form_requests"), form_fields(model.features)
-    aligned = align_entries(requests, fields)
-    scored = with_verdict(model.score(aligned)).selectExpr(
+
+def _verdicts(stored: DataFrame) -> DataFrame:
+    return stored.where("table = 'verdicts'").drop("table", "rejected")
+
+
+def _append_once(job: StreamJob, scored: DataFrame, key: str) -> DataFrame:
+    """Run the stream and return its verdicts. ``rejected`` holds the input row if it wasn't scored, else null."""
+    tables = "explode(if(rejected IS NULL, array('verdicts'), array('verdicts', 'rejected'))) AS table"
+    routed = first_deliveries(scored, [key]).selectExpr("*", tables)
+    rows = routed.selectExpr("* EXCEPT (rejected)", "if(table = 'rejected', rejected, NULL) AS rejected")
+    with job:
+        job.append(_SCORED, rows, "table")
+    return _verdicts(job.spark.read.schema(rows.schema).parquet(job.path(_SCORED)))
+
+
+def _score_requests(job: StreamJob, data_dir: str, model: FraudModel, fields: Sequence[str]) -> DataFrame:
+    requests = stream_table(job.spark, data_dir, "form_requests")
+    scored = with_verdict(model.score(align_entries(requests, fields))).selectExpr(
         "request_id",
+        f"{len(fields)} AS n_features",
         f"{VECTOR}[{fields.index(AMOUNT_FIELD)}] AS {AMOUNT}",
         "n_defaulted",
         "probability IS NOT NULL AS scored",
         "probability",
         "verdict",
+        f"if(probability IS NULL, struct({', '.join(requests.columns)}), NULL) AS rejected",
     )
-    verdicts = first_deliveries(scored, ["request_id"])
-    rejected = aligned.where(f"NOT {is_complete()}").select(*requests.columns)
-    with job:
-        job.append("verdicts", verdicts)
-        job.append("rejected", first_deliveries(rejected, ["request_id"]))
-    return spark.read.schema(verdicts.schema).parquet(job.path("verdicts"))
+    return _append_once(job, scored, "request_id")
 
 
-def _train_forest_once(spark: SparkSession, data_dir: str, model_dir: str, seed: int) -> str:
-    if find_release(spark, model_dir) is None:
-        (forest,) = fit_models(read_training_data(spark, data_dir, seed), [SMOTE_FOREST])
-        with publish(spark, model_dir) as release:
-            save_model(release, forest)
-    return model_dir
+def _forest_of(job: StreamJob, read_data: Callable[[Release], TrainingData]) -> FraudModel:
+    """The job's own forest, which is trained and saved on its first run."""
+    if find_release(job.spark, job.path("forest")) is None:
+        with temporary_tables(), publish(job.spark, job.path("forest")) as release:
+            save_model(release, *fit_models(read_data(release), [SMOTE_FOREST]))
+    return load_model(job.spark, job.path("forest"))
 
 
-JOBS = (score_stream, live_form_scoring)
+JOBS = (score_stream, live_form_scoring, upload_form_scoring)

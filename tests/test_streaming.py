@@ -12,6 +12,7 @@ from fraudsieve.plans.scoring import score_with_saved_model
 from fraudsieve.sources.tables import read_table
 from fraudsieve.storage import keyed_table
 from fraudsieve.storage.keyed_table import KeyedTable
+from fraudsieve.storage.releases import current_release
 from fraudsieve.storage.upload_store import UploadStore
 from fraudsieve.streaming import ingestion, monitoring, results_sql, runner, scoring
 from tests.odd_tables import odd_tables
@@ -23,7 +24,7 @@ STREAMS = [
     (monitoring.stream_verdict_outcomes, results_sql.VERDICT_OUTCOMES, ["incoming_txns", "txn_outcomes"]),
     (monitoring.stream_model_metrics, results_sql.MODEL_METRICS, ["model_scores"]),
     (monitoring.stream_scaler_fit, results_sql.SCALER_STATISTICS, ["card_txns"]),
-    (ingestion.stream_csv_ingest, results_sql.FILE_FIGURES, ["csv_lines"]),
+    (ingestion.stream_csv_ingest, results_sql.FILE_FIGURES, ["csv_lines", "csv_files"]),
 ]
 
 every_stream = pytest.mark.parametrize(
@@ -79,12 +80,23 @@ def test_a_batch_that_was_written_but_not_committed_counts_once(spark, tmp_path,
     assert_matches_sql(job(spark, folder, f"{tmp_path}/out"), sql, folder)
 
 
+def test_lines_wait_for_headers_that_arrive_alone_and_late(spark, tmp_path):
+    tables = odd_tables()
+    for delivery in ({"csv_files": [], "csv_lines": tables["csv_lines"]}, {"csv_files": tables["csv_files"]}):
+        folder = write_tables(tmp_path / "in", **delivery)
+        figures = ingestion.stream_csv_ingest(spark, folder, f"{tmp_path}/out")
+    assert_matches_sql(figures, results_sql.FILE_FIGURES, folder)
+    assert_matches_sql(UploadStore(spark, f"{tmp_path}/out/uploads").quarantine(), ingestion_sql.CSV_REJECTS, folder)
+
+
 def test_rejected_payments_reach_their_own_table_once(spark, tmp_path):
     for folder in deliveries(tmp_path / "in", ["incoming_txns"], 2):
         verdicts = scoring.score_stream(spark, folder, f"{tmp_path}/out")
-    rejected = [row.txn_id for row in spark.read.parquet(f"{tmp_path}/out/rejected").collect()]
+    rejected = [row.txn_id for row in scoring.read_rejected(spark, f"{tmp_path}/out").collect()]
     assert len(rejected) == 4
     assert sorted(rejected) == sorted(row.txn_id for row in verdicts.where("verdict = 'REJECTED'").collect())
+    assert rows_of(scoring.read_verdicts(spark, f"{tmp_path}/out")) == rows_of(verdicts)
+    assert [query.name for query in (tmp_path / "out" / "checkpoints").iterdir()] == ["scored"]
     assert all(spark.conf.get(key, None) is None for key in runner.STATE_SETTINGS)
 
 
@@ -124,12 +136,31 @@ def test_live_requests_score_as_in_a_batch_and_a_restart_reuses_the_forest(spark
         (1_999.0, 28, True),
     ]
     assert [row.verdict for row in verdicts[2:8]] == ["LEGITIMATE"] * 3 + ["REJECTED"] * 3
-    assert sorted(row.request_id for row in spark.read.parquet(f"{tmp_path}/out/rejected").collect()) == [5, 6, 7]
+    assert sorted(row.request_id for row in scoring.read_rejected(spark, f"{tmp_path}/out").collect()) == [5, 6, 7]
+
+
+def test_requests_are_scored_on_the_uploaded_files_own_fields(spark, tmp_path):
+    # Made up so that both features of every fraud lie far above those of all other payments.
+    lines = [f"{n + 100 * (n < 15)},{int(n < 15)},{n + 100 * (n < 15)}" for n in range(60)]
+    entered = [[("v1", 110.0), ("Amount", 110.0)], [("V1", 110.0), ("Amount", 20.0)], [("v1", None)], None]
+    folder = write_tables(
+        tmp_path / "in",
+        csv_files=[{"file_id": 1, "header_line": "v1,Class,Amount"}],
+        csv_lines=[{"line_id": n, "file_id": 1, "line_text": line} for n, line in enumerate([*lines, "junk"])],
+        form_requests=[{"request_id": n, "entries": entries} for n, entries in enumerate(entered)] * 2,
+    )
+    assert sorted(scoring.upload_form_scoring(spark, folder, f"{tmp_path}/out").collect()) == [
+        (0, 2, 110.0, 0, True, 1.0, "FRAUD"),
+        (1, 2, 20.0, 1, True, 0.0, "LEGITIMATE"),
+        (2, 2, 0.0, 1, False, None, "REJECTED"),
+        (3, 2, 0.0, 2, True, 0.0, "LEGITIMATE"),
+    ]
+    assert current_release(spark, f"{tmp_path}/out/forest").read("quarantine").first().line_text == "junk"
 
 
 @pytest.mark.parametrize("train", [training.train_decision_tree, training.logistic_coefficients])
 def test_a_stream_gives_the_verdicts_of_a_batch_with_any_saved_model(spark, odd_dir, tmp_path, train):
     train(spark, odd_dir, str(tmp_path))
     streamed = scoring.score_stream(spark, odd_dir, model_dir=str(tmp_path)).drop("received_at")
-    in_batch = score_with_saved_model(spark, odd_dir, str(tmp_path)).drop("scored", "model")
+    in_batch = score_with_saved_model(spark, odd_dir, model_dir=str(tmp_path)).drop("saved_model_id")
     assert rows_of(streamed) == rows_of(in_batch)
