@@ -145,3 +145,17 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_file: str | None
     """Pack the documents into sequences of 1,024 tokens, and report where each piece goes."""
     pieces = packing.cut_into_pieces(read(spark, data_dir, "documents"), tokenizer_file or default_tokenizer_file())
     return packing.pack(pieces.selectExpr("doc_id", "piece", "start", "length", "crc32(ids) AS ids_crc32"))
+
+
+JOBS = (
+    personal_data,
+    benchmark_overlap,
+    quality_scores,
+    exact_duplicates,
+    license_labels,
+    predicted_languages,
+    archive_pages,
+    repeated_lines,
+    packed_pieces,
+    near_duplicates,
+)
