@@ -4,7 +4,7 @@ import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import wraps
+from functools import cache, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,8 +25,13 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     if not context.master.startswith("local"):
         raise StorageError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="fraudsieve-"))
-    return context.getCheckpointDir()
+    return f"file:{_local_folder().name}"
+
+
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """Removed when the interpreter ends."""
+    return tempfile.TemporaryDirectory(prefix="fraudsieve-", ignore_cleanup_errors=True)
 
 
 def scratch_folder(spark: SparkSession) -> str:
