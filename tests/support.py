@@ -48,11 +48,10 @@ def settings(spark, overrides):
 
 def run_sql(sql, data_dir):
     with duckdb.connect() as database:
-        for name in TABLE_SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql:
                 source = path / "*.parquet" if path.is_dir() else path
-                database.execute(f"CREATE TABLE {name} AS FROM read_parquet('{source}')")
+                database.execute(f"CREATE TABLE {path.stem} AS FROM read_parquet('{source}')")
         return database.sql(sql).to_arrow_table()
 
 
