@@ -3,7 +3,6 @@
 import hashlib
 import zlib
 
-import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
@@ -15,18 +14,11 @@ from fraudsieve.llm import jobs, jobs_sql
 from fraudsieve.storage.releases import current_release
 from tests.llm.brute_force import identifiers
 from tests.llm.support import assert_gapless, prose, words_in
-from tests.support import assert_same_table
+from tests.support import assert_same_table, run_sql
 
 TABLES = ("documents", "benchmark", "pages", "labels")
 
 
-def run_sql(sql, folder):
-    with duckdb.connect() as database:
-        for name in TABLES:
-            database.execute(f"CREATE TABLE {name} AS FROM '{folder}/{name}.parquet'")
-        return database.sql(sql).to_arrow_table()
-
-
 @pytest.fixture(scope="module")
 def sample(data_dir):
     docs, labels = (pd.read_parquet(f"{data_dir}/{name}.parquet") for name in ("documents", "labels"))
