@@ -1,5 +1,6 @@
 """The two small fits behind the quality classifier: a label model on vote counts, and a sparse linear scorer."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -12,6 +13,7 @@ _PRIOR_VOTES = (2.0, 0.5)
 _MAX_EM_STEPS = 200
 # The scorer admits this many features at a time, this often, and then adjusts all that it has.
 _ADMITTED, _ADMISSIONS, _SWEEPS = 32, 16, 6
+_FEATURES_AT_ONCE = 2_048
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -61,30 +63,26 @@ class LinearScorer:
     weights: np.ndarray
 
     @classmethod
-    def fit(cls, features: np.ndarray, bounds: np.ndarray, targets: np.ndarray, penalty: float) -> Self:
+    def fit(cls, documents: Sequence[np.ndarray], targets: np.ndarray, penalty: float) -> Self:
         """Fit probabilities by coordinate descent with an L1 penalty, admitting the most promising features first.
 
-        Few features get a weight, so a long text doesn't drift to a verdict through thousands of harmless words.
+        ``documents`` are the distinct features of each text. Few features get a weight, so a long text doesn't
+        drift to a verdict through thousands of harmless words.
         """
-        sizes = np.diff(bounds)
-        hashes, features = np.unique(features, return_inverse=True)
+        holders = _Holders(documents, penalty)
         bias = float(np.log((targets.sum() + 1) / (len(targets) - targets.sum() + 0.5)))
-        margins, weights, holders = np.full(len(targets), bias), {}, {}
+        margins, weights = np.full(len(targets), bias), {}
         for _ in range(_ADMISSIONS):
-            pull = np.abs(np.bincount(features, np.repeat(sigmoid(margins) - targets, sizes), minlength=1))
+            pull = np.abs(holders.sums(sigmoid(margins) - targets))
             pull[list(weights)] = 0
             strong = np.flatnonzero(pull > penalty)
-            admitted = strong[np.argsort(-pull[strong], kind="stable")[:_ADMITTED]]
-            places = np.flatnonzero(np.isin(features, admitted, kind="table"))
-            for feature in admitted.tolist():
-                holders[feature] = np.searchsorted(bounds, places[features[places] == feature], "right") - 1
-                weights[feature] = 0.0
+            weights |= dict.fromkeys(strong[np.argsort(-pull[strong], kind="stable")[:_ADMITTED]].tolist(), 0.0)
             for _ in range(_SWEEPS):
-                for feature, rows in holders.items():
-                    weights[feature] = _descend(margins, rows, targets, weights[feature], penalty)
+                for number, weight in weights.items():
+                    weights[number] = _descend(margins, holders.of(number), targets, weight, penalty)
                 bias = _descend(margins, slice(None), targets, bias, 0)
-        used = {feature: weight for feature, weight in sorted(weights.items()) if weight}
-        return cls(bias, hashes[np.array(list(used), int)], np.array(list(used.values())))
+        used = {number: weight for number, weight in sorted(weights.items()) if weight}
+        return cls(bias, holders.features[np.array(list(used), int)], np.array(list(used.values())))
 
     def predict(self, features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         slots = np.searchsorted(self.features, features)
@@ -93,6 +91,37 @@ class LinearScorer:
         return sigmoid(self.bias + np.bincount(rows, self.weights[slots[places]], len(bounds) - 1))
 
 
+class _Holders:
+    """The documents that hold each of ``features``, at eight bytes per pair.
+
+    A feature with ``min_holders`` documents or fewer can never outweigh the penalty, and is not listed.
+    """
+
+    def __init__(self, documents: Sequence[np.ndarray], min_holders: float):
+        pairs, end = np.empty((sum(map(len, documents)), 2), "<i4"), 0
+        for row, features in enumerate(documents):
+            start, end = end, end + len(features)
+            pairs[start:end, 0], pairs[start:end, 1] = row, features
+        pairs.view("<i8").sort(axis=0)
+        self._rows, features = pairs.T
+        bounds = np.flatnonzero(np.r_[True, features[1:] != features[:-1], True]).astype(np.int32)
+        is_listed = np.diff(bounds) > min_holders
+        self._starts, self._ends = bounds[:-1][is_listed], bounds[1:][is_listed]
+        self.features = features[self._starts]
+
+    def of(self, number: int) -> np.ndarray:
+        return self._rows[self._starts[number] : self._ends[number]]
+
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        """Per feature, the sum of its documents' values."""
+        sums = np.empty(len(self.features))
+        for first in range(0, len(sums), _FEATURES_AT_ONCE):
+            starts, ends = (limits[first : first + _FEATURES_AT_ONCE] for limits in (self._starts, self._ends))
+            running = np.r_[0, values[self._rows[starts[0] : ends[-1]]].cumsum()]
+            sums[first : first + _FEATURES_AT_ONCE] = running[ends - starts[0]] - running[starts - starts[0]]
+        return sums
+
+
 def _accuracy(votes: np.ndarray, right: int, weights: np.ndarray) -> np.ndarray:
     return (weights @ (votes == right) + _PRIOR_VOTES[0]) / (weights @ (votes != ABSTAIN) + sum(_PRIOR_VOTES))
 

@@ -12,17 +12,18 @@ A text without words, null included, scores 0 for form. If no labeller ever obje
 flags abstain, and an id with several flags counts as flagged if any is set. See ``corpus`` for other odd rows.
 """
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from fraudsieve.frames import small_table
 from fraudsieve.llm.corpus import Corpus, as_lookup, pick, unit_draw
-from fraudsieve.llm.kernels.arrays import list_array, list_values, small_batches, text_ranges
+from fraudsieve.llm.kernels.arrays import binary_array, list_array, small_batches, text_ranges
 from fraudsieve.llm.kernels.text_signals import hashed_features, measure
 from fraudsieve.llm.kernels.weak_labels import ABSTAIN, BAD, GOOD, LabelModel, LinearScorer
 from fraudsieve.llm.kernels.words import Words
@@ -107,17 +108,16 @@ def fit_quality_model(
     texts = Corpus(docs).texts
     with temporary_tables():
         voted = stage(_with_flag(_votes(texts), flags))
-        patterns = voted.groupBy("votes").count().orderBy("votes").toArrow()
+        patterns = voted.groupBy("votes").count().orderBy("votes").collect()
         chosen = _choose_sample(voted, max_sample_rows, max_sample_bytes, seed)
-        features = texts.join(F.broadcast(chosen), "doc").mapInArrow(_features, "place long, features array<int>")
-        sample = features.dropDuplicates(["place"]).join(F.broadcast(chosen), "place").toArrow().sort_by("place")
+        sample = _features_of(texts, chosen)
 
     def learn(own_votes: slice) -> Aspect:
-        labels = LabelModel.fit(_vote_matrix(patterns)[:, own_votes], patterns["count"].to_numpy())
-        votes = _vote_matrix(sample)[:, own_votes]
+        labels = LabelModel.fit(_vote_matrix(patterns)[:, own_votes], np.array([row["count"] for row in patterns]))
+        votes = _vote_matrix(chosen)[:, own_votes]
         covered = (votes != ABSTAIN).any(axis=1)
-        features, bounds = list_values(sample["features"].filter(covered))
-        return Aspect(labels, LinearScorer.fit(features, bounds, labels.posterior(votes[covered]), _PENALTY))
+        scorer = LinearScorer.fit(list(compress(sample, covered)), labels.posterior(votes[covered]), _PENALTY)
+        return Aspect(labels, scorer)
 
     return QualityModel(form=learn(_FORM_VOTES), civility=learn(_CIVILITY_VOTES))
 
@@ -162,23 +162,32 @@ def _with_flag(voted: DataFrame, flags: DataFrame | None) -> DataFrame:
     return voted.select("doc", "n_bytes", F.array_append("votes", flag.cast("tinyint")).alias("votes"))
 
 
-def _choose_sample(voted: DataFrame, max_rows: int, max_bytes: int, seed: int) -> DataFrame:
-    """Documents in a random order that depends only on them, each if it still fits, with their ``place`` in it."""
+def _choose_sample(voted: DataFrame, max_rows: int, max_bytes: int, seed: int) -> list[Row]:
+    """The keys and votes of documents, taken in a random order that depends only on them, each if it still fits."""
     drawn = voted.withColumn("draw", unit_draw("doc", F.lit(seed)))
     likely = drawn.where(F.col("draw") * voted.count() < 2 * max_rows).distinct()
     chosen = []
-    for row in likely.orderBy("draw").limit(max_rows).collect():
+    for row in likely.orderBy("draw").limit(max_rows).select("doc.*", "n_bytes", "votes").collect():
         if row.n_bytes <= max_bytes:
             max_bytes -= row.n_bytes
-            chosen.append((len(chosen), row.doc.asDict(), row.votes))
-    schema = "place long, doc struct<doc_id long, text_hash long>, votes array<tinyint>"
-    return small_table(voted.sparkSession, chosen, schema)
+            chosen.append(row)
+    return chosen
 
 
-def _features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches):
-        yield pa.record_batch({"place": batch["place"], "features": list_array(*hashed_features(batch["text"]))})
+def _features_of(texts: DataFrame, chosen: Sequence[Row]) -> list[np.ndarray]:
+    """The hashed features of the chosen documents, in their order."""
+
+    def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            features, bounds = hashed_features(batch["text"])
+            packed = binary_array(features, bounds * features.itemsize).cast(pa.binary())
+            yield pa.record_batch({"place": batch["place"], "features": packed})
+
+    keys = ((place, (row.doc_id, row.text_hash)) for place, row in enumerate(chosen))
+    wanted = small_table(texts.sparkSession, keys, "place long, doc struct<doc_id long, text_hash long>")
+    found = texts.join(F.broadcast(wanted), "doc").mapInArrow(extract, "place long, features binary")
+    return [np.frombuffer(features, np.int32) for _, features in sorted(found.distinct().collect())]
 
 
-def _vote_matrix(table: pa.Table) -> np.ndarray:
-    return list_values(table["votes"])[0].reshape(-1, _N_VOTES)
+def _vote_matrix(rows: Sequence[Row]) -> np.ndarray:
+    return np.array([row.votes for row in rows], np.int8).reshape(-1, _N_VOTES)

@@ -163,6 +163,6 @@ def test_expectation_maximisation_recovers_the_labellers_accuracies():
 def test_the_scorer_weighs_only_telling_features():
     random = np.random.default_rng(7)
     rows = [np.unique(np.r_[random.integers(10, 5_000, 60), [3] * (n % 10 == 0)]).astype(int) for n in range(1_000)]
-    scorer = LinearScorer.fit(np.concatenate(rows), bounds_of(list(map(len, rows))), np.arange(1_000) % 10 != 0, 2.0)
+    scorer = LinearScorer.fit(rows, np.arange(1_000) % 10 != 0, 2.0)
     assert scorer.features.tolist() == [3]
     assert scorer.predict(np.arange(3, 5_000), np.array([0, 1, 4_997])).round().tolist() == [0, 1]

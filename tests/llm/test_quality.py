@@ -56,7 +56,7 @@ def test_odd_rows_get_one_score_each_and_the_end_of_a_long_text_counts(spark, mo
 
 def test_labellers_are_judged_on_all_documents_while_the_sample_stays_bounded(spark, monkeypatch):
     fit, sizes = quality.LinearScorer.fit, []
-    monkeypatch.setattr(quality.LinearScorer, "fit", lambda *data: sizes.append(len(data[2])) or fit(*data))
+    monkeypatch.setattr(quality.LinearScorer, "fit", lambda *data: sizes.append(len(data[0])) or fit(*data))
     docs = documents(spark, mixture(range(600))[1])
     by_rows = fit_quality_model(docs, max_sample_rows=50)
     by_bytes = fit_quality_model(docs.repartition(5), max_sample_bytes=10_000)
