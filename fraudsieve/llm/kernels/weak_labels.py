@@ -13,6 +13,8 @@ _PRIOR_VOTES = (2.0, 0.5)
 _MAX_EM_STEPS = 200
 # The scorer admits this many features at a time, this often, and then adjusts all that it has.
 _ADMITTED, _ADMISSIONS, _SWEEPS = 32, 16, 6
+# Short steps and a little L2 penalty share a weight among features that always come together.
+_MAX_STEP, _RIDGE_SHARE = 0.4, 0.05
 _FEATURES_AT_ONCE = 2_048
 
 
@@ -132,7 +134,7 @@ def _descend(
     """One damped Newton step for the weight that ``rows`` share. Updates their margins and returns the weight."""
     predicted = sigmoid(margins[rows])
     curvature = predicted @ (1 - predicted) + 1.0
-    free = weight - (predicted - targets[rows]).sum() / curvature
-    step = np.clip(np.sign(free) * max(abs(free) - penalty / curvature, 0) - weight, -2, 2)
+    free = weight - ((predicted - targets[rows]).sum() + _RIDGE_SHARE * penalty * weight) / curvature
+    step = np.clip(np.sign(free) * max(abs(free) - penalty / curvature, 0) - weight, -_MAX_STEP, _MAX_STEP)
     margins[rows] += step
     return float(weight + step)
