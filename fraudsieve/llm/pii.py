@@ -30,6 +30,7 @@ from fraudsieve.llm.kernels.identifiers import KINDS, find_identifiers
 from fraudsieve.llm.kernels.words import Words
 from fraudsieve.storage.scratch import stage, staged_result
 
+_TALLIED_BYTES = 8 * 2**20
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "kind": pa.int32(), "end": pa.int64(), "replacement": pa.string()}))
 _SUSPECTS = "array<struct<term long, stem long, start long, end long, stem_text string>>"
 
@@ -90,9 +91,9 @@ def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """The hash of each word or stem that reveals an entity, as ``term``, with its highest ``disclosure``."""
     texts, n_docs = Corpus(docs).texts, docs.count()
     pairs = _cooccurrences(texts, policy)
-    count = partial(_count_terms, policy=policy, wanted=filter_of(pairs, "term"))
-    counts = texts.select("text").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n_term"))
-    measured = join_on_groups(pairs, as_lookup(stage(counts)), ["term"]).selectExpr(
+    tallies = texts.select("text").mapInArrow(partial(_count_terms, policy=policy), "term long, n long")
+    counts = tallies.groupBy("term").agg(F.sum("n").alias("n_term")).where(F.col("n_term") >= policy.min_texts)
+    measured = join_on_groups(as_lookup(pairs), stage(counts), ["term"]).selectExpr(
         "term",
         "n_texts",
         f"log2(n_both / n_entity * {n_docs} / n_term) AS bits",
@@ -188,10 +189,12 @@ def _mentions(batches: Iterable[pa.RecordBatch], policy: Policy) -> Iterator[pa.
         yield rows.drop_columns("text").append_column("terms", list_array(terms.view(np.int64), bounds))
 
 
-def _count_terms(batches: Iterable[pa.RecordBatch], policy: Policy, wanted: SharedFilter) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches):
-        terms, counts = np.unique(_Reading(batch["text"], policy).distinct_terms()[0], return_counts=True)
-        yield pa.record_batch({"term": terms.view(np.int64), "n": counts}).filter(wanted.contains(terms))
+def _count_terms(batches: Iterable[pa.RecordBatch], policy: Policy) -> Iterator[pa.RecordBatch]:
+    """The documents of each term, summed over long runs of text before they leave the task."""
+    for run in small_batches(batches, _TALLIED_BYTES):
+        found = [_Reading(batch["text"], policy).distinct_terms()[0] for batch in small_batches([run])]
+        terms, counts = np.unique(np.concatenate(found), return_counts=True)
+        yield pa.record_batch({"term": terms.view(np.int64), "n": counts})
 
 
 def _mark(batches: Iterable[pa.RecordBatch], policy: Policy, revealing: SharedFilter) -> Iterator[pa.RecordBatch]:
