@@ -4,7 +4,7 @@ The protected entities are e-mail and IP addresses, card and phone numbers, secr
 names. Masking one is not enough if a surname or a postcode nearly always comes with it. So the whole corpus is
 counted: an entity c carries -log p(c) of information, and a term t discloses log(p(c, t) / (p(c) p(t))) of that.
 A term that discloses too large a share is generalised to its first few characters, or removed if even those
-disclose too much. That holds in every document, whether or not the entity is there.
+disclose too much.
 
 No text is shuffled. Only entities that recur are paired with terms, and entities that always occur together, as in
 a copied address list, are paired once for all. See ``corpus`` for odd rows.
@@ -39,14 +39,15 @@ _SUSPECTS = "array<struct<term long, stem long, start long, end long, stem_text
 class Policy:
     """What is protected, and when a term reveals it.
 
-    A term goes if it discloses at least the share ``max_disclosure`` of some entity's information; at 1 the entity
-    is wherever the term is. So that chance and copies prove nothing, the two must meet in ``min_texts`` different
-    texts, and what is disclosed there must add up to ``min_evidence_bits``. A generalised term keeps its stem: the
-    characters that begin in its first ``stem_bytes`` bytes.
+    A term goes, wherever it stands, if it discloses at least the share ``max_disclosure`` of some entity's
+    information. At 1 the entity is wherever the term is, so documents without entities are never changed; a lower
+    share is stricter and reaches those too. So that chance and exact copies prove nothing, the two must meet in
+    ``min_texts`` different texts, and what is disclosed there must add up to ``min_evidence_bits``. A generalised
+    term keeps its stem: the characters that begin in its first ``stem_bytes`` bytes.
     """
 
     protected_words: tuple[str, ...] = ()
-    max_disclosure: float = 0.95
+    max_disclosure: float = 1.0
     min_texts: int = 3
     min_evidence_bits: float = 20.0
     stem_bytes: int = 3

@@ -29,6 +29,12 @@ def test_disclosure_is_mutual_information_over_the_entitys_information(spark):
     assert sorted(row.disclosure for row in found.collect()) == pytest.approx([partly, 1, 1, 1])
 
 
+def test_by_default_documents_without_entities_are_left_alone(spark):
+    found = find_personal_data(documents(spark, [*LETTERS, (5, "Quibble alone"), *BYSTANDERS])).collect()
+    kinds = {row.doc_id: [span.kind for span in row.spans] for row in found if row.spans}
+    assert kinds == dict.fromkeys(range(5), ["term", "term", "email"])
+
+
 def test_revealing_terms_are_generalised_or_removed_wherever_they_stand(spark, as_if_large):
     untouched = [*BYSTANDERS, *odd_rows()]
     copies = [(400 + n, "Zyzzyva writes from z@example.net") for n in range(9)]
@@ -44,5 +50,5 @@ def test_revealing_terms_are_generalised_or_removed_wherever_they_stand(spark, a
         *((500 + n, f" {n}: [PROTECTED]  12w*, 12well") for n in range(4)),
         *ward[4:],
     ]
-    cleaned = sanitise(documents(spark, rows), Policy(protected_words=("dropsy",)))
+    cleaned = sanitise(documents(spark, rows), Policy(protected_words=("dropsy",), max_disclosure=0.95))
     assert surviving(cleaned) == Counter(expected + untouched)
