@@ -1,26 +1,28 @@
-"""Token ids for a batch of texts, encoding each distinct word of the batch only once."""
+"""Token ids for a run of texts, encoding each distinct word only once."""
 
 import json
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from fraudsieve.llm.kernels.arrays import binary_array, bounds_of, text_bytes
 
 ID_TYPE = np.dtype("<u4")
 
-_SPACE = ord(" ")
-# First bytes of characters that can't be white space: visible ASCII, and UTF-8 leads other than C2 and E1-E3.
-_VISIBLE_LEADS = [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)]
+# What a byte is to the rules for cutting. A lead is the first byte of a character that can't be white space.
+_OTHER, _SPACE, _NEWLINE, _LEAD, _LETTER, _STOP = range(6)
 _WORDS_PER_CALL = 512
+_MAX_KNOWN_BYTES = 32 * 2**20
 
 
 class BatchEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, without truncation or padding.
 
-    A plain byte-level tokenizer never merges across a space that precedes a visible character, so its texts are
-    cut there and the words' ids looked up. Any other tokenizer is given the texts whole.
+    A plain byte-level tokenizer never merges across a space that precedes a visible character, between a letter and
+    a comma or full stop, or after a lone line feed. Its texts are cut there, and the words' ids are remembered. Any
+    other tokenizer is given the texts whole.
     """
 
     def __init__(self, definition: str):
@@ -29,40 +31,65 @@ class BatchEncoder:
         self._tokenizer.no_padding()
         settings = json.loads(definition)
         self._by_word = _is_plain_byte_level(settings)
+        self._known_words = self._known_ids = pa.array([], pa.large_binary())
 
-        self._starts_word = np.zeros(256, bool)
-        self._starts_word[_VISIBLE_LEADS] = True
+        self._kinds = np.full(256, _OTHER, np.uint8)
+        self._kinds[[*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)]] = _LEAD
+        self._kinds[[code for code in range(128) if chr(code).isalpha()]] = _LETTER
+        self._kinds[list(b" \n.,")] = _SPACE, _NEWLINE, _STOP, _STOP
         # A byte-level vocabulary spells each byte as one character.
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         for added in settings["added_tokens"]:
-            self._token_bytes[added["id"]] = len(added["content"].encode())
-            self._starts_word[added["content"].encode()[0]] = False
+            content = added["content"].encode()
+            self._token_bytes[added["id"]] = len(content)
+            self._kinds[[content[0], *set(content).intersection(b" \n.,")]] = _OTHER
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds of each text among them."""
         if not self._by_word:
             return self._encode_each(texts)
         data, text_bounds = text_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = (data[:-1] == _SPACE) & self._starts_word[data[1:]]
-        is_cut[text_bounds] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = self._cuts(data, text_bounds)
         words = binary_array(data, cuts).dictionary_encode()
-        packed, bounds = text_bytes(self._packed_ids(words.dictionary).take(words.indices))
+        packed, bounds = text_bytes(self._look_up(words.dictionary).take(words.indices))
         return packed.view(ID_TYPE), bounds[np.searchsorted(cuts, text_bounds)] // ID_TYPE.itemsize
 
-    def _packed_ids(self, words: pa.Array) -> pa.Array:
-        """Each word's ids as bytes. Words that would be cut apart again are encoded many to a call."""
+    def _cuts(self, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+        kinds = np.frombuffer(data.tobytes().translate(self._kinds.tobytes()), np.uint8)
+        before, here, after = kinds[:-2], kinds[1:-1], kinds[2:]
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[1:-2] = ((here == _SPACE) & (after >= _LEAD)) | ((before == _LETTER) & (here == _STOP))
+        is_cut[2:-1] |= (before >= _LEAD) & (here == _NEWLINE) & (after >= _LEAD)
+        # What follows the last byte of a text belongs to another.
+        is_cut[text_bounds - 1] = False
+        is_cut[text_bounds] = True
+        return np.flatnonzero(is_cut)
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """Each distinct word's ids as bytes. New words are remembered while there is room."""
+        places = pc.index_in(words, self._known_words).fill_null(-1).to_numpy().copy()
+        new_words = words.filter(places < 0)
+        places[places < 0] = len(self._known_words) + np.arange(len(new_words))
+        ids = pa.concat_arrays([self._known_ids, self._encode_words(new_words)])
+        if ids.nbytes <= _MAX_KNOWN_BYTES:
+            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new_words]), ids
+        return ids.take(places)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Encode many words to a call, set apart by their own leading space or by a line feed that is dropped again."""
         data, bounds = text_bytes(words)
         starts = bounds[:-1]
-        second_bytes = data[np.minimum(starts + 1, bounds[1:] - 1)]
-        joins_previous = (data[starts] == _SPACE) & self._starts_word[second_bytes]
+        first, second = self._kinds[data[starts]], self._kinds[data[np.minimum(starts + 1, bounds[1:] - 1)]]
+        is_fed = first >= _LEAD
+        joins_previous = is_fed | ((first == _SPACE) & (second >= _LEAD))
         joins_previous[::_WORDS_PER_CALL] = False
+
+        data, starts = np.insert(data, starts[is_fed], ord("\n")), starts + bounds_of(is_fed)[:-1]
         ids, _ = self._encode_each(binary_array(data, np.append(starts[~joins_previous], len(data))))
-        id_bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), bounds)
-        return binary_array(ids, id_bounds * ID_TYPE.itemsize)
+        ids = np.delete(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), starts[is_fed]))
+        return binary_array(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds) * ID_TYPE.itemsize)
 
     def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         encoded = [
@@ -80,5 +107,5 @@ def _is_plain_byte_level(settings: dict) -> bool:
         and not splitter["add_prefix_space"]
         and not settings["normalizer"]
         and not any(map(model.get, ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix")))
-        and not any(added["lstrip"] or added["rstrip"] or " " in added["content"] for added in settings["added_tokens"])
+        and not any(added["lstrip"] or added["rstrip"] or added["single_word"] for added in settings["added_tokens"])
     )

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from fraudsieve.errors import InputError
 from fraudsieve.frames import NARROW_ROW_BYTES, broadcast_if_small, join_on_groups, require_columns, small_table
 from fraudsieve.llm.corpus import Corpus, as_lookup, shuffle_partitions
-from fraudsieve.llm.kernels.arrays import binary_array, bounds_of, small_batches, spread, text_ranges
+from fraudsieve.llm.kernels.arrays import binary_array, bounds_of, small_batches, spread
 from fraudsieve.llm.kernels.packing_plan import Layout, plan_packing
 from fraudsieve.llm.kernels.tokens import ID_TYPE, BatchEncoder
 from fraudsieve.storage.scratch import stage
@@ -33,8 +33,8 @@ from fraudsieve.storage.scratch import stage
 CAPACITY = 1024
 END_ID = 2
 
-# Text tokenised at once. The more it is, the more of its words repeat and needn't be encoded again.
-_ENCODED_BYTES = 16 * 2**20
+# Text tokenised at once.
+_ENCODED_BYTES = 4 * 2**20
 _SLICES_PER_PARTITION = 8
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _SLOTS = "length long, first_rank long, end_rank long, times long, first_sequence long, first_offset long"
@@ -131,5 +131,4 @@ def _cut(
         starts = np.maximum(ends - capacity, 0)
         packed = binary_array(ids, bounds_of(ends - starts) * ID_TYPE.itemsize).cast(pa.binary())
         columns = [batch["doc_id"].take(rows), numbers.astype(np.int32), starts, ends - starts, packed]
-        pieces = pa.record_batch(columns, ["doc_id", "piece", "start", "length", "ids"])
-        yield from (pieces[part] for part in text_ranges(packed, 4 * 2**20))
+        yield pa.record_batch(columns, ["doc_id", "piece", "start", "length", "ids"])
