@@ -51,7 +51,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACI
     return Corpus(docs).texts.select("doc.doc_id", "text").mapInArrow(cut, _PIECES)
 
 
-def pack(pieces: DataFrame, capacity: int = CAPACITY, n_groups: int = 256, small_share: float = 1 / 16) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int = CAPACITY, n_groups: int = 256, small_share: float = 0.2) -> DataFrame:
     """Add each piece's ``sequence_id`` and its ``offset`` there. Sequences are numbered from 0 and have no gaps.
 
     Pieces need ``doc_id``, ``piece`` and ``length``. Other columns travel with them through one shuffle, and any
