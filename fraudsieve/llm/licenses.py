@@ -37,16 +37,14 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
     A match has ``start`` and ``end`` (word numbers from 0, end exclusive), the ``template`` number, its ``label``
     and a ``similarity``: 1 less the share of the template's words that were edited.
     """
-    texts = Corpus(docs).texts
     gram_sizes = _gram_sizes(templates)
     table = _template_table(docs.sparkSession, templates, gram_sizes)
-    diagonals = _diagonals(texts, table, sorted(set(gram_sizes)))
-    verified = _verify(_merge_neighbours(diagonals), table)
+    votes = stage(_votes(Corpus(docs).texts, table, sorted(set(gram_sizes))))
+    verified = _verify(_merge_neighbours(_diagonals(votes.where("template IS NOT NULL"))), table)
     match = "struct(start, end, template, label, similarity)"
     matches = stage(verified.groupBy("doc").agg(F.expr(f"sort_array(collect_list({match})) AS matches")))
 
-    sizes = texts.select("doc", F.regexp_count("text", F.lit(_WORD_IN_ANY_CASE)).cast("long").alias("n_words"))
-    joined = sizes.join(as_lookup(matches, "80L * size(matches)"), "doc", "left")
+    joined = votes.where("template IS NULL").join(as_lookup(matches, "80L * size(matches)"), "doc", "left")
     return joined.selectExpr("doc.doc_id", "n_words", "coalesce(matches, array()) AS matches")
 
 
@@ -71,31 +69,39 @@ def _template_table(spark: SparkSession, templates: Sequence[Template], gram_siz
 
 
 def _grams(rows: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    """One row per ``position`` of ``words`` and ``gram_size`` that fits there, with the hash ``gram``."""
+    """One row per ``position`` of ``words`` and ``gram_size`` that fits there, with the hash ``gram``.
+
+    Each input row, even one without words, also gives one row at position -1 without a hash.
+    """
     runs = {size: ", ".join(f"get(words, position + {step})" for step in range(size)) for size in sizes}
-    grams = ", ".join(f"struct({size} AS gram_size, xxhash64({run}) AS gram)" for size, run in runs.items())
-    # For an inner explode Spark would split each text a second time, only to see that it has words.
-    positions = rows.selectExpr("*", "posexplode_outer(words) AS (position, word)")
-    return positions.selectExpr("*", f"inline(array({grams}))").where("position + gram_size <= size(words)")
+    grams = (f"struct({size} gram_size, if(position < 0, NULL, xxhash64({run})) gram)" for size, run in runs.items())
+    positions = rows.selectExpr("*", "explode(sequence(-1, size(words) - 1)) AS position")
+    fits = f"if(position < 0, gram_size = {sizes[0]}, position + gram_size <= size(words))"
+    return positions.selectExpr("*", f"inline(array({', '.join(grams)}))").where(fits)
 
 
-def _diagonals(texts: DataFrame, templates: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    """Per document, template and diagonal: the ``places`` of the template that vote, and the words ``seen``."""
+def _votes(texts: DataFrame, templates: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    """Every vote with the words ``nearby``, from word ``first`` on, and one row without a template per document."""
     index = _grams(templates, sizes).where("gram_size = size")
     index = index.selectExpr("gram", "position AS place", "template", "length", "max_edits")
     grams = _grams(texts.select("doc", words_of(F.col("text")).alias("words")), sizes)
-    votes = grams.join(F.broadcast(index), "gram").selectExpr(
-        "*",
+    matched = grams.join(F.broadcast(index), "gram", "left").where("template IS NOT NULL OR position < 0")
+    reach = f"if(max_edits = 0, 0, {GRAM_WORDS})"
+    return matched.selectExpr(
+        *("doc", "template", "length", "max_edits", "place"),
+        "bigint(size(words)) AS n_words",
         "position - place AS diagonal",
-        f"if(max_edits = 0, 0, {GRAM_WORDS}) AS reach",
-        "greatest(position - reach, 0) AS first",
+        f"greatest(position - {reach}, 0) AS first",
+        f"if(position < 0, NULL, slice(words, first + 1, position - first + gram_size + {reach})) AS nearby",
     )
-    nearby = votes.selectExpr("*", "explode(sequence(first, position + gram_size + reach - 1)) AS at")
+
+
+def _diagonals(votes: DataFrame) -> DataFrame:
+    """Per document, template and diagonal: the ``places`` of the template that vote, and the words ``seen``."""
     return (
-        nearby.where("at < size(words)")
-        .selectExpr("doc", "template", "length", "max_edits", "diagonal", "place", "at", "words[at] AS word")
+        votes.selectExpr("*", "posexplode(nearby) AS (step, word)")
         .groupBy("doc", "template", "length", "max_edits", "diagonal")
-        .agg(F.collect_set("place").alias("places"), F.expr("collect_set(struct(at, word)) AS seen"))
+        .agg(F.collect_set("place").alias("places"), F.expr("collect_set(struct(first + step AS at, word)) AS seen"))
     )
 
 
