@@ -25,6 +25,9 @@ INSULTS = """
 _MIN_WORDS = 12
 # A signal sets one feature for each of these levels that it reaches, so a linear scorer can learn any threshold.
 _LEVELS = np.array([0.001, 0.002, 0.005, 0.01, 0.02, 0.035, 0.05, 0.075, *np.arange(0.1, 1, 0.05)])
+# A word's first bytes stand for all its inflections. Such a stem is a feature of a text that uses it at least twice,
+# and in at least this share of its words: a long text has nearly every stem a few times by chance.
+_STEM_BYTES, _MIN_STEM_SHARE = 5, 0.005
 
 
 def measure(texts: pa.Array, words: Words) -> dict[str, np.ndarray]:
@@ -64,13 +67,33 @@ def measure(texts: pa.Array, words: Words) -> dict[str, np.ndarray]:
 
 
 def hashed_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct features of each text, and the bounds of each text among them: its words and signal levels."""
+    """The distinct words, recurring stems and signal levels of each text, and the bounds of each text among them."""
     words = Words(texts)
+    rows, further = map(np.concatenate, zip(_levels_reached(texts, words), _recurring_stems(words)))
+    order = np.argsort(rows, kind="stable")
+    features = np.insert(_as_features(words.hashes), words.bounds[rows[order]], further[order])
+    return distinct_in_runs(features, words.bounds + bounds_of(np.bincount(rows, minlength=len(texts))))
+
+
+def _levels_reached(texts: pa.Array, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The text and the feature of each level that a signal reaches."""
     signals = np.column_stack(list(measure(texts, words).values()))
     rows, levels = np.nonzero((signals[:, :, None] >= _LEVELS).reshape(len(texts), -1))
-    hashes = np.insert(words.hashes, words.bounds[rows], mix(~levels.astype(np.uint64)))
-    bounds = words.bounds + bounds_of(np.bincount(rows, minlength=len(texts)))
-    return distinct_in_runs((hashes >> np.uint64(64 - FEATURE_BITS)).astype(np.int32), bounds)
+    return rows, _as_features(mix(~levels.astype(np.uint64)))
+
+
+def _recurring_stems(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The text and the feature of each stem that a text keeps using."""
+    long = np.flatnonzero(words.ends - words.starts >= _STEM_BYTES)
+    stems = _as_features(~words.hash_ranges(words.starts[long], words.starts[long] + _STEM_BYTES))
+    pairs, counts = np.unique(words.text_of(long) << FEATURE_BITS | stems, return_counts=True)
+    rows, stems = np.divmod(pairs, 2**FEATURE_BITS)
+    recurs = counts >= np.maximum(2, _MIN_STEM_SHARE * words.counts[rows])
+    return rows[recurs], stems[recurs].astype(np.int32)
+
+
+def _as_features(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - FEATURE_BITS)).astype(np.int32)
 
 
 def _share(part: np.ndarray, whole: np.ndarray, least: int) -> np.ndarray:

@@ -6,7 +6,8 @@ scorer on hashed features of a bounded sample, and the scorer then judges every
 
 Two aspects are learned in this way: whether a text has the form of prose, and whether it is civil. The insult
 lists are English, so civility can take a table of moderators' flags as one more labeller; the scorer then picks up
-the abusive words of other languages too. A document is kept if both scores are at least one half.
+the abusive words of other languages too, and by their stems also inflections that no flagged text holds. A document
+is kept if both scores are at least one half.
 
 A text without words, null included, scores 0 for form. If no labeller ever objects, all other texts are kept. Null
 flags abstain, and an id with several flags counts as flagged if any is set. See ``corpus`` for other odd rows.

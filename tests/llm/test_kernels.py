@@ -21,6 +21,7 @@ from fraudsieve.llm.kernels.fuse_filter import FuseFilter
 from fraudsieve.llm.kernels.identifiers import find_identifiers
 from fraudsieve.llm.kernels.order_minhash import sketch
 from fraudsieve.llm.kernels.packing_plan import plan_packing
+from fraudsieve.llm.kernels.text_signals import hashed_features
 from fraudsieve.llm.kernels.tokens import BatchEncoder
 from fraudsieve.llm.kernels.weak_labels import LabelModel, LinearScorer
 from fraudsieve.llm.kernels.words import Words, rolling_hashes
@@ -160,6 +161,14 @@ def test_expectation_maximisation_recovers_the_labellers_accuracies():
     assert np.mean((model.posterior(votes) > 0.5) == (truth > 0)) > np.mean((votes.sum(axis=1) >= 0) == (truth > 0))
 
 
+@settings(thorough, max_examples=100)
+@given(st.lists(texts_from("stems", "STEMS", "é", "a", " ", " ", "#", "7"), min_size=1, max_size=5))
+def test_a_texts_features_do_not_depend_on_its_batch(texts):
+    features, bounds = hashed_features(pa.array(texts))
+    alone = [hashed_features(pa.array([text]))[0].tolist() for text in texts]
+    assert [part.tolist() for part in np.split(features, bounds[1:-1])] == alone
+
+
 def test_the_scorer_weighs_only_telling_features():
     random = np.random.default_rng(7)
     rows = [np.unique(np.r_[random.integers(10, 5_000, 60), [3] * (n % 10 == 0)]).astype(int) for n in range(1_000)]

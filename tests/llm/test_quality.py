@@ -45,6 +45,19 @@ def test_unseen_junk_and_abuse_go_and_unseen_prose_stays(spark, model):
     assert surviving(drop_low_quality(documents(spark, rows), model)) == Counter(clean)
 
 
+def test_abuse_is_known_by_its_stem_in_inflections_that_were_never_flagged(spark):
+    def text(doc_id):
+        abuse = f" grolk{doc_id}a grolk{doc_id}en" if doc_id % 5 == 0 else ""
+        return foreign(doc_id) + abuse
+
+    flags = small_table(spark, [(doc_id, int(doc_id % 5 == 0)) for doc_id in range(200)], "doc_id long, toxic int")
+    rows = [(doc_id, text(doc_id)) for doc_id in range(400)]
+    by_chance = [(401, f"{foreign(401)} grolkery"), (402, f"{prose(402, 5_000)} grolkery grolkism")]
+    docs = documents(spark, rows + by_chance)
+    clean = [row for row in rows + by_chance if row[0] % 5]
+    assert surviving(drop_low_quality(docs, fit_quality_model(docs, flags))) == Counter(clean)
+
+
 def test_odd_rows_get_one_score_each_and_the_end_of_a_long_text_counts(spark, model):
     rows = [*odd_rows(), (1, f"{prose(1, 50_000)} You idiot, you moron.")]
     scores = score_quality(documents(spark, rows), model).collect()
