@@ -125,6 +125,34 @@ def model_gain_over_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return head_to_head.gains_over(head_to_head.first_model(scores, labelled), scores, labelled)
 
 
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set each model's probabilities against how often fraud really occurs, by tenth of the score range.
+
+    A model trained on balanced rows overstates fraud, which shows as a positive ``overstatement``. Bands count from 0
+    and hold their lower edge; the last also holds 1. A band without cases has no row.
+    """
+    band = F.expr("least(int(floor(10 * score)), 9) AS band")
+    bands = _cases(spark, data_dir).groupBy(MODEL, band).agg(
+        F.expr("count(*) AS n"), F.expr(f"count_if({IS_FRAUD}) AS n_fraud"), F.expr("avg(score) AS mean_score")
+    )
+    return bands.selectExpr("*", "n_fraud / n AS fraud_rate", "mean_score - n_fraud / n AS overstatement")
+
+
+def model_money_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh each model's verdicts in dollars: fraud caught, fraud missed and legitimate payments held up.
+
+    Only cases with a finite amount above 0 count. ``amount_recall`` is null for a model that met no such fraud.
+    """
+    paid = _cases(spark, data_dir, AMOUNT).where(f"{is_finite(AMOUNT)} AND {AMOUNT} > 0")
+    cells = {"caught_amount": (1, 1), "missed_amount": (1, 0), "false_alarm_amount": (0, 1)}
+    sums = (
+        F.expr(f"sum(if({LABEL} = {actual} AND {prediction('score')} = {predicted}, {AMOUNT}, 0)) AS {name}")
+        for name, (actual, predicted) in cells.items()
+    )
+    totals = paid.groupBy(MODEL).agg(F.expr("count(*) AS n"), *sums)
+    return totals.selectExpr("*", "try_divide(caught_amount, caught_amount + missed_amount) AS amount_recall")
+
+
 def winner_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the best model's missed frauds and false alarms, and whether other models did better."""
     scores, labelled = _scores(spark, data_dir), read_labelled(spark, data_dir)
@@ -221,6 +249,8 @@ JOBS = (
     threshold_tradeoff,
     threshold_for_recall_goal,
     model_gain_over_baseline,
+    score_calibration,
+    model_money_impact,
     winner_errors,
     run_summary,
     formatted_report,

@@ -130,6 +130,20 @@ FROM cases m JOIN cases b USING (txn_id, class_label)
 WHERE b.model_id = (SELECT min(model_id) FROM cases) AND m.model_id != b.model_id
 GROUP BY m.model_id, b.model_id"""
 
+SCORE_CALIBRATION = f"""
+WITH {CASES}
+SELECT model_id, least(floor(10 * score), 9)::INT AS band, count(*) AS n, sum(class_label)::BIGINT AS n_fraud,
+    avg(score) AS mean_score, avg(class_label) AS fraud_rate, avg(score - class_label) AS overstatement
+FROM cases GROUP BY model_id, band"""
+
+MODEL_MONEY_IMPACT = f"""
+WITH {CASES}, paid AS (SELECT txn_id, amount AS dollars FROM card_txns WHERE isfinite(amount) AND amount > 0)
+SELECT model_id, count(*) AS n, sum(dollars * class_label * prediction) AS caught_amount,
+    sum(dollars * class_label * (1 - prediction)) AS missed_amount,
+    sum(dollars * (1 - class_label) * prediction) AS false_alarm_amount,
+    caught_amount / nullif(sum(dollars * class_label), 0) AS amount_recall
+FROM cases JOIN paid USING (txn_id) GROUP BY model_id"""
+
 WINNER_ERRORS = f"""
 WITH {_RANKED}
 SELECT w.txn_id, w.model_id,
