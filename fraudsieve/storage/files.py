@@ -75,6 +75,12 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise StorageError(f"{path} could not be renamed to {new_path}.")
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder with all in it. Only for one that the caller itself has named and made in this run."""
+    system, location = _resolve(spark, path)
+    system.delete(location, True)
+
+
 class TemporaryFolder:
     """A new, uniquely named folder in ``parent``. It is removed when the application ends, if not before."""
 

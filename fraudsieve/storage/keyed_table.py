@@ -1,7 +1,7 @@
 """Upserts on plain Parquet."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,6 +14,8 @@ from fraudsieve.storage.scratch import stage
 
 # The changes are folded into a new snapshot after this many upserts.
 COMPACT_EVERY = 200
+# The current snapshot, and the one before it for readers that are still under way.
+KEPT_SNAPSHOTS = 2
 
 _CHANGE_NO = "change_no"
 
@@ -25,12 +27,15 @@ class KeyedTable:
     An upsert appends only the changed rows, so its cost doesn't depend on the size of the table. Readers
     see the newest row of each key, which makes it harmless to repeat an upsert that was cut short. Keys
     must not be null, and there must be one writer at a time.
+
+    A long-running writer removes its own snapshots beyond the last ``KEPT_SNAPSHOTS``, but none that it found.
     """
 
     spark: SparkSession
     folder: str
     keys: Sequence[str]
     schema: StructType
+    _own_releases: list[Release] = field(default_factory=list, init=False, repr=False, compare=False)
 
     def exists(self) -> bool:
         return find_release(self.spark, self.folder) is not None
@@ -76,6 +81,9 @@ class KeyedTable:
     def _replace(self, rows: DataFrame) -> None:
         with publish(self.spark, self.folder) as release:
             rows.write.parquet(release.path("snapshot"))
+        self._own_releases.append(release)
+        if len(self._own_releases) > KEPT_SNAPSHOTS:
+            files.remove_own_folder(self.spark, self._own_releases.pop(0).folder)
 
     def _changes(self, release: Release) -> DataFrame | None:
         if not files.exists(self.spark, release.path("changes")):
