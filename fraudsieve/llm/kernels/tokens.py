@@ -69,7 +69,10 @@ class BatchEncoder:
 
     def _look_up(self, words: pa.Array) -> pa.Array:
         """Each distinct word's ids as bytes. New words are remembered while there is room."""
-        places = pc.index_in(words, self._known_words).fill_null(-1).to_numpy().copy()
+        # The hash table is built anew in each call, so it holds the few words asked for, not the many known ones.
+        asked = pc.index_in(self._known_words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
         new_words = words.filter(places < 0)
         places[places < 0] = len(self._known_words) + np.arange(len(new_words))
         ids = pa.concat_arrays([self._known_ids, self._encode_words(new_words)])

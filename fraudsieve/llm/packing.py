@@ -125,6 +125,8 @@ def _cut(
     for batch in small_batches(batches, _ENCODED_BYTES):
         encoder = encoder or BatchEncoder(definition.value)
         ids, bounds = encoder.encode(batch["text"])
+        # Workers are reused, and Arrow would keep the freed working arrays for as long as they live.
+        pa.default_memory_pool().release_unused()
         ids, sizes = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
         rows, numbers = spread(-(-sizes // capacity))
         ends = (sizes[rows] - 1) % capacity + 1 + numbers * capacity
