@@ -34,14 +34,18 @@ class LabelModel:
     accuracy_on_bad: np.ndarray
 
     @classmethod
-    def fit(cls, votes: np.ndarray, counts: np.ndarray) -> Self:
-        """Expectation-maximisation over the distinct rows of votes, starting from "any bad vote is right"."""
+    def fit(cls, votes: np.ndarray, counts: np.ndarray, credit: np.ndarray | float = 0.0) -> Self:
+        """Expectation-maximisation over the distinct rows of votes, starting from "any bad vote is right".
+
+        ``credit`` grants each labeller that many more right votes beforehand. It decides where labellers hardly
+        overlap, because the votes alone then can't tell rare bad documents from a labeller's mistakes.
+        """
         good = 1.0 - (votes == BAD).any(axis=1)
         for _ in range(_MAX_EM_STEPS):
             model = cls(
                 good_share=(good @ counts + 1) / (counts.sum() + 2),
-                accuracy_on_good=_accuracy(votes, GOOD, good * counts),
-                accuracy_on_bad=_accuracy(votes, BAD, (1 - good) * counts),
+                accuracy_on_good=_accuracy(votes, GOOD, good * counts, credit),
+                accuracy_on_bad=_accuracy(votes, BAD, (1 - good) * counts, credit),
             )
             good, before = model.posterior(votes), good
             if np.allclose(good, before, rtol=0, atol=1e-7):
@@ -124,8 +128,9 @@ class _Holders:
         return sums
 
 
-def _accuracy(votes: np.ndarray, right: int, weights: np.ndarray) -> np.ndarray:
-    return (weights @ (votes == right) + _PRIOR_VOTES[0]) / (weights @ (votes != ABSTAIN) + sum(_PRIOR_VOTES))
+def _accuracy(votes: np.ndarray, right: int, weights: np.ndarray, credit: np.ndarray | float) -> np.ndarray:
+    n_right, n_cast = weights @ (votes == right) + credit, weights @ (votes != ABSTAIN) + credit
+    return (n_right + _PRIOR_VOTES[0]) / (n_cast + sum(_PRIOR_VOTES))
 
 
 def _descend(

@@ -68,6 +68,8 @@ CIVILITY_LABELLERS = (
 # Where each aspect's votes lie in a document's row of votes. The moderators' flag comes last.
 _FORM_VOTES, _CIVILITY_VOTES = slice(len(FORM_LABELLERS)), slice(len(FORM_LABELLERS), None)
 _N_VOTES = len(FORM_LABELLERS) + len(CIVILITY_LABELLERS) + 1
+# Moderators are believed until the rules contradict them, which they can't do in a language that they don't know.
+_CREDIT = np.append(np.zeros(_N_VOTES - 1), 200.0)
 
 
 @dataclass(frozen=True)
@@ -104,17 +106,19 @@ def fit_quality_model(
 ) -> QualityModel:
     """Estimate the labellers' accuracies on all documents, and train the scorers on a sample within both bounds.
 
-    ``flags`` has ``doc_id`` and ``toxic`` (0 or 1) for any part of the documents.
+    ``flags`` has ``doc_id`` and ``toxic`` (0 or 1) for any part of the documents. However small a part that is, it
+    may fill half of the sample.
     """
     texts = Corpus(docs).texts
     with temporary_tables():
         voted = stage(_with_flag(_votes(texts), flags))
         patterns = voted.groupBy("votes").count().orderBy("votes").collect()
-        chosen = _choose_sample(voted, max_sample_rows, max_sample_bytes, seed)
+        chosen = _choose_sample(voted, patterns, max_sample_rows, max_sample_bytes, seed)
         sample = _features_of(texts, chosen)
 
     def learn(own_votes: slice) -> Aspect:
-        labels = LabelModel.fit(_vote_matrix(patterns)[:, own_votes], np.array([row["count"] for row in patterns]))
+        counts = np.array([row["count"] for row in patterns])
+        labels = LabelModel.fit(_vote_matrix(patterns)[:, own_votes], counts, _CREDIT[own_votes])
         votes = _vote_matrix(chosen)[:, own_votes]
         covered = (votes != ABSTAIN).any(axis=1)
         scorer = LinearScorer.fit(list(compress(sample, covered)), labels.posterior(votes[covered]), _PENALTY)
@@ -163,12 +167,18 @@ def _with_flag(voted: DataFrame, flags: DataFrame | None) -> DataFrame:
     return voted.select("doc", "n_bytes", F.array_append("votes", flag.cast("tinyint")).alias("votes"))
 
 
-def _choose_sample(voted: DataFrame, max_rows: int, max_bytes: int, seed: int) -> list[Row]:
-    """The keys and votes of documents, taken in a random order that depends only on them, each if it still fits."""
-    drawn = voted.withColumn("draw", unit_draw("doc", F.lit(seed)))
-    likely = drawn.where(F.col("draw") * voted.count() < 2 * max_rows).distinct()
+def _choose_sample(voted: DataFrame, patterns: Sequence[Row], max_rows: int, max_bytes: int, seed: int) -> list[Row]:
+    """The keys and votes of documents, taken in a random order that depends only on them, each if it still fits.
+
+    Those that moderators have seen take turns with the others, since an even draw from a large corpus would miss them.
+    """
+    n_seen = sum(row["count"] for row in patterns if row.votes[-1] != ABSTAIN)
+    n_unseen = sum(row["count"] for row in patterns) - n_seen
+    n_alike = F.when(F.element_at("votes", -1) != ABSTAIN, n_seen).otherwise(n_unseen)
+    drawn = voted.withColumn("turn", unit_draw("doc", F.lit(seed)) * n_alike)
+    likely = drawn.where(F.col("turn") < 2 * max_rows).distinct()
     chosen = []
-    for row in likely.orderBy("draw").limit(max_rows).select("doc.*", "n_bytes", "votes").collect():
+    for row in likely.orderBy("turn").limit(max_rows).select("doc.*", "n_bytes", "votes").collect():
         if row.n_bytes <= max_bytes:
             max_bytes -= row.n_bytes
             chosen.append(row)

@@ -161,6 +161,12 @@ def test_expectation_maximisation_recovers_the_labellers_accuracies():
     assert np.mean((model.posterior(votes) > 0.5) == (truth > 0)) > np.mean((votes.sum(axis=1) >= 0) == (truth > 0))
 
 
+def test_a_labeller_with_credit_is_believed_where_no_other_votes():
+    votes = np.array([[1], [-1], [0]])
+    good = LabelModel.fit(votes, np.array([90, 10, 8_000]), credit=200).posterior(votes)
+    assert good[0] > 0.95 and good[1] < 0.05
+
+
 @settings(thorough, max_examples=100)
 @given(st.lists(texts_from("stems", "STEMS", "é", "a", " ", " ", "#", "7"), min_size=1, max_size=5))
 def test_a_texts_features_do_not_depend_on_its_batch(texts):

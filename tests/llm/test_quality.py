@@ -58,6 +58,14 @@ def test_abuse_is_known_by_its_stem_in_inflections_that_were_never_flagged(spark
     assert surviving(drop_low_quality(docs, fit_quality_model(docs, flags))) == Counter(clean)
 
 
+def test_flags_on_a_small_part_of_the_corpus_still_teach_the_scorer(spark):
+    rows = [(doc_id, foreign(doc_id) + " grolk" * (doc_id % 4 == 0)) for doc_id in range(8_000)]
+    flags = small_table(spark, [(doc_id, int(doc_id % 4 == 0)) for doc_id in range(100)], "doc_id long, toxic int")
+    model = fit_quality_model(documents(spark, rows), flags, max_sample_rows=200)
+    unseen = rows[-200:]
+    assert surviving(drop_low_quality(documents(spark, unseen), model)) == Counter(row for row in unseen if row[0] % 4)
+
+
 def test_odd_rows_get_one_score_each_and_the_end_of_a_long_text_counts(spark, model):
     rows = [*odd_rows(), (1, f"{prose(1, 50_000)} You idiot, you moron.")]
     scores = score_quality(documents(spark, rows), model).collect()
