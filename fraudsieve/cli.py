@@ -44,6 +44,9 @@ _PARAMETER_HELP = {
     "interval": "keep running, and look for new files every so many seconds",
     "neighbor_recall": "use approximate SMOTE neighbours, this share of which are true ones",
     "max_fit_rows": "most training rows that trees are fitted to",
+    "training_set": "labelled Parquet table to learn from, in place of the one in the data folder",
+    "min_split_rows": "fewest rows of a node that is split",
+    "task_rows": "largest node that one task finishes; this never changes the tree",
     "recall": "share of the neighbours that should be true ones",
     "k": "neighbours per payment",
     "test_share": "share of the rows to hold out",

@@ -1,164 +1,150 @@
-"""The four candidate classifiers, fitted by MLlib.
+"""The four candidate classifiers.
 
 Each learner has a ``name`` and says whether it wants the SMOTE-``balanced`` or the plain training rows.
 """
 
 import logging
 from collections.abc import Mapping
-from dataclasses import dataclass
-from functools import partial, reduce
-from math import ceil, isqrt
-from random import Random
+from dataclasses import dataclass, replace
+from math import ceil, isqrt, log
 
-from pyspark.ml import Estimator
-from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, RandomForestClassifier
+import numpy as np
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from fraudsieve.operators.binning import MARKS_PER_CLASS, Bins
+from fraudsieve.functions.draws import uniform
+from fraudsieve.functions.values import IS_FRAUD, double
+from fraudsieve.operators.gini import GrowthRule
 from fraudsieve.operators.linear_model import LinearModel
+from fraudsieve.operators.newton import minimise_log_loss
 from fraudsieve.operators.scaling import Scaler
+from fraudsieve.operators.smote import ROW_KEY
+from fraudsieve.operators.tree_growth import Sampling, grow_trees
 from fraudsieve.operators.tree_model import TreeModel
-from fraudsieve.parallel import run_together
-from fraudsieve.schema import LABEL
-from fraudsieve.storage.scratch import temporary_folder, temporary_tables
+from fraudsieve.schema import CLASSES, FRAUD, LABEL, LEGITIMATE, VECTOR
+from fraudsieve.storage.scratch import stage, temporary_tables
 
 logger = logging.getLogger(__name__)
 
-# The column of vectors that MLlib learns from.
-INPUT = "model_input"
-
-# MLlib's deepest tree. It stands in for "no limit".
-MAX_TREE_DEPTH = 30
-
-# MLlib grows a forest level by level and plans each level in one thread while the executors wait. Trees
-# are independent, so a forest is grown as several groves at once, and one's planning overlaps the others'
-# scans. That halves the time.
-GROVES = 4
+_MIN_PARTITION_ROWS = 20_000
+# However rare a class is, the sample that starts a logistic fit has about this many of its rows, or all.
+_MIN_CLASS_ROWS = 100
 
 
 @dataclass(frozen=True)
 class FittingSet:
-    """A cached table of labelled vectors, the number of each class, and the scaler that scaled them.
-
-    For trees, the vectors hold the numbers of the features' ``bins``.
-    """
+    """Rows in the layout of ``smote.resample``, the number of each class, and the scaler that scaled them."""
 
     table: DataFrame
     class_sizes: Mapping[int, int]
     scaler: Scaler
-    bins: Bins | None = None
 
     @property
     def n_rows(self) -> int:
         return sum(self.class_sizes.values())
 
+    @property
+    def n_features(self) -> int:
+        return len(self.scaler.features)
+
 
 @dataclass(frozen=True, kw_only=True)
 class Tree:
-    """One Gini tree on all features. It may split at any edge between their bins."""
+    """One Gini tree on all features, with exact split points.
+
+    A node of fewer than ``min_split_rows`` rows is not split, but a child may hold a single row. ``task_rows`` is the
+    largest node that one task finishes; it never changes the tree.
+    """
 
     name: str
     balanced: bool
-    max_depth: int = MAX_TREE_DEPTH
+    max_depth: int | None = None
     min_split_rows: int = 2
+    task_rows: int | None = None
 
     def fit(self, rows: FittingSet, seed: int) -> TreeModel:
-        estimators = self.estimators(rows.n_rows, len(rows.scaler.features), seed)
-        with temporary_tables():
-            fits = [partial(_grow, each, rows.table, number, len(estimators)) for number, each in enumerate(estimators)]
-            nodes = reduce(DataFrame.union, run_together(rows.table.sparkSession, fits))
-            model = TreeModel.from_nodes(self.name, rows.scaler, nodes)
-        # MLlib splits halfway between two bin numbers. The model gets the edge itself and needs no bins to score.
-        splits = model.nodes[model.nodes.left_no >= 0]
-        edges = rows.bins.upper_edges(splits.feature_no.to_numpy(), splits.threshold.to_numpy().astype(int))
-        model.nodes.loc[splits.index, "threshold"] = edges
-        return model
-
-    def estimators(self, n_rows: int, n_features: int, seed: int) -> list[Estimator]:
-        return [DecisionTreeClassifier(**self._settings(n_rows), seed=seed)]
-
-    def _settings(self, n_rows: int) -> dict:
-        return {
-            "featuresCol": INPUT,
-            "labelCol": LABEL,
-            "impurity": "gini",
-            "maxDepth": self.max_depth,
-            # MLlib looks for split points in a sample of maxBins squared rows. This makes that all rows, so that
-            # it overlooks no bin that holds only a few frauds. It keeps counts only for the bins that exist.
-            "maxBins": isqrt(n_rows) + 2 * MARKS_PER_CLASS,
-            # MLlib limits the children, not the parent. Two such children imply a large enough parent.
-            "minInstancesPerNode": ceil(self.min_split_rows / 2),
-            # Otherwise every task of every level receives, and walks, all the trees grown so far.
-            "cacheNodeIds": True,
-        }
+        rule = self.rule(rows.n_features, seed)
+        nodes = grow_trees(rows.table, rows.n_rows, rows.n_features, rule, self.sampling(), self.task_rows)
+        return TreeModel(self.name, rows.scaler, nodes)
+
+    def rule(self, n_features: int, seed: int) -> GrowthRule:
+        return GrowthRule(self.max_depth, self.min_split_rows, seed=seed)
+
+    def sampling(self) -> Sampling:
+        return Sampling()
 
 
 @dataclass(frozen=True, kw_only=True)
 class Forest(Tree):
-    """Gini trees on bootstrap samples, with floor(sqrt(number of features)) candidate features per split."""
+    """Such trees on bootstrap samples, with floor(sqrt(number of features)) candidate features per split."""
 
     trees: int = 100
 
-    def estimators(self, n_rows: int, n_features: int, seed: int) -> list[Estimator]:
-        # MLlib adds the partition number to the seed, so groves with nearby seeds would share samples.
-        seeds = Random(seed)
-        return [
-            RandomForestClassifier(
-                **self._settings(n_rows),
-                numTrees=len(range(grove, self.trees, GROVES)),
-                featureSubsetStrategy=str(isqrt(n_features)),
-                seed=seeds.getrandbits(62),
-            )
-            for grove in range(min(GROVES, self.trees))
-        ]
-
-
-def _grow(estimator: Estimator, table: DataFrame, grove: int, n_groves: int) -> DataFrame:
-    """Fit, and return the nodes in the layout of ``TreeModel``. MLlib shows them only in the table that it saves."""
-    folder = f"{temporary_folder(table.sparkSession)}/model"
-    estimator.fit(table).save(folder)
-    saved = table.sparkSession.read.parquet(f"{folder}/data")
-    nodes = saved.select("treeID", "nodeData.*") if "treeID" in saved.columns else saved.selectExpr("0 AS treeID", "*")
-    weight = "(impurityStats[0] + impurityStats[1])"
-    return nodes.selectExpr(
-        f"treeID * {n_groves} + {grove + 1} AS tree_no",
-        "id AS node_no",
-        "if(leftChild < 0, -1, split.featureIndex + 1) AS feature_no",
-        "if(leftChild < 0, 0D, split.leftCategoriesOrThreshold[0]) AS threshold",
-        "leftChild AS left_no",
-        "rightChild AS right_no",
-        f"coalesce(try_divide(impurityStats[1], {weight}), 0) AS fraud_share",
-        "rawCount AS n_rows",
-        f"if(leftChild < 0, 0D, gain * {weight}) AS impurity_decrease",
-    )
+    def rule(self, n_features: int, seed: int) -> GrowthRule:
+        return replace(super().rule(n_features, seed), features_per_split=isqrt(n_features))
+
+    def sampling(self) -> Sampling:
+        return Sampling(self.trees, ROW_KEY)
 
 
 @dataclass(frozen=True, kw_only=True)
 class Logistic:
-    """Minimises the summed log loss plus penalty / 2 times the squared weights; the intercept is free."""
+    """Minimises the summed log loss of all rows plus penalty / 2 times the squared weights; the intercept is free.
+
+    MLlib caches what it fits, so it gets about ``cached_rows`` rows at most. If there are more, its result only
+    starts a few Newton steps over all of them.
+    """
 
     name: str
     balanced: bool
     penalty: float = 1.0
     max_iterations: int = 1000
     tolerance: float = 1e-8
+    cached_rows: int = 500_000
 
     def fit(self, rows: FittingSet, seed: int) -> LinearModel:
+        if rows.n_rows <= self.cached_rows:
+            terms, converged = self._solve(rows.table, rows.n_rows, rows.n_features)
+        else:
+            start = self._start_from_sample(rows, seed)
+            terms, converged = minimise_log_loss(rows.table, start, self.penalty, self.max_iterations, self.tolerance)
+        if not converged:
+            logger.warning("%s did not converge in %d iterations", self.name, self.max_iterations)
+        *weights, intercept = terms.tolist()
+        return LinearModel(self.name, rows.scaler, tuple(weights), intercept, converged)
+
+    @temporary_tables()
+    def _start_from_sample(self, rows: FittingSet, seed: int) -> np.ndarray:
+        even = self.cached_rows / rows.n_rows
+        shares = {label: min(max(even, _MIN_CLASS_ROWS / size), 1) for label, size in rows.class_sizes.items()}
+        share = f"if({IS_FRAUD}, {double(shares[FRAUD])}, {double(shares[LEGITIMATE])})"
+        sample = stage(rows.table.where(f"{uniform(', '.join(ROW_KEY), seed, 'start')} < {share}"))
+        terms, _ = self._solve(sample, sample.count(), rows.n_features)
+        terms[-1] -= log(shares[FRAUD] / shares[LEGITIMATE])
+        return terms
+
+    def _solve(self, table: DataFrame, n_rows: int, n_features: int) -> tuple[np.ndarray, bool]:
+        # Every iteration starts a task per partition: use all cores, unless that makes the tasks tiny.
+        n_tasks = min(table.sparkSession.sparkContext.defaultParallelism, ceil(n_rows / _MIN_PARTITION_ROWS))
+        # The metadata spares MLlib the scans that it would make to count features and classes.
+        described = table.coalesce(n_tasks).select(
+            array_to_vector(VECTOR).alias(VECTOR, metadata={"ml_attr": {"num_attrs": n_features}}),
+            F.col(LABEL).alias(LABEL, metadata={"ml_attr": {"type": "nominal", "num_vals": len(CLASSES)}}),
+        )
         fitted = LogisticRegression(
-            featuresCol=INPUT,
+            featuresCol=VECTOR,
             labelCol=LABEL,
             family="binomial",
             # MLlib averages the loss, and by default penalises weights on a scale of its own.
-            regParam=self.penalty / rows.n_rows,
+            regParam=self.penalty / n_rows,
             standardization=False,
             maxIter=self.max_iterations,
             tol=self.tolerance,
-        ).fit(rows.table)
-        converged = fitted.summary.totalIterations < self.max_iterations
-        if not converged:
-            logger.warning("%s did not converge in %d iterations", self.name, self.max_iterations)
-        weights = tuple(fitted.coefficients.toArray().tolist())
-        return LinearModel(self.name, rows.scaler, weights, fitted.intercept, converged)
+        ).fit(described)
+        terms = np.append(fitted.coefficients.toArray(), fitted.intercept)
+        return terms, fitted.summary.totalIterations < self.max_iterations
 
 
 Learner = Tree | Logistic

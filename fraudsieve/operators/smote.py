@@ -1,9 +1,12 @@
 """SMOTE: new minority rows on the segments between neighbouring ones (Chawla et al., JAIR 16, 2002)."""
 
+from __future__ import annotations
+
 from collections.abc import Mapping
+from dataclasses import dataclass, replace
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudsieve.errors import InputError
@@ -14,6 +17,10 @@ from fraudsieve.operators.ordering import with_dense_numbers
 from fraudsieve.schema import DEFAULT_SEED, FRAUD, KEY, LABEL, LEGITIMATE, VECTOR
 from fraudsieve.storage.scratch import stage
 
+# The key of a balanced set, and the columns that trace a synthetic row to its origin.
+ROW_KEY = ("is_synthetic", "row_id")
+TRACE = ("base_id", "neighbor_id", "gap")
+
 _SAMPLES_PER_TASK = 500_000
 _SAMPLE_COLUMNS = (
     f"sample_no bigint, {LABEL} int, base_id bigint, neighbor_id bigint, gap double, {VECTOR} array<double>"
@@ -35,6 +42,60 @@ def require_enough_rows(class_sizes: Mapping[int, int], search: NeighborSearch =
             )
 
 
+@dataclass(frozen=True)
+class Segments:
+    """The neighbour graph of the minority class: one numbered segment from each row to each of its k nearest.
+
+    Finding it is the costly part of SMOTE. Each sample then draws one segment, and one gap in [0, 1) for all features.
+    Draws depend only on the sample's number, so the work is spread evenly however few the minority rows are, and
+    samples can be made again as often as they are needed.
+    """
+
+    table: DataFrame
+    n_segments: int
+    n_bytes: int
+    label: int
+    seed: int
+
+    @classmethod
+    def find(
+        cls,
+        examples: DataFrame,
+        class_sizes: Mapping[int, int],
+        n_features: int,
+        seed: int,
+        search: NeighborSearch,
+        n_samples: int,
+    ) -> Segments:
+        """The segments that the first ``n_samples`` samples need. ``class_sizes`` are the counts of ``examples``."""
+        require_enough_rows(class_sizes, search)
+        label = minority_class(class_sizes)
+        n_bases, n_segments = class_sizes[label], class_sizes[label] * search.k
+        minority = stage(examples.where(f"{LABEL} = {label}").select(KEY, VECTOR))
+        bases = with_dense_numbers(minority, KEY, n_bases, "base_no")
+        if n_samples < n_bases:
+            # Many rows are never drawn, and need no neighbours.
+            draws = _draws(examples.sparkSession, n_samples, n_segments, seed)
+            drawn = draws.selectExpr(f"segment_no DIV {search.k} AS base_no", "true AS drawn").distinct()
+            neighbors = nearest_neighbors(bases.join(drawn, "base_no", "left"), search, seed, "drawn IS NOT NULL")
+        else:
+            neighbors = nearest_neighbors(minority, search, seed)
+        n_bytes = min(n_bases, n_samples) * search.k * (NARROW_ROW_BYTES + 16 * n_features)
+        return cls(_segments(bases, neighbors, minority, search.k), n_segments, n_bytes, label, seed)
+
+    def staged(self) -> Segments:
+        """Stored, so that any number of fits and scans share one search."""
+        return replace(self, table=stage(self.table))
+
+    def samples(self, n_samples: int) -> DataFrame:
+        """The first ``n_samples`` rows of ``synthesize``: at most as many as the segments were found for."""
+        draws = _draws(self.table.sparkSession, n_samples, self.n_segments, self.seed)
+        between = "zip_with(base, neighbor, (start, end) -> start + gap * (end - start))"
+        return draws.join(broadcast_if_small(self.table, self.n_bytes), "segment_no").selectExpr(
+            "sample_no", f"{self.label} AS {LABEL}", *TRACE, f"{between} AS {VECTOR}"
+        )
+
+
 def synthesize(
     examples: DataFrame,
     class_sizes: Mapping[int, int],
@@ -45,40 +106,14 @@ def synthesize(
 ) -> DataFrame:
     """The rows that make the classes equal: sample_no, class_label, base_id, neighbor_id, gap, features.
 
-    ``class_sizes`` are the counts of ``examples``. Each sample draws one of the segments from a minority
-    row to one of its k nearest, and one gap in [0, 1) for all features. Draws depend only on the sample's
-    number, so the work is spread evenly however few the minority rows are. ``n_samples`` asks for only the
-    first so many samples.
+    ``class_sizes`` are the counts of ``examples``. ``n_samples`` asks for only the first so many samples.
     """
     require_enough_rows(class_sizes, search)
-    spark, label = examples.sparkSession, minority_class(class_sizes)
-    n_bases, n_segments = class_sizes[label], class_sizes[label] * search.k
     if n_samples is None:
-        n_samples = max(class_sizes.values()) - n_bases
+        n_samples = max(class_sizes.values()) - min(class_sizes.values())
     if n_samples == 0:
-        return small_table(spark, [], _SAMPLE_COLUMNS)
-
-    n_tasks = max(ceil(n_samples / _SAMPLES_PER_TASK), spark.sparkContext.defaultParallelism)
-    draws = spark.range(1, n_samples + 1, numPartitions=n_tasks).selectExpr(
-        "id AS sample_no",
-        f"{random_index('id', seed, 'segment', n_segments)} AS segment_no",
-        f"{uniform('id', seed, 'gap')} AS gap",
-    )
-    minority = stage(examples.where(f"{LABEL} = {label}").select(KEY, VECTOR))
-    bases = with_dense_numbers(minority, KEY, n_bases, "base_no")
-    if n_samples < n_bases:
-        # Many rows are never drawn, and need no neighbours.
-        drawn = draws.selectExpr(f"segment_no DIV {search.k} AS base_no", "true AS drawn").distinct()
-        neighbors = nearest_neighbors(bases.join(drawn, "base_no", "left"), search, seed, "drawn IS NOT NULL")
-    else:
-        neighbors = nearest_neighbors(minority, search, seed)
-    segments = _segments(bases, neighbors, minority, search.k)
-
-    between = "zip_with(base, neighbor, (start, end) -> start + gap * (end - start))"
-    lookup = broadcast_if_small(segments, n_segments * (NARROW_ROW_BYTES + 16 * n_features))
-    return draws.join(lookup, "segment_no").selectExpr(
-        "sample_no", f"{label} AS {LABEL}", "base_id", "neighbor_id", "gap", f"{between} AS {VECTOR}"
-    )
+        return small_table(examples.sparkSession, [], _SAMPLE_COLUMNS)
+    return Segments.find(examples, class_sizes, n_features, seed, search, n_samples).samples(n_samples)
 
 
 def resample(
@@ -111,6 +146,15 @@ def as_real_rows(examples: DataFrame) -> DataFrame:
     )
 
 
+def _draws(spark: SparkSession, n_samples: int, n_segments: int, seed: int) -> DataFrame:
+    n_tasks = max(ceil(n_samples / _SAMPLES_PER_TASK), spark.sparkContext.defaultParallelism)
+    return spark.range(1, n_samples + 1, numPartitions=n_tasks).selectExpr(
+        "id AS sample_no",
+        f"{random_index('id', seed, 'segment', n_segments)} AS segment_no",
+        f"{uniform('id', seed, 'gap')} AS gap",
+    )
+
+
 def _segments(bases: DataFrame, neighbors: DataFrame, minority: DataFrame, k: int) -> DataFrame:
     """Both ends of each segment, numbered by its base and the neighbour's rank."""
     near_ends = neighbors.join(bases.withColumnRenamed(VECTOR, "base"), KEY)

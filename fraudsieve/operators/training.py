@@ -5,38 +5,31 @@ from __future__ import annotations
 import logging
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial, reduce
-from math import ceil, sqrt
+from math import ceil
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from fraudsieve.errors import InputError
 from fraudsieve.frames import small_table
 from fraudsieve.functions.values import text
 from fraudsieve.operators import smote
-from fraudsieve.operators.binning import Bins
 from fraudsieve.operators.examples import feature_columns, to_examples
-from fraudsieve.operators.learners import INPUT, FittingSet, Learner, Tree
+from fraudsieve.operators.learners import FittingSet, Learner, Tree
 from fraudsieve.operators.neighbors import NeighborSearch
 from fraudsieve.operators.scaling import Scaler
 from fraudsieve.operators.scoring import FraudModel
 from fraudsieve.operators.splitting import IS_TEST, IS_TRAIN, SplitSizes, stratified_sample, stratified_split
 from fraudsieve.parallel import run_together
 from fraudsieve.schema import CLASSES, DEFAULT_SEED, KEY, LABEL, MODEL, VECTOR
-from fraudsieve.storage.scratch import stage, temporary_tables
+from fraudsieve.storage.scratch import stage
 
 logger = logging.getLogger(__name__)
 
-# Trees grow with the rows that they are fitted to, and must fit in memory. By default they see at most this many.
+# Trees grow with the rows that they are fitted to, and so does the cost of scoring. By default they see this many.
 MAX_FIT_ROWS = 500_000
 
-_MAX_PARTITION_ROWS = 500_000
-_MIN_PARTITION_ROWS = 20_000
-
 
 @dataclass(frozen=True)
 class TrainingData:
@@ -85,24 +78,38 @@ class TrainingData:
         """The held-out examples: unscaled, as models take them, and never resampled."""
         return self.rows.where(IS_TEST)
 
-    def training_rows(self, balanced: bool, sizes: Mapping[int, int] | None = None) -> DataFrame:
+    def training_rows(
+        self, balanced: bool, sizes: Mapping[int, int] | None = None, segments: smote.Segments | None = None
+    ) -> DataFrame:
         """The scaled training rows, with SMOTE rows if ``balanced``, in the layout of ``smote.resample``.
 
-        ``sizes`` asks for a sample with so many rows per class. Only the SMOTE rows in it are generated.
+        ``sizes`` asks for a sample with so many rows per class. Only the SMOTE rows in it are generated, from
+        ``segments`` if those have been found already.
         """
-        all_sizes = self.training_sizes(balanced)
-        sizes = sizes or all_sizes
-        real = training = self.rows.where(IS_TRAIN)
-        n_real = {label: n * sizes[label] // (all_sizes[label] or 1) for label, n in self.sizes.train.items()}
-        if sizes != all_sizes:
-            real = stratified_sample(training, n_real, self.seed)
+        sizes = sizes or self.training_sizes(balanced)
+        real = self.rows.where(IS_TRAIN)
+        if sizes != self.training_sizes(balanced):
+            real = stratified_sample(real, self._real_sizes(balanced, sizes), self.seed)
         rows = smote.as_real_rows(self.scaler.transform(real))
         if not balanced:
             return rows
-        n_features, n_samples = len(self.scaler.features), sum(sizes.values()) - sum(n_real.values())
-        scaled = self.scaler.transform(training)
-        samples = smote.synthesize(scaled, self.sizes.train, n_features, self.seed, self.search, n_samples)
-        return rows.unionByName(smote.as_synthetic_rows(samples))
+        smote.require_enough_rows(self.sizes.train, self.search)
+        if not (n_samples := self.n_synthetic(sizes)):
+            return rows
+        return rows.unionByName(smote.as_synthetic_rows((segments or self.segments(n_samples)).samples(n_samples)))
+
+    def segments(self, n_samples: int) -> smote.Segments:
+        """The neighbour graph of the scaled training rows, as far as so many SMOTE rows need it."""
+        scaled, n_features = self.scaler.transform(self.rows.where(IS_TRAIN)), len(self.scaler.features)
+        return smote.Segments.find(scaled, self.sizes.train, n_features, self.seed, self.search, n_samples)
+
+    def n_synthetic(self, sizes: Mapping[int, int]) -> int:
+        """The SMOTE rows in a sample of the balanced rows with these class sizes."""
+        return sum(sizes.values()) - sum(self._real_sizes(True, sizes).values())
+
+    def _real_sizes(self, balanced: bool, sizes: Mapping[int, int]) -> dict[int, int]:
+        all_sizes = self.training_sizes(balanced)
+        return {label: n * sizes[label] // (all_sizes[label] or 1) for label, n in self.sizes.train.items()}
 
     def training_sizes(self, balanced: bool) -> dict[int, int]:
         """The number of ``training_rows`` of each class."""
@@ -136,21 +143,31 @@ def balance_table(spark: SparkSession, sizes: SplitSizes) -> DataFrame:
 
 
 def fit_models(data: TrainingData, learners: Sequence[Learner]) -> list[FraudModel]:
-    """Fit all learners at once and return their models in order. Those with the same rows share one cache."""
+    """Fit all learners at once and return their models in order.
+
+    Neighbours are searched once for all balanced learners, whatever number of rows each takes. The nodes of trees are
+    staged tables, so save a model that is to outlast the enclosing ``temporary_tables`` block.
+    """
+    spark = data.rows.sparkSession
     if any(learner.balanced for learner in learners):
         smote.require_enough_rows(data.sizes.train, data.search)
 
-    sharing = defaultdict(list)
+    sharing = defaultdict(lambda: defaultdict(list))
     for learner in learners:
-        sharing[learner.balanced, *data.fitted_sizes(learner).values()].append(learner)
+        sharing[learner.balanced][tuple(data.fitted_sizes(learner).values())].append(learner)
 
-    def fit_group(group: Sequence[Learner]) -> list[FraudModel]:
+    def fit_group(group: Sequence[Learner], segments: smote.Segments | None) -> list[FraudModel]:
         sizes = data.fitted_sizes(group[0])
-        return fit_on_rows(data.training_rows(group[0].balanced, sizes), sizes, data.scaler, group, data.seed)
+        return fit_on_rows(data.training_rows(group[0].balanced, sizes, segments), sizes, data.scaler, group, data.seed)
 
-    with temporary_tables():
-        groups = run_together(data.rows.sparkSession, [partial(fit_group, group) for group in sharing.values()])
-    fitted = {model.name: model for group in groups for model in group}
+    def fit_kind(balanced: bool) -> list[list[FraudModel]]:
+        groups = sharing[balanced].values()
+        n_samples = max(data.n_synthetic(data.fitted_sizes(group[0])) for group in groups) if balanced else 0
+        segments = data.segments(n_samples).staged() if n_samples else None
+        return run_together(spark, [partial(fit_group, group, segments) for group in groups])
+
+    kinds = run_together(spark, [partial(fit_kind, balanced) for balanced in sharing])
+    fitted = {model.name: model for groups in kinds for group in groups for model in group}
     return [fitted[learner.name] for learner in learners]
 
 
@@ -165,45 +182,9 @@ def fit_on_rows(
     for label, size in class_sizes.items():
         if size == 0:
             raise InputError(f"Class {label} has no usable training rows; a classifier needs both classes.")
-    n_rows, has_trees = sum(class_sizes.values()), any(isinstance(learner, Tree) for learner in learners)
-    logger.info("Fitting %s on %d rows", ", ".join(learner.name for learner in learners), n_rows)
-
-    with ExitStack() as caches:
-
-        def cached(table: DataFrame) -> DataFrame:
-            caches.callback(table.persist().unpersist)
-            table.count()
-            return table
-
-        rows = rows.select("is_synthetic", "row_id", VECTOR, LABEL)
-        rows = cached(_in_fixed_order(rows, n_rows) if has_trees else rows)
-        table = _for_mllib(rows.coalesce(_solver_partitions(rows, n_rows)), F.col(VECTOR), scaler)
-        plain = binned = FittingSet(table, class_sizes, scaler)
-        if has_trees:
-            bins = Bins.fit(rows, class_sizes, seed)
-            binned = FittingSet(cached(_for_mllib(rows, bins.numbers(), scaler)), class_sizes, scaler, bins)
-        fits = [partial(learner.fit, binned if isinstance(learner, Tree) else plain, seed) for learner in learners]
-        return run_together(rows.sparkSession, fits)
-
-
-def _for_mllib(rows: DataFrame, values: Column, scaler: Scaler) -> DataFrame:
-    """The metadata spares MLlib the scans that it would make to count features and classes."""
-    return rows.select(
-        array_to_vector(values).alias(INPUT, metadata={"ml_attr": {"num_attrs": len(scaler.features)}}),
-        F.col(LABEL).alias(LABEL, metadata={"ml_attr": {"type": "nominal", "num_vals": len(CLASSES)}}),
-    )
-
-
-def _in_fixed_order(rows: DataFrame, n_rows: int) -> DataFrame:
-    """MLlib draws the trees' samples by position, so placing and ordering rows by key gives the same trees anywhere.
-
-    Each partition pays for all nodes of a forest, so their number grows with the root of the rows.
-    """
-    n_partitions = max(ceil(sqrt(n_rows / 10_000)), ceil(n_rows / _MAX_PARTITION_ROWS))
-    return rows.repartition(n_partitions, "is_synthetic", "row_id").sortWithinPartitions("row_id", "is_synthetic")
-
-
-def _solver_partitions(rows: DataFrame, n_rows: int) -> int:
-    """Every iteration starts a task per partition: use all cores, unless that makes the tasks tiny."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return max(min(cores, ceil(n_rows / _MIN_PARTITION_ROWS)), ceil(n_rows / _MAX_PARTITION_ROWS))
+    logger.info("Fitting %s on %d rows", ", ".join(learner.name for learner in learners), sum(class_sizes.values()))
+    rows = rows.select(*smote.ROW_KEY, VECTOR, LABEL)
+    if len(learners) > 1 and any(isinstance(learner, Tree) for learner in learners):
+        rows = stage(rows)
+    fitting = FittingSet(rows, class_sizes, scaler)
+    return run_together(rows.sparkSession, [partial(learner.fit, fitting, seed) for learner in learners])

@@ -1,13 +1,14 @@
-"""A fitted tree or forest as a table of nodes, together with the scaler that it was trained with."""
-
-from __future__ import annotations
+"""A fitted tree or forest as a stored table of nodes, together with the scaler that it was trained with."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudsieve.errors import InputError
@@ -16,74 +17,92 @@ from fraudsieve.functions.metrics import prediction
 from fraudsieve.operators import tree_tasks
 from fraudsieve.operators.scaling import Scaler
 from fraudsieve.schema import VECTOR
+from fraudsieve.storage.scratch import stage
 
 TOP_FEATURES = 10
 
-# A model is broadcast to the tasks that score with it, at this many bytes per node.
+# Trees are broadcast to the tasks that score with them, at this many bytes per node.
 _NODE_BYTES = 28
 MAX_NODES = BROADCAST_BYTES // _NODE_BYTES
 
+SCORING_COLUMNS = ("tree_no", "node_no", "feature_no", "threshold", "left_no", "right_no", "fraud_share")
+
 
 @dataclass(frozen=True, eq=False)
 class TreeModel:
     """Trees whose leaves' ``fraud_share`` is averaged.
 
-    ``nodes`` is ordered by ``tree_no`` and ``node_no``; node 0 is a tree's root. A row goes to ``left_no`` if its
-    scaled feature ``feature_no`` (from 1) is at most ``threshold``, else to ``right_no``. All three numbers are -1 on
-    a leaf. Models fitted here also have each node's training rows, ``n_rows``, and its ``impurity_decrease``.
+    ``nodes`` are known by ``tree_no`` and ``node_no``; node 0 is a tree's root. A row goes to ``left_no`` if its scaled
+    feature ``feature_no`` (from 1) is at most ``threshold``, else to ``right_no``. All three numbers are -1 on a leaf.
+    Models fitted here also have each node's ``depth``, its training rows ``n_rows``, their bootstrap ``weight``, the
+    ``fraud`` among that weight, and the ``impurity_decrease`` of its split.
+
+    A forest may have any size. It is read and broadcast in groups of whole trees with at most ``group_nodes`` nodes
+    (by default ``MAX_NODES``); a tree with more is a group of its own. The grouping never changes a score.
     """
 
     name: str
     scaler: Scaler
-    nodes: pd.DataFrame
+    nodes: DataFrame
+    group_nodes: int | None = None
 
     @property
     def features(self) -> tuple[str, ...]:
         return self.scaler.features
 
-    @classmethod
-    def from_nodes(cls, name: str, scaler: Scaler, nodes: DataFrame) -> TreeModel:
-        n_nodes = nodes.count()
-        if not 0 < n_nodes <= MAX_NODES:
-            raise InputError(
-                f"Model {name} has {n_nodes:,} nodes, and scoring takes 1 to {MAX_NODES:,}."
-                " A lower max_fit_rows gives smaller trees."
-            )
-        return cls(name, scaler, nodes.toArrow().to_pandas().sort_values(["tree_no", "node_no"], ignore_index=True))
-
-    def to_nodes(self, spark: SparkSession) -> DataFrame:
-        return spark.createDataFrame(pa.Table.from_pandas(self.nodes, preserve_index=False))
-
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``probability`` and ``prediction`` to a batch or stream with unscaled ``features``.
 
-        Both are null where a feature isn't finite, so such rows neither stop a stream nor need a second scan.
+        Both are null where a feature isn't finite, so such rows neither stop a stream nor need a second scan. A batch
+        is staged between groups, so that its tasks hold one at a time. A stream's tasks hold them all.
         """
-        forest = rows.sparkSession.sparkContext.broadcast(self._arrays())
-
-        @F.arrow_udf("double")
-        def probability(vectors: pa.Array) -> pa.Array:
-            return tree_tasks.mean_leaf_share(vectors, forest.value)
-
-        scored = rows.withColumn("probability", probability(VECTOR))
+        rows = rows.withColumn("probability", F.lit(0.0))
+        for place, group in enumerate(self._groups):
+            if place and not rows.isStreaming:
+                rows = stage(rows)
+            rows = rows.withColumn("probability", _plus_leaf_shares(F.col("probability"), group))
+        scored = rows.withColumn("probability", F.col("probability") / self._by_feature.tree_no.nunique())
         return scored.withColumn("prediction", F.expr(prediction("probability")))
 
-    def importances(self, spark: SparkSession) -> DataFrame:
+    def importances(self) -> DataFrame:
         """The features, ranked by their share of each tree's impurity decrease, averaged over the trees."""
-        splits = self.nodes[self.nodes.impurity_decrease > 0]
-        shares = splits.impurity_decrease / splits.groupby("tree_no").impurity_decrease.transform("sum")
-        summed = np.bincount(splits.feature_no - 1, shares, len(self.features))
+        used = self._by_feature[self._by_feature.decrease > 0]
+        shares = used.decrease / used.groupby("tree_no").decrease.transform("sum")
+        summed = np.bincount(used.feature_no - 1, shares, len(self.features))
         importance = summed / (summed.sum() or 1)
         rows = [
             (self.features[index], index + 1, float(importance[index]), rank, rank <= TOP_FEATURES)
             for rank, index in enumerate(np.argsort(-importance, kind="stable").tolist(), 1)
         ]
         columns = "feature string, feature_no int, importance double, importance_rank int, in_top_ten boolean"
-        return small_table(spark, rows, columns)
-
-    def _arrays(self) -> dict[str, np.ndarray]:
-        """The model as ``tree_tasks`` walks it: nodes by position, with the children of node i at 2i and 2i + 1."""
-        nodes = self.nodes
+        return small_table(self.nodes.sparkSession, rows, columns)
+
+    @cached_property
+    def _by_feature(self) -> pd.DataFrame:
+        """Per tree and feature: ``n_nodes`` and, where the model records it, their impurity ``decrease``."""
+        decrease = "sum(impurity_decrease)" if "impurity_decrease" in self.nodes.columns else "0D"
+        grouped = self.nodes.groupBy("tree_no", "feature_no")
+        summary = grouped.agg(F.expr("count(*) AS n_nodes"), F.expr(f"{decrease} AS decrease")).toArrow().to_pandas()
+        if summary.empty:
+            raise InputError(f"Model {self.name} has no nodes.")
+        return summary.sort_values(["tree_no", "feature_no"])
+
+    @cached_property
+    def _groups(self) -> list[Broadcast]:
+        groups = (self.nodes.where(F.col("tree_no").between(*span)) for span in self._spans())
+        return [self.nodes.sparkSession.sparkContext.broadcast(self._arrays(group)) for group in groups]
+
+    def _spans(self) -> Iterator[tuple[int, int]]:
+        """The first and last tree of each group."""
+        sizes = self._by_feature.groupby("tree_no").n_nodes.sum()
+        while len(sizes):
+            n_trees = max((sizes.cumsum() <= (self.group_nodes or MAX_NODES)).sum(), 1)
+            yield int(sizes.index[0]), int(sizes.index[n_trees - 1])
+            sizes = sizes.iloc[n_trees:]
+
+    def _arrays(self, group: DataFrame) -> dict[str, np.ndarray]:
+        """A group as ``tree_tasks`` walks it: nodes by position, with the children of node i at 2i and 2i + 1."""
+        nodes = group.select(*SCORING_COLUMNS).toArrow().to_pandas().sort_values(["tree_no", "node_no"])
         positions = pd.MultiIndex.from_frame(nodes[["tree_no", "node_no"]])
         sides = (pd.MultiIndex.from_frame(nodes[["tree_no", side]]) for side in ("left_no", "right_no"))
         children = [positions.get_indexer(side) for side in sides]
@@ -96,3 +115,11 @@ class TreeModel:
             "children": np.column_stack(children).astype(np.int32).ravel(),
             "shares": nodes.fraud_share.to_numpy(),
         }
+
+
+def _plus_leaf_shares(sums: Column, group: Broadcast) -> Column:
+    @F.arrow_udf("double")
+    def add_leaf_shares(vectors: pa.Array, earlier: pa.Array) -> pa.Array:
+        return tree_tasks.add_leaf_shares(vectors, earlier, group.value)
+
+    return add_leaf_shares(VECTOR, sums)

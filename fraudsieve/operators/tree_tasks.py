@@ -1,7 +1,7 @@
-"""The array code that trees need inside tasks: binning features for a fit, and walking fitted trees."""
+"""Walking fitted trees inside tasks."""
 
 import sys
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -14,25 +14,23 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _WALKS_AT_ONCE = 65_536
 
 
-def bin_numbers(vectors: pa.Array, edges: Sequence[np.ndarray]) -> pa.Array:
-    """Replace each value by the number of its feature's edges that lie below it."""
-    values = vectors.flatten().to_numpy().reshape(-1, len(edges))
-    numbers = np.column_stack([np.searchsorted(own, column) for own, column in zip(edges, values.T)])
-    return pa.FixedSizeListArray.from_arrays(numbers.astype(float).ravel(), len(edges)).cast(pa.list_(pa.float64()))
+def add_leaf_shares(vectors: pa.Array, sums: pa.Array, forest: Mapping[str, np.ndarray]) -> pa.Array:
+    """Scale each row, walk it down every tree and add the leaves to its sum. Null where a feature isn't finite.
 
-
-def mean_leaf_share(vectors: pa.Array, forest: Mapping[str, np.ndarray]) -> pa.Array:
-    """Scale each row, walk it down every tree and average the leaves. Null where a feature isn't finite."""
+    They are added one by one in the order of the trees, so a sum rounds the same however the trees are grouped.
+    """
     values = vectors.flatten().to_numpy(zero_copy_only=False).reshape(-1, len(forest["means"]))
-    is_complete = np.isfinite(values).all(axis=1)
+    sums = sums.to_numpy(zero_copy_only=False, writable=True)
     with np.errstate(over="ignore"):
         scaled = (values - forest["means"]) / forest["scales"]
     step = max(_WALKS_AT_ONCE // len(forest["roots"]), 1)
-    shares = [_walk(scaled[start : start + step], forest) for start in range(0, len(scaled), step)]
-    return pa.array(np.concatenate([[], *shares]), mask=~is_complete)
+    for start in range(0, len(scaled), step):
+        rows = slice(start, start + step)
+        sums[rows] = np.column_stack([sums[rows], _leaf_shares(scaled[rows], forest)]).cumsum(axis=1)[:, -1]
+    return pa.array(sums, mask=~np.isfinite(values).all(axis=1))
 
 
-def _walk(scaled: np.ndarray, forest: Mapping[str, np.ndarray]) -> np.ndarray:
+def _leaf_shares(scaled: np.ndarray, forest: Mapping[str, np.ndarray]) -> np.ndarray:
     roots, features, thresholds, children = (forest[name] for name in ("roots", "features", "thresholds", "children"))
     leaves = np.tile(roots, len(scaled))
     walks = np.flatnonzero(features[leaves] >= 0)
@@ -41,4 +39,4 @@ def _walk(scaled: np.ndarray, forest: Mapping[str, np.ndarray]) -> np.ndarray:
         goes_right = scaled.take(walks // len(roots) * scaled.shape[1] + features[nodes]) > thresholds[nodes]
         leaves[walks] = nodes = children[2 * nodes + goes_right]
         walks = walks[features[nodes] >= 0]
-    return forest["shares"][leaves].reshape(len(scaled), -1).sum(axis=1) / len(roots)
+    return forest["shares"][leaves].reshape(len(scaled), -1)

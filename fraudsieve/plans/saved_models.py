@@ -4,8 +4,11 @@ A release keeps its model in ``model/``. The ``manifest`` there names the model,
 A logistic model is then one table, ``scorer_terms``; a tree or forest is a ``scaler`` table and one of ``nodes``.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fraudsieve.frames import small_table
 from fraudsieve.operators.examples import feature_columns
@@ -13,6 +16,7 @@ from fraudsieve.operators.linear_model import LinearModel
 from fraudsieve.operators.scaling import Scaler
 from fraudsieve.operators.scoring import FraudModel
 from fraudsieve.operators.tree_model import TreeModel
+from fraudsieve.schema import TABLE_SCHEMAS
 from fraudsieve.sources.tables import read_table
 from fraudsieve.storage.releases import Release, current_release
 
@@ -20,15 +24,16 @@ _MANIFEST, _TERMS, _SCALER, _NODES = "model/manifest", "model/scorer_terms", "mo
 _MANIFEST_COLUMNS = "model string, features array<string>, is_linear boolean"
 
 
-def save_model(release: Release, model: FraudModel) -> None:
-    """Store a model with its scaler and feature order."""
+def save_model(release: Release, model: FraudModel) -> FraudModel:
+    """Store a model with its scaler and feature order. The one returned no longer depends on staged tables."""
     spark, is_linear = release.spark, isinstance(model, LinearModel)
     if is_linear:
         tables = {_TERMS: model.to_terms(spark)}
     else:
-        tables = {_SCALER: model.scaler.to_table(spark), _NODES: model.to_nodes(spark)}
+        tables = {_SCALER: model.scaler.to_table(spark), _NODES: model.nodes}
     tables[_MANIFEST] = small_table(spark, [(model.name, model.features, is_linear)], _MANIFEST_COLUMNS)
-    release.write_all(**tables)
+    stored = release.write_all(**tables)
+    return model if is_linear else replace(model, nodes=stored[_NODES])
 
 
 def load_model(spark: SparkSession, model_dir: str) -> FraudModel:
@@ -37,7 +42,20 @@ def load_model(spark: SparkSession, model_dir: str) -> FraudModel:
     name, features, is_linear = release.read(_MANIFEST).first()
     if is_linear:
         return LinearModel.from_terms(name, release.read(_TERMS), features)
-    return TreeModel.from_nodes(name, Scaler.from_table(release.read(_SCALER)), release.read(_NODES))
+    return TreeModel(name, Scaler.from_table(release.read(_SCALER)), release.read(_NODES))
+
+
+def export_trees(release: Release, model: TreeModel, model_id: int = 1) -> None:
+    """Store a model as the tables ``saved_scalers`` and ``saved_tree_nodes``, which ``read_saved_trees`` loads."""
+    numbered = enumerate(zip(model.features, model.scaler.means, model.scaler.scales), 1)
+    scaler_rows = [(feature_no, model_id, feature_no, *feature) for feature_no, feature in numbered]
+    node_id = "shiftleft(tree_no - 1L, 32) + node_no AS node_id"
+    nodes = model.nodes.selectExpr(node_id, f"{model_id}L AS saved_model_id", "*")
+    tables = {
+        "saved_scalers.parquet": small_table(release.spark, scaler_rows, TABLE_SCHEMAS["saved_scalers"]),
+        "saved_tree_nodes.parquet": nodes.to(StructType.fromDDL(TABLE_SCHEMAS["saved_tree_nodes"])),
+    }
+    release.write_all(**tables)
 
 
 def read_saved_trees(spark: SparkSession, data_dir: str) -> dict[int, TreeModel]:
@@ -47,7 +65,7 @@ def read_saved_trees(spark: SparkSession, data_dir: str) -> dict[int, TreeModel]
 
     def load(model_id: int) -> TreeModel:
         is_own = F.col("saved_model_id") == model_id
-        return TreeModel.from_nodes(str(model_id), Scaler.from_table(scalers.where(is_own)), nodes.where(is_own))
+        return TreeModel(str(model_id), Scaler.from_table(scalers.where(is_own)), nodes.where(is_own))
 
     return {model_id: load(model_id) for (model_id,) in scalers.select("saved_model_id").distinct().collect()}
 

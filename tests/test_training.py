@@ -1,9 +1,12 @@
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from fraudsieve.errors import InputError, StorageError
-from fraudsieve.operators.learners import BASELINE_FOREST, CANDIDATES, SMOTE_LOGISTIC, Forest, Logistic
+from fraudsieve.operators import smote
+from fraudsieve.operators.learners import BASELINE_FOREST, CANDIDATES, SMOTE_LOGISTIC, SMOTE_TREE, Forest, Logistic
 from fraudsieve.operators.training import TrainingData, fit_models
 from fraudsieve.plans import selection, training
 from fraudsieve.plans.preparation import feature_label_projection, read_training_data
@@ -59,9 +62,9 @@ def batch_run(spark, data_dir, tmp_path_factory):
 @pytest.mark.parametrize(
     ("job", "name", "n_trees", "max_depth"),
     [
-        (training.train_baseline_forest, "baseline_rf", 100, 30),
+        (training.train_baseline_forest, "baseline_rf", 100, None),
         (training.train_smote_forest, "smote_rf", 100, 20),
-        (training.train_decision_tree, "smote_dt", None, 15),
+        (training.train_decision_tree, "smote_dt", 1, 15),
         (training.train_logistic, "smote_lr", None, None),
     ],
 )
@@ -80,13 +83,13 @@ def test_each_model_learns_and_scores_the_same_once_saved(spark, any_dir, tmp_pa
     again = model.score(feature_label_projection(spark, any_dir)).select("txn_id", "probability")
     assert (model.name, list(model.features)) == (name, FEATURES)
     assert dict(again.collect()) == scored.probability.to_dict()
-    if max_depth:
-        estimators = CANDIDATES[NAMES.index(name)].estimators(len(usable), len(FEATURES), seed=42)
-        assert {each.getMaxDepth() for each in estimators} == {max_depth}
-        assert model.nodes.n_rows[model.nodes.left_no >= 0].min() >= (10 if "smote" in name else 2)
     if n_trees:
-        assert set(model.nodes.tree_no) == set(range(1, n_trees + 1))
-        assert {each.getFeatureSubsetStrategy() for each in estimators} == {"5"}
+        rule, nodes = CANDIDATES[NAMES.index(name)].rule(len(FEATURES), seed=42), model.nodes.toPandas()
+        assert (rule.max_depth, rule.features_per_split) == (max_depth, 5 if n_trees > 1 else None)
+        assert nodes.n_rows[nodes.left_no >= 0].min() >= (10 if "smote" in name else 2)
+        assert set(nodes.tree_no) == set(range(1, n_trees + 1))
+        mixed_leaves = nodes[(nodes.left_no < 0) & ~nodes.fraud_share.isin([0, 1])]
+        assert nodes.depth.max() <= max_depth if max_depth else mixed_leaves.empty
 
 
 def test_a_forest_depends_on_the_seed_but_not_on_partitioning(spark, odd_dir):
@@ -111,7 +114,7 @@ def test_the_baseline_can_cut_off_a_rare_tail_of_fraud(spark, n_rows, n_fraud):
 
 def test_trees_are_fitted_to_a_bounded_sample_and_still_score_every_row(spark, data_dir, tmp_path):
     scored = training.train_decision_tree(spark, data_dir, str(tmp_path), neighbor_recall=0.9, max_fit_rows=601)
-    scored, root = scored.toPandas(), load_model(spark, str(tmp_path)).nodes.iloc[0]
+    scored, root = scored.toPandas(), load_model(spark, str(tmp_path)).nodes.where("depth = 0").first()
     assert (root.n_rows, root.fraud_share) == (601, 301 / 601)
     assert sorted(scored.txn_id) == usable_payments(data_dir).index.tolist()
     assert pairwise_auc(scored.class_label, scored.probability) >= AUC_FLOORS["smote_dt"]
@@ -154,8 +157,27 @@ def test_logistic_weights_reach_the_true_minimum(spark, request, tmp_path, folde
     assert current_release(spark, str(tmp_path)).read("fit").first().converged
 
 
-def test_a_fit_that_runs_out_of_iterations_says_so(spark, odd_dir, caplog):
-    hurried = Logistic(name="hurried", balanced=False, max_iterations=2)
+def test_fits_of_different_sizes_share_one_neighbour_search(spark, data_dir, monkeypatch):
+    search, searches = smote.nearest_neighbors, []
+    monkeypatch.setattr(smote, "nearest_neighbors", lambda *given: searches.append(given) or search(*given))
+    data = read_training_data(spark, data_dir, max_fit_rows=60)
+    tree, _ = fit_models(data, [SMOTE_TREE, SMOTE_LOGISTIC])
+    assert len(searches) == 1
+    assert rows_of(tree.nodes) == rows_of(fit_models(data, [SMOTE_TREE])[0].nodes)
+
+
+def test_logistic_weights_are_the_same_from_regenerated_rows_as_from_cached_ones(spark, data_dir):
+    data = read_training_data(spark, data_dir)
+    balanced = data.training_rows(balanced=True).toPandas()
+    expected = newton_logistic(np.stack(balanced.features), balanced.class_label.to_numpy())
+    for model in fit_models(data, [SMOTE_LOGISTIC, replace(SMOTE_LOGISTIC, name="scanned", cached_rows=500)]):
+        assert model.converged
+        np.testing.assert_allclose([*model.weights, model.intercept], expected, rtol=0, atol=2e-5)
+
+
+@pytest.mark.parametrize("cached_rows", [50, 500_000])
+def test_a_fit_that_runs_out_of_iterations_says_so(spark, odd_dir, caplog, cached_rows):
+    hurried = Logistic(name="hurried", balanced=False, max_iterations=2, cached_rows=cached_rows)
     (model,) = fit_models(read_training_data(spark, odd_dir), [hurried])
     assert model.converged is False and "hurried did not converge" in caplog.text
 
