@@ -1,8 +1,9 @@
 """Jobs that apply one operator to the stored tables and report on every row.
 
-``data_dir`` holds ``documents`` (doc_id, text, lang), ``benchmark`` (item_id, text), ``pages`` (page_id, url, html)
-and perhaps ``labels`` (doc_id, toxic), each as ``<name>.parquet``. Reports give digests in place of texts and lists,
-so that two runs can be compared cheaply. Call the operators for the texts, spans and token ids themselves.
+``data_dir`` holds ``documents`` (doc_id, text, lang), ``benchmark`` (item_id, text), ``pages`` (page_id, url, html),
+``embeddings`` (vec_id, embedding, label) and perhaps ``labels`` (doc_id, toxic), each as ``<name>.parquet``. Reports
+give digests in place of texts and lists, so that two runs can be compared cheaply. Call the operators for the texts,
+spans and token ids themselves.
 """
 
 import os
@@ -11,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fraudsieve.errors import InputError
 from fraudsieve.llm import (
+    collocations,
     decontamination,
     exact_dedup,
+    hard_negatives,
     language_id,
     licenses,
     line_dedup,
@@ -20,6 +23,7 @@ from fraudsieve.llm import (
     packing,
     pii,
     quality,
+    top_k,
     warc,
 )
 from fraudsieve.llm.corpus import pick
@@ -29,6 +33,9 @@ from fraudsieve.storage import files
 from fraudsieve.storage.releases import publish
 
 TOKENIZER_NAME = "byte_bpe_50k.json"
+# The rows that the searches ask for by default. Every row is a candidate.
+ANCHORS = "vec_id % 100 = 0"
+QUERIES = "vec_id % 50 = 0"
 
 _BASE_KINDS = ("email", "ip", "card", "phone")
 _HELD_OUT = "crc32(string(doc_id)) % 4 <=> 2"
@@ -147,6 +154,21 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_file: str | None
     return packing.pack(pieces.selectExpr("doc_id", "piece", "start", "length", "crc32(ids) AS ids_crc32"))
 
 
+def training_triplets(spark: SparkSession, data_dir: str, *, anchors: str = ANCHORS) -> DataFrame:
+    """Pair each anchor's five best positives with ten negatives each that score 30% to 90% as high."""
+    return hard_negatives.mine_hard_negatives(read(spark, data_dir, "embeddings"), anchors)
+
+
+def best_matches(spark: SparkSession, data_dir: str, *, queries: str = QUERIES, n_results: int = 5) -> DataFrame:
+    """Find the other vectors with the highest inner product for each query, exactly."""
+    return top_k.top_k(read(spark, data_dir, "embeddings"), n_results, queries)
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each language's 2,000 most cohesive phrases of two to four words, among those found 30 times or more."""
+    return collocations.mine_collocations(read(spark, data_dir, "documents"))
+
+
 JOBS = (
     personal_data,
     benchmark_overlap,
@@ -158,4 +180,7 @@ JOBS = (
     repeated_lines,
     packed_pieces,
     near_duplicates,
+    training_triplets,
+    best_matches,
+    phrase_collocations,
 )

@@ -73,3 +73,59 @@ common AS (SELECT key, key != '' AND count(DISTINCT doc_id) >= 10 AS goes FROM k
 SELECT doc_id, count(*) AS n_lines, count(*) FILTER (goes) AS n_dropped,
     sha256(coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (NOT goes), '')) AS kept_sha256
 FROM keyed JOIN common USING (key) GROUP BY doc_id"""
+
+_VECTORS = """vectors AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, vec_id, label, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector
+    FROM embeddings WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding))"""
+
+BEST_MATCHES = f"""
+WITH {_VECTORS}
+SELECT query_id, row_number() OVER (PARTITION BY row_no ORDER BY score DESC, vec_id)::INT AS rank, vec_id, score
+FROM (SELECT q.row_no, q.vec_id AS query_id, c.vec_id, list_inner_product(q.vector, c.vector)::BIGINT AS score
+      FROM vectors q JOIN vectors c ON q.row_no != c.row_no WHERE q.vec_id % 50 = 0)
+QUALIFY rank <= 5"""
+
+TRAINING_TRIPLETS = f"""
+WITH {_VECTORS},
+scored AS (
+    SELECT q.row_no, q.vec_id AS anchor_id, c.vec_id, q.label = c.label AS same_label,
+        list_inner_product(q.vector, c.vector)::BIGINT AS score
+    FROM vectors q JOIN vectors c ON q.row_no != c.row_no WHERE q.vec_id % 100 = 0),
+positives AS (
+    SELECT *, row_number() OVER (PARTITION BY row_no ORDER BY score DESC, vec_id) AS place
+    FROM scored WHERE same_label QUALIFY place <= 5)
+SELECT p.anchor_id, p.vec_id AS positive_id,
+    row_number() OVER (PARTITION BY row_no, place ORDER BY n.score DESC, n.vec_id)::INT AS rank,
+    n.vec_id AS negative_id, p.score AS positive_score, n.score AS negative_score
+FROM positives p JOIN scored n USING (row_no)
+WHERE NOT n.same_label AND 100 * n.score BETWEEN 30 * p.score AND 90 * p.score
+QUALIFY rank <= 10"""
+
+PHRASE_COLLOCATIONS = rf"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang,
+        regexp_extract_all(unnest(regexp_split_to_array({_LOWERED}, '[.,;:!?\x0A-\x0D]')), '[^\x20\x09]+') AS words
+    FROM documents),
+counts AS (
+    SELECT lang, width, phrase, count(*) AS a
+    FROM (SELECT lang, width,
+              unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS phrase
+          FROM (SELECT *, unnest([1, 2, 3, 4]) AS width FROM pieces))
+    GROUP BY ALL),
+totals AS (SELECT lang, sum(a)::BIGINT AS n FROM counts WHERE width = 1 GROUP BY lang),
+candidates AS (SELECT *, string_split(phrase, ' ') AS words FROM counts WHERE width > 1 AND a >= 30),
+inside AS (
+    SELECT lang, array_to_string(part, ' ') AS phrase, max(a) AS longer
+    FROM (SELECT *, unnest([words[1:2], words[2:3], words[3:4], words[1:3], words[2:4]]) AS part FROM candidates)
+    WHERE len(part) < width GROUP BY 1, 2),
+scored AS (
+    SELECT c.lang, c.phrase, c.a, head.a AS l, tail.a AS r, (2000000 * c.a::HUGEINT // (l + r))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, width)) AS k FROM candidates) c
+    JOIN counts head ON head.lang = c.lang AND head.phrase = array_to_string(words[:k], ' ')
+    JOIN counts tail ON tail.lang = c.lang AND tail.phrase = array_to_string(words[k + 1:], ' ')
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.phrase ORDER BY score, k) = 1)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM scored JOIN totals USING (lang) LEFT JOIN inside USING (lang, phrase)
+WHERE 100 * coalesce(longer, 0) < 80 * a
+QUALIFY rank <= 2000"""
