@@ -5,14 +5,15 @@ For the upload jobs, ``data_dir`` holds either the tables ``csv_files`` and ``cs
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fraudsieve.frames import NARROW_ROW_BYTES, broadcast_if_small, within_ranges_of
 from fraudsieve.functions.values import HAS_CLASS, finite_or_null
 from fraudsieve.operators import amounts, outcomes
 from fraudsieve.operators.quantiles import describe
-from fraudsieve.operators.uploads import IS_KEPT, check_lines, column_profile, file_overview, first_rows
-from fraudsieve.schema import AMOUNT, AMOUNT_FIELD, CLASSES, DEFAULT_SEED, KEY, LABEL, VECTOR
+from fraudsieve.operators.uploads import IS_KEPT, check_lines, column_profile, file_overview, first_rows, version_changes
+from fraudsieve.schema import AMOUNT, AMOUNT_FIELD, CARD_FEATURES, CLASSES, DEFAULT_SEED, KEY, LABEL, VECTOR
 from fraudsieve.sources.synthetic import generate_payments
 from fraudsieve.sources.tables import read_incoming, read_labelled, read_table
-from fraudsieve.sources.uploads import Uploads, holds_upload_tables, list_csv_files, read_csv_files, read_uploads
+from fraudsieve.sources.uploads import Uploads, holds_upload_tables, read_changed_files, read_uploads
 from fraudsieve.storage.keyed_table import KeyedTable
 from fraudsieve.storage.releases import find_release, publish
 from fraudsieve.storage.scratch import scratch_folder, stage, temporary_tables
@@ -23,20 +24,38 @@ _FILE_AND_CLASS = ["file_id", LABEL]
 
 @temporary_tables()
 def csv_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Add uploaded payments to the typed table in ``output``, quarantine bad lines, and return the table."""
-    store = UploadStore(spark, output or scratch_folder(spark))
-
-    def load(uploads: Uploads) -> None:
-        store.load(uploads.lines, check_lines(uploads.lines, uploads.files))
+    """Add uploaded payments to the typed table in ``output``, quarantine bad lines, and return the table.
 
+    Every row of ``csv_files`` is a file of its own. In a folder, a file that has changed replaces its earlier rows.
+    """
+    store = UploadStore(spark, output or scratch_folder(spark))
     if holds_upload_tables(spark, data_dir):
-        load(read_uploads(spark, data_dir))
-    elif changed := store.new_or_changed(list_csv_files(spark, data_dir)):
-        load(read_csv_files(spark, changed))
-        store.note_loaded(changed)
+        files, lines = read_uploads(spark, data_dir)
+        store.load(lines, check_lines(lines, files))
+    else:
+        _replace_files(store, data_dir)
     return store.payments().drop("extras")
 
 
+@temporary_tables()
+def csv_reupload(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Let each file's newest upload replace its payments and quarantined lines in ``output``, and list all lines.
+
+    Uploads with exactly the same name are versions of one file, in the order of ``uploaded_at`` and then ``file_id``;
+    in a folder, of the time they were modified. A version replaces the one before even if it is empty or refused.
+    Uploading the same or an older version again changes no line.
+    """
+    store = UploadStore(spark, output or scratch_folder(spark))
+    _replace_files(store, data_dir)
+    described = ("line_id", "file_id", "file_name", "version_no", "coalesce(reason, 'loaded') AS status")
+    return store.versions().lines().selectExpr(*described, *CARD_FEATURES, LABEL)
+
+
+def upload_version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number the versions of each file in ``csv_files``, and count the lines that each adds and removes."""
+    return version_changes(read_table(spark, data_dir, "csv_files"), read_table(spark, data_dir, "csv_lines"))
+
+
 @temporary_tables()
 def csv_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store and list the uploaded lines that can't be loaded, with the reason, for the sender to mend."""
@@ -124,6 +143,24 @@ def outcome_upsert(spark: SparkSession, data_dir: str, output: str | None = None
     )
 
 
+def _replace_files(store: UploadStore, data_dir: str) -> None:
+    """Only the lines of uploads that are new to the store, and the newest of their name, are parsed."""
+    spark, versions = store.spark, store.versions()
+    if holds_upload_tables(spark, data_dir):
+        files, lines = read_uploads(spark, data_dir)
+        files = files.selectExpr("*", "file_id AS precedence", "bigint(NULL) AS size")
+    elif changed := read_changed_files(spark, data_dir, versions.current()):
+        files, lines = changed
+    else:
+        return
+    arrived = versions.unknown(files)
+    if n_arrived := arrived.count():
+        newest = arrived.where("is_newest")
+        wanted = broadcast_if_small(newest.select("file_id"), n_arrived * NARROW_ROW_BYTES)
+        near = lines if versions.is_empty else within_ranges_of(lines, newest, "file_id")
+        versions.commit(arrived, check_lines(near.join(wanted, "file_id", "semi"), newest))
+
+
 def _uploaded_amounts(uploads: Uploads) -> tuple[DataFrame, int]:
     """The kept lines' amounts, parsed once for all later scans, and how many groups they can form."""
     kept = check_lines(uploads.lines, uploads.files, [AMOUNT_FIELD]).where(IS_KEPT)
@@ -133,6 +170,8 @@ def _uploaded_amounts(uploads: Uploads) -> tuple[DataFrame, int]:
 
 JOBS = (
     csv_ingest,
+    csv_reupload,
+    upload_version_changes,
     csv_rejects,
     upload_overview,
     upload_column_profile,

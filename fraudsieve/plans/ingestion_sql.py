@@ -1,11 +1,31 @@
 """The results of the ingestion jobs in DuckDB SQL."""
 
-from fraudsieve.plans.shared_sql import FINITE_AMOUNT, INCOMING, OUTCOMES, UPLOADS, box_stats, histogram
+from fraudsieve.plans.shared_sql import FEATURE_LIST, FINITE_AMOUNT, INCOMING, OUTCOMES, UPLOADS, box_stats, histogram
 
 _AMOUNTS = "amounts AS (SELECT file_id, class_label, amount FROM kept WHERE amount IS NOT NULL)"
 
 CSV_INGEST = f"WITH {UPLOADS} SELECT * EXCLUDE numbers FROM kept"
 
+_VERSIONS = """versions AS (
+    SELECT file_id, file_name, row_number() OVER in_order::INT AS version_no,
+        lead(file_id) OVER in_order IS NULL AS is_current, lag(file_id) OVER in_order AS earlier_id
+    FROM csv_files WINDOW in_order AS (PARTITION BY file_name ORDER BY uploaded_at, file_id)
+)"""
+
+CSV_REUPLOAD = f"""
+WITH {UPLOADS}, {_VERSIONS}
+SELECT line_id, file_id, file_name, version_no, coalesce(reason, 'loaded') AS status, {FEATURE_LIST}, class_label
+FROM lines JOIN versions USING (file_id) LEFT JOIN kept USING (line_id, file_id) WHERE is_current"""
+
+UPLOAD_VERSION_CHANGES = f"""
+WITH {UPLOADS}, {_VERSIONS},
+own AS (SELECT file_id, line_text FROM lines),
+earlier AS (SELECT v.file_id, line_text FROM versions v JOIN lines ON lines.file_id = earlier_id)
+SELECT * EXCLUDE earlier_id, (SELECT count(*) FROM own WHERE file_id = v.file_id) AS n_lines,
+    (SELECT count(*) FROM (FROM own EXCEPT ALL FROM earlier) WHERE file_id = v.file_id) AS n_added,
+    (SELECT count(*) FROM (FROM earlier EXCEPT ALL FROM own) WHERE file_id = v.file_id) AS n_removed
+FROM versions v"""
+
 CSV_REJECTS = f"WITH {UPLOADS} SELECT line_id, file_id, line_text, reason FROM lines WHERE reason IS NOT NULL"
 
 UPLOAD_OVERVIEW = f"""

@@ -1,50 +1,45 @@
 """The growing store of uploaded payments, and the quarantine for lines that could not be loaded."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fraudsieve.frames import NARROW_ROW_BYTES, broadcast_if_small, small_table, within_ranges_of
-from fraudsieve.functions.values import elements
-from fraudsieve.schema import CARD_FEATURES, LABEL
+from fraudsieve.frames import NARROW_ROW_BYTES, broadcast_if_small, within_ranges_of
 from fraudsieve.storage import files
-
-PAYMENT_COLUMNS = (
-    f"line_id bigint, file_id bigint, {', '.join(f'{name} double' for name in CARD_FEATURES)},"
-    f" {LABEL} int, extras map<string, double>"
-)
-QUARANTINE_COLUMNS = "line_id bigint, file_id bigint, line_text string, reason string"
+from fraudsieve.storage.file_versions import PAYMENT_COLUMNS, QUARANTINE_COLUMNS, FileVersions, as_stored
 
 _TABLES = ("payments", "quarantine", "waiting")
-_LOADED_COLUMNS = "name string, size bigint, modified bigint"
 
 
 @dataclass(frozen=True)
 class UploadStore:
-    """Three tables in one folder: ``table=payments``, ``table=quarantine`` and ``table=waiting``.
+    """Lines that arrive one by one, and whole files that replace their earlier ``versions``, read as one.
 
-    They are partitions of a single write, so each line is parsed once and nothing needs caching. A line without
-    a usable header waits, because the header may still come.
+    Single lines go to ``table=payments``, ``table=quarantine`` and ``table=waiting``. Those are partitions of one
+    write, so each line is parsed once and nothing needs caching. A line without a usable header waits, because the
+    header may still come.
     """
 
     spark: SparkSession
     folder: str
 
     def __post_init__(self) -> None:
-        for path in (*map(self.path, _TABLES), self._loaded_path):
+        for path in map(self.path, _TABLES):
             files.make_folder(self.spark, path)
 
     def path(self, table: str) -> str:
         return f"{self.folder}/table={table}"
 
+    def versions(self) -> FileVersions:
+        return FileVersions.open(self.spark, f"{self.folder}/_versions")
+
     def payments(self) -> DataFrame:
         """Kept lines, typed. ``extras`` holds a file's further columns by name."""
-        return self.spark.read.schema(PAYMENT_COLUMNS).parquet(self.path("payments"))
+        return self._read("payments", PAYMENT_COLUMNS)
 
     def quarantine(self) -> DataFrame:
         """All other lines, with their raw text and the reason. No line is both here and among the payments."""
-        return self.spark.read.schema(QUARANTINE_COLUMNS).parquet(self.path("quarantine")).union(self.waiting())
+        return self._read("quarantine", QUARANTINE_COLUMNS).union(self.waiting())
 
     def waiting(self) -> DataFrame:
         """The lines that have had no usable header so far."""
@@ -56,36 +51,16 @@ class UploadStore:
 
         Loading a file again, or repeating a load that was cut short, therefore adds no row twice.
         """
-        rows = checked.selectExpr(
-            "CASE WHEN reason IS NULL THEN 'payments' WHEN reason = 'bad_header' THEN 'waiting'"
-            " ELSE 'quarantine' END AS table",
-            "line_id",
-            "file_id",
-            *(f"{value} AS {name}" for name, value in zip(CARD_FEATURES, elements(len(CARD_FEATURES)))),
-            LABEL,
-            "extras",
-            "if(reason IS NULL, NULL, line_text) AS line_text",
-            "reason",
-        )
+        rows = as_stored(checked, "if(reason = 'bad_header', 'waiting', 'quarantine')")
         if any(files.list_names(self.spark, self.path(table)) for table in _TABLES):
             rows = _without(rows, self._stored_near(lines))
         files.append_rows(rows, self.folder, "table")
 
-    def new_or_changed(self, listed: Sequence[files.ListedFile]) -> list[files.ListedFile]:
-        """The files that ``note_loaded`` hasn't seen with this size and time. The others needn't be opened again."""
-        loaded = self.spark.read.schema(_LOADED_COLUMNS).parquet(self._loaded_path)
-        changed = {row.name for row in self._states(listed).join(loaded, loaded.columns, "left_anti").collect()}
-        return [file for file in listed if file.name in changed]
-
-    def note_loaded(self, listed: Sequence[files.ListedFile]) -> None:
-        files.append_rows(self._states(listed), self._loaded_path)
-
-    @property
-    def _loaded_path(self) -> str:
-        return f"{self.folder}/_loaded/files"
-
-    def _states(self, listed: Sequence[files.ListedFile]) -> DataFrame:
-        return small_table(self.spark, [(file.name, file.size, file.modified) for file in listed], _LOADED_COLUMNS)
+    def _read(self, table: str, columns: str) -> DataFrame:
+        appended, versions = self.spark.read.schema(columns).parquet(self.path(table)), self.versions()
+        if versions.is_empty:
+            return appended
+        return appended.union(versions.lines().where(f"table = '{table}'").select(appended.columns))
 
     def _stored_near(self, lines: DataFrame) -> DataFrame:
         stored = self.spark.read.schema("line_id bigint, file_id bigint, table string").parquet(self.folder)
