@@ -1,139 +1,128 @@
-"""Near neighbours from random-projection trees, refined through neighbours of neighbours (Dong et al., WWW 2011).
+"""Near neighbours from an inverted file: each point looks only into the few small leaves whose centres are nearest.
 
-A pass grows a fixed number of trees, each halving the points along random directions until its leaves are of
-bounded size, and compares the points within every leaf. Later passes also compare the points that share a
-neighbour. The work per point and pass is bounded whatever the size of the table. Passes go on until a sample,
-whose true neighbours are known, shows the wanted recall.
+The centres come from k-means. How far out a point must probe is read off a bounded sample whose true neighbours
+are known, so one search reaches the wanted recall, and easy data get away with little work.
 
-Trees are grown a few levels at a time, each cell from its own sample, and are kept as tables. No task and no
-broadcast holds a whole tree.
+Neighbouring leaves form shards of bounded size. A point first searches its own shard. It then visits each other shard
+that holds a leaf of its probes, bringing the distance to beat, so that few pairs there need a second look.
 """
 
 import logging
 from functools import partial
-from itertools import count
+from math import ceil, isqrt, sqrt
 
+import numpy as np
 import pyarrow as pa
-from numpy.random import Generator, default_rng
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudsieve.frames import NARROW_ROW_BYTES, broadcast_if_small
+from fraudsieve.frames import BROADCAST_BYTES, small_table
 from fraudsieve.functions.draws import uniform
-from fraudsieve.functions.values import double
-from fraudsieve.operators import neighbor_tasks
+from fraudsieve.operators import leaf_tasks
 from fraudsieve.operators.exact_neighbors import exact_neighbors
+from fraudsieve.operators.leaf_index import Centres, LeafIndex, Reach
+from fraudsieve.operators.neighbor_tasks import as_matrix
+from fraudsieve.parallel import run_together
 from fraudsieve.schema import KEY, VECTOR
 from fraudsieve.storage.scratch import stage, staged_result
 
 logger = logging.getLogger(__name__)
 
-TREES_PER_PASS = 12
 CALIBRATION_POINTS = 1_000
 
-# Each point keeps this many times k neighbours, because the farther ones lead to nearer ones.
-_SPARE = 3
-_LEVELS_AT_ONCE = 8
-_SAMPLE_ROWS_PER_LEAF = 64
-_OFFERS = f"{KEY} bigint, neighbor_ids array<bigint>, distances array<double>, n_compared bigint"
+_KMEANS_STEPS = 2
+_KMEANS_ROWS_PER_LEAF = 64
+_MIN_SHARD_ROWS = 2_048
+_FINDS = f"{KEY} bigint, neighbor_ids array<bigint>, distances array<double>, n_compared bigint"
+_HOME = "point binary, shard int, leaf bigint"
+_TRAVELLERS = f"{_FINDS}, {_HOME}, radius double, probes binary"
 
 
 @staged_result
 def neighbor_graph(points: DataFrame, k: int, recall: float, leaf_rows: int, block_rows: int, seed: int) -> DataFrame:
-    """Per staged point: at least k ``neighbor_ids`` and ``distances``, nearest first, and its work in ``n_compared``.
+    """Per staged point: k ``neighbor_ids`` and ``distances``, nearest first, and ``n_compared``.
 
-    At most k + 1 points may be identical. With k others or fewer, a point gets them all.
+    That counts the points that it was compared with, besides the centres. With a column ``wanted``, only those points
+    get a row. With k others or fewer, a point gets them all.
     """
-    n_points, n_features = points.selectExpr("count(*)", f"coalesce(max(size({VECTOR})), 0)").first()
-    n_kept, k = _SPARE * k, min(k, max(n_points - 1, 0))
-    leaf_rows = max(min(leaf_rows, n_points // 2), 3 * n_kept)
-    truth = _true_reach(points, n_points, k, block_rows, seed)
-
-    graph = None
-    for pass_no in count():
-        random = default_rng([seed % 2**64, pass_no])
-        graph = _improve(graph, points, n_features, n_kept, leaf_rows, random)
-        reached = _measure_recall(graph, truth, k)
-        logger.info("Pass %d of the neighbour search reached a recall of %.3f", pass_no + 1, reached)
-        if reached >= recall and graph.where(f"size(neighbor_ids) < {k}").isEmpty():
-            return graph
-
-
-def _true_reach(points: DataFrame, n_points: int, k: int, block_rows: int, seed: int) -> DataFrame:
-    """For a sample of bounded size, the true distance to the k-th neighbour."""
-    is_sampled = f"{uniform(KEY, seed, 'calibration')} * {n_points} < {CALIBRATION_POINTS}"
-    marked = points.selectExpr("*", f"{is_sampled} AS wanted")
-    n_sampled = marked.where("wanted").count()
-    found = exact_neighbors(marked, n_sampled, n_points - n_sampled, max(k, 1), block_rows)
-    return stage(found.where(f"neighbor_rank = {k}").selectExpr(KEY, "distance AS reach"))
-
-
-def _measure_recall(graph: DataFrame, truth: DataFrame, k: int) -> float:
-    n_true = f"size(filter(slice(distances, 1, {k}), distance -> distance <= reach))"
-    return graph.join(F.broadcast(truth), KEY).selectExpr(f"coalesce(try_divide(avg({n_true}), {k}), 1)").first()[0]
-
-
-@staged_result
-def _improve(
-    graph: DataFrame | None, points: DataFrame, n_features: int, n_kept: int, leaf_rows: int, random: Generator
-) -> DataFrame:
-    leaves = _leaves(points, n_features, leaf_rows, random).groupBy("cell")
-    offers = leaves.applyInArrow(lambda leaf: neighbor_tasks.search_leaf(leaf, n_kept), _OFFERS)
-    if graph is not None:
-        circles = _circles(graph, points, n_kept)
-        offers = offers.union(graph).union(circles.mapInArrow(neighbor_tasks.search_circles, _OFFERS))
-    pooled = offers.groupBy(KEY).agg(
-        F.expr("collect_list(struct(neighbor_ids, distances)) AS lists"), F.expr("sum(n_compared) AS n_compared")
+    points = points.selectExpr(KEY, VECTOR, "wanted" if "wanted" in points.columns else "true AS wanted")
+    n_points, n_wanted, n_features = points.selectExpr("count(*)", "count_if(wanted)", f"max(size({VECTOR}))").first()
+    if not n_wanted:
+        return small_table(points.sparkSession, [], _FINDS)
+    # Beyond a few leaves per root of the points, finding a point's leaves would cost more than searching them.
+    n_leaves = min(ceil(2 * n_points / leaf_rows), 4 * isqrt(n_points), BROADCAST_BYTES // (8 * n_features + 32))
+    (centres, placed, sizes), truth = run_together(
+        points.sparkSession,
+        [
+            partial(_place_in_leaves, points, n_points, n_leaves, seed),
+            partial(_true_neighbors, points, n_points, n_wanted, k, block_rows, seed),
+        ],
     )
-    flat = pooled.withColumns({name: F.flatten(f"lists.{name}") for name in ("neighbor_ids", "distances")})
-    return flat.drop("lists").mapInArrow(partial(neighbor_tasks.keep_nearest, k=n_kept), _OFFERS)
-
-
-def _leaves(points: DataFrame, n_features: int, leaf_rows: int, random: Generator) -> DataFrame:
-    """Every point once per tree, with the ``cell`` that is its leaf there."""
-    cells = points.selectExpr("*", f"explode(sequence(0L, {TREES_PER_PASS - 1}L)) AS tree")
-    cells = cells.withColumn("cell", F.col("tree"))
-    # Aiming below the bound leaves room for the error of a median that is taken from a sample.
-    depth = f"int(least(ceil(log2(count / {double(0.75 * leaf_rows)})), {_LEVELS_AT_ONCE})) AS depth"
-    while True:
-        crowded = stage(cells.groupBy("cell").count().where(f"count > {leaf_rows}").selectExpr("*", depth))
-        if not (n_crowded := crowded.count()):
-            return cells
-        cells = stage(_split(cells, crowded, n_crowded, n_features, random))
-
-
-def _split(cells: DataFrame, crowded: DataFrame, n_crowded: int, n_features: int, random: Generator) -> DataFrame:
-    """Halve each crowded cell ``depth`` times at the medians of its sample."""
-    directions, seed = random.normal(size=(TREES_PER_PASS, _LEVELS_AT_ONCE, n_features)), int(random.integers(2**31))
-
-    @F.arrow_udf("array<double>")
-    def heights(trees: pa.Array, vectors: pa.Array) -> pa.Array:
-        return neighbor_tasks.project(trees, vectors, directions)
-
-    def lookup(table: DataFrame) -> DataFrame:
-        return broadcast_if_small(table, n_crowded * (NARROW_ROW_BYTES + 8 * 2**_LEVELS_AT_ONCE))
-
-    is_sampled = f"{uniform(KEY, seed, 'cuts')} * count < shiftleft({_SAMPLE_ROWS_PER_LEAF}, depth)"
-    sample = cells.join(lookup(crowded), "cell").where(is_sampled)
-    by_cell = sample.select("cell", "depth", heights("tree", VECTOR).alias("heights")).groupBy("cell")
-    cuts = stage(by_cell.applyInArrow(neighbor_tasks.median_cuts, "cell bigint, cuts array<double>"))
-
-    routed = cells.withColumns({"heights": heights("tree", VECTOR), "node": F.lit(0)})
-    routed = routed.join(lookup(cuts), "cell", "left")
-    for level in range(_LEVELS_AT_ONCE):
-        # Points that lie exactly on a cut take a side at random, so that every cell can be split.
-        coin = f"{uniform(f'{KEY}, tree', seed, f'side {level}')} < 0.5"
-        above = f"if(heights[{level}] = cuts[node], {coin}, heights[{level}] > cuts[node])"
-        routed = routed.withColumn("node", F.expr(f"if(node < array_size(cuts), 2 * node + 1 + int({above}), node)"))
-    return routed.selectExpr(KEY, VECTOR, "tree", "xxhash64(cell, node) AS cell")
-
-
-def _circles(graph: DataFrame, points: DataFrame, n_kept: int) -> DataFrame:
-    """Per point, the ``members`` of its circle: the nearest of those that it lists or that list it."""
-    edges = graph.selectExpr(KEY, "inline(arrays_zip(neighbor_ids, distances)) AS (other, distance)")
-    both_ways = edges.selectExpr(f"stack(2, {KEY}, other, other, {KEY}) AS (center, member)", "distance")
-    place = "row_number() OVER (PARTITION BY center ORDER BY distance, member) AS place"
-    seats = both_ways.selectExpr("center", f"member AS {KEY}", place).where(f"place <= {2 * n_kept}")
-    radii = graph.selectExpr(KEY, f"coalesce(get(distances, {n_kept - 1}), double('inf')) AS radius")
-    seated = seats.select("center", KEY).distinct().join(points.join(radii, KEY), KEY)
-    return seated.groupBy("center").agg(F.expr(f"sort_array(collect_list(struct({KEY}, radius, {VECTOR}))) AS members"))
+    reach = _reach_needed(centres, placed, truth, recall)
+    rows_per_core = n_points // points.sparkSession.sparkContext.defaultParallelism
+    shard_rows = max(min(block_rows, max(rows_per_core, _MIN_SHARD_ROWS)), 32 * k)
+    index = LeafIndex.plan(centres, sizes, reach, shard_rows, k)
+    logger.info("Searching %d leaves in %d shards with %s", len(sizes), index.n_shards, reach)
+    return _search(placed, index, k, leaf_rows)
+
+
+def _place_in_leaves(
+    points: DataFrame, n_points: int, n_leaves: int, seed: int
+) -> tuple[Centres, DataFrame, np.ndarray]:
+    """The centres, the staged points with the number of their nearest ``centre``, and how many each centre has."""
+    context, draw = points.sparkSession.sparkContext, F.expr(f"{uniform(KEY, seed, 'centres')} * {n_points}")
+    first = points.where(draw < 2 * n_leaves + 50).orderBy(draw, KEY).limit(n_leaves)
+    centres = Centres.at(as_matrix(first.toArrow()[VECTOR]))
+    sample = points.where(draw < _KMEANS_ROWS_PER_LEAF * n_leaves).select(VECTOR)
+    for _ in range(_KMEANS_STEPS):
+        sum_up = partial(leaf_tasks.sum_by_centre, centres=context.broadcast(centres))
+        sums = sample.mapInArrow(sum_up, "place bigint, part bigint").groupBy("place").sum("part").toArrow()
+        centres = centres.moved_to_means(sums[0].to_numpy(), sums[1].to_numpy())
+
+    shared = context.broadcast(centres)
+
+    @F.arrow_udf("bigint")
+    def nearest_centre(vectors: pa.Array) -> pa.Array:
+        return pa.array(shared.value.nearest(as_matrix(vectors)))
+
+    placed = stage(points.withColumn("centre", nearest_centre(VECTOR)))
+    counted, sizes = placed.groupBy("centre").count().toArrow(), np.zeros(len(centres), np.int64)
+    sizes[counted["centre"].to_numpy()] = counted["count"].to_numpy()
+    return centres, placed, sizes
+
+
+def _true_neighbors(points: DataFrame, n_points: int, n_wanted: int, k: int, block_rows: int, seed: int) -> DataFrame:
+    """The exact neighbours of a sample of bounded size."""
+    is_sampled = F.expr(f"wanted AND {uniform(KEY, seed, 'calibration')} * {n_wanted} < {CALIBRATION_POINTS}")
+    marked, n_sampled = points.withColumn("wanted", is_sampled), points.where(is_sampled).count()
+    return stage(exact_neighbors(marked, n_sampled, n_points - n_sampled, k, block_rows))
+
+
+def _reach_needed(centres: Centres, placed: DataFrame, truth: DataFrame, recall: float) -> Reach:
+    """The least that takes in the wanted share of the sample's true neighbours, and two standard errors more."""
+    homes = placed.selectExpr(f"{KEY} AS neighbor_id", "centre").join(F.broadcast(truth), "neighbor_id")
+    pairs = placed.select(KEY, VECTOR).join(F.broadcast(homes), KEY).toArrow()
+    if not len(pairs):
+        return Reach(1, 0)
+    share = min(recall + 2 * sqrt(recall * (1 - recall) / len(pairs[KEY].unique())), 1)
+    points, needed = as_matrix(pairs[VECTOR]), pairs["centre"].to_numpy()
+    horizon = min(2 * int(np.quantile(centres.places(points, needed), share, method="higher")), len(centres))
+    return Reach(horizon, float(np.quantile(centres.remoteness(points, needed, horizon), share, method="higher")))
+
+
+def _search(placed: DataFrame, index: LeafIndex, k: int, leaf_rows: int) -> DataFrame:
+    shared = placed.sparkSession.sparkContext.broadcast(index)
+
+    @F.arrow_udf("struct<leaf: bigint, shard: int>")
+    def home(ids: pa.Array, centres: pa.Array) -> pa.Array:
+        leaves = shared.value.homes(ids.to_numpy(), centres.to_numpy())
+        return pa.StructArray.from_arrays([leaves, shared.value.shard_of[leaves]], ["leaf", "shard"])
+
+    residents = placed.withColumn("home", home(KEY, "centre")).select(KEY, VECTOR, "wanted", "home.*")
+    # Shards are heavy for their bytes, so each gets a task of its own.
+    at_home = residents.repartitionById(index.n_shards, "shard").groupBy("shard")
+    travellers = at_home.applyInArrow(lambda own: leaf_tasks.search_home(own, shared.value, k, leaf_rows), _TRAVELLERS)
+    arrived = travellers.repartitionById(index.n_shards, "shard").sortWithinPartitions("shard", F.isnull("leaf"))
+    finds = arrived.mapInArrow(partial(leaf_tasks.receive_visitors, k=k), _FINDS)
+    by_point = finds.withColumn("group", F.expr(f"pmod(xxhash64({KEY}), {8 * index.n_shards})")).groupBy("group")
+    return by_point.applyInArrow(lambda own: leaf_tasks.merge_finds(own, k), _FINDS)

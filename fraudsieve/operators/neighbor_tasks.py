@@ -1,7 +1,6 @@
-"""The matrix arithmetic that the neighbour searches run inside tasks, on batches and tiles of bounded size."""
+"""The matrix arithmetic that the exact neighbour search runs inside tasks, on tiles of bounded size."""
 
 import sys
-from collections.abc import Iterator
 from itertools import combinations_with_replacement, product
 
 import numpy as np
@@ -34,74 +33,12 @@ def search_tile(tile: pa.Table, k: int) -> pa.Table:
     return pa.table({KEY: ids, "neighbor_id": nearest.neighbors[found], "distance": nearest.distances[found]})
 
 
-def search_leaf(leaf: pa.Table, k: int) -> pa.Table:
-    """Each point's k nearest others in the leaf, as an offer."""
-    nearest = _Nearest(leaf, k, np.ones(len(leaf), bool))
-    nearest.compare_all(np.arange(len(leaf)))
-    found = np.isfinite(nearest.distances)
-    counts, n_compared = found.sum(axis=1), np.full(len(leaf), len(leaf) - 1)
-    return pa.table(_offers(nearest.ids, counts, nearest.neighbors[found], nearest.distances[found], n_compared))
-
-
-def search_circles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Offer each member of a circle the other members that lie within its ``radius``."""
-    for batch in batches:
-        members = batch["members"].flatten()
-        ids, radius = members.field(KEY).to_numpy(), members.field("radius").to_numpy()
-        points, sizes = _matrix(members.field(VECTOR)), pc.list_value_length(batch["members"]).to_numpy()
-        for size in np.unique(sizes):
-            for starts in _pieces((sizes.cumsum() - sizes)[sizes == size]):
-                rows = starts[:, None] + np.arange(size)
-                centred = points[rows] - points[starts, None]
-                lengths = np.square(centred).sum(axis=2)
-                squares = lengths[:, :, None] + lengths[:, None] - 2 * centred @ centred.transpose(0, 2, 1)
-                close = (squares <= np.square(radius[rows])[:, :, None]) & ~np.eye(size, dtype=bool)
-                circle, own, other = np.nonzero(close)
-                own, other = rows[circle, own], rows[circle, other]
-                distances = np.sqrt(_squared_lengths(points[own] - points[other]))
-                counts, n_compared = close.sum(axis=2).ravel(), np.full(rows.size, size - 1, np.int64)
-                yield _offers(ids[rows.ravel()], counts, ids[other], distances, n_compared)
-
-
-def keep_nearest(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
-    """Reduce each point's pooled offers to its k nearest distinct ones in order, ties to the smaller id."""
-    for batch in batches:
-        row = pc.list_parent_indices(batch["neighbor_ids"]).to_numpy()
-        ids, distances = batch["neighbor_ids"].flatten().to_numpy(), batch["distances"].flatten().to_numpy()
-        order = np.lexsort((ids, distances, row))
-        order = order[(np.diff(row[order], prepend=-1) != 0) | (ids[order] != np.roll(ids[order], 1))]
-        best = order[np.arange(len(order)) - np.searchsorted(row[order], row[order]) < k]
-        counts = np.bincount(row[best], minlength=len(batch))
-        yield _offers(batch[KEY], counts, ids[best], distances[best], batch["n_compared"])
-
-
-def project(trees: pa.Array, points: pa.Array, directions: np.ndarray) -> pa.Array:
-    """Each point's heights along the ``directions`` of its tree, one per level."""
-    tree_numbers, points = trees.to_numpy(), _matrix(points)
-    heights = np.empty((len(points), directions.shape[1]))
-    for tree in np.unique(tree_numbers):
-        # Unlike a matrix product, this rounds the same however the rows are batched.
-        heights[tree_numbers == tree] = np.einsum("pf,lf->pl", points[tree_numbers == tree], directions[tree])
-    return pa.FixedSizeListArray.from_arrays(heights.ravel(), heights.shape[1]).cast(pa.list_(pa.float64()))
-
-
-def median_cuts(sample: pa.Table) -> pa.Table:
-    """The cuts that halve a cell's sample ``depth`` times. The halves of cut i have cuts 2i + 1 and 2i + 2."""
-    parts, cuts = [_matrix(sample["heights"])], []
-    for level in range(sample["depth"][0].as_py()):
-        medians = [float(np.median(part[:, level])) if len(part) else 0.0 for part in parts]
-        above = [part[:, level] > median for part, median in zip(parts, medians)]
-        parts = [half for part, side in zip(parts, above) for half in (part[~side], part[side])]
-        cuts += medians
-    return pa.table({"cell": sample["cell"][:1], "cuts": [cuts]})
-
-
 class _Nearest:
     """The k nearest points that each wanted point of a table has met so far."""
 
     def __init__(self, table: pa.Table, k: int, wanted: np.ndarray) -> None:
         self.k, self.wanted = k, wanted
-        self.ids, self.points = table[KEY].to_numpy(), _matrix(table[VECTOR])
+        self.ids, self.points = table[KEY].to_numpy(), as_matrix(table[VECTOR])
         self.neighbors = np.zeros((len(self.ids), k), np.int64)
         self.distances = np.full((len(self.ids), k), np.inf)
 
@@ -112,7 +49,7 @@ class _Nearest:
     def compare(self, rows: np.ndarray, others: np.ndarray) -> None:
         """One matrix product shortlists pairs for both sides."""
         origin = self.points[others].mean(axis=0)
-        sources, targets = _as_sources(self.points[rows] - origin), _as_targets(self.points[others] - origin)
+        sources, targets = as_sources(self.points[rows] - origin), as_targets(self.points[others] - origin)
         squares = sources @ targets
         if self.wanted[rows].any():
             self._measure(rows, others, squares, sources[:, -1])
@@ -130,7 +67,7 @@ class _Nearest:
         row, other = np.unravel_index(np.flatnonzero(close.ravel(layout)), close.shape, layout)
         not_itself = rows[row] != others[other]
         row, other = rows[row[not_itself]], others[other[not_itself]]
-        self._keep(row, self.ids[other], np.sqrt(_squared_lengths(self.points[row] - self.points[other])))
+        self._keep(row, self.ids[other], np.sqrt(squared_lengths(self.points[row] - self.points[other])))
 
     def _keep(self, row: np.ndarray, neighbor: np.ndarray, distance: np.ndarray) -> None:
         touched = np.unique(row)
@@ -142,26 +79,17 @@ class _Nearest:
         self.neighbors[touched], self.distances[touched] = neighbor[best], distance[best]
 
 
-def _offers(
-    ids: np.ndarray, counts: np.ndarray, neighbors: np.ndarray, distances: np.ndarray, n_compared: np.ndarray
-) -> pa.RecordBatch:
-    """Per point: its ``counts`` neighbours and their distances as lists, and the points it was compared with."""
-    bounds = np.append(0, counts.cumsum()).astype(np.int32)
-    lists = [pa.ListArray.from_arrays(bounds, values) for values in (neighbors, distances)]
-    return pa.record_batch([ids, *lists, n_compared], [KEY, "neighbor_ids", "distances", "n_compared"])
-
-
-def _as_sources(points: np.ndarray) -> np.ndarray:
+def as_sources(points: np.ndarray) -> np.ndarray:
     """The left factor of a product whose entries are squared distances: rows of (x, 1, |x|²)."""
-    return np.column_stack([points, np.ones(len(points)), _squared_lengths(points)])
+    return np.column_stack([points, np.ones(len(points)), squared_lengths(points)])
 
 
-def _as_targets(points: np.ndarray) -> np.ndarray:
+def as_targets(points: np.ndarray) -> np.ndarray:
     """The right factor: columns of (-2y, |y|², 1)."""
-    return np.column_stack([-2 * points, _squared_lengths(points), np.ones(len(points))]).T
+    return np.column_stack([-2 * points, squared_lengths(points), np.ones(len(points))]).T
 
 
-def _squared_lengths(points: np.ndarray) -> np.ndarray:
+def squared_lengths(points: np.ndarray) -> np.ndarray:
     return np.square(points).sum(axis=1)
 
 
@@ -169,5 +97,5 @@ def _pieces(rows: np.ndarray) -> list[np.ndarray]:
     return np.array_split(rows, max(round(len(rows) / _ROWS_AT_ONCE), 1))
 
 
-def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1 if len(lists) else 0)

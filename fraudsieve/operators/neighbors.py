@@ -26,12 +26,13 @@ _MANY_PAIRS = 10**14
 class NeighborSearch:
     """How many neighbours to find, and what share of them must be true ones (``None``: all).
 
-    A task holds two blocks of about ``block_rows`` points, or a leaf of at most ``leaf_rows``.
+    A task holds one or two blocks of about ``block_rows`` points. A leaf of the approximate search seldom exceeds
+    ``leaf_rows`` points, or half the root of all points if that is more, and holds half as many on average.
     """
 
     k: int = 5
     recall: float | None = None
-    leaf_rows: int = 8_192
+    leaf_rows: int = 256
     block_rows: int = 32_768
 
     def __post_init__(self) -> None:
@@ -96,8 +97,6 @@ def _search(points: DataFrame, n_wanted: int, n_others: int, search: NeighborSea
             logger.warning("An exact search for %d points may be very slow; consider setting a recall", n_wanted)
         return exact_neighbors(points, n_wanted, n_others, search.k, search.block_rows)
 
-    graph = neighbor_graph(points.drop("wanted"), search.k, search.recall, search.leaf_rows, search.block_rows, seed)
-    if n_others:
-        graph = graph.join(points.where("wanted"), KEY, "semi")
-    ranked = graph.selectExpr("*", f"posexplode(slice(neighbor_ids, 1, {search.k})) AS (position, neighbor_id)")
+    graph = neighbor_graph(points, search.k, search.recall, search.leaf_rows, search.block_rows, seed)
+    ranked = graph.selectExpr("*", "posexplode(neighbor_ids) AS (position, neighbor_id)")
     return ranked.selectExpr(KEY, "position + 1 AS neighbor_rank", "neighbor_id", "distances[position] AS distance")

@@ -1,6 +1,7 @@
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from fraudsieve.errors import InputError
@@ -8,6 +9,7 @@ from fraudsieve.operators import neighbor_tasks
 from fraudsieve.operators.approximate_neighbors import neighbor_graph
 from fraudsieve.operators.neighbors import NeighborSearch, nearest_neighbors
 from fraudsieve.plans.preparation import minority_knn_approx
+from fraudsieve.storage.scratch import stage
 from tests.support import examples_table, rows_of, standardised, true_neighbors, usable_payments
 
 RANDOM = np.random.default_rng(3)
@@ -87,6 +89,28 @@ def test_the_work_per_point_stays_level_when_the_points_grow_fourfold(spark):
     assert compared_per_point(16_000) <= 1.2 * compared_per_point(4_000) < 2_400
 
 
+def test_with_default_settings_in_29_dimensions_the_share_of_pairs_compared_falls(spark):
+    def share_compared(n_points):
+        points, search = np.random.default_rng(7).normal(size=(n_points, 29)), NeighborSearch(recall=0.9)
+        table = stage(spark.createDataFrame(pa.table({"txn_id": range(n_points), "features": list(points)})))
+        graph = neighbor_graph(table, search.k, search.recall, search.leaf_rows, search.block_rows, seed=1).toPandas()
+        fresh = graph[graph.txn_id < 500]
+        reach = [np.partition(np.linalg.norm(points - points[own], axis=1), 5)[5] for own in fresh.txn_id]
+        assert (np.stack(fresh.distances).T <= np.add(reach, 1e-9)).mean() >= 0.9
+        return (graph.n_compared.mean() + 2 * n_points / search.leaf_rows) / n_points
+
+    assert share_compared(60_000) < 0.7 * share_compared(15_000) < 0.35
+
+
+@pytest.mark.parametrize("name", POINT_SETS)
+def test_approximate_search_over_many_shards_finds_only_the_wanted_points(spark, name):
+    points, search = POINT_SETS[name], NeighborSearch(recall=0.9, leaf_rows=16, block_rows=160)
+    found = found_by(nearest_neighbors(examples_table(spark, points), search, wanted="txn_id % 3 = 0"))
+    assert {own: len(set(near)) for own, near in found.items()} == dict.fromkeys(range(0, len(points), 3), 5)
+    truth = true_neighbors(range(len(points)), points)
+    assert np.mean([distance <= truth[own][-1][0] for own in found for distance, _ in found[own]]) >= 0.9
+
+
 def test_approximate_search_copes_with_copies(spark):
     points = POINT_SETS["a third are copies"]
     found = found_by(nearest_neighbors(examples_table(spark, points), NeighborSearch(recall=0.9)))
