@@ -41,7 +41,8 @@ def review_ranges(ranges: pa.Table) -> pa.Table:
     goes_left, to_beat = np.zeros(len(ranges), bool), 0.0
     if len(gaps := np.flatnonzero(weight < totals[0])):
         best = gaps[best_gaps(np.zeros_like(gaps), weight[gaps], fraud[gaps], *totals)]
-        goes_left, to_beat = (position == position[best]) & (low <= low[best]), gains(weight[best], fraud[best], *totals)
+        goes_left = (position == position[best]) & (low <= low[best])
+        to_beat = gains(weight[best], fraud[best], *totals)
     fraud_first = gains(weight - own + own_fraud, fraud, *totals)
     fraud_last = gains(weight - own_fraud, fraud - own_fraud, *totals)
     is_mixed = (low < high) & (own_fraud > 0) & (own_fraud < own)
@@ -182,7 +183,8 @@ def _split(
     level["feature_no"][nodes], level["threshold"][nodes] = positions + 1, thresholds
     level["left_no"][nodes], level["right_no"][nodes] = numbers = rule.children(level["node_no"][nodes], left[0])
     level["impurity_decrease"][nodes] = gains(*left[1:], *whole[1:])
-    return _leaves(level["tree_no"][0], np.concatenate(numbers), level["depth"][0] + 1, *np.hstack([left, whole - left]))
+    tallies = np.hstack([left, whole - left])
+    return _leaves(level["tree_no"][0], np.concatenate(numbers), level["depth"][0] + 1, *tallies)
 
 
 def _firsts(table: pa.Table, name: str) -> tuple[int, int, int]:

@@ -127,11 +127,12 @@ class TrainingData:
     def test_predictions(self, models: Sequence[FraudModel]) -> DataFrame:
         """Every model's score and prediction for every test row. ``model_id`` is the model's place, from 1."""
         rows, results = stage(self.test_rows()), (KEY, LABEL, "probability AS score", "prediction")
-        scored = (
-            model.score(rows).selectExpr(f"{place}L AS {MODEL}", f"{text(model.name)} AS model", *results)
-            for place, model in enumerate(models, 1)
+        scored = run_together(rows.sparkSession, [partial(model.score, rows) for model in models])
+        named = (
+            own.selectExpr(f"{place}L AS {MODEL}", f"{text(model.name)} AS model", *results)
+            for place, (model, own) in enumerate(zip(models, scored), 1)
         )
-        return reduce(DataFrame.unionByName, scored)
+        return reduce(DataFrame.unionByName, named)
 
 
 def balance_table(spark: SparkSession, sizes: SplitSizes) -> DataFrame:

@@ -64,6 +64,8 @@ def grow_trees(
     task_rows = TASK_VALUES // n_features if task_rows is None else task_rows
     if not 1 <= task_rows <= growth_tasks.MAX_TASK_ROWS:
         raise InputError(f"A task can take 1 to {growth_tasks.MAX_TASK_ROWS:,} rows, not {task_rows:,}.")
+    if (rule.max_depth or 0) < 0 or sampling.n_trees < 1:
+        raise InputError("A fit needs at least one tree and a depth limit of at least 0.")
     if n_rows == 0:
         raise InputError("No row is usable; a tree needs one with class 0 or 1 and finite features.")
     rows = rows.select(*sampling.key, VECTOR, LABEL)
@@ -76,7 +78,8 @@ def grow_trees(
 
 def _grow_in_groves(rows: DataFrame, rule: GrowthRule, sampling: Sampling) -> DataFrame:
     """Where even the roots are small, several trees share a task and one copy of the rows."""
-    size = ceil(sampling.n_trees / rows.sparkSession.sparkContext.defaultParallelism)
+    # Groves are long tasks. A quarter of the cores stay free for the many short jobs of fits that run alongside.
+    size = ceil(sampling.n_trees / ceil(0.75 * rows.sparkSession.sparkContext.defaultParallelism))
     n_groves = ceil(sampling.n_trees / size)
     dealt = rows.selectExpr("*", f"explode(sequence(0, {n_groves - 1})) AS grove").repartitionById(n_groves, "grove")
     tree_nos = f"sequence(grove * {size} + 1, least((grove + 1) * {size}, {sampling.n_trees}))"
@@ -101,7 +104,7 @@ def _grow_by_level(rows: DataFrame, n_features: int, rule: GrowthRule, sampling:
     level = stage(placed.groupBy(NODE).agg(*map(F.expr, TALLIES)).selectExpr("*", "0 AS depth", *_NO_SPLIT))
     settled, handed_over = [], []
     for depth in count():
-        may_split = F.expr(f"{depth != rule.max_depth} AND n_rows >= {rule.min_split_rows} AND fraud NOT IN (0, weight)")
+        may_split = F.expr(f"n_rows >= {rule.min_split_rows} AND fraud NOT IN (0, weight)") & (depth != rule.max_depth)
         is_small = may_split & (F.col("n_rows") <= task_rows)
         n_small, n_large = level.select(F.count_if(is_small), F.count_if(may_split & ~is_small)).first()
         if n_small:

@@ -9,7 +9,14 @@ from fraudsieve.frames import NARROW_ROW_BYTES, broadcast_if_small, within_range
 from fraudsieve.functions.values import HAS_CLASS, finite_or_null
 from fraudsieve.operators import amounts, outcomes
 from fraudsieve.operators.quantiles import describe
-from fraudsieve.operators.uploads import IS_KEPT, check_lines, column_profile, file_overview, first_rows, version_changes
+from fraudsieve.operators.uploads import (
+    IS_KEPT,
+    check_lines,
+    column_profile,
+    file_overview,
+    first_rows,
+    version_changes,
+)
 from fraudsieve.schema import AMOUNT, AMOUNT_FIELD, CARD_FEATURES, CLASSES, DEFAULT_SEED, KEY, LABEL, VECTOR
 from fraudsieve.sources.synthetic import generate_payments
 from fraudsieve.sources.tables import read_incoming, read_labelled, read_table

@@ -16,8 +16,8 @@ UPLOADS = {
     4: ("A.csv", 1, "Amount,Class", ["4,1"]),
     5: ("é.csv", 1, "Amount,Class", ["5,0", "bad"]),
     6: ("é.csv", 1, None, []),
-    7: ("é.csv", 1, "Amount,Class", ["7,0"]),
-    8: ("é.csv", 2, "amount,class", ["8,0"]),
+    7: ("e\u0301.csv", 1, "Amount,Class", ["7,0"]),
+    8: ("e\u0301.csv", 2, "amount,class", ["8,0"]),
 }
 
 
@@ -25,7 +25,7 @@ def upload_tables(folder, file_ids):
     headers, lines = [], [{"line_id": 0, "file_id": 99, "line_text": "9,0"}]
     for file_id in file_ids:
         name, day, header, texts = UPLOADS[file_id]
-        headers.append({"file_id": file_id, "file_name": name, "uploaded_at": datetime(2025, 3, day), "header_line": header})
+        headers.append(dict(file_id=file_id, file_name=name, uploaded_at=datetime(2025, 3, day), header_line=header))
         lines += [{"line_id": 10 * file_id + n, "file_id": file_id, "line_text": text} for n, text in enumerate(texts)]
     return write_tables(folder, csv_files=headers, csv_lines=lines)
 
@@ -71,7 +71,8 @@ def test_after_every_edit_of_a_file_the_store_equals_a_fresh_load(spark, tmp_pat
     ]
     for number, (modified, lines, amounts) in enumerate(edits):
         write_export(tmp_path / "in", lines, modified)
-        assert sorted(row.amount for row in ingestion.csv_ingest(spark, folder, f"{tmp_path}/store").collect()) == amounts
+        payments = ingestion.csv_ingest(spark, folder, f"{tmp_path}/store")
+        assert sorted(row.amount for row in payments.collect()) == amounts
         if number:
             ingestion.csv_reupload(spark, folder, f"{tmp_path}/fresh{number}")
             assert contents(spark, tmp_path / "store") == contents(spark, tmp_path / f"fresh{number}")

@@ -77,8 +77,8 @@ def test_gains_that_are_equal_as_doubles_are_told_apart():
 def test_scans_find_the_same_splits_among_ties_copies_and_close_values(spark, monkeypatch):
     monkeypatch.setattr(exact_splits, "_PARTS", 16)
     random, rule = np.random.default_rng(1), GrowthRule(max_depth=4, min_split_rows=10)
-    close = 1e6 + random.normal(size=240) / 1e3
-    points = np.column_stack([np.zeros(240), close, close, random.integers(-2, 2, 240), random.normal(size=240) * 1e300])
+    close, huge = 1e6 + random.normal(size=240) / 1e3, random.normal(size=240) * 1e300
+    points = np.column_stack([np.zeros(240), close, close, random.integers(-2, 2, 240), huge])
     points[:80] = points[0]
     labels = (random.random(240) < 0.2 + 0.5 * (points[:, 1] > 1e6)).astype(int)
     expected = tree_by_hand([(values, label, 1) for values, label in zip(points.tolist(), labels.tolist())], rule)
