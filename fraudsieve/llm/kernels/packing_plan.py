@@ -4,6 +4,7 @@ Sequences that are filled alike are kept as one ``Layout`` with a count. The pla
 on the capacity and the number of groups, not on the number of pieces.
 """
 
+import logging
 import math
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict, deque
@@ -14,7 +15,10 @@ from typing import Self
 
 import numpy as np
 
-# Configurations are searched on a grid of at most this many steps per sequence.
+logger = logging.getLogger(__name__)
+
+# Configurations are searched on a grid of at most this many steps per sequence. In longer sequences that reserves
+# up to one step too many for each large piece, which small pieces may still fill.
 _GRID_STEPS = 2048
 # The search ends once the configurations are proven to be within this share of the best possible.
 _TOLERANCE = 2e-4
@@ -95,6 +99,8 @@ def _best_configurations(sizes: np.ndarray, demands: np.ndarray, capacity: int)
         pivot_row = inverse[leaving] / direction[leaving]
         inverse -= np.outer(direction, pivot_row)
         inverse[leaving], basis[:, leaving] = pivot_row, entering
+    else:
+        logger.warning("The search for configurations stopped short of the best; the plan may use more sequences")
     for configuration, count in zip(basis.T.tolist(), np.floor(inverse @ demands + 1e-6).tolist()):
         if count >= 1:
             yield configuration, int(count)

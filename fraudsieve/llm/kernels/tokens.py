@@ -5,7 +5,6 @@ import json
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
 
 from fraudsieve.llm.kernels.arrays import binary_array, bounds_of, text_bytes
 
@@ -26,6 +25,9 @@ class BatchEncoder:
     """
 
     def __init__(self, definition: str):
+        # Only packing needs this library, so the other operators work without it.
+        from tokenizers import Tokenizer
+
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()

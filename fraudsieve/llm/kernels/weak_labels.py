@@ -1,18 +1,22 @@
 """The two small fits behind the quality classifier: a label model on vote counts, and a sparse linear scorer."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import count
 from typing import Self
 
 import numpy as np
 
+logger = logging.getLogger(__name__)
+
 GOOD, ABSTAIN, BAD = 1, 0, -1
 
 # Before any evidence, a labeller counts as right this often and wrong this often on each class.
 _PRIOR_VOTES = (2.0, 0.5)
 _MAX_EM_STEPS = 200
-# The scorer admits this many features at a time, this often, and then adjusts all that it has.
-_ADMITTED, _ADMISSIONS, _SWEEPS = 32, 16, 6
+# The scorer admits this many features at a time, at least this often, and then adjusts all that it has.
+_ADMITTED, _MIN_ADMISSIONS, _SWEEPS = 32, 16, 6
 # Short steps and a little L2 penalty share a weight among features that always come together.
 _MAX_STEP, _RIDGE_SHARE = 0.4, 0.05
 _FEATURES_AT_ONCE = 2_048
@@ -50,6 +54,8 @@ class LabelModel:
             good, before = model.posterior(votes), good
             if np.allclose(good, before, rtol=0, atol=1e-7):
                 break
+        else:
+            logger.warning("The labellers' accuracies were still changing after %d steps", _MAX_EM_STEPS)
         return model
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
@@ -72,17 +78,20 @@ class LinearScorer:
     def fit(cls, documents: Sequence[np.ndarray], targets: np.ndarray, penalty: float) -> Self:
         """Fit probabilities by coordinate descent with an L1 penalty, admitting the most promising features first.
 
-        ``documents`` are the distinct features of each text. Few features get a weight, so a long text doesn't
-        drift to a verdict through thousands of harmless words.
+        ``documents`` are the distinct features of each text. Admission goes on, ever faster, until no feature
+        outweighs the penalty. Few do, so a long text doesn't drift to a verdict through thousands of harmless words.
         """
         holders = _Holders(documents, penalty)
         bias = float(np.log((targets.sum() + 1) / (len(targets) - targets.sum() + 0.5)))
         margins, weights = np.full(len(targets), bias), {}
-        for _ in range(_ADMISSIONS):
+        for n_extra in count(1 - _MIN_ADMISSIONS):
             pull = np.abs(holders.sums(sigmoid(margins) - targets))
             pull[list(weights)] = 0
             strong = np.flatnonzero(pull > penalty)
-            weights |= dict.fromkeys(strong[np.argsort(-pull[strong], kind="stable")[:_ADMITTED]].tolist(), 0.0)
+            if n_extra > 0 and not len(strong):
+                break
+            strongest = np.argsort(-pull[strong], kind="stable")[: _ADMITTED * (1 + max(n_extra, 0))]
+            weights |= dict.fromkeys(strong[strongest].tolist(), 0.0)
             for _ in range(_SWEEPS):
                 for number, weight in weights.items():
                     weights[number] = _descend(margins, holders.of(number), targets, weight, penalty)

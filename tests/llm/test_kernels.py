@@ -2,9 +2,12 @@
 
 import math
 import re
+import subprocess
+import sys
 import time
 from collections import Counter
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -181,3 +184,16 @@ def test_the_scorer_weighs_only_telling_features():
     scorer = LinearScorer.fit(rows, np.arange(1_000) % 10 != 0, 2.0)
     assert scorer.features.tolist() == [3]
     assert scorer.predict(np.arange(3, 5_000), np.array([0, 1, 4_997])).round().tolist() == [0, 1]
+
+
+def test_the_scorer_learns_any_number_of_telling_features():
+    documents = [np.array([0, 1 + row % 800] if row < 8_000 else [0], np.int32) for row in range(20_000)]
+    is_good = np.arange(20_000) >= 8_000
+    scorer = LinearScorer.fit(documents, is_good.astype(float), penalty=2.0)
+    scores = scorer.predict(np.concatenate(documents), np.cumsum([0, *map(len, documents)]))
+    assert ((scores >= 0.5) == is_good).all()
+
+
+def test_the_jobs_import_without_the_tokenizer_library():
+    script = "import sys; sys.modules['tokenizers'] = None; import fraudsieve.llm.jobs"
+    subprocess.run([sys.executable, "-c", script], check=True, cwd=Path(__file__).parents[2])
