@@ -4,4 +4,4 @@
 steps in ``operators``, read their input through ``sources`` and write through ``storage``.
 """
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"
