@@ -51,7 +51,7 @@ class KeyLayout:
     def unpack(self, keys: np.ndarray) -> np.ndarray:
         inverses = (pow(multiplier, -1, 2**64) for multiplier in reversed(_MULTIPLIERS))
         limbs = [self._permute(keys[0], *inverses) ^ _digest(keys[1:]), *keys[1:]]
-        shifted = [limb >> self.id_bits * (words[-1] - word) for limb, words in zip(limbs, self.limbs) for word in words]
+        shifted = [limb >> self.id_bits * (own[-1] - word) for limb, own in zip(limbs, self.limbs) for word in own]
         return np.array(shifted) & 2**self.id_bits - 1
 
     def _permute(self, values: np.ndarray, first: int, second: int) -> np.ndarray:

@@ -16,7 +16,7 @@ from tests.llm.brute_force import identifiers
 from tests.llm.support import assert_gapless, prose, words_in
 from tests.support import assert_same_table, run_sql
 
-TABLES = ("documents", "benchmark", "pages", "labels")
+TABLES = ("documents", "benchmark", "pages", "labels", "embeddings")
 
 
 @pytest.fixture(scope="module")

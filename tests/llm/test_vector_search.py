@@ -28,7 +28,7 @@ def odd_vectors():
     random = np.random.default_rng(1)
     spread = random.normal(size=(200, 6)) * random.lognormal(0, 0.7, (200, 1))
     listed = [*spread.tolist(), *(random.integers(-1, 2, (60, 6)) / 2).tolist(), *[[0.5, 1.0, -0.25] * 2] * 120]
-    rows = [(number - 30, vector, int(random.choice(4, p=[0.6, 0.2, 0.1, 0.1]))) for number, vector in enumerate(listed)]
+    rows = [(n - 30, vector, int(random.choice(4, p=[0.6, 0.2, 0.1, 0.1]))) for n, vector in enumerate(listed)]
     unusable = [(1000, None, 0), (1003, [NAN] * 6, 0), (1006, [1.0, None], 1), (1009, [-INF], 1), (None, [9.0] * 6, 2)]
     odd = [(1012, [], 0), (1014, [0.0] * 6, 1), (1017, [2.0, 1.0], 2), (1020, [3.0] * 6, None), (1023, [1.0] * 6, 77)]
     huge = [(1026 + 3 * step, [4e6 + step / 256, 4e6 + 1 / 256], step % 2) for step in range(4)]
