@@ -25,28 +25,19 @@ _NORMALISE = bytes.maketrans(
 def split_into_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per run of texts: its ``terms`` (lang, word and count), and tokens that number words by their term."""
     for batch in small_batches(batches, _RUN_BYTES):
-        words, opens_piece, words_per_text = _split(batch["text"])
-        if not len(words):
-            continue
-        words, langs = words.dictionary_encode(), batch["lang"].dictionary_encode()
-        pairs = words.indices.to_numpy().astype(np.int64) << 32 | langs.indices.to_numpy().repeat(words_per_text)
-        pairs = pa.array(pairs).dictionary_encode()
-        numbers, distinct = pairs.indices.to_numpy(), pairs.dictionary.to_numpy()
-        fields = {
-            "lang": langs.dictionary.take(distinct & 2**32 - 1).cast(pa.string()),
-            "word": words.dictionary.take(distinct >> 32).cast(pa.string()),
-            "count": pa.array(np.bincount(numbers)),
-        }
-        terms = list_array(pa.StructArray.from_arrays(fields.values(), list(fields)), bounds_of([len(distinct)]))
-        yield pa.record_batch({"terms": terms, **_stream(2 * numbers + opens_piece)})
+        run = _as_run(batch)
+        # Arrow would keep the space of its outgrown hash tables for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
+        if run["n_tokens"][0].as_py():
+            yield run
 
 
 def renumber(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Number each run's words by the ``word_id`` that ``known`` gives their term, or 0 if it gives none."""
+    """Number each run's words by their ids, or 0. Each number in ``known`` is a term's number times 2³² plus its id."""
     for batch in batches:
         for row, (numbers, opens_piece) in enumerate(read_tokens(batch)):
-            known, ids = batch["known"][row].values, np.zeros(numbers.max() + 1, np.uint32)
-            ids[known.field("term_no").to_numpy()] = known.field("word_id").to_numpy()
+            known, ids = batch["known"][row].values.to_numpy(), np.zeros(numbers.max() + 1, np.uint32)
+            ids[known >> 32] = known & MAX_WORD_ID
             yield pa.record_batch({"row_no": batch["row_no"][row : row + 1], **_stream(2 * ids[numbers] + opens_piece)})
 
 
@@ -57,6 +48,21 @@ def read_tokens(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]
         yield tokens >> 1, (tokens & 1).astype(bool)
 
 
+def _as_run(batch: pa.RecordBatch) -> pa.RecordBatch:
+    words, opens_piece, words_per_text = _split(batch["text"])
+    words, langs = words.dictionary_encode(), batch["lang"].dictionary_encode()
+    pairs = words.indices.to_numpy().astype(np.int64) << 32 | langs.indices.to_numpy().repeat(words_per_text)
+    pairs = pa.array(pairs).dictionary_encode()
+    numbers, distinct = pairs.indices.to_numpy(), pairs.dictionary.to_numpy()
+    fields = {
+        "lang": langs.dictionary.take(distinct & 2**32 - 1).cast(pa.string()),
+        "word": words.dictionary.take(distinct >> 32).cast(pa.string()),
+        "count": pa.array(np.bincount(numbers)),
+    }
+    terms = list_array(pa.StructArray.from_arrays(fields.values(), list(fields)), bounds_of([len(distinct)]))
+    return pa.record_batch({"terms": terms, **_stream(2 * numbers + opens_piece)})
+
+
 def _stream(tokens: np.ndarray) -> dict[str, list]:
     return {"n_tokens": [len(tokens)], "tokens": [pa.compress(tokens.astype("<u4"), "zstd", asbytes=True)]}
 

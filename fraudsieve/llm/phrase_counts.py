@@ -91,7 +91,7 @@ def count_phrases(docs: DataFrame, min_count: int, max_words: int, shard_keys: i
 def _with_word_ids(runs: DataFrame, terms: DataFrame, words: DataFrame) -> DataFrame:
     """A word occurs once among a run's terms, so the join has no hot key and a run's group is as small as the run."""
     found = terms.join(as_lookup(words, TERM_BYTES), ["lang", "word"])
-    known = found.groupBy("row_no").agg(F.collect_list(F.struct("term_no", "word_id")).alias("known"))
+    known = found.groupBy("row_no").agg(F.expr("collect_list(shiftleft(bigint(term_no), 32) + word_id) AS known"))
     joined = runs.drop("terms").join(known.hint("merge"), "row_no")
     return stage(joined.mapInArrow(word_streams.renumber, f"row_no bigint, {_STREAM_COLUMNS}"))
 
