@@ -18,7 +18,7 @@ from fraudsieve.errors import InputError
 from fraudsieve.frames import join_on_groups
 from fraudsieve.llm.corpus import as_lookup, shuffle_partitions
 from fraudsieve.llm.phrase_counts import SHARD_KEYS, TERM_BYTES, PhraseCounts, count_phrases
-from fraudsieve.storage.scratch import staged_result
+from fraudsieve.storage.scratch import stage, staged_result
 
 
 @dataclass(frozen=True)
@@ -48,7 +48,8 @@ def mine_collocations(docs: DataFrame, rule: PhraseRule = PhraseRule(), shard_ke
     """
     counts = count_phrases(docs, rule.min_count, rule.max_words, shard_keys)
     scored = _spelled_out(_weakest_cuts(_whole_phrases(counts.phrases, rule), counts), counts.words)
-    # One language may hold most phrases, so its best are first picked within slices.
+    scored = _contenders(stage(scored), rule.top)
+    # Any number of phrases may still tie, so a language's best are first picked within slices.
     slice_no = F.pmod(F.xxhash64("phrase"), F.lit(shuffle_partitions(docs)))
     for groups in (["lang", slice_no], ["lang"]):
         order = Window.partitionBy(*groups).orderBy(F.desc("score"), F.desc("a"), "phrase")
@@ -57,6 +58,15 @@ def mine_collocations(docs: DataFrame, rule: PhraseRule = PhraseRule(), shard_ke
     return ranked.selectExpr("lang", "bigint(rank) AS rank", "phrase", "a", "l", "r", "n", "score")
 
 
+def _contenders(scored: DataFrame, top: int) -> DataFrame:
+    """One language may hold most phrases. A histogram of its scores drops those that can't be among its best."""
+    band = "score DIV 1000"
+    bands = scored.groupBy("lang", F.expr(f"{band} AS band")).count()
+    needed = bands.selectExpr("*", "sum(count) OVER (PARTITION BY lang ORDER BY band DESC) - count AS n_better")
+    cutoffs = stage(needed.where(f"n_better < {top}").groupBy("lang").agg(F.min("band").alias("cutoff")))
+    return join_on_groups(scored, as_lookup(cutoffs, "octet_length(lang)"), ["lang"]).where(f"{band} >= cutoff")
+
+
 def _whole_phrases(phrases: DataFrame, rule: PhraseRule) -> DataFrame:
     parts = (
         phrases.where("size(ids) > 2")
