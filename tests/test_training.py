@@ -7,6 +7,7 @@ import pytest
 from fraudsieve.errors import InputError, StorageError
 from fraudsieve.operators import smote
 from fraudsieve.operators.learners import BASELINE_FOREST, CANDIDATES, SMOTE_LOGISTIC, SMOTE_TREE, Forest, Logistic
+from fraudsieve.operators.newton import minimise_log_loss
 from fraudsieve.operators.training import TrainingData, fit_models
 from fraudsieve.plans import selection, training
 from fraudsieve.plans.preparation import feature_label_projection, read_training_data
@@ -18,6 +19,7 @@ from tests.odd_tables import odd_tables
 from tests.support import (
     FEATURES,
     assert_same_table,
+    examples_table,
     pairwise_auc,
     rows_of,
     standardised,
@@ -175,6 +177,14 @@ def test_logistic_weights_are_the_same_from_regenerated_rows_as_from_cached_ones
         np.testing.assert_allclose([*model.weights, model.intercept], expected, rtol=0, atol=2e-5)
 
 
+def test_newton_steps_recover_from_a_start_that_would_make_them_overshoot(spark):
+    points = np.random.default_rng(8).normal(size=(200, 2))
+    labels = (points[:, 0] + np.random.default_rng(9).normal(size=200) > 0).astype(int)
+    terms, converged = minimise_log_loss(examples_table(spark, points, labels), np.array([5.0, 0, 0]), 1, 50, 1e-8)
+    assert converged
+    np.testing.assert_allclose(terms, newton_logistic(points, labels), rtol=0, atol=1e-6)
+
+
 @pytest.mark.parametrize("cached_rows", [50, 500_000])
 def test_a_fit_that_runs_out_of_iterations_says_so(spark, odd_dir, caplog, cached_rows):
     hurried = Logistic(name="hurried", balanced=False, max_iterations=2, cached_rows=cached_rows)

@@ -18,6 +18,7 @@ from fraudsieve.operators.tree_growth import Sampling, grow_trees
 from fraudsieve.plans import training, training_sql
 from fraudsieve.plans.preparation import feature_label_projection, prepare_training_data, read_training_data
 from fraudsieve.plans.saved_models import load_model, read_saved_trees
+from fraudsieve.storage.files import write_table
 from fraudsieve.storage.releases import current_release, find_release
 from tests.support import FEATURES, assert_matches_sql, examples_table, rows_of, usable_payments
 
@@ -140,6 +141,16 @@ def test_scores_are_equal_however_the_trees_are_grouped(spark, odd_dir):
         assert rows_of(replace(forest, group_nodes=bound).score(rows).drop("features")) == expected
 
 
+def test_a_stream_is_scored_by_all_groups_of_trees(spark, odd_dir, tmp_path):
+    data = read_training_data(spark, odd_dir)
+    (forest,) = fit_models(data, [Forest(name="small", balanced=False, trees=3, min_split_rows=30)])
+    rows = write_table(data.rows, f"{tmp_path}/rows")
+    scored = replace(forest, group_nodes=1).score(spark.readStream.schema(rows.schema).parquet(f"{tmp_path}/rows"))
+    writer = scored.writeStream.trigger(availableNow=True).option("checkpointLocation", f"{tmp_path}/checkpoint")
+    writer.start(f"{tmp_path}/scored").awaitTermination()
+    assert rows_of(spark.read.parquet(f"{tmp_path}/scored")) == rows_of(forest.score(rows))
+
+
 def test_the_exported_tree_matches_sql_and_scores_its_rows_as_its_leaves_say(spark, any_dir, tmp_path):
     nodes = training.decision_tree_nodes(spark, any_dir, str(tmp_path))
     assert_matches_sql(nodes, training_sql.DECISION_TREE_NODES, any_dir)
