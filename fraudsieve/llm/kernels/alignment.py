@@ -26,6 +26,18 @@ def within_edits(first: np.ndarray, second: np.ndarray, max_edits: int) -> bool:
     return True
 
 
+def rewritten_words(is_common: np.ndarray, bounds: np.ndarray, shingle_words: int, passage_words: int) -> np.ndarray:
+    """Per text: the words in stretches of at least ``passage_words`` that none of its common shingles touches.
+
+    Text t has the shingles from ``bounds[t]`` up to ``bounds[t + 1]``.
+    """
+    common = np.flatnonzero(is_common)
+    cuts = np.searchsorted(common, bounds)
+    starts = np.insert(common + shingle_words, cuts[:-1], bounds[:-1])
+    gaps = np.insert(common, cuts[1:], bounds[1:] + shingle_words - 1) - starts
+    return np.add.reduceat(gaps * (gaps >= passage_words), cuts[:-1] + np.arange(len(bounds) - 1))
+
+
 def _without_common_ends(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     for _ in ("start", "end"):
         length = min(len(first), len(second))

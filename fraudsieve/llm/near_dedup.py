@@ -1,14 +1,17 @@
 """Near-duplicate classes by Order MinHash, verified by banded alignment.
 
-A text is the sequence of its five-word shingles. Two texts are candidates if they share an Order MinHash key, and
-are linked if their sequences have an edit similarity of at least 0.8. Classes are the connected components of all
-such links. No bucket is capped, and no pairs are listed:
+Two texts are candidates if they share an Order MinHash key of their five-word shingles, and are linked if their words
+have an edit similarity of at least 0.8 (see ``NearRule``). Classes are the connected components of all such links.
+No bucket is capped, and no pairs are listed:
 
 1. Texts with the same words become one node.
 2. Each candidate is aligned with a single leader, the most central node of its buckets, and joins its party if
    they are linked. This settles a crowd of near copies of any size at one alignment each.
-3. Where a bucket still holds several parties, those outside the largest meet all its members, in tiles of bounded
-   size. Only here does work grow faster than the input: with outsiders times members.
+3. Where a small bucket still holds several parties, those outside the largest meet all its members, in tiles of
+   bounded size, and linked parties merge.
+4. Large buckets that remain mixed mostly hold pages with one template. Their shingles are counted, and a page with
+   too much text that no other party has is set aside, since it can't gain a link. The rest meet as in step 3. Only
+   there does work grow faster than the input: with outsiders times members.
 
 Words are those of ``corpus.words_of``. A text shorter than a shingle is only grouped with texts of the same words,
 and one without words only with identical texts; null equals empty. The smallest ``doc_id`` of a class stays, null
@@ -29,8 +32,16 @@ from fraudsieve.errors import InputError
 from fraudsieve.frames import join_on_groups
 from fraudsieve.llm.components import connected_components
 from fraudsieve.llm.corpus import Corpus, as_lookup, stage_numbered
-from fraudsieve.llm.kernels.alignment import within_edits
-from fraudsieve.llm.kernels.arrays import binary_array, bounds_of, list_array, list_values, small_batches
+from fraudsieve.llm.kernels.alignment import rewritten_words, within_edits
+from fraudsieve.llm.kernels.arrays import (
+    binary_array,
+    bounds_of,
+    list_array,
+    list_values,
+    mix,
+    small_batches,
+    text_ranges,
+)
 from fraudsieve.llm.kernels.order_minhash import label_occurrences, sketch
 from fraudsieve.llm.kernels.words import Words, rolling_hashes
 from fraudsieve.storage.scratch import stage, staged_result
@@ -40,35 +51,55 @@ _WORD_TYPE = np.dtype("<u4")
 _ROW_WORDS = 128
 # A neighbourhood is cut into up to this many blocks before they reach their full size, to keep all cores busy.
 _EARLY_BLOCKS = 12
+# Up to this many nodes, comparing a bucket costs less than screening it. The classes are the same either way.
+_SMALL_BUCKET = 16
 
 
 @dataclass(frozen=True)
 class NearRule:
-    """``similarity`` is 1 less the edit distance of two shingle sequences over the length of the longer.
+    """Two texts are linked if they pass two tests, each of which allows the share 1 - ``similarity`` of the words.
+
+    * Few edits of single words turn one into the other, counted against the longer.
+    * Neither has many words in passages of its own: ``passage_words`` or more in a row that lie in no shingle of the
+      other. Words that agree there do so by chance, and must not make copies of two pages with one template.
 
     A pair shares one key with a chance of about J ** kmers_per_key, where J is the Jaccard similarity of its
-    shingles. With these defaults 99.9% of the pairs right at the threshold become candidates, and all but one in a
-    million at J = 0.8. ``block_words`` bounds either side of a tile and never changes the result.
+    shingles. With these defaults, 99% of the pairs in which a random tenth of the words differ become candidates, and
+    87% of those with 15%. ``block_words`` bounds either side of a tile and never changes the result.
     """
 
     similarity: float = 0.8
     shingle_words: int = 5
-    n_keys: int = 20
-    kmers_per_key: int = 3
+    passage_words: int = 8
+    n_keys: int = 24
+    kmers_per_key: int = 2
     block_words: int = 500_000
 
     def __post_init__(self):
-        if not 0 < self.similarity <= 1 or min(self.shingle_words, self.n_keys, self.kmers_per_key) < 1:
+        counts = self.shingle_words, self.passage_words, self.n_keys, self.kmers_per_key, self.block_words
+        if not 0 < self.similarity <= 1 or min(counts) < 1:
             raise InputError("Similarity must be above 0 and at most 1, and all counts at least 1.")
 
     def max_edits(self, length: int | np.ndarray) -> np.ndarray:
         return np.floor((1 - self.similarity) * length + 1e-6).astype(np.int64)
 
+    def is_covered(self, is_common: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Per text, given which of its shingles are found elsewhere: whether its own passages are short enough."""
+        rewritten = rewritten_words(is_common, bounds, self.shingle_words, self.passage_words)
+        return rewritten <= self.max_edits(np.diff(bounds) + self.shingle_words - 1)
+
     def links(self, first: np.ndarray, second: np.ndarray) -> bool:
-        return within_edits(first, second, int(self.max_edits(max(len(first), len(second)))))
+        """Whether two texts, given as the hashes of their words, pass both tests."""
+        max_edits = int(self.max_edits(max(len(first), len(second))))
+        if abs(len(first) - len(second)) > max_edits:
+            return False
+        one, other = self.shingles(first), self.shingles(second)
+        is_common = np.concatenate((_is_among(one, other), _is_among(other, one)))
+        covered = self.is_covered(is_common, np.array([0, len(one), len(is_common)]))
+        return bool(covered.all()) and within_edits(first, second, max_edits)
 
-    def shingles(self, words: bytes) -> np.ndarray:
-        return rolling_hashes(np.frombuffer(words, _WORD_TYPE), self.shingle_words)
+    def shingles(self, words: np.ndarray) -> np.ndarray:
+        return rolling_hashes(words, self.shingle_words)
 
 
 @staged_result
@@ -119,13 +150,44 @@ def _roots(texts: DataFrame, nodes: DataFrame, rule: NearRule) -> DataFrame:
     postings = _shared_postings(nodes)
     candidates = _with_words(texts, nodes.join(as_lookup(postings.select("node")), "node", "semi"), rule)
     parties = _parties(postings, candidates, rule)
+    parties = _merged(parties, postings.where(f"size <= {_SMALL_BUCKET}"), candidates, rule)
+    unsettled = _screened(postings.where(f"size > {_SMALL_BUCKET}"), parties, candidates, rule)
+    if not unsettled.isEmpty():
+        parties = _merged(parties, unsettled, candidates, rule)
+    return parties.selectExpr("node", "party AS root")
+
+
+@staged_result
+def _merged(parties: DataFrame, postings: DataFrame, candidates: DataFrame, rule: NearRule) -> DataFrame:
+    """The parties, once all that are linked within the buckets of these postings have become one."""
     tiles = _tiles(_neighbourhoods(postings, parties), candidates, rule)
     links = tiles.groupBy("home", "tile").applyInArrow(lambda tile: _links_in_tile(tile, rule), "a long, b long")
     # A leader that follows another joins their parties.
     chained = parties.where("leads").selectExpr("node AS a", "party AS b")
     merged = connected_components(links.union(chained)).withColumnRenamed("node", "party")
     joined = join_on_groups(parties, as_lookup(merged), ["party"], "left")
-    return joined.selectExpr("node", "coalesce(root, party) AS root")
+    return joined.selectExpr("node", "coalesce(root, party) AS party", "false AS leads", "weight")
+
+
+@staged_result
+def _screened(postings: DataFrame, parties: DataFrame, candidates: DataFrame, rule: NearRule) -> DataFrame:
+    """The postings of mixed buckets, without the nodes that all other parties together don't cover.
+
+    No single text of another party covers them either, so no link is lost. The cost is in proportion to the words.
+    """
+    mixed = stage(_in_mixed_buckets(postings, parties).select("node", "key", "party"))
+    if mixed.isEmpty():
+        return mixed.drop("party")
+    members = candidates.join(as_lookup(stage(mixed.select("node", "party").distinct())), "node")
+    listed = members.select("node", "party", "words").mapInArrow(
+        partial(_list_shingles, rule=rule), "node long, party long, shingles array<long>"
+    )
+    placed = listed.selectExpr("node", "party", "size(shingles) AS length", "posexplode(shingles) AS (place, shingle)")
+    holders = placed.groupBy("shingle").agg(F.expr("min(party) != max(party) AS is_common"))
+    common = as_lookup(stage(holders.where("is_common").select("shingle")))
+    found = join_on_groups(placed, common, ["shingle"]).groupBy("node", "length")
+    covered = found.agg(F.collect_list("place").alias("places")).mapInArrow(partial(_covered, rule=rule), "node long")
+    return mixed.drop("party").join(as_lookup(stage(covered)), "node", "semi")
 
 
 @staged_result
@@ -167,11 +229,15 @@ def _parties(postings: DataFrame, candidates: DataFrame, rule: NearRule) -> Data
 @staged_result
 def _neighbourhoods(postings: DataFrame, parties: DataFrame) -> DataFrame:
     """The nodes of buckets with several parties, once per ``home``: the largest party of such a bucket."""
+    return _in_mixed_buckets(postings, parties).select("home", "node", "party", "weight").distinct()
+
+
+def _in_mixed_buckets(postings: DataFrame, parties: DataFrame) -> DataFrame:
     members = postings.join(as_lookup(parties), "node")
     shares = members.groupBy("key", "party").count()
     buckets = shares.groupBy("key").agg(F.expr("max((count, party)).party AS home"), F.expr("count(*) AS n_parties"))
     mixed = as_lookup(stage(buckets.where("n_parties > 1").select("key", "home")))
-    return join_on_groups(members, mixed, ["key"]).select("home", "node", "party", "weight").distinct()
+    return join_on_groups(members, mixed, ["key"])
 
 
 def _tiles(neighbours: DataFrame, candidates: DataFrame, rule: NearRule) -> DataFrame:
@@ -221,36 +287,75 @@ def _hash_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.drop_columns("text").append_column("words", packed.cast(pa.binary()))
 
 
+def _unpacked(words: pa.Array | pa.ChunkedArray) -> Iterator[np.ndarray]:
+    return (np.frombuffer(packed.as_py(), _WORD_TYPE) for packed in words)
+
+
+def _is_among(values: np.ndarray, others: np.ndarray) -> np.ndarray:
+    others = np.sort(others)
+    return others.take(np.searchsorted(others, values), mode="clip") == values
+
+
+def _list_shingles(batches: Iterable[pa.RecordBatch], rule: NearRule) -> Iterator[pa.RecordBatch]:
+    for batch in (batch[rows] for batch in batches for rows in text_ranges(batch["words"])):
+        shingles = [rule.shingles(words).view(np.int64) for words in _unpacked(batch["words"])]
+        yield batch.drop_columns("words").append_column("shingles", pa.array(shingles, pa.list_(pa.int64())))
+
+
+def _covered(batches: Iterable[pa.RecordBatch], rule: NearRule) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        (places, place_bounds), bounds = list_values(batch["places"]), bounds_of(batch["length"].to_numpy())
+        is_common = np.zeros(bounds[-1], bool)
+        is_common[places + np.repeat(bounds[:-1], np.diff(place_bounds))] = True
+        yield batch.select(["node"]).filter(pa.array(rule.is_covered(is_common, bounds)))
+
+
 def _linked_pairs(batches: Iterable[pa.RecordBatch], rule: NearRule) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        pairs = zip(batch["words"], batch["leader_words"])
-        linked = [rule.links(rule.shingles(own.as_py()), rule.shingles(other.as_py())) for own, other in pairs]
+        linked = map(rule.links, _unpacked(batch["words"]), _unpacked(batch["leader_words"]))
         yield batch.select(["node", "leader"]).filter(pa.array(linked, pa.bool_()))
 
 
+class _Holdings:
+    """The words or shingles of a tile's texts, numbered so that one text is compared with all in a single pass."""
+
+    def __init__(self, values: np.ndarray, bounds: np.ndarray):
+        _, self._ids, self._counts = np.unique(values, return_inverse=True, return_counts=True)
+        self._bounds = bounds
+
+    def repeated(self) -> np.ndarray:
+        return self._counts[self._ids] > 1
+
+    def shared_with(self, row: int) -> np.ndarray:
+        is_own = np.zeros(len(self._counts), bool)
+        is_own[self._ids[self._bounds[row] : self._bounds[row + 1]]] = True
+        return is_own[self._ids]
+
+
 def _links_in_tile(tile: pa.Table, rule: NearRule) -> pa.Table:
     """Enough links between parties to connect every outsider with each member that it shares a key and a link with.
 
-    An alignment keeps only shingles that both texts have, so counting those first rules out nearly all other pairs.
+    Looking at the words and shingles that two texts have in common first rules out nearly all other pairs.
     """
-    sequences = [rule.shingles(words) for words in tile["words"].to_pylist()]
+    sequences = list(_unpacked(tile["words"]))
     lengths = np.array([len(sequence) for sequence in sequences])
-    bounds, needed = bounds_of(lengths), lengths - rule.max_edits(lengths)
-    labelled = label_occurrences(np.concatenate(sequences), bounds)
-    _, shingle_ids, n_holders = np.unique(labelled, return_inverse=True, return_counts=True)
-    can_link = np.add.reduceat(n_holders[shingle_ids] > 1, bounds[:-1]) >= needed
+    needed = lengths - rule.max_edits(lengths)
+    word_bounds, shingle_bounds = bounds_of(lengths), bounds_of(lengths - rule.shingle_words + 1)
+    words = _Holdings(label_occurrences(mix(np.concatenate(sequences, dtype=np.uint64)), word_bounds), word_bounds)
+    shingles = _Holdings(np.concatenate([rule.shingles(sequence) for sequence in sequences]), shingle_bounds)
+    can_link = rule.is_covered(shingles.repeated(), shingle_bounds)
     keys = list_values(tile["keys"])[0].reshape(len(tile), -1)
     is_member, parties = tile["is_member"].to_numpy() & can_link, tile["party"].to_numpy().copy()
 
     links = {"a": [], "b": []}
     for row in np.flatnonzero(tile["is_outsider"].to_numpy() & can_link):
         is_open = is_member & (parties != parties[row]) & (keys == keys[row]).any(axis=1)
-        if not is_open.any():
-            continue
-        is_own = np.zeros(len(n_holders), bool)
-        is_own[shingle_ids[bounds[row] : bounds[row + 1]]] = True
-        n_common = np.add.reduceat(is_own[shingle_ids], bounds[:-1], dtype=np.int32)
-        for other in np.flatnonzero(is_open & (n_common >= np.maximum(needed, needed[row]))):
+        if is_open.any():
+            n_common = np.add.reduceat(words.shared_with(row), word_bounds[:-1], dtype=np.int32)
+            is_open &= n_common >= np.maximum(needed, needed[row])
+        if is_open.any():
+            is_open &= rule.is_covered(shingles.shared_with(row), shingle_bounds)
+        for other in np.flatnonzero(is_open):
             if parties[other] != parties[row] and rule.links(sequences[row], sequences[other]):
                 links["a"].append(parties[row])
                 links["b"].append(parties[other])

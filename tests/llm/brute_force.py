@@ -40,15 +40,30 @@ def edit_distance(first, second):
     return above[-1]
 
 
+def words_in_own_passages(words, other):
+    """The words in runs of eight or more that lie in no five-word shingle of the other text."""
+    theirs = {tuple(other[start : start + 5]) for start in range(len(other) - 4)}
+    common = (start for start in range(len(words) - 4) if tuple(words[start : start + 5]) in theirs)
+    covered = {start + step for start in common for step in range(5)}
+    marks = "".join("-" if place in covered else "x" for place in range(len(words)))
+    return sum(map(len, re.findall("x{8,}", marks)))
+
+
+def are_near_duplicates(first, second):
+    return (
+        5 * words_in_own_passages(first, second) <= len(first)
+        and 5 * words_in_own_passages(second, first) <= len(second)
+        and 5 * edit_distance(first, second) <= max(len(first), len(second))
+    )
+
+
 def near_duplicate_classes(texts):
-    """For a dict of texts by id: the smallest id that each is connected to, by aligning all pairs."""
-    shingles = {key: list(zip(*(words_in(text)[skip:] for skip in range(5)))) for key, text in texts.items()}
-    sets, classes = {key: set(own) for key, own in shingles.items()}, {key: key for key in texts}
+    """For a dict of texts by id: the smallest id that each is connected to, by aligning the words of all pairs."""
+    words, classes = {key: words_in(text) for key, text in texts.items()}, {key: key for key in texts}
     for one, other in combinations(texts, 2):
-        if classes[one] != classes[other] and not sets[one].isdisjoint(sets[other]):
-            if 5 * edit_distance(shingles[one], shingles[other]) <= max(len(shingles[one]), len(shingles[other])):
-                low, high = sorted((classes[one], classes[other]))
-                classes = {key: low if root == high else root for key, root in classes.items()}
+        if classes[one] != classes[other] and are_near_duplicates(words[one], words[other]):
+            low, high = sorted((classes[one], classes[other]))
+            classes = {key: low if root == high else root for key, root in classes.items()}
     return classes
 
 

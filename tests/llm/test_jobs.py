@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from fraudsieve.llm import jobs, jobs_sql
 from fraudsieve.storage.releases import current_release
-from tests.llm.brute_force import identifiers
+from tests.llm.brute_force import are_near_duplicates, identifiers
 from tests.llm.support import assert_gapless, prose, words_in
 from tests.support import assert_same_table, run_sql
 
@@ -70,11 +70,13 @@ def test_held_out_languages_are_predicted(spark, data_dir, sample):
 def test_close_copies_share_a_class_and_unrelated_documents_do_not(spark, data_dir, sample):
     found = joined(jobs.near_duplicates(spark, data_dir), sample)
     shingles = [set(zip(*(words[skip:] for skip in range(5)))) or {tuple(words)} for words in map(words_in, found.text)]
-    for own, class_id, size in zip(shingles, found.class_id, found.class_size):
+    for own, text, class_id, size in zip(shingles, found.text, found.class_id, found.class_size):
         common = np.array([len(own & other) for other in shingles])
         jaccard = common / (len(own) + np.array(list(map(len, shingles))) - common)
         assert set(found.class_id[jaccard >= 0.8]) == {class_id}
-        assert size == 1 or (jaccard >= 0.5).sum() > 1
+        if size > 1 and (jaccard >= 0.5).sum() == 1:
+            members = map(words_in, found.text[found.class_id == class_id])
+            assert sum(are_near_duplicates(words_in(text), words) for words in members) > 1
     assert (found.kept == (found.doc_id == found.class_id)).all()
 
 

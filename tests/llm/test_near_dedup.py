@@ -19,7 +19,7 @@ def families():
     """A crowd with outliers, two linked outliers, a chain, a text with its halves swapped, and strangers."""
     draw, base, link = random.Random(1), invented_words("crowd", 84), invented_words("chain", 84)
     texts = [edited(base, draw.sample(range(84), draw.randrange(7)), n) for n in range(45)]
-    far = edited(base, (10, 25, 40, 55), "far")
+    far = edited(base, (*range(10, 17), *range(30, 37), *range(50, 57)), "far")
     texts += [far, edited(far, [70], "farther")]
     for step in range(8):
         texts.append(link := edited(link, (5 + 9 * step, 9 + 9 * step), step))
@@ -38,6 +38,43 @@ def test_classes_equal_those_of_aligning_all_pairs_even_in_tiny_tiles(spark, as_
     assert bag(found.drop("doc")) == Counter(expected)
 
 
+def test_screening_every_bucket_loses_no_link(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(near_dedup, "_SMALL_BUCKET", 0)
+    template = invented_words("template", 70)
+    pages = {2_000 + n: " ".join(template + invented_words(f"page {n}", 8 + n)) for n in range(25)}
+    texts = families() | pages
+    found = find_near_duplicates(documents(spark, texts.items()))
+    assert bag(found, "doc_id", "class_id") == Counter(near_duplicate_classes(texts).items())
+
+
+def test_nine_in_ten_copies_with_scattered_changes_are_found(spark):
+    draw, kinds, texts = random.Random(2), [(300, 6), (300, 15), (300, 30), (25, 1), (15, 1), (300, 75)], []
+    for n_words, n_changed in kinds:
+        for _ in range(100):
+            words = invented_words(len(texts), n_words)
+            texts += words, edited(words, draw.sample(range(n_words), n_changed), len(texts))
+    copies = find_near_duplicates(documents(spark, enumerate(map(" ".join, texts)))).where("NOT kept").collect()
+    assert all(row.doc_id % 2 == 1 and row.class_id == row.doc_id - 1 for row in copies)
+    found = Counter(kinds[row.doc_id // 200] for row in copies)
+    assert min(found[kind] for kind in kinds[:-1]) >= 90 and found[kinds[-1]] == 0
+
+
+@pytest.mark.parametrize("n_pages", [1_000, 4_000])
+def test_pages_with_one_template_only_meet_their_own_copies(spark, monkeypatch, n_pages):
+    tiles, sizes = near_dedup._tiles, []
+
+    def counted(*tables):
+        sizes.append((rows := tiles(*tables)).count())
+        return rows
+
+    monkeypatch.setattr(near_dedup, "_tiles", counted)
+    header, footer = prose("header", 100), prose("footer", 40)
+    pages = [(n, f"{header} {prose(n // 2, 59)} edition{n} {footer}") for n in range(n_pages)]
+    found = find_near_duplicates(documents(spark, pages))
+    assert bag(found, "doc_id", "class_id") == Counter((n, n - n % 2) for n in range(n_pages))
+    assert sum(sizes) <= 1.5 * n_pages
+
+
 def test_a_crowd_of_near_copies_is_settled_without_tiles(spark, monkeypatch):
     neighbourhoods, sizes = near_dedup._neighbourhoods, []
 
