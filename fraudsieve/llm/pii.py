@@ -6,8 +6,9 @@ counted: an entity c carries -log p(c) of information, and a term t discloses lo
 A term that discloses too large a share is generalised to its first few characters, or removed if even those
 disclose too much.
 
-No text is shuffled. Only entities that recur are paired with terms, and entities that always occur together, as in
-a copied address list, are paired once for all. See ``corpus`` for odd rows.
+No text is shuffled. An entity that recurs is paired only with the terms that are rare enough to reveal it, and entities
+that always occur together, as in a copied address list, are paired once for all. A text with many rare entities and
+many rare terms still costs their product, spread over tasks. See ``corpus`` for odd rows.
 """
 
 import hashlib
@@ -24,13 +25,17 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from fraudsieve.frames import join_on_groups
 from fraudsieve.llm.bloom import SharedFilter, filter_of
-from fraudsieve.llm.corpus import Corpus, as_lookup, stage_numbered
-from fraudsieve.llm.kernels.arrays import distinct_in_runs, list_array, small_batches
+from fraudsieve.llm.corpus import Corpus, as_lookup, shuffle_partitions, stage_numbered
+from fraudsieve.llm.kernels.arrays import bounds_of, distinct_in_runs, list_array, small_batches
 from fraudsieve.llm.kernels.identifiers import KINDS, find_identifiers
+from fraudsieve.llm.kernels.order_minhash import sketch
 from fraudsieve.llm.kernels.words import Words
 from fraudsieve.storage.scratch import stage, staged_result
 
 _TALLIED_BYTES = 8 * 2**20
+_PAIRS_PER_PART = 1_000_000
+# A text's signature has this many minimum hashes of its pairs of adjacent words. Near copies agree in half or more.
+_SIGNATURE_SIZE = 32
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "kind": pa.int32(), "end": pa.int64(), "replacement": pa.string()}))
 _SUSPECTS = "array<struct<term long, stem long, start long, end long, stem_text string>>"
 
@@ -40,14 +45,14 @@ class Policy:
     """What is protected, and when a term reveals it.
 
     A term goes, wherever it stands, if it discloses at least the share ``max_disclosure`` of some entity's
-    information. At 1 the entity is wherever the term is, so documents without entities are never changed; a lower
-    share is stricter and reaches those too. So that chance and exact copies prove nothing, the two must meet in
-    ``min_texts`` different texts, and what is disclosed there must add up to ``min_evidence_bits``. A generalised
-    term keeps its stem: the characters that begin in its first ``stem_bytes`` bytes.
+    information. At 1 the entity must be wherever the term is, so a single stray mention clears a term. So that chance
+    and copies prove nothing, the two must meet in ``min_texts`` texts of which none is a near copy of another, and
+    what is disclosed in all their different texts must add up to ``min_evidence_bits``. A generalised term keeps its
+    stem: the characters that begin in its first ``stem_bytes`` bytes.
     """
 
     protected_words: tuple[str, ...] = ()
-    max_disclosure: float = 1.0
+    max_disclosure: float = 0.9
     min_texts: int = 3
     min_evidence_bits: float = 20.0
     stem_bytes: int = 3
@@ -91,39 +96,91 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """The hash of each word or stem that reveals an entity, as ``term``, with its highest ``disclosure``."""
     texts, n_docs = Corpus(docs).texts, docs.count()
-    pairs = _cooccurrences(texts, policy)
-    tallies = texts.select("text").mapInArrow(partial(_count_terms, policy=policy), "term long, n long")
-    counts = tallies.groupBy("term").agg(F.sum("n").alias("n_term")).where(F.col("n_term") >= policy.min_texts)
-    measured = join_on_groups(as_lookup(pairs), stage(counts), ["term"]).selectExpr(
-        "term",
-        "n_texts",
+    mentions = _distinct_mentions(texts, policy)
+    entities = _recurring_entities(mentions, n_docs, policy)
+    if entities.isEmpty():
+        return entities.selectExpr("entity AS term", "1D AS disclosure")
+    pairs = _meetings(mentions, entities, _term_counts(texts, n_docs, policy))
+    counted = pairs.groupBy("entity", "n_entity", "term", "n_term").agg(
+        F.expr("count(*) AS n_texts"), F.expr("sum(n_docs) AS n_both")
+    )
+    measured = counted.where(F.col("n_texts") >= policy.min_texts).selectExpr(
+        "*",
         f"log2(n_both / n_entity * {n_docs} / n_term) AS bits",
         f"try_divide(bits, log2({n_docs} / n_entity)) AS disclosure",
     )
     reveals = f"disclosure >= {policy.max_disclosure} - 1e-9 AND n_texts * bits >= {policy.min_evidence_bits}"
-    return measured.where(reveals).groupBy("term").agg(F.max("disclosure").alias("disclosure"))
+    found = stage(measured.where(reveals).select("entity", "term", "disclosure"))
+    if not found.isEmpty():
+        found = _unlike_witnesses(join_on_groups(pairs, as_lookup(found), ["entity", "term"]), mentions, policy)
+    return found.groupBy("term").agg(F.max("disclosure").alias("disclosure"))
 
 
-@staged_result
-def _cooccurrences(texts: DataFrame, policy: Policy) -> DataFrame:
-    """Per recurring entity and ``term``: the documents with the entity and with both, and their different texts."""
-    schema = "text_hash long, entities array<long>, terms array<long>"
+def _distinct_mentions(texts: DataFrame, policy: Policy) -> DataFrame:
+    """Per different text with an entity: ``text_hash``, ``n_docs``, its ``entities``, ``terms`` and ``signature``."""
+    schema = "text_hash long, entities array<long>, terms array<long>, signature array<int>"
     mentions = texts.select("doc.text_hash", "text").mapInArrow(partial(_mentions, policy=policy), schema)
-    firsts = (F.any_value(name).alias(name) for name in ("entities", "terms"))
-    distinct = stage(mentions.groupBy("text_hash").agg(F.expr("count(*) AS n_docs"), *firsts))
+    firsts = (F.any_value(name).alias(name) for name in ("entities", "terms", "signature"))
+    return stage(mentions.groupBy("text_hash").agg(F.expr("count(*) AS n_docs"), *firsts))
+
 
-    places = distinct.selectExpr("text_hash", "n_docs", "explode(entities) AS entity")
+@staged_result
+def _recurring_entities(mentions: DataFrame, n_docs: int, policy: Policy) -> DataFrame:
+    """Per text and ``entity`` that may be revealed: ``n_entity`` documents, and the most that such a term can be in."""
+    places = mentions.selectExpr("text_hash", "n_docs", "explode(entities) AS entity")
     entities = places.groupBy("entity").agg(
         F.expr("count(*) AS n_texts"), F.sum("n_docs").alias("n_entity"), F.bit_xor("text_hash").alias("footprint")
     )
-    recurring = entities.where(F.col("n_texts") >= policy.min_texts)
+    recurring = entities.where(_can_give_evidence("n_texts", "n_entity", n_docs, policy))
     alike = stage(recurring.groupBy("footprint", "n_entity").agg(F.min("entity").alias("entity")))
+    most = f"ceil({n_docs} * pow(n_entity / {n_docs}, {policy.max_disclosure} - 1e-9)) AS max_n_term"
+    return join_on_groups(places, as_lookup(alike), ["entity"]).selectExpr("text_hash", "entity", "n_entity", most)
+
+
+def _term_counts(texts: DataFrame, n_docs: int, policy: Policy) -> DataFrame:
+    tallies = texts.select("text").mapInArrow(partial(_count_terms, policy=policy), "term long, n long")
+    counts = tallies.groupBy("term").agg(F.sum("n").alias("n_term"))
+    return stage(counts.where(_can_give_evidence("n_term", "n_term", n_docs, policy)))
 
-    held = join_on_groups(places, as_lookup(alike), ["entity"]).groupBy("text_hash")
-    per_text = distinct.join(held.agg(F.expr("collect_list(struct(entity, n_entity)) AS recurring")), "text_hash")
-    pairs = per_text.selectExpr("*", "inline(recurring)").withColumn("term", F.explode("terms"))
-    counted = pairs.groupBy("entity", "n_entity", "term").agg(F.expr("count(*) n_texts"), F.expr("sum(n_docs) n_both"))
-    return counted.where(F.col("n_texts") >= policy.min_texts).drop("entity")
+
+def _can_give_evidence(n_texts: str, n_holders: str, n_docs: int, policy: Policy) -> str:
+    """No pair meets more often than either side occurs, or discloses more than either side's information."""
+    most_bits = f"{n_texts} * log2({n_docs} / {n_holders})"
+    return f"{n_texts} >= {policy.min_texts} AND {most_bits} >= {policy.min_evidence_bits} - 1e-9"
+
+
+def _meetings(mentions: DataFrame, entities: DataFrame, counts: DataFrame) -> DataFrame:
+    """One row per text, entity and term that is rare enough to reveal it.
+
+    The two sides meet by the term's ``level`` of rarity, so common terms never reach rare entities, and by ``part``,
+    so one text's pairs never have to pass through one task.
+    """
+    needs = entities.groupBy("text_hash").agg(F.expr("count(*) AS n_entities"), F.max("max_n_term").alias("widest"))
+    n_parts = F.expr(f"1 + n_entities * size(terms) DIV {_PAIRS_PER_PART}")
+    sized = stage(mentions.drop("entities", "signature").join(needs, "text_hash").withColumn("n_parts", n_parts))
+    terms = join_on_groups(sized.withColumn("term", F.explode("terms")), counts, ["term"]).where("n_term <= widest")
+    terms = terms.selectExpr(
+        "text_hash", "n_docs", "term", "n_term", "pmod(term, n_parts) AS part", "floor(log2(n_term)) AS level"
+    )
+    askers = entities.join(sized.select("text_hash", "n_parts"), "text_hash")
+    askers = askers.withColumn("part", F.expr("explode(sequence(0, n_parts - 1))"))
+    askers = askers.withColumn("level", F.expr("explode(sequence(0, floor(log2(max_n_term))))"))
+    place = ["text_hash", "part", "level"]
+    askers, terms = (side.repartition(shuffle_partitions(side), *place) for side in (askers, stage(terms)))
+    return askers.join(terms.hint("merge"), place).where("n_term <= max_n_term")
+
+
+def _unlike_witnesses(meetings: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
+    """The meetings that remain once each pair has given up a text with its near copies ``min_texts`` - 1 times."""
+    signed = meetings.join(mentions.select("text_hash", "signature"), "text_hash")
+    witnesses = signed.select("entity", "term", "disclosure", "text_hash", "signature")
+    n_equal = "size(array_intersect(signature, first))"
+    for _ in range(policy.min_texts - 1):
+        witnesses = stage(witnesses)
+        firsts = witnesses.groupBy("entity", "term").agg(F.min_by("signature", "text_hash").alias("first"))
+        compared = join_on_groups(witnesses, as_lookup(stage(firsts), f"4 * {_SIGNATURE_SIZE}"), ["entity", "term"])
+        witnesses = compared.where(f"2 * {n_equal} < {_SIGNATURE_SIZE}").drop("first")
+    return witnesses
 
 
 class _Reading:
@@ -186,8 +243,16 @@ def _mentions(batches: Iterable[pa.RecordBatch], policy: Policy) -> Iterator[pa.
         ]
         rows = batch.append_column("entities", pa.array(entities, pa.list_(pa.int64())))
         rows = rows.filter(pa.array(map(bool, entities), pa.bool_()))
-        terms, bounds = _Reading(rows["text"], policy).distinct_terms()
-        yield rows.drop_columns("text").append_column("terms", list_array(terms.view(np.int64), bounds))
+        reading = _Reading(rows["text"], policy)
+        terms, bounds = reading.distinct_terms()
+        rows = rows.drop_columns("text").append_column("terms", list_array(terms.view(np.int64), bounds))
+        yield rows.append_column("signature", _signatures(reading.words))
+
+
+def _signatures(words: Words) -> pa.Array:
+    pairs, bounds = words.shingles(2)
+    hashes = sketch(pairs, np.unique(bounds), _SIGNATURE_SIZE, 1).ravel().astype(np.int32)
+    return list_array(hashes, bounds_of((np.diff(bounds) > 0) * _SIGNATURE_SIZE))
 
 
 def _count_terms(batches: Iterable[pa.RecordBatch], policy: Policy) -> Iterator[pa.RecordBatch]:

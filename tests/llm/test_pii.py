@@ -1,15 +1,23 @@
 """All addresses, numbers, names and credentials here are made up for the tests."""
 
 import math
-from collections import Counter
+import random
+from collections import Counter, defaultdict
 
 import pytest
 
+from fraudsieve.llm import pii
 from fraudsieve.llm.pii import Policy, find_personal_data, revealing_terms, sanitise
 from tests.llm.brute_force import identifiers
 from tests.llm.support import documents, odd_rows, surviving
 
-LETTERS = [(n, f"Letter {n} from Ørsted Quibble at 90217: write to oq@example.org today") for n in range(5)]
+
+def remarks(number, n_words=24):
+    """Words of one text only, which keep it from being a near copy of any other."""
+    return " ".join(f"letter{number}x{place}" for place in range(n_words))
+
+
+LETTERS = [(n, f"Letter {n} from Ørsted Quibble at 90217: write to oq@example.org {remarks(n)}") for n in range(5)]
 BYSTANDERS = [(n, f"Letter {n % 7} from a quiet town at 90210: write to us today") for n in range(10, 300)]
 MIXED = "😀 é a@b.example, 10.0.0.256 10.0.0.25; 4111-1111-1111-1111; +1 (555) 010-9999; token = '0123456789abcdef01'"
 
@@ -29,25 +37,75 @@ def test_disclosure_is_mutual_information_over_the_entitys_information(spark):
     assert sorted(row.disclosure for row in found.collect()) == pytest.approx([partly, 1, 1, 1])
 
 
-def test_by_default_documents_without_entities_are_left_alone(spark):
-    found = find_personal_data(documents(spark, [*LETTERS, (5, "Quibble alone"), *BYSTANDERS])).collect()
+def test_at_full_disclosure_documents_without_entities_are_left_alone(spark):
+    docs = documents(spark, [*LETTERS, (5, "Quibble alone"), *BYSTANDERS])
+    found = find_personal_data(docs, Policy(max_disclosure=1)).collect()
     kinds = {row.doc_id: [span.kind for span in row.spans] for row in found if row.spans}
     assert kinds == dict.fromkeys(range(5), ["term", "term", "email"])
 
 
+def marked_terms(spark, texts):
+    found = find_personal_data(documents(spark, enumerate(texts))).collect()
+    return Counter(texts[row.doc_id][s.start : s.end] for row in found for s in row.spans if s.kind == "term")
+
+
+def test_a_stray_mention_clears_no_surname_and_near_copies_count_once(spark):
+    texts = [f"Quibble oq@example.org {remarks(n)}" for n in range(50)] + ["Quibble alone"]
+    texts += [f"Zyzzyva z@example.net {remarks(100 + n % 2, 60)} copy {n}" for n in range(40)]
+    assert marked_terms(spark, texts + [text for _, text in BYSTANDERS]) == {"Quibble": 51}
+
+
+def test_marked_terms_equal_a_plain_count_of_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(pii, "_PAIRS_PER_PART", 20)
+    draw, texts, holders = random.Random(1), [], defaultdict(set)
+    for n in range(600):
+        person = int(60 * draw.random() ** 3)
+        words = [f"p{person}@example.org"] * (draw.random() < 0.8) + [f"name{person}"] * (draw.random() < 0.7)
+        texts.append(" ".join([*words, f"town{person // 3}", remarks(n)]))
+        for word in texts[-1].split():
+            holders[word].add(n)
+
+    def reveals(term, entity):
+        n_both = len(term & entity)
+        bits = math.log2(max(n_both, 1) * 600 / len(term) / len(entity))
+        return n_both >= 3 and n_both * bits >= 20 and bits >= 0.9 * math.log2(600 / len(entity))
+
+    entities = [holders.pop(word) for word in list(holders) if "@" in word]
+    expected = {word: len(own) for word, own in holders.items() if any(reveals(own, entity) for entity in entities)}
+    assert len(expected) > 10 and marked_terms(spark, texts) == expected
+
+
+def test_rare_addresses_of_a_log_are_not_paired_with_its_common_terms(spark, monkeypatch):
+    meetings, sizes = pii._meetings, []
+
+    def counted(*tables):
+        sizes.append((rows := meetings(*tables)).count())
+        return rows
+
+    monkeypatch.setattr(pii, "_meetings", counted)
+    draw = random.Random(2)
+    addresses = [" ".join(f"10.0.{n // 200}.{n % 200}" for n in draw.sample(range(3_000), 300)) for _ in range(40)]
+    assert not marked_terms(spark, [f"{own} {remarks(0, 2_000)}" for own in addresses] + ["other"] * 400)
+    assert sizes == [0]
+
+
+def test_an_empty_table_is_sanitised_to_an_empty_one(spark):
+    assert not surviving(sanitise(documents(spark, [])))
+
+
 def test_revealing_terms_are_generalised_or_removed_wherever_they_stand(spark, as_if_large):
     untouched = [*BYSTANDERS, *odd_rows()]
     copies = [(400 + n, "Zyzzyva writes from z@example.net") for n in range(9)]
-    ward = [(500 + n, f"Bed {n}: Dropsy on 12west, 12well") for n in range(4)]
+    ward = [(500 + n, f"Bed {n}: Dropsy on 12west, 12well {remarks(500 + n)}") for n in range(4)]
     ward += [(n, "12well") for n in range(600, 650)]
     rows = [*LETTERS, (5, "Quibble alone"), (6, MIXED), (7, "1.2.3.4@5.6.7.8!"), *copies, *ward, *untouched]
     expected = [
-        *((n, f"Letter {n} from  qui* at 902*: write to [EMAIL] today") for n in range(5)),
+        *((n, f"Letter {n} from  qui* at 902*: write to [EMAIL] {remarks(n)}") for n in range(5)),
         (5, "qui* alone"),
         (6, "😀 é [EMAIL], 10.0.0.256 [IP]; [CARD]; [PHONE]; token = '[SECRET]'"),
         (7, "[EMAIL]!"),
         *((doc_id, "Zyzzyva writes from [EMAIL]") for doc_id, _ in copies),
-        *((500 + n, f" {n}: [PROTECTED]  12w*, 12well") for n in range(4)),
+        *((500 + n, f" {n}: [PROTECTED]  12w*, 12well {remarks(500 + n)}") for n in range(4)),
         *ward[4:],
     ]
     cleaned = sanitise(documents(spark, rows), Policy(protected_words=("dropsy",), max_disclosure=0.95))
