@@ -76,3 +76,12 @@ def best_fit_decreasing(lengths, capacity):
             rooms.remove(room)
         rooms.append(room - length)
     return len(rooms)
+
+
+def fewest_sequences(lengths, capacity, filled=()):
+    """By trying every piece in every sequence."""
+    if not lengths:
+        return len(filled)
+    length, *rest = lengths
+    options = {(*filled[:at], used + length, *filled[at + 1 :]) for at, used in enumerate((*filled, 0))}
+    return min(fewest_sequences(rest, capacity, option) for option in options if max(option) <= capacity)

@@ -28,7 +28,7 @@ from fraudsieve.llm.kernels.text_signals import hashed_features
 from fraudsieve.llm.kernels.tokens import BatchEncoder
 from fraudsieve.llm.kernels.weak_labels import LabelModel, LinearScorer
 from fraudsieve.llm.kernels.words import Words, rolling_hashes
-from tests.llm.brute_force import best_fit_decreasing, edit_distance, identifiers
+from tests.llm.brute_force import best_fit_decreasing, edit_distance, fewest_sequences, identifiers
 from tests.llm.support import prose, words_in
 
 thorough = settings(max_examples=300, deadline=None, derandomize=True, database=None)
@@ -127,6 +127,12 @@ def test_a_plan_places_every_piece_once(histogram, n_groups):
     planned_sequences(histogram, 40, n_groups)
 
 
+@thorough
+@given(st.lists(st.integers(1, 40), max_size=8))
+def test_a_small_plan_needs_at_most_one_sequence_more_than_the_best(lengths):
+    assert 0 <= planned_sequences(Counter(lengths), 40) - fewest_sequences(lengths, 40) <= 1
+
+
 def test_configurations_beat_best_fit_where_that_is_at_its_worst():
     histogram = {520: 600, 272: 600, 264: 600, 240: 1_200}
     assert best_fit_decreasing(Counter(histogram).elements(), 1024) == 1_100
@@ -140,6 +146,18 @@ def test_a_plan_for_a_trillion_pieces_wastes_under_one_percent(capacity):
     assert planned_sequences(histogram, capacity) <= 1.01 * math.ceil(int(lengths.sum()) * 10**7 / capacity)
 
 
+def test_the_network_equals_a_convolution_in_plain_loops():
+    random = np.random.default_rng(8)
+    windows = random.integers(255, size=(3, WINDOW_BYTES), dtype=np.uint8)
+    network = ByteNetwork.fit(windows, np.arange(3), n_steps=5, seed=1)
+    for window, logits in zip(windows, network.logits(windows), strict=True):
+        embedded, pooled = network.embedding[[*window, 0xFF, 0xFF, 0xFF]], []
+        for weights, width, bias in zip(network.filters.T, np.repeat([2, 3, 4], 16), network.filter_bias, strict=True):
+            inputs = (embedded[place : place + width].ravel() for place in range(WINDOW_BYTES))
+            pooled.append(max(0, bias + max(values @ weights[: len(values)] for values in inputs)))
+        np.testing.assert_allclose(logits, pooled @ network.output + network.output_bias, atol=1e-4)
+
+
 def test_the_network_gradients_equal_finite_differences():
     random = np.random.default_rng(5)
     network = ByteNetwork(*(values.astype(float) for values in vars(ByteNetwork.untrained(3, random)).values()))
@@ -164,6 +182,41 @@ def test_expectation_maximisation_recovers_the_labellers_accuracies():
     assert np.mean((model.posterior(votes) > 0.5) == (truth > 0)) > np.mean((votes.sum(axis=1) >= 0) == (truth > 0))
 
 
+def test_expectation_maximisation_on_counted_patterns_equals_that_row_by_row():
+    random = np.random.default_rng(9)
+    truth = np.where(random.random((200, 1)) < 0.7, 1, -1)
+    votes = truth * np.where(random.random((200, 4)) < 0.85, 1, -1) * (random.random((200, 4)) < 0.8)
+    rows = votes.tolist()
+
+    def likelihoods(side, weights):
+        joint = [(sum(weights) + 1) / (len(rows) + 2)] * len(rows)
+        for cast in zip(*rows):
+            n_right = sum(weight for weight, vote in zip(weights, cast) if vote == side)
+            accuracy = (n_right + 2) / (sum(weight for weight, vote in zip(weights, cast) if vote) + 2.5)
+            joint = [so_far * {side: accuracy, -side: 1 - accuracy, 0: 1}[vote] for so_far, vote in zip(joint, cast)]
+        return joint
+
+    good = [float(-1 not in row) for row in rows]
+    for _ in range(200):
+        good = [yes / (yes + no) for yes, no in zip(likelihoods(1, good), likelihoods(-1, [1 - own for own in good]))]
+    model = LabelModel.fit(*np.unique(votes, axis=0, return_counts=True))
+    np.testing.assert_allclose(model.posterior(votes), good, atol=1e-5)
+
+
+def test_the_sparse_scorer_equals_a_dense_fit_by_gradient_steps():
+    random = np.random.default_rng(10)
+    holds = random.random((400, 30)) < 0.2
+    targets = 1 / (1 + np.exp(holds[:, :6] @ random.normal(0, 3, 6) - 1))
+    weights, bias = np.zeros(30), 0.0
+    for _ in range(5_000):
+        errors = 1 / (1 + np.exp(-holds.astype(float) @ weights - bias)) - targets
+        free, bias = weights - (errors @ holds + 0.1 * weights) / 300, bias - errors.sum() / 300
+        weights = np.sign(free) * np.maximum(np.abs(free) - 2 / 300, 0)
+    scorer = LinearScorer.fit(list(map(np.flatnonzero, holds)), targets, penalty=2.0)
+    scores = scorer.predict(holds.nonzero()[1], bounds_of(holds.sum(axis=1)))
+    np.testing.assert_allclose(scores, errors + targets, atol=1e-3)
+
+
 def test_a_labeller_with_credit_is_believed_where_no_other_votes():
     votes = np.array([[1], [-1], [0]])
     good = LabelModel.fit(votes, np.array([90, 10, 8_000]), credit=200).posterior(votes)
