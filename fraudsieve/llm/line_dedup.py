@@ -55,10 +55,16 @@ def deduplicate_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFrame
     )
 
 
-def drop_repeated_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
-    """All documents with all their columns, less the repeated lines. One that loses every line is left empty."""
+def drop_repeated_lines(docs: DataFrame, rule: LineRule = LineRule(), keep_emptied: bool = True) -> DataFrame:
+    """All documents with all their columns, less the repeated lines.
+
+    One that this leaves with nothing but white space stays so, or goes without ``keep_emptied``.
+    """
     corpus = Corpus(docs)
-    return corpus.restore(_with_remaining_text(corpus, rule), text=F.col("remaining"))
+    rows = _with_remaining_text(corpus, rule)
+    if not keep_emptied:
+        rows = rows.where(F.isnull("dropped") | F.col("remaining").rlike(r"\S"))
+    return corpus.restore(rows, text=F.col("remaining"))
 
 
 def _with_remaining_text(corpus: Corpus, rule: LineRule) -> DataFrame:
