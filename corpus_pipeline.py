@@ -19,8 +19,11 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep a line that ten or more documents share only in the first, so that a much-copied text survives once."""
-    return line_dedup.drop_repeated_lines(docs, line_dedup.LineRule(keep_first=True))
+    """Keep a line that ten or more documents share only in the first, so that a much-copied text survives once.
+
+    A document that loses all its lines goes.
+    """
+    return line_dedup.drop_repeated_lines(docs, line_dedup.LineRule(keep_first=True), keep_emptied=False)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
