@@ -99,11 +99,12 @@ def test_empty_tables_give_empty_results(spark, tiny_dir, tmp_path, job):
 
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     # Documents made up for the test, each group to be caught by one stage.
-    clean = {n: f"{prose(n, 120)}\nAll about us" for n in range(40)}
+    clean = {n: f"{prose(n, 120)}\nAll about us" for n in range(40)} | {40: prose("long", 60_000)}
     junk = {n: prose(n).replace(" ", "### ") for n in range(100, 115)} | {115: None, 116: ""}
     copies = {200: clean[5].upper().lower(), 201: clean[6].replace(".", " indeed.", 1)}
     leaked = {300: f"{prose(300)} {prose('question', 20)}"}
-    texts = clean | junk | copies | leaked
+    emptied = {400: "All about us\n"}
+    texts = clean | junk | copies | leaked | emptied
     docs = pd.DataFrame({"doc_id": list(texts), "text": list(texts.values()), "lang": None, "kept": "mine"})
     pd.concat([docs, docs[7:8]]).astype({"lang": "string"}).to_parquet(tmp_path / "documents.parquet", index=False)
     pd.DataFrame({"item_id": [1], "text": [prose("question", 20)]}).to_parquet(tmp_path / "benchmark.parquet")
@@ -112,8 +113,9 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     release = current_release(spark, f"{tmp_path}/out")
     filtered, shortened, distinct, safe = (release.read(name).toPandas() for name, _ in corpus_pipeline.STAGES[:-1])
     assert all(list(table) == list(docs) for table in (filtered, shortened, distinct, safe))
-    assert sorted(filtered.doc_id) == sorted(shortened.doc_id) == sorted([*clean, 7, *copies, *leaked])
+    assert sorted(filtered.doc_id) == sorted([*shortened.doc_id, *emptied])
+    assert sorted(shortened.doc_id) == sorted([*clean, 7, *copies, *leaked])
     assert shortened.doc_id[shortened.text.str.contains("about us")].tolist() == [0]
     assert sorted(distinct.doc_id) == [*clean, *leaked]
-    assert sorted(safe.doc_id) == sorted(packed.doc_id) == list(clean)
+    assert sorted(safe.doc_id) == sorted(packed.doc_id[packed.piece == 0]) == list(clean)
     assert_gapless(packed, max_waste=0.35)
