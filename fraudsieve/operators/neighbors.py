@@ -1,7 +1,7 @@
 """The k nearest neighbours of points in a table, exact or to a stated recall.
 
 The method follows from whether a recall is given, never from the size of the table. Of identical points only the
-first k + 1 can be anyone's neighbour, so only they are searched.
+first k + 1 can be anyone's neighbour, so where a count of hashes shows a crowd of them, only those are searched.
 """
 
 import logging
@@ -20,6 +20,8 @@ from fraudsieve.storage.scratch import stage
 logger = logging.getLogger(__name__)
 
 _MANY_PAIRS = 10**14
+# Up to this many copies of a point cost less to search than to sort out. Exact neighbours are the same either way.
+_FEW_COPIES = 32
 
 
 @dataclass(frozen=True)
@@ -54,18 +56,26 @@ def nearest_neighbors(
     ``points`` has a distinct ``txn_id`` and finite ``features``. Each that meets the condition ``wanted`` gets k
     others, or all if fewer.
     """
-    points = points.selectExpr(f"bigint({KEY}) AS {KEY}", VECTOR, f"{wanted} AS wanted")
+    points = stage(points.selectExpr(f"bigint({KEY}) AS {KEY}", VECTOR, f"{wanted} AS wanted"))
+    n_wanted, n_others, most_copies = _census(points)
+    if most_copies <= max(_FEW_COPIES, search.k + 1):
+        return _search(points, n_wanted, n_others, search, seed)
+
     searched = stage(_first_copies(points, search.k))
     n_wanted, n_others, n_crowds, n_features = searched.selectExpr(
         "count_if(wanted)", "count_if(NOT wanted)", "count(first_copies)", f"max(size({VECTOR}))"
     ).first()
     found = _search(searched.drop("first_copies"), n_wanted, n_others, search, seed)
-    if n_crowds == 0:
-        return found
     crowd_bytes = n_crowds * (NARROW_ROW_BYTES + 16 * n_features)
     return found.unionByName(_later_copies(points.where("wanted"), searched, crowd_bytes))
 
 
+def _census(points: DataFrame) -> tuple[int, ...]:
+    """The wanted points, the others, and the most that share one hash. No vector is shuffled."""
+    by_hash = points.groupBy(F.xxhash64(VECTOR)).agg(F.expr("count(*) AS n"), F.expr("count_if(wanted) AS n_wanted"))
+    return tuple(count or 0 for count in by_hash.selectExpr("sum(n_wanted)", "sum(n - n_wanted)", "max(n)").first())
+
+
 def _first_copies(points: DataFrame, k: int) -> DataFrame:
     """The first k + 1 copies of each point. Copy k + 1 lists the ids before it in ``first_copies``.
 

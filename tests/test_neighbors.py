@@ -130,3 +130,13 @@ def test_approximate_minority_neighbours(spark, any_dir):
 def test_senseless_searches_are_refused(options):
     with pytest.raises(InputError):
         NeighborSearch(**options)
+
+
+@pytest.mark.parametrize("n_copies", [7, 32, 33])
+def test_copies_have_the_same_neighbours_whether_or_not_they_are_set_aside(spark, n_copies):
+    points = np.random.default_rng(8).normal(size=(200, 3))
+    points[: 3 * n_copies : 3] = points[0]
+    found, truth = found_by(nearest_neighbors(examples_table(spark, points))), true_neighbors(range(200), points)
+    assert {own: [other for _, other in near] for own, near in found.items()} == {
+        own: [other for _, other in near] for own, near in truth.items()
+    }
