@@ -64,6 +64,19 @@ class TreeModel:
         scored = rows.withColumn("probability", F.col("probability") / self._by_feature.tree_no.nunique())
         return scored.withColumn("prediction", F.expr(prediction("probability")))
 
+    def explain(self, rows: DataFrame) -> DataFrame:
+        """Add ``contributions`` to a batch with finite, unscaled ``features``: how far each moved the probability.
+
+        Every split on a row's path credits its feature with the change in ``fraud_share``. The contributions thus add
+        up to the row's probability less the mean share of the roots.
+        """
+        rows = rows.withColumn("contributions", F.array_repeat(F.lit(0.0), len(self.features)))
+        for place, group in enumerate(self._groups):
+            rows = stage(rows) if place else rows
+            rows = rows.withColumn("contributions", _plus_contributions(F.col("contributions"), group))
+        n_trees = self._by_feature.tree_no.nunique()
+        return rows.withColumn("contributions", F.transform("contributions", lambda total: total / n_trees))
+
     def importances(self) -> DataFrame:
         """The features, ranked by their share of each tree's impurity decrease, averaged over the trees."""
         used = self._by_feature[self._by_feature.decrease > 0]
@@ -123,3 +136,11 @@ def _plus_leaf_shares(sums: Column, group: Broadcast) -> Column:
         return tree_tasks.add_leaf_shares(vectors, earlier, group.value)
 
     return add_leaf_shares(VECTOR, sums)
+
+
+def _plus_contributions(sums: Column, group: Broadcast) -> Column:
+    @F.arrow_udf("array<double>")
+    def add_contributions(vectors: pa.Array, earlier: pa.Array) -> pa.Array:
+        return tree_tasks.add_contributions(vectors, earlier, group.value)
+
+    return add_contributions(VECTOR, sums)

@@ -1,7 +1,7 @@
 """Walking fitted trees inside tasks."""
 
 import sys
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -30,13 +30,34 @@ def add_leaf_shares(vectors: pa.Array, sums: pa.Array, forest: Mapping[str, np.n
     return pa.array(sums, mask=~np.isfinite(values).all(axis=1))
 
 
+def add_contributions(vectors: pa.Array, sums: pa.Array, forest: Mapping[str, np.ndarray]) -> pa.Array:
+    """Walk each finite row down every tree, and add each step's change of the fraud share to the feature tested."""
+    n_features = len(forest["means"])
+    values = vectors.flatten().to_numpy(zero_copy_only=False).reshape(-1, n_features)
+    sums = sums.flatten().to_numpy(zero_copy_only=False, writable=True)
+    with np.errstate(over="ignore"):
+        scaled = (values - forest["means"]) / forest["scales"]
+    step = max(_WALKS_AT_ONCE // len(forest["roots"]), 1)
+    for start in range(0, len(scaled), step):
+        own = sums[start * n_features : (start + step) * n_features]
+        for _, cells, parents, children in _descend(scaled[start : start + step], forest):
+            np.add.at(own, cells, forest["shares"][children] - forest["shares"][parents])
+    return pa.ListArray.from_arrays(np.arange(len(values) + 1, dtype=np.int32) * n_features, sums)
+
+
 def _leaf_shares(scaled: np.ndarray, forest: Mapping[str, np.ndarray]) -> np.ndarray:
-    roots, features, thresholds, children = (forest[name] for name in ("roots", "features", "thresholds", "children"))
-    leaves = np.tile(roots, len(scaled))
-    walks = np.flatnonzero(features[leaves] >= 0)
-    while len(walks):
-        nodes = leaves[walks]
-        goes_right = scaled.take(walks // len(roots) * scaled.shape[1] + features[nodes]) > thresholds[nodes]
-        leaves[walks] = nodes = children[2 * nodes + goes_right]
-        walks = walks[features[nodes] >= 0]
+    leaves = np.tile(forest["roots"], len(scaled))
+    for walks, _, _, children in _descend(scaled, forest):
+        leaves[walks] = children
     return forest["shares"][leaves].reshape(len(scaled), -1)
+
+
+def _descend(scaled: np.ndarray, forest: Mapping[str, np.ndarray]) -> Iterator[tuple[np.ndarray, ...]]:
+    """Per level: the walks that go on, the cells of ``scaled`` that they test, their nodes and the children taken."""
+    roots, features, thresholds, children = (forest[name] for name in ("roots", "features", "thresholds", "children"))
+    walks, reached = np.arange(len(scaled) * len(roots)), np.tile(roots, len(scaled))
+    while len(going_on := np.flatnonzero(features[reached] >= 0)):
+        walks, nodes = walks[going_on], reached[going_on]
+        cells = walks // len(roots) * scaled.shape[1] + features[nodes]
+        reached = children[2 * nodes + (scaled.take(cells) > thresholds[nodes])]
+        yield walks, cells, nodes, reached

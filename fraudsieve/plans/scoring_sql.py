@@ -28,9 +28,9 @@ SELECT txn_id, printf('$%.2f', amount) AS amount_text,
     printf('%.2f%%', probability * 100) AS probability_text
 FROM verdicts"""
 
-SCORE_WITH_SAVED_MODEL = f"""
+_TREE_WALKS = f"""
 WITH RECURSIVE {INCOMING}, scaled AS (
-    SELECT saved_model_id, txn_id, feature_no, CASE WHEN isfinite(x) THEN (x - center) / spread END AS z
+    SELECT saved_model_id, txn_id, feature_no, feature, x, CASE WHEN isfinite(x) THEN (x - center) / spread END AS z
     FROM {long_features("incoming", "txn_id")} JOIN saved_scalers USING (feature)
 ), payments AS (
     SELECT saved_model_id, txn_id, count(z) = count(*) AS complete FROM scaled GROUP BY saved_model_id, txn_id
@@ -45,7 +45,41 @@ WITH RECURSIVE {INCOMING}, scaled AS (
     SELECT saved_model_id, txn_id, avg(fraud_share) AS probability
     FROM visits JOIN saved_tree_nodes USING (saved_model_id, tree_no, node_no)
     WHERE left_no = -1 GROUP BY saved_model_id, txn_id
-)
+)"""
+
+_CONTRIBUTIONS = f"""{_TREE_WALKS}, edges AS (
+    SELECT saved_model_id, tree_no, feature_no, fraud_share AS parent_share, unnest([left_no, right_no]) AS node_no
+    FROM saved_tree_nodes WHERE left_no != -1
+), moves AS (
+    SELECT saved_model_id, txn_id, edges.feature_no, sum(fraud_share - parent_share) AS moved
+    FROM visits JOIN edges USING (saved_model_id, tree_no, node_no)
+        JOIN saved_tree_nodes USING (saved_model_id, tree_no, node_no)
+    GROUP BY ALL
+), forests AS (
+    SELECT saved_model_id, count(DISTINCT tree_no) AS n_trees FROM saved_tree_nodes GROUP BY ALL
+), contributions AS (
+    SELECT *, coalesce(moved, 0) / n_trees AS contribution
+    FROM scaled JOIN votes USING (saved_model_id, txn_id) JOIN forests USING (saved_model_id)
+        LEFT JOIN moves USING (saved_model_id, txn_id, feature_no)
+)"""
+
+ALERT_REASONS = f"""{_CONTRIBUTIONS}
+SELECT saved_model_id, txn_id, probability,
+    row_number() OVER (PARTITION BY saved_model_id, txn_id ORDER BY contribution DESC, feature_no)::INT AS reason_rank,
+    feature, x AS value, contribution
+FROM contributions WHERE probability > 0.5 AND contribution > 0 QUALIFY reason_rank <= 3"""
+
+SAVED_MODEL_FEATURE_INFLUENCE = f"""{_CONTRIBUTIONS}
+SELECT *, influence_rank <= 10 AS in_top_ten
+FROM (
+    SELECT saved_model_id, feature, count(*) FILTER (contribution > 0) AS n_raised,
+        count(*) FILTER (contribution < 0) AS n_lowered, avg(contribution) AS mean_contribution,
+        avg(abs(contribution)) AS influence,
+        row_number() OVER (PARTITION BY saved_model_id ORDER BY influence DESC, feature_no)::INT AS influence_rank
+    FROM contributions GROUP BY saved_model_id, feature_no, feature
+)"""
+
+SCORE_WITH_SAVED_MODEL = f"""{_TREE_WALKS}
 SELECT saved_model_id, txn_id, {FINITE_AMOUNT} AS amount, probability,
     CASE WHEN NOT complete THEN 'REJECTED' WHEN probability > 0.5 THEN 'FRAUD' ELSE 'LEGITIMATE' END AS verdict
 FROM payments LEFT JOIN votes USING (saved_model_id, txn_id) JOIN incoming USING (txn_id)"""
