@@ -5,6 +5,7 @@ import string
 import numpy as np
 import pyarrow as pa
 
+from fraudsieve.llm.kernels.abuse_signals import DOUBLE_MEANINGS, INSULTS, abuse_signals
 from fraudsieve.llm.kernels.arrays import bounds_of, count_in_runs, distinct_in_runs, mix, text_bytes
 from fraudsieve.llm.kernels.words import Words
 
@@ -15,11 +16,6 @@ FEATURE_BITS = 31
 SYMBOLS = "!#$%&*+<=>@\\^_`{|}~"
 # The commonest English function words.
 ENGLISH_WORDS = "the of and to that is was with for this it are"
-# Common English insults.
-INSULTS = """
-    asshole bastard bitch clown coward cretin disgusting dumb dumbass fool garbage idiot idiots imbecile jerk loser
-    losers moron morons pathetic scum scumbag stupid trash vermin worthless
-"""
 
 # Fewer words than this say too little about a text's vocabulary.
 _MIN_WORDS = 12
@@ -50,9 +46,7 @@ def measure(texts: pa.Array, words: Words) -> dict[str, np.ndarray]:
     phrases, phrase_bounds = words.shingles(3)
     n_distinct_phrases = np.diff(distinct_in_runs(phrases, phrase_bounds)[1])
     is_latin = 2 * (n_upper + n_lower) > n_bytes
-    is_english = per_word(_is_listed(words, ENGLISH_WORDS)) >= 0.04
-    n_insults = count_in_runs(_is_listed(words, INSULTS), words.bounds)
-    can_insult = is_english | (n_insults > 0)
+    is_english = per_word(words.are_among(ENGLISH_WORDS)) >= 0.04
     return {
         "symbols": _share(count_in_runs(is_symbol, byte_bounds), n_bytes, 20),
         "symbol_runs": np.minimum(_share(count_in_runs(starts_run, byte_bounds), n_words, 3), 1),
@@ -61,18 +55,22 @@ def measure(texts: pa.Array, words: Words) -> dict[str, np.ndarray]:
         "echoes": _share(count_in_runs(is_echo, words.bounds), n_words, 5),
         "repeated_phrases": 1 - _share(n_distinct_phrases, np.diff(phrase_bounds), _MIN_WORDS),
         "long_words": np.where(is_latin, per_word(words.ends - words.starts > 4), np.nan),
-        "insult_rate": np.where(can_insult, _share(n_insults, n_words, 1), np.nan),
-        "insult_count": np.where(can_insult, np.minimum(n_insults / 10, 1), np.nan),
+        **abuse_signals(words, is_english),
     }
 
 
 def hashed_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct words, recurring stems and signal levels of each text, and the bounds of each text among them."""
+    """The distinct words, recurring stems and signal levels of each text, and the bounds of each text among them.
+
+    Listed insults count only through the signals, which look at their context. As features of their own, they would
+    condemn every harmless use whenever the training sample happens to hold none.
+    """
     words = Words(texts)
-    rows, further = map(np.concatenate, zip(_levels_reached(texts, words), _recurring_stems(words)))
-    order = np.argsort(rows, kind="stable")
-    features = np.insert(_as_features(words.hashes), words.bounds[rows[order]], further[order])
-    return distinct_in_runs(features, words.bounds + bounds_of(np.bincount(rows, minlength=len(texts))))
+    is_free = ~words.are_among(f"{INSULTS} {DOUBLE_MEANINGS}")
+    rows, further = map(np.concatenate, zip(_levels_reached(texts, words), _recurring_stems(words, is_free)))
+    order, bounds = np.argsort(rows, kind="stable"), words.bounds - bounds_of(count_in_runs(~is_free, words.bounds))
+    features = np.insert(_as_features(words.hashes[is_free]), bounds[rows[order]], further[order])
+    return distinct_in_runs(features, bounds + bounds_of(np.bincount(rows, minlength=len(texts))))
 
 
 def _levels_reached(texts: pa.Array, words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -82,9 +80,9 @@ def _levels_reached(texts: pa.Array, words: Words) -> tuple[np.ndarray, np.ndarr
     return rows, _as_features(mix(~levels.astype(np.uint64)))
 
 
-def _recurring_stems(words: Words) -> tuple[np.ndarray, np.ndarray]:
+def _recurring_stems(words: Words, is_free: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The text and the feature of each stem that a text keeps using."""
-    long = np.flatnonzero(words.ends - words.starts >= _STEM_BYTES)
+    long = np.flatnonzero(is_free & (words.ends - words.starts >= _STEM_BYTES))
     stems = _as_features(~words.hash_ranges(words.starts[long], words.starts[long] + _STEM_BYTES))
     pairs, counts = np.unique(words.text_of(long) << FEATURE_BITS | stems, return_counts=True)
     rows, stems = np.divmod(pairs, 2**FEATURE_BITS)
@@ -103,7 +101,3 @@ def _share(part: np.ndarray, whole: np.ndarray, least: int) -> np.ndarray:
 def _is_any_of(data: np.ndarray, characters: str) -> np.ndarray:
     table = bytes(chr(code) in characters for code in range(256))
     return np.frombuffer(data.tobytes().translate(table), bool)
-
-
-def _is_listed(words: Words, listed: str) -> np.ndarray:
-    return np.isin(words.hashes, Words(pa.array([listed])).hashes)

@@ -39,6 +39,10 @@ class Words:
     def text_of(self, word_numbers: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.bounds, word_numbers, "right") - 1
 
+    def are_among(self, listed: str) -> np.ndarray:
+        """Whether each word is one of those in ``listed``."""
+        return np.isin(self.hashes, Words(pa.array([listed])).hashes)
+
     def shingles(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """The hash of every ``size`` consecutive words of one text, and the bounds of each text among them."""
         fits = np.ones(len(self.hashes), bool)

@@ -4,10 +4,11 @@ Overlapping labellers vote on every document. Expectation-maximisation over the
 estimates how accurate each is, and so how likely each document is to be good. Those probabilities train a linear
 scorer on hashed features of a bounded sample, and the scorer then judges every whole text, without a shuffle.
 
-Two aspects are learned in this way: whether a text has the form of prose, and whether it is civil. The insult
-lists are English, so civility can take a table of moderators' flags as one more labeller; the scorer then picks up
-the abusive words of other languages too, and by their stems also inflections that no flagged text holds. A document
-is kept if both scores are at least one half.
+Two aspects are learned in this way: whether a text has the form of prose, and whether it is civil. Its labellers
+look for dense insults, varied insults, name-calling and threats; a listed word alone is none of these. They know only
+English, so civility can take a table of moderators' flags as one more labeller; the scorer then picks up the abusive
+words of other languages too, and by their stems also inflections that no flagged text holds. A document is kept if
+both scores are at least one half.
 
 A text without words, null included, scores 0 for form. If no labeller ever objects, all other texts are kept. Null
 flags abstain, and an id with several flags counts as flagged if any is set. See ``corpus`` for other odd rows.
@@ -61,8 +62,10 @@ FORM_LABELLERS = (
     Labeller("long_words", good_up_to=0.75, bad_from=0.88),
 )
 CIVILITY_LABELLERS = (
-    Labeller("insult_rate", good_up_to=0.0005, bad_from=0.003),
-    Labeller("insult_count", good_up_to=0, bad_from=0.2),
+    Labeller("insult_rate", good_up_to=0, bad_from=0.003),
+    Labeller("insult_variety", good_up_to=0, bad_from=0.2),
+    Labeller("name_calling", good_up_to=0, bad_from=0.1),
+    Labeller("threats", good_up_to=0, bad_from=0.1),
 )
 
 # Where each aspect's votes lie in a document's row of votes. The moderators' flag comes last.

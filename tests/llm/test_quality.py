@@ -1,12 +1,16 @@
 """The junk and the abuse here are made up for the tests."""
 
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from fraudsieve.frames import small_table
 from fraudsieve.llm import quality
+from fraudsieve.llm.kernels.abuse_signals import abuse_signals
+from fraudsieve.llm.kernels.words import Words
 from fraudsieve.llm.quality import drop_low_quality, fit_quality_model, score_quality
 from tests.llm.support import documents, invented_words, odd_rows, prose, surviving
 
@@ -89,3 +93,38 @@ def test_labellers_are_judged_on_all_documents_while_the_sample_stays_bounded(sp
 def test_a_corpus_without_junk_loses_nothing(spark):
     docs = documents(spark, [(n, prose(n, 5 + n)) for n in range(60)])
     assert drop_low_quality(docs, fit_quality_model(docs)).count() == 60
+
+
+HARMLESS = (
+    "The garbage truck collects the trash on Monday.",
+    "A clown skimmed the scum off the pond.",
+    "The old banknotes are worthless.",
+    "You should take out your trash.",
+    "Smoking will kill you.",
+    "I will kill the process if you ask.",
+)
+ABUSIVE = ("I will find you and kill you.", "We are going to stab your family.", "You're such a clown.")
+
+
+@pytest.mark.parametrize("with_flags", [False, True])
+def test_context_decides_and_not_a_listed_word(spark, data_dir, with_flags):
+    def ending_in(sentences, first_id):
+        return [(first_id - n, f"{prose(first_id - n)} {sentence}") for n, sentence in enumerate(sentences * 20)]
+
+    stored = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    flags = spark.read.parquet(f"{data_dir}/labels.parquet") if with_flags else None
+    model = fit_quality_model(stored.union(small_table(spark, ending_in(ABUSIVE, -1), stored.schema)), flags)
+    harmless, abusive = ending_in(HARMLESS, -1_000), ending_in(ABUSIVE, -2_000)
+    assert surviving(drop_low_quality(documents(spark, harmless + abusive), model)) == Counter(harmless)
+
+
+def test_signs_of_abuse_do_not_reach_across_texts():
+    texts = ["idiot", "thank you", "fool proof", "I will", "kill you", "we will kill", "you", "", "you are"]
+    signals = abuse_signals(Words(pa.array(texts)), np.ones(len(texts), bool))
+    assert not np.any(list(signals.values()))
+
+
+def test_a_score_of_exactly_one_half_is_kept(spark, model):
+    undecided = replace(model.form, scorer=quality.LinearScorer(0.0, np.empty(0, np.int32), np.empty(0)))
+    scores = score_quality(documents(spark, [(1, prose(1))]), quality.QualityModel(undecided, undecided))
+    assert scores.collect() == [(1, 0.5, 0.5, True)]
