@@ -85,6 +85,22 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = Ove
     return Corpus(docs).without(find_overlaps(docs, benchmark, rule).where("contaminated"))
 
 
+def without_quotations(passages: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
+    """The rows of ``passages`` whose ``text`` holds no whole window of the benchmark; a null text holds none.
+
+    Every place of every passage is joined, so this suits a small extract of a corpus, such as its repeated lines.
+    """
+    phrases = stage(_windows(benchmark, rule).select("phrase"))
+    widths = [width for (width,) in phrases.selectExpr("size(split(phrase, ' '))").distinct().collect()]
+    digest = F.sha2(passages["text"], 256)
+    worded = passages.select(digest.alias("quoting"), words_of(F.make_valid_utf8("text")).alias("words"))
+    sized = worded.withColumn("width", F.explode(F.lit(widths or [1]))).where("size(words) >= width")
+    own = "transform(sequence(1, size(words) - width + 1), start -> array_join(slice(words, start, width), ' '))"
+    placed = sized.selectExpr("quoting", f"explode({own}) AS phrase")
+    found = stage(placed.join(as_lookup(phrases, "length(phrase)"), "phrase", "semi").select("quoting"))
+    return passages.join(as_lookup(found), digest == found["quoting"], "anti")
+
+
 def _windows(benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
     """Each item's windows, as a ``phrase`` of words joined by spaces."""
     items = pick(benchmark, "item_id", "text").select(

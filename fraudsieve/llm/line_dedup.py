@@ -11,7 +11,7 @@ as a document and get the same result. See ``corpus`` for other odd rows.
 
 import hashlib
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -27,6 +27,9 @@ from fraudsieve.llm.corpus import Corpus, as_lookup
 from fraudsieve.llm.kernels.arrays import small_batches
 from fraudsieve.storage.scratch import stage, staged_result
 
+# Takes a table with the ``text`` of each repeated line, and returns the rows of those that may be removed.
+LineFilter = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class LineRule:
@@ -55,28 +58,41 @@ def deduplicate_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFrame
     )
 
 
-def drop_repeated_lines(docs: DataFrame, rule: LineRule = LineRule(), keep_emptied: bool = True) -> DataFrame:
+def drop_repeated_lines(
+    docs: DataFrame,
+    rule: LineRule = LineRule(),
+    keep_emptied: bool = True,
+    max_share: float = 1.0,
+    removable: LineFilter | None = None,
+) -> DataFrame:
     """All documents with all their columns, less the repeated lines.
 
     One that this leaves with nothing but white space stays so, or goes without ``keep_emptied``.
+
+    Two options leave evidence in place for later steps. A document that stays, but would lose more than ``max_share``
+    of its characters, is more likely a near copy than a page with a banner, and stays whole. And ``removable`` is shown
+    the first occurrence of each repeated line, and spares those that it leaves out in every document.
     """
+    if not 0 <= max_share <= 1:
+        raise InputError(f"A share lies between 0 and 1, so max_share can't be {max_share}.")
     corpus = Corpus(docs)
-    rows = _with_remaining_text(corpus, rule)
+    rows = _with_remaining_text(corpus, rule, removable)
     if not keep_emptied:
         rows = rows.where(F.isnull("dropped") | F.col("remaining").rlike(r"\S"))
-    return corpus.restore(rows, text=F.col("remaining"))
+    is_trimmed = F.length("text") - F.length("remaining") <= max_share * F.length("text")
+    return corpus.restore(rows, text=F.when(is_trimmed, F.col("remaining")))
 
 
-def _with_remaining_text(corpus: Corpus, rule: LineRule) -> DataFrame:
+def _with_remaining_text(corpus: Corpus, rule: LineRule, removable: LineFilter | None = None) -> DataFrame:
     """Add ``lines``, ``dropped`` and ``remaining``. The last two are null where no line goes."""
-    dropped = as_lookup(_dropped_lines(corpus.texts, rule), "4L * size(dropped)")
+    dropped = as_lookup(_dropped_lines(corpus.texts, rule, removable), "4L * size(dropped)")
     rows = corpus.rows.join(dropped, "doc", "left").withColumn("lines", F.split("text", "\n"))
     staying = F.expr("transform(array_except(sequence(0, size(lines) - 1), dropped), number -> lines[number])")
     return rows.withColumn("remaining", F.array_join(staying, "\n"))
 
 
 @staged_result
-def _dropped_lines(texts: DataFrame, rule: LineRule) -> DataFrame:
+def _dropped_lines(texts: DataFrame, rule: LineRule, removable: LineFilter | None) -> DataFrame:
     """The line numbers to drop, for each document that has any."""
     line_feeds = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n")))
     (n_lines,) = texts.select(F.coalesce(F.sum(line_feeds + 1), F.lit(0))).first()
@@ -88,12 +104,26 @@ def _dropped_lines(texts: DataFrame, rule: LineRule) -> DataFrame:
         F.expr("count(*) AS n_documents"), F.expr("min(struct(doc.doc_id IS NULL, doc)).doc AS first_doc")
     )
     confirmed = stage(counted.where(F.col("n_documents") >= rule.min_documents).drop("n_documents"))
+    if removable:
+        confirmed = stage(removable(_first_occurrences(texts, suspects, confirmed)).select(confirmed.columns))
 
     spared = F.lit(rule.keep_first) & F.expr("doc = first_doc AND number = numbers[0]")
     lines = join_on_groups(suspects, as_lookup(confirmed), ["digest"]).withColumn("number", F.explode("numbers"))
     return lines.where(~spared).groupBy("doc").agg(F.collect_set("number").alias("dropped"))
 
 
+@staged_result
+def _first_occurrences(texts: DataFrame, suspects: DataFrame, confirmed: DataFrame) -> DataFrame:
+    """The confirmed lines with their ``text``. Each document is split once, however many of them it holds."""
+    firsts = join_on_groups(suspects, as_lookup(confirmed), ["digest"]).where("doc = first_doc")
+    wanted = stage(firsts.groupBy("doc").agg(F.expr("collect_set(struct(digest, numbers[0] AS number)) AS wanted")))
+    holders = texts.join(as_lookup(wanted, "64L * size(wanted)"), "doc").withColumn("lines", F.split("text", "\n"))
+    picked = "transform(wanted, line -> struct(line.digest AS digest, get(lines, line.number) AS text))"
+    # A generator keeps the split out of the function, where it would be repeated for every line.
+    split_once = holders.selectExpr("doc", "wanted", "explode(array(lines)) AS lines")
+    return split_once.selectExpr("doc AS first_doc", f"inline({picked})").distinct()
+
+
 class _Keys:
     """The distinct non-empty keys of each text in a batch: their row, digest, 64-bit hash and line numbers."""
 

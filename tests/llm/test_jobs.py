@@ -5,6 +5,7 @@ import zlib
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
@@ -119,3 +120,18 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert sorted(distinct.doc_id) == [*clean, *leaked]
     assert sorted(safe.doc_id) == sorted(packed.doc_id[packed.piece == 0]) == list(clean)
     assert_gapless(packed, max_waste=0.35)
+
+
+def test_line_removal_hides_neither_near_copies_nor_benchmark_lines_from_later_stages(spark, tmp_path):
+    lines, question = [prose(f"line {n}", 15) for n in range(20)], prose("question", 20)
+    copies = {n: "\n".join([*lines[:n], f"{lines[n]} Indeed.", *lines[n + 1 :]]) for n in range(12)}
+    quoting = {n: f"{prose(n)}\n{question}\n{prose(-n, 9)}" for n in range(100, 112)}
+    clean = {200: prose(200), None: prose("no id")}
+    texts = copies | quoting | clean
+    pq.write_table(pa.table({"doc_id": list(texts), "text": list(texts.values())}), tmp_path / "documents.parquet")
+    pq.write_table(pa.table({"item_id": [1], "text": [question]}), tmp_path / "benchmark.parquet")
+
+    packed = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
+    safe = current_release(spark, f"{tmp_path}/out").read("decontamination")
+    assert dict(safe.collect()) == {0: copies[0]} | clean
+    assert {row.doc_id for row in packed.collect()} == {0, *clean}

@@ -6,6 +6,7 @@ import pytest
 from fraudsieve.frames import small_table
 from fraudsieve.llm import line_dedup
 from fraudsieve.llm.bloom import SharedFilter, filter_of_repeats
+from fraudsieve.llm.decontamination import without_quotations
 from fraudsieve.llm.kernels.arrays import mix
 from fraudsieve.llm.line_dedup import LineRule, deduplicate_lines, drop_repeated_lines
 from tests.llm.support import bag, documents, lower_ascii, odd_rows, prose, surviving
@@ -63,3 +64,14 @@ def test_only_hashes_seen_twice_pass_even_if_two_tasks_saw_them(spark):
     rows = spark.range(200_000, numPartitions=4).union(spark.range(0, 200_000, 100, 1))
     passed = filter_of_repeats(rows, hashes_of, 202_000).contains(mix(np.arange(200_000, dtype=np.uint64)))
     assert passed[::100].all() and passed.mean() < 0.012
+
+
+def test_mostly_repeated_documents_and_quotations_can_be_left_whole(spark, as_if_large):
+    body, question = prose("body", 90), prose("question", 15)
+    copies = [(n, f"{body}\ncopy {n}") for n in (1, 2, None)]
+    quoting = [(n, f"{prose(n)}\n{question}\nIs it two?") for n in (3, 4, 5)]
+    items = small_table(spark, [(1, question), (2, "IT two"), (None, None)], "item_id long, text string")
+    docs = documents(spark, [*copies, *((n, f"Menu\n{text}") for n, text in quoting), (6, "menu"), *odd_rows()])
+    options = {"keep_emptied": False, "max_share": 0.8, "removable": lambda lines: without_quotations(lines, items)}
+    remaining = drop_repeated_lines(docs, LineRule(min_documents=3), **options)
+    assert surviving(remaining) == Counter([*copies, *quoting, *odd_rows()])
