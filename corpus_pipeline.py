@@ -6,6 +6,8 @@ and each result is stored as Parquet before the next stage reads it. ``sf_dir``
 rows are treated as each operator describes.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fraudsieve.llm import decontamination, jobs, line_dedup, near_dedup, packing, quality
@@ -21,9 +23,16 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep a line that ten or more documents share only in the first, so that a much-copied text survives once.
 
-    A document that loses all its lines goes.
+    A document that loses all its lines goes. What the next two stages judge by is left for them: a document with
+    enough repeated text to be a near copy stays whole, and so does a line that quotes the benchmark.
     """
-    return line_dedup.drop_repeated_lines(docs, line_dedup.LineRule(keep_first=True), keep_emptied=False)
+    return line_dedup.drop_repeated_lines(
+        docs,
+        line_dedup.LineRule(keep_first=True),
+        keep_emptied=False,
+        max_share=near_dedup.NearRule().similarity,
+        removable=partial(decontamination.without_quotations, benchmark=jobs.read(spark, sf_dir, "benchmark")),
+    )
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
