@@ -14,7 +14,7 @@ GOOD, ABSTAIN, BAD = 1, 0, -1
 
 # Before any evidence, a labeller counts as right this often and wrong this often on each class.
 _PRIOR_VOTES = (2.0, 0.5)
-_MAX_EM_STEPS = 200
+_MAX_EM_STEPS = 10_000
 # The scorer admits this many features at a time, at least this often, and then adjusts all that it has.
 _ADMITTED, _MIN_ADMISSIONS, _SWEEPS = 32, 16, 6
 # Short steps and a little L2 penalty share a weight among features that always come together.

@@ -52,6 +52,16 @@ class Labeller:
         return np.select([values >= self.bad_from, values <= self.good_up_to], [BAD, GOOD], ABSTAIN)
 
 
+def cast_votes(panel: Sequence[Labeller], signals: Mapping[str, np.ndarray]) -> np.ndarray:
+    """A row of votes per text. Where two labellers object, those that would approve abstain.
+
+    Each looks for one defect, and not finding it says nothing against another. Counted as votes, such approvals let
+    the commonest kind of junk clear all rarer kinds.
+    """
+    votes = np.column_stack([labeller.vote(signals) for labeller in panel])
+    return np.where((votes == GOOD) & ((votes == BAD).sum(axis=1, keepdims=True) >= 2), ABSTAIN, votes)
+
+
 FORM_LABELLERS = (
     Labeller("symbols", good_up_to=0.02, bad_from=0.05),
     Labeller("symbol_runs", good_up_to=0.15, bad_from=0.4),
@@ -152,7 +162,7 @@ def _votes(texts: DataFrame) -> DataFrame:
     def vote(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             signals = measure(batch["text"], Words(batch["text"]))
-            votes = np.column_stack([labeller.vote(signals) for labeller in (*FORM_LABELLERS, *CIVILITY_LABELLERS)])
+            votes = np.hstack([cast_votes(panel, signals) for panel in (FORM_LABELLERS, CIVILITY_LABELLERS)])
             lists = list_array(votes.ravel().astype(np.int8), np.arange(len(batch) + 1) * votes.shape[1])
             yield batch.drop_columns("text").append_column("votes", lists)
 

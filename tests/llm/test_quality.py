@@ -128,3 +128,12 @@ def test_a_score_of_exactly_one_half_is_kept(spark, model):
     undecided = replace(model.form, scorer=quality.LinearScorer(0.0, np.empty(0, np.int32), np.empty(0)))
     scores = score_quality(documents(spark, [(1, prose(1))]), quality.QualityModel(undecided, undecided))
     assert scores.collect() == [(1, 0.5, 0.5, True)]
+
+
+def test_two_objections_hold_although_one_of_the_labellers_often_errs_alone():
+    refrains = [f"{prose(n, 30)} " * 3 for n in range(150)]
+    junk = [KINDS[kind](n) for kind, count in (("symbols", 300), ("shouting", 150)) for n in range(count)]
+    texts = pa.array([*map(KINDS["stutter"], range(100)), *junk, *refrains, *map(prose, range(4_000))])
+    votes = quality.cast_votes(quality.FORM_LABELLERS, quality.measure(texts, Words(texts)))
+    is_good = quality.LabelModel.fit(votes, np.ones(len(votes))).posterior(votes) > 0.5
+    assert is_good.tolist() == [False] * 550 + [True] * 4_150
