@@ -1,11 +1,16 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., SoCC 2014)."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudsieve.frames import NARROW_ROW_BYTES, broadcast_if_small, join_on_groups
 from fraudsieve.storage.scratch import stage, staged_result
 
+# Every step writes two tables. Sizing their tasks by the edges spares a small graph thousands of near-empty files.
+_EDGES_PER_TASK = 500_000
+
 
 @staged_result
 def connected_components(links: DataFrame) -> DataFrame:
@@ -16,13 +21,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = stage(links.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct())
     while True:
+        n_edges = edges.count()
+        n_tasks = max(ceil(n_edges / _EDGES_PER_TASK), 1)
         ends = edges.selectExpr("stack(2, high, low, low, high) AS (node, other)")
-        nodes = stage(ends.groupBy("node").agg(F.min("other").alias("lowest"), F.expr("count(*) AS degree")))
+        nodes = ends.groupBy("node").agg(F.min("other").alias("lowest"), F.expr("count(*) AS degree"))
         # In a star, a node that has a smaller neighbour has no other.
         unsettled = nodes.where("lowest < node AND degree > 1").selectExpr("node AS low", "lowest")
+        unsettled = stage(unsettled.coalesce(n_tasks))
         if not (n_unsettled := unsettled.count()):
             return edges.selectExpr("high AS node", "low AS root")
-        edges = _small_star(_large_star(edges, unsettled, n_unsettled), edges.count())
+        edges = _small_star(_large_star(edges, unsettled, n_unsettled), n_edges, n_tasks)
 
 
 def _large_star(edges: DataFrame, unsettled: DataFrame, n_unsettled: int) -> DataFrame:
@@ -32,8 +40,8 @@ def _large_star(edges: DataFrame, unsettled: DataFrame, n_unsettled: int) -> Dat
 
 
 @staged_result
-def _small_star(edges: DataFrame, n_edges: int) -> DataFrame:
+def _small_star(edges: DataFrame, n_edges: int, n_tasks: int) -> DataFrame:
     """Link each node and its smaller neighbours to the lowest of them."""
     lowest = edges.groupBy("high").agg(F.min("low").alias("lowest"))
     joined = join_on_groups(edges, broadcast_if_small(lowest, n_edges * NARROW_ROW_BYTES), ["high"])
-    return joined.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low").distinct()
+    return joined.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low").distinct().coalesce(n_tasks)

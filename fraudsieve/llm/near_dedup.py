@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudsieve.errors import InputError
-from fraudsieve.frames import join_on_groups
+from fraudsieve.frames import NARROW_ROW_BYTES, broadcast_if_small, join_on_groups
 from fraudsieve.llm.components import connected_components
 from fraudsieve.llm.corpus import Corpus, as_lookup, stage_numbered
 from fraudsieve.llm.kernels.alignment import rewritten_words, within_edits
@@ -178,7 +178,7 @@ def _screened(postings: DataFrame, parties: DataFrame, candidates: DataFrame, ru
     mixed = stage(_in_mixed_buckets(postings, parties).select("node", "key", "party"))
     if mixed.isEmpty():
         return mixed.drop("party")
-    members = candidates.join(as_lookup(stage(mixed.select("node", "party").distinct())), "node")
+    members = candidates.join(_summary_lookup(mixed.select("node", "party").distinct(), mixed), "node")
     listed = members.select("node", "party", "words").mapInArrow(
         partial(_list_shingles, rule=rule), "node long, party long, shingles array<long>"
     )
@@ -220,8 +220,8 @@ def _parties(postings: DataFrame, candidates: DataFrame, rule: NearRule) -> Data
     verify = partial(_linked_pairs, rule=rule)
     linked = stage(pairs.select("node", "leader", "words", "leader_words").mapInArrow(verify, "node long, leader long"))
 
-    followed = stage(linked.selectExpr("leader AS node", "true AS leads").distinct())
-    joined = candidates.join(as_lookup(linked), "node", "left").join(as_lookup(followed), "node", "left")
+    followed = _summary_lookup(linked.selectExpr("leader AS node", "true AS leads").distinct(), linked)
+    joined = candidates.join(as_lookup(linked), "node", "left").join(followed, "node", "left")
     weight = f"length(words) DIV {_WORD_TYPE.itemsize} + {_ROW_WORDS} AS weight"
     return joined.selectExpr("node", "coalesce(leader, node) AS party", "leads IS NOT NULL AS leads", weight)
 
@@ -251,7 +251,7 @@ def _tiles(neighbours: DataFrame, candidates: DataFrame, rule: NearRule) -> Data
         F.expr(f"{n_blocks('sum(weight) FILTER (WHERE party != home)')} AS n_rows"),
         F.expr(f"{n_blocks('sum(weight)')} AS n_columns"),
     )
-    placed = join_on_groups(neighbours, as_lookup(stage(grids)), ["home"]).selectExpr(
+    placed = join_on_groups(neighbours, _summary_lookup(grids, neighbours), ["home"]).selectExpr(
         "*",
         "if(party != home, pmod(xxhash64(node), n_rows), NULL) AS own_row",
         "pmod(hash(node), n_columns) AS own_column",
@@ -266,6 +266,11 @@ def _tiles(neighbours: DataFrame, candidates: DataFrame, rule: NearRule) -> Data
     )
 
 
+def _summary_lookup(summary: DataFrame, staged: DataFrame) -> DataFrame:
+    """A narrow summary has no more rows than the staged table that it sums up, so it needn't be stored to be sized."""
+    return broadcast_if_small(summary, staged.count() * NARROW_ROW_BYTES)
+
+
 def _sketches(batches: Iterable[pa.RecordBatch], rule: NearRule) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         words = Words(batch["text"])
