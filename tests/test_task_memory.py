@@ -30,3 +30,8 @@ def peak_bytes(rows, rule):
 def test_searching_all_features_takes_no_more_memory_than_searching_two():
     rows = pa.Table.from_batches(map(noise_batch, range(20)))
     assert peak_bytes(rows, GrowthRule(2)) < 1.2 * peak_bytes(rows, GrowthRule(2, features_per_split=2))
+
+
+def test_a_task_holds_less_than_the_values_of_its_rows():
+    rows = pa.Table.from_batches(map(noise_batch, range(40)))
+    assert peak_bytes(rows, GrowthRule(2, features_per_split=10)) < 40 * BATCH_BYTES
