@@ -35,3 +35,16 @@ def test_searching_all_features_takes_no_more_memory_than_searching_two():
 def test_a_task_holds_less_than_the_values_of_its_rows():
     rows = pa.Table.from_batches(map(noise_batch, range(40)))
     assert peak_bytes(rows, GrowthRule(2, features_per_split=10)) < 40 * BATCH_BYTES
+
+
+def test_batches_are_let_go_one_by_one_and_give_the_tree_of_the_whole_table():
+    rule, held = GrowthRule(4, 10, features_per_split=10), []
+
+    def batches():
+        for seed in range(20):
+            held.append(pa.total_allocated_bytes())
+            yield noise_batch(seed)
+
+    nodes = grow_branches(batches(), rule)
+    assert max(held) - held[0] < 3 * BATCH_BYTES
+    assert nodes.equals(grow_branches(pa.Table.from_batches(batches()).combine_chunks(), rule))
