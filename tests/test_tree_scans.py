@@ -24,3 +24,19 @@ def test_scans_make_no_row_per_value_and_find_the_exact_splits_when_ranges_take_
     assert compared(grown(spark, points, labels, rule, task_rows=1)) == by_hand(points, labels, rule)
     plans = capsys.readouterr().out
     assert "HashAggregate" in plans and "Generate" not in plans and "Join" not in plans
+
+
+def test_small_nodes_of_all_depths_get_their_rows_from_one_scan(spark, monkeypatch, capsys):
+    finish, depths = tree_growth._finish, set()
+
+    def explained(rows, *arguments):
+        rows.explain()
+        depths.update(row.depth for row in rows.collect())
+        return finish(rows, *arguments)
+
+    monkeypatch.setattr(tree_growth, "_finish", explained)
+    # Each feature sets ten rows apart, eight of them fraud, so every level sheds one small node.
+    points = (np.arange(200)[:, None] // 10 == np.arange(3)).astype(float)
+    labels, rule = ((np.arange(200) < 30) & (np.arange(200) % 5 > 0)).astype(int), GrowthRule(15, 10)
+    assert compared(grown(spark, points, labels, rule, task_rows=20)) == by_hand(points, labels, rule)
+    assert depths == {1, 2, 3} and capsys.readouterr().out.count("FileScan") == 1
