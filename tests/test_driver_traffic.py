@@ -4,6 +4,9 @@ import numpy as np
 
 from fraudsieve.operators import smote
 from fraudsieve.operators.neighbors import EXACT
+from fraudsieve.operators.training import TrainingData
+from fraudsieve.sources.synthetic import generate_payments
+from fraudsieve.storage.scratch import stage
 from tests.support import examples_table
 
 
@@ -19,3 +22,10 @@ def test_a_large_neighbour_graph_gives_the_same_samples_without_a_broadcast(spar
     assert "Broadcast" not in plan_of(shuffled, capsys) and "Broadcast" in plan_of(broadcast, capsys)
     samples = sorted(shuffled.collect())
     assert len(samples) == 3_000 and samples == sorted(broadcast.collect())
+
+
+def test_fits_on_generated_payments_scan_their_balanced_rows_without_a_broadcast(spark, capsys):
+    data = TrainingData.from_payments(stage(generate_payments(spark, 10_000, 25.0, 42)))
+    rows = data.training_rows(True, segments=data.segments(4_000).staged())
+    assert "Broadcast" not in plan_of(rows, capsys)
+    assert dict(rows.groupBy("class_label").count().collect()) == {0: 6_000, 1: 6_000}
