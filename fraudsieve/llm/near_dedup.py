@@ -174,6 +174,7 @@ def _screened(postings: DataFrame, parties: DataFrame, candidates: DataFrame, ru
     """The postings of mixed buckets, without the nodes that all other parties together don't cover.
 
     No single text of another party covers them either, so no link is lost. The cost is in proportion to the words.
+    Only the places of a party's own shingles are gathered, so a template adds none, however many pages have it.
     """
     mixed = stage(_in_mixed_buckets(postings, parties).select("node", "key", "party"))
     if mixed.isEmpty():
@@ -185,9 +186,10 @@ def _screened(postings: DataFrame, parties: DataFrame, candidates: DataFrame, ru
     placed = listed.selectExpr("node", "party", "size(shingles) AS length", "posexplode(shingles) AS (place, shingle)")
     holders = placed.groupBy("shingle").agg(F.expr("min(party) != max(party) AS is_common"))
     common = as_lookup(stage(holders.where("is_common").select("shingle")))
-    found = join_on_groups(placed, common, ["shingle"]).groupBy("node", "length")
-    covered = found.agg(F.collect_list("place").alias("places")).mapInArrow(partial(_covered, rule=rule), "node long")
-    return mixed.drop("party").join(as_lookup(stage(covered)), "node", "semi")
+    own = join_on_groups(placed, common, ["shingle"], "anti")
+    gathered = own.groupBy("node", "length").agg(F.collect_list("place").alias("places"))
+    uncovered = gathered.mapInArrow(partial(_uncovered, rule=rule), "node long")
+    return mixed.drop("party").join(as_lookup(stage(uncovered)), "node", "anti")
 
 
 @staged_result
@@ -307,12 +309,12 @@ def _list_shingles(batches: Iterable[pa.RecordBatch], rule: NearRule) -> Iterato
         yield batch.drop_columns("words").append_column("shingles", pa.array(shingles, pa.list_(pa.int64())))
 
 
-def _covered(batches: Iterable[pa.RecordBatch], rule: NearRule) -> Iterator[pa.RecordBatch]:
+def _uncovered(batches: Iterable[pa.RecordBatch], rule: NearRule) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         (places, place_bounds), bounds = list_values(batch["places"]), bounds_of(batch["length"].to_numpy())
-        is_common = np.zeros(bounds[-1], bool)
-        is_common[places + np.repeat(bounds[:-1], np.diff(place_bounds))] = True
-        yield batch.select(["node"]).filter(pa.array(rule.is_covered(is_common, bounds)))
+        is_common = np.ones(bounds[-1], bool)
+        is_common[places + np.repeat(bounds[:-1], np.diff(place_bounds))] = False
+        yield batch.select(["node"]).filter(pa.array(~rule.is_covered(is_common, bounds)))
 
 
 def _linked_pairs(batches: Iterable[pa.RecordBatch], rule: NearRule) -> Iterator[pa.RecordBatch]:

@@ -75,6 +75,22 @@ def test_pages_with_one_template_only_meet_their_own_copies(spark, monkeypatch,
     assert sum(sizes) <= 1.5 * n_pages
 
 
+def test_screening_gathers_a_pages_own_shingles_and_none_of_its_template(spark, monkeypatch):
+    join, sizes = near_dedup.join_on_groups, []
+
+    def counted(rows, lookup, groups, *how):
+        joined = join(rows, lookup, groups, *how)
+        if groups == ["shingle"]:
+            sizes.append(joined.count())
+        return joined
+
+    monkeypatch.setattr(near_dedup, "join_on_groups", counted)
+    template = invented_words("template", 140)
+    pages = [(n, " ".join(template + invented_words(f"page {n}", 40))) for n in range(100)]
+    assert bag(find_near_duplicates(documents(spark, pages)), "class_size") == {(1,): 100}
+    assert 0 < sum(sizes) <= 40 * 100
+
+
 def test_a_crowd_of_near_copies_is_settled_without_tiles(spark, monkeypatch):
     neighbourhoods, sizes = near_dedup._neighbourhoods, []
 
