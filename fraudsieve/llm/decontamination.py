@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from fraudsieve.errors import InputError
 from fraudsieve.frames import join_on_groups
 from fraudsieve.llm.bloom import SharedFilter, filter_of
-from fraudsieve.llm.corpus import Corpus, as_lookup, pick, stage_numbered, words_of
+from fraudsieve.llm.corpus import Corpus, as_lookup, in_small_batches, pick, stage_numbered, words_of
 from fraudsieve.llm.kernels.arrays import list_array, small_batches
 from fraudsieve.llm.kernels.words import Words
 from fraudsieve.storage.scratch import stage, staged_result
@@ -52,6 +52,7 @@ class OverlapRule:
             raise InputError("A shingle must fit in a window, and containment must be above 0 and at most 1.")
 
 
+@in_small_batches
 @staged_result
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
     """Compare documents with ``benchmark`` (``item_id``, ``text``).

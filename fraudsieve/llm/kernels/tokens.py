@@ -28,10 +28,12 @@ class BatchEncoder:
         # Only packing needs this library, so the other operators work without it.
         from tokenizers import Tokenizer
 
+        # The parsed vocabulary is nearly as large as the tokenizer, so it goes before that is built.
+        settings = json.loads(definition)
+        settings["model"].update(vocab=None, merges=None)
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        settings = json.loads(definition)
         self._by_word = _is_plain_byte_level(settings)
         self._known_words = self._known_ids = pa.array([], pa.large_binary())
 

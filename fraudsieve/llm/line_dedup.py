@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from fraudsieve.errors import InputError
 from fraudsieve.frames import join_on_groups
 from fraudsieve.llm.bloom import MAX_FILTER_BYTES, SharedFilter, filter_of_repeats
-from fraudsieve.llm.corpus import Corpus, as_lookup
+from fraudsieve.llm.corpus import Corpus, as_lookup, in_small_batches
 from fraudsieve.llm.kernels.arrays import small_batches
 from fraudsieve.storage.scratch import stage, staged_result
 
@@ -91,6 +91,7 @@ def _with_remaining_text(corpus: Corpus, rule: LineRule, removable: LineFilter |
     return rows.withColumn("remaining", F.array_join(staying, "\n"))
 
 
+@in_small_batches
 @staged_result
 def _dropped_lines(texts: DataFrame, rule: LineRule, removable: LineFilter | None) -> DataFrame:
     """The line numbers to drop, for each document that has any."""

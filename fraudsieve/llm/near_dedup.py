@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from fraudsieve.errors import InputError
 from fraudsieve.frames import NARROW_ROW_BYTES, broadcast_if_small, join_on_groups
 from fraudsieve.llm.components import connected_components
-from fraudsieve.llm.corpus import Corpus, as_lookup, stage_numbered
+from fraudsieve.llm.corpus import Corpus, as_lookup, in_small_batches, stage_numbered
 from fraudsieve.llm.kernels.alignment import rewritten_words, within_edits
 from fraudsieve.llm.kernels.arrays import (
     binary_array,
@@ -102,6 +102,7 @@ class NearRule:
         return rolling_hashes(words, self.shingle_words)
 
 
+@in_small_batches
 @staged_result
 def find_near_duplicates(docs: DataFrame, rule: NearRule = NearRule()) -> DataFrame:
     """Per document: ``doc_id``, ``class_id`` (the id that stays), ``class_size``, ``kept``, and the key ``doc``."""

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from fraudsieve.errors import InputError
 from fraudsieve.frames import NARROW_ROW_BYTES, broadcast_if_small, join_on_groups, require_columns, small_table
-from fraudsieve.llm.corpus import Corpus, as_lookup, shuffle_partitions
+from fraudsieve.llm.corpus import Corpus, as_lookup, in_small_batches, shuffle_partitions
 from fraudsieve.llm.kernels.arrays import binary_array, bounds_of, small_batches, spread
 from fraudsieve.llm.kernels.packing_plan import Layout, plan_packing
 from fraudsieve.llm.kernels.tokens import ID_TYPE, BatchEncoder
@@ -51,6 +51,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACI
     return Corpus(docs).texts.select("doc.doc_id", "text").mapInArrow(cut, _PIECES)
 
 
+@in_small_batches
 def pack(pieces: DataFrame, capacity: int = CAPACITY, n_groups: int = 256, small_share: float = 0.2) -> DataFrame:
     """Add each piece's ``sequence_id`` and its ``offset`` there. Sequences are numbered from 0 and have no gaps.
 

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from fraudsieve.frames import small_table
-from fraudsieve.llm.corpus import Corpus, as_lookup, pick, unit_draw
+from fraudsieve.llm.corpus import Corpus, as_lookup, in_small_batches, pick, unit_draw
 from fraudsieve.llm.kernels.arrays import binary_array, list_array, small_batches, text_ranges
 from fraudsieve.llm.kernels.text_signals import hashed_features, measure
 from fraudsieve.llm.kernels.weak_labels import ABSTAIN, BAD, GOOD, LabelModel, LinearScorer
@@ -110,6 +110,7 @@ class QualityModel:
         return pa.StructArray.from_arrays(list(scores), ["form", "civility"])
 
 
+@in_small_batches
 def fit_quality_model(
     docs: DataFrame,
     flags: DataFrame | None = None,
