@@ -1,6 +1,6 @@
 import numpy as np
 
-from fraudsieve.operators import exact_splits, tree_growth
+from fraudsieve.operators import exact_splits, scan_tasks, tree_growth
 from fraudsieve.operators.gini import GrowthRule
 from tests.test_tree_growth import compared, grown, tree_by_hand
 
@@ -40,3 +40,27 @@ def test_small_nodes_of_all_depths_get_their_rows_from_one_scan(spark, monkeypat
     labels, rule = ((np.arange(200) < 30) & (np.arange(200) % 5 > 0)).astype(int), GrowthRule(15, 10)
     assert compared(grown(spark, points, labels, rule, task_rows=20)) == by_hand(points, labels, rule)
     assert depths == {1, 2, 3} and capsys.readouterr().out.count("FileScan") == 1
+
+
+def test_one_further_scan_settles_a_node_and_reads_only_the_feature_in_the_running(spark, monkeypatch, capsys):
+    tally, features_read = exact_splits._tally, []
+
+    def explained(*arguments):
+        (ranges := tally(*arguments)).explain("formatted")
+        (schema,) = (line for line in capsys.readouterr().out.splitlines() if line.startswith("ReadSchema"))
+        features_read.append(schema.count("feature"))
+        return ranges
+
+    monkeypatch.setattr(exact_splits, "_tally", explained)
+    random, rule = np.random.default_rng(6), GrowthRule(max_depth=1)
+    points = np.column_stack([random.integers(0, 9, (20_000, 5)), random.normal(1e6, 3_000, 20_000)])
+    labels = (points[:, 5] > 1e6).astype(int)
+    assert compared(grown(spark, points, labels, rule, task_rows=1)) == compared(grown(spark, points, labels, rule))
+    assert features_read == [0, 1]
+
+
+def test_the_borders_of_the_bands_leave_no_double_out_and_lie_in_their_own_band():
+    bands = np.arange(-(2**15), 2**15)
+    low, high = scan_tasks._borders_of(bands)
+    assert (scan_tasks._bands_of(low) == bands).all() and (scan_tasks._bands_of(high) == bands).all()
+    assert (np.nextafter(high[:-1], np.inf) == low[1:]).all() and -low[0] == high[-1] == np.finfo(float).max
