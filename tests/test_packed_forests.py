@@ -44,3 +44,20 @@ def test_a_task_scores_with_a_large_forest_without_unpacking_it_whole(spark):
         tracemalloc.stop()
     assert votes.to_pylist() == list(map(votes_by_hand, values))
     assert peak < 20 * N_TREES * TREE_NODES
+
+
+def test_scoring_collects_only_a_few_bytes_per_node(spark, monkeypatch):
+    forest, collected = large_forest(spark), []
+
+    def measured(fetch):
+        def fetch_and_measure(table):
+            collected.append(len(pickle.dumps(rows := fetch(table))))
+            return rows
+
+        return fetch_and_measure
+
+    for name in ("collect", "toArrow", "toPandas"):
+        monkeypatch.setattr(type(forest.nodes), name, measured(getattr(type(forest.nodes), name)))
+    scored = forest.score(spark.sql("SELECT array(0.1D) AS features"))
+    assert scored.first().probability == votes_by_hand(0.1) / N_TREES
+    assert sum(collected) < 8 * N_TREES * TREE_NODES
